@@ -1 +1,8 @@
-"""Column in, Column out: text, n-grams, days, states, ratings and keyed draws."""
+"""Column in, Column out: text, n-grams, term lookup, days, states, ratings and keyed draws."""
+
+import sys
+
+from pyspark import cloudpickle
+
+# Arrow functions travel with their tasks, so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
