@@ -6,7 +6,7 @@ which makes scoring several times slower.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -25,17 +25,34 @@ class Items(NamedTuple):
     rows: np.ndarray
     values: pa.Array
 
+    @staticmethod
+    def of(lists: pa.Array) -> Items:
+        return Items(pc.list_parent_indices(lists).to_numpy(), lists.flatten())
+
     @staticmethod
     def concatenate(parts: Iterable[Items]) -> Items:
         rows, values = zip(*parts)
         return Items(np.concatenate(rows), pa.concat_arrays(values))
 
+    def where(self, keep: np.ndarray | pa.Array) -> Items:
+        places = np.flatnonzero(keep)
+        return Items(self.rows[places], self.values.take(places))
+
+    def encoded(self) -> tuple[Items, pa.Array]:
+        """The items with codes for values, and the value of each code."""
+        encoded = self.values.dictionary_encode()
+        return Items(self.rows, encoded.indices), encoded.dictionary
+
     def distinct(self) -> Items:
-        """Each row's different values, which must be 32-bit codes, ordered by row and code."""
+        """Each row's different values, which must be codes, ordered by row and code."""
         pairs = np.sort(self.rows << 32 | self.values.to_numpy())
         pairs = pairs[np.diff(pairs, prepend=-1) != 0]
         return Items(pairs >> 32, pa.array(pairs.astype(np.int32)))
 
+    def totals(self, per_row: pa.Array) -> np.ndarray:
+        """For each code, the sum of a whole-number column over the rows of its items."""
+        return np.bincount(self.values, per_row.to_numpy()[self.rows]).astype(np.int64)
+
     def nest(self, batch: pa.Array) -> pa.Array:
         """One list per row of the batch, null where that row is. Items must be in row order."""
         offsets = np.zeros(len(batch) + 1, np.int32)
@@ -47,11 +64,9 @@ class Tokens:
     """The tokens of a batch of parsed texts, and the places at which n-grams open."""
 
     def __init__(self, parsed: pa.Array):
-        lists = pc.split_pattern(parsed.cast(pa.string()), " ")
-        self.values = lists.flatten()
-        self._rows = pc.list_parent_indices(lists).to_numpy()
-        self._has_text = parsed.is_valid().to_numpy(zero_copy_only=False)
-        is_word = ~pc.is_in(self.values, pa.array(["", *STOPS])).to_numpy(zero_copy_only=False)
+        self._rows, self.values = Items.of(pc.split_pattern(parsed.cast(pa.string()), " "))
+        self._has_text = np.asarray(parsed.is_valid())
+        is_word = ~np.asarray(pc.is_in(self.values, pa.array(["", *STOPS])))
         opens_pair = is_word[:-1] & is_word[1:] & (self._rows[:-1] == self._rows[1:])
         self._opens = is_word, opens_pair, opens_pair[:-1] & opens_pair[1:]
 
@@ -80,3 +95,12 @@ class Tokens:
             lacks[items.rows] = False
             parts += [items, Items(np.flatnonzero(lacks), pa.repeat(blank, lacks.sum()))]
         return Items.concatenate(parts)
+
+
+def split_by(batch: pa.RecordBatch, keys: Sequence[str]) -> list[pa.RecordBatch]:
+    """The parts of a batch whose rows agree in some columns."""
+    if not keys:
+        return [batch]
+    numbered = pa.table({"row": np.arange(len(batch))} | {key: batch[key] for key in keys})
+    groups = numbered.group_by(keys, use_threads=False).aggregate([("row", "list")])
+    return [batch.take(rows.values) for rows in groups["row_list"]]

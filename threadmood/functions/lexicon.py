@@ -83,14 +83,12 @@ class Lexicon:
     def find(self, batch: pa.Array) -> Items:
         """The different positions of the terms that each row of a batch holds, ascending."""
         if pa.types.is_nested(batch.type):
-            rows = pc.list_parent_indices(batch).to_numpy()
-            listed = batch.flatten().cast(pa.string())
-            positions = pc.index_in(listed, self.terms).fill_null(-1).to_numpy()
+            rows, listed = Items.of(batch)
+            positions = pc.index_in(listed.cast(pa.string()), self.terms).fill_null(-1).to_numpy()
         else:
             rows, keys = self._keys_in(batch)
             positions = self._keys.get_indexer(keys.to_numpy())
-        known = np.flatnonzero(positions >= 0)
-        return Items(rows[known], pa.array(positions[known])).distinct()
+        return Items(rows, pa.array(positions)).where(positions >= 0).distinct()
 
     def _keys_in(self, parsed: pa.Array) -> Items:
         # The token "a_b" is the same term as the bigram of "a b". So in the few texts that have

@@ -1,40 +1,16 @@
-"""N-grams of parsed text, and their lookup in a vocabulary.
+"""N-grams of parsed text.
 
 A comment's *terms* are its unigrams, then its bigrams, then its trigrams. Each of the three lists
 that is empty contributes the empty string, which classifiers learn as the mark of a short comment.
-
-These are Arrow functions that work on whole batches without a Python loop over rows. Spark can
-express them with higher-order functions, but it interprets those element by element, and scoring
-that way costs about four times the processor time.
-
-The functions that take ``text`` accept either parsed text or a stored list of terms.
 """
 
-import sys
-from collections.abc import Mapping
-from typing import NamedTuple
-
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import cloudpickle
-from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from threadmood.functions.text import STOPS
-
-# The functions travel with their tasks, so executors need not have this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-_COUNTS = "array<struct<term string, occurrences bigint>>"
-
-
-class _Items(NamedTuple):
-    """The strings of a batch, laid flat, each with the number of the row it belongs to."""
-
-    rows: np.ndarray
-    values: pa.Array
+from threadmood.functions.batches import Items, Tokens
 
 
 def ngram_texts(parsed: Column) -> Column:
@@ -42,7 +18,7 @@ def ngram_texts(parsed: Column) -> Column:
 
     @F.arrow_udf("struct<unigrams string, bigrams string, trigrams string>")
     def ngram_texts(batch: pa.Array) -> pa.Array:
-        texts = [pc.binary_join(_nest(batch, *items), " ") for items in _ngrams(batch)]
+        texts = [pc.binary_join(items.nest(batch), " ") for items in Tokens(batch).ngrams()]
         return pa.StructArray.from_arrays(texts, ["unigrams", "bigrams", "trigrams"])
 
     return ngram_texts(parsed)
@@ -53,170 +29,19 @@ def terms(parsed: Column) -> Column:
 
     @F.arrow_udf("array<string>")
     def terms(batch: pa.Array) -> pa.Array:
-        rows, values = _terms(batch)
+        rows, values = Tokens(batch).terms()
         order = np.argsort(rows, kind="stable")
-        return _nest(batch, rows, values.take(order))
+        return Items(rows[order], values.take(order)).nest(batch)
 
     return terms(parsed)
 
 
-def term_counts(text: Column) -> Column:
-    """The different terms of a text, each as a struct of ``term`` and ``occurrences``."""
-
-    @F.arrow_udf(_COUNTS)
-    def term_counts(batch: pa.Array) -> pa.Array:
-        return _count(batch, _terms(batch))
-
-    return term_counts(text)
-
-
-def ngram_counts(parsed: Column) -> Column:
-    """Three lists like that of :func:`term_counts`: of the unigrams, bigrams and trigrams."""
-
-    @F.arrow_udf(f"struct<unigrams {_COUNTS}, bigrams {_COUNTS}, trigrams {_COUNTS}>")
-    def ngram_counts(batch: pa.Array) -> pa.Array:
-        counts = [_count(batch, items) for items in _ngrams(batch)]
-        return pa.StructArray.from_arrays(counts, ["unigrams", "bigrams", "trigrams"])
-
-    return ngram_counts(parsed)
-
-
 def distinct_ngrams(parsed: Column) -> Column:
     """How many different terms a parsed text has, not counting the empty one."""
 
     @F.arrow_udf("bigint")
     def distinct_ngrams(batch: pa.Array) -> pa.Array:
-        rows, values = _concatenate(_ngrams(batch))
-        rows, _, _ = _distinct_pairs(rows, values.dictionary_encode().indices.to_numpy())
-        return pa.array(np.bincount(rows, minlength=len(batch)))
+        codes, _ = Items.concatenate(Tokens(batch).ngrams()).encoded()
+        return pa.array(np.bincount(codes.distinct().rows, minlength=len(batch)))
 
     return distinct_ngrams(parsed)
-
-
-def known_terms(text: Column, vocabulary: pa.Array) -> Column:
-    """A struct of the ascending vocabulary ``positions`` that a text holds, and those ``terms``."""
-
-    @F.arrow_udf("struct<positions array<int>, terms array<string>>")
-    def known_terms(batch: pa.Array) -> pa.Array:
-        rows, positions = _look_up(batch, vocabulary)
-        lists = [_nest(batch, rows, positions), _nest(batch, rows, vocabulary.take(positions))]
-        return pa.StructArray.from_arrays(lists, ["positions", "terms"])
-
-    return known_terms(text)
-
-
-def weight_sums(text: Column, vocabulary: pa.Array, weights: Mapping[str, np.ndarray]) -> Column:
-    """A struct with, for each named weight vector, its sum over the different terms of a text."""
-
-    @F.arrow_udf(f"struct<{', '.join(f'{name} double' for name in weights)}>")
-    def weight_sums(batch: pa.Array) -> pa.Array:
-        rows, positions = _look_up(batch, vocabulary)
-        sums = [_sum_by_row(batch, rows, vector[positions]) for vector in weights.values()]
-        return pa.StructArray.from_arrays(sums, list(weights))
-
-    return weight_sums(text)
-
-
-def presence_vector(text: Column, vocabulary: pa.Array, *extras: Column) -> Column:
-    """A sparse ML vector: 1 for each vocabulary term that a text holds, then the ``extras``."""
-    size = len(vocabulary) + len(extras)
-
-    @F.arrow_udf(VectorUDT())
-    def presence_vector(*columns: pa.Array) -> pa.Array:
-        batch, *numbers = columns
-        rows, positions = _look_up(batch, vocabulary)
-        values = np.ones(len(rows))
-        every_row = np.arange(len(batch))
-        for position, number in enumerate(numbers, len(vocabulary)):
-            row_ends = np.searchsorted(rows, every_row, side="right")
-            rows = np.insert(rows, row_ends, every_row)
-            positions = np.insert(positions, row_ends, position)
-            values = np.insert(values, row_ends, number.to_numpy())
-        fields = {
-            "type": np.zeros(len(batch), np.int8),
-            "size": np.full(len(batch), size, np.int32),
-            "indices": _nest(batch, rows, positions),
-            "values": _nest(batch, rows, values),
-        }
-        return pa.StructArray.from_arrays(list(fields.values()), list(fields))
-
-    return presence_vector(text, *extras)
-
-
-def dot_products(vector: Column, weights: list[np.ndarray]) -> Column:
-    """The products of a :func:`presence_vector` with each of some weight vectors, as an array."""
-
-    @F.arrow_udf("array<double>")
-    def dot_products(indices: pa.Array, entries: pa.Array) -> pa.Array:
-        rows = pc.list_parent_indices(indices).to_numpy()
-        positions, values = indices.flatten().to_numpy(), entries.flatten().to_numpy()
-        products = [_sum_by_row(indices, rows, each[positions] * values) for each in weights]
-        offsets = np.arange(len(indices) + 1, dtype=np.int32) * len(weights)
-        return pa.ListArray.from_arrays(offsets, np.column_stack(products).ravel())
-
-    sparse = F.unwrap_udt(vector)
-    return dot_products(sparse["indices"], sparse["values"])
-
-
-def _ngrams(parsed: pa.Array) -> list[_Items]:
-    """The unigrams, bigrams and trigrams of a batch of parsed texts, each in text order."""
-    token_lists = pc.split_pattern(parsed.cast(pa.string()), " ")
-    tokens = token_lists.flatten()
-    rows = pc.list_parent_indices(token_lists).to_numpy()
-    is_word = ~pc.is_in(tokens, pa.array(["", *STOPS])).to_numpy(zero_copy_only=False)
-    opens_pair = is_word[:-1] & is_word[1:] & (rows[:-1] == rows[1:])
-    opens_triple = opens_pair[:-1] & opens_pair[1:]
-    pairs = pc.binary_join_element_wise(tokens[:-1], tokens[1:], "_")
-    triples = pc.binary_join_element_wise(pairs[:-1], tokens[2:], "_")
-    return [
-        _Items(rows[: len(keep)][keep], values.filter(keep))
-        for values, keep in [(tokens, is_word), (pairs, opens_pair), (triples, opens_triple)]
-    ]
-
-
-def _terms(batch: pa.Array) -> _Items:
-    """The terms of a batch. Those of one row are in order, but rows may be interleaved."""
-    if pa.types.is_nested(batch.type):
-        return _Items(pc.list_parent_indices(batch).to_numpy(), batch.flatten().cast(pa.string()))
-    parts = []
-    for items in _ngrams(batch):
-        rows_without = np.flatnonzero(np.bincount(items.rows, minlength=len(batch)) == 0)
-        parts += [items, _Items(rows_without, pa.repeat("", len(rows_without)))]
-    return _concatenate(parts)
-
-
-def _concatenate(parts: list[_Items]) -> _Items:
-    rows, values = zip(*parts)
-    return _Items(np.concatenate(rows), pa.concat_arrays(values))
-
-
-def _look_up(batch: pa.Array, vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The different (row, vocabulary position) pairs of a batch, in ascending order."""
-    rows, values = _terms(batch)
-    positions = pc.index_in(values, vocabulary).fill_null(-1).to_numpy()
-    known = positions >= 0
-    return _distinct_pairs(rows[known], positions[known])[:2]
-
-
-def _count(batch: pa.Array, items: _Items) -> pa.Array:
-    encoded = items.values.dictionary_encode()
-    rows, codes, counts = _distinct_pairs(items.rows, encoded.indices.to_numpy())
-    fields = [encoded.dictionary.take(codes), counts]
-    return _nest(batch, rows, pa.StructArray.from_arrays(fields, ["term", "occurrences"]))
-
-
-def _distinct_pairs(rows: np.ndarray, codes: np.ndarray) -> tuple[np.ndarray, ...]:
-    """The different (row, code) pairs in ascending order, and how often each occurs."""
-    pairs, counts = np.unique(rows << 32 | codes, return_counts=True)
-    return pairs >> 32, pairs.astype(np.int32), counts
-
-
-def _sum_by_row(batch: pa.Array, rows: np.ndarray, values: np.ndarray) -> np.ndarray:
-    return np.bincount(rows, values, len(batch)).astype(np.float64)
-
-
-def _nest(batch: pa.Array, rows: np.ndarray, values: pa.Array | np.ndarray) -> pa.Array:
-    """One list per row of the batch, null where that row is. The values must be in row order."""
-    offsets = np.zeros(len(batch) + 1, np.int32)
-    np.cumsum(np.bincount(rows, minlength=len(batch)), out=offsets[1:])
-    return pa.ListArray.from_arrays(offsets, values, mask=batch.is_null())

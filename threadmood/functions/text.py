@@ -9,18 +9,23 @@ The rules, in order:
 4. Tokens without a letter, a number or a stop are dropped.
 """
 
+import string
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Punctuation that ends a phrase. N-grams never reach across one of these standing alone.
 STOPS = ".!?,;:"
 
-# Contents of character classes. Java's own \w and \s know ASCII only.
+# Contents of character classes. Java's own \w and \s know ASCII only. It tests a list of single
+# characters with one table lookup, which is markedly faster than a union of ranges.
 _WORD = r"\p{L}\p{N}_"
 _SPACE = r"\p{IsWhite_Space}\x1c-\x1f"
 _GAP = r" \n\t"
-_CORE = r"a-z0-9#$%'"
-_CONTENT = rf"\p{{L}}\p{{N}}{STOPS}"
+_PLAIN = string.ascii_lowercase + string.digits
+_SYMBOL = "#$%'"
+_CORE = _PLAIN + _SYMBOL
+_CONTENT = rf"{STOPS}\p{{L}}\p{{N}}"
 
 # The link forms that cleaning removes.
 _MARKDOWN_LINK = rf"\[([{_WORD}{_SPACE}.]+)\]\(https?://[{_WORD}{_SPACE}.#=/-]+\)"
@@ -29,13 +34,13 @@ _URL = rf"https?://[{_WORD}./-]+"
 
 # Rules 2 to 4 as one scan. Group 1 is what stays; text that no branch matches is dropped as well.
 _TOKENS = (
-    r"((?:[a-z]++ ){0,50}"  # plain words need no work, so one match takes a run of them
-    rf"(?:[a-z0-9][^{_GAP}]*[{_CORE}]"  # a core that opens with a letter or digit
+    rf"((?:[{_PLAIN}][{_PLAIN} ]* )?"  # plain words need no work, so one match takes a run of them
+    rf"(?:[{_PLAIN}][^{_GAP}]*[{_CORE}]"  # a core that opens with a letter or digit
     rf"|(?<![^{_GAP}])(?=[^{_GAP}{_CONTENT}]*+[{_CONTENT}])"  # a piece with content ...
     rf"[^{_GAP}{_CORE}]*+[{_CORE}]?+[^{_GAP}{_CORE}]*+(?![^{_GAP}])"  # ... but without a core
-    rf"|[#$%'][^{_GAP}{_CONTENT}]*+[^{_GAP}]*[{_CORE}]"  # a core that opens with a symbol
-    rf"|[{_CONTENT}]))"  # a peeled character
-    rf"|[#$%'][^{_GAP}{_CONTENT}]*+"  # symbols only: skipped at once, to keep the scan linear
+    rf"|[{_SYMBOL}][^{_GAP}{_CONTENT}]*+[^{_GAP}]*[{_CORE}]"  # a core that opens with a symbol
+    rf"|[{_CONTENT}])) ?"  # a peeled character
+    rf"|[{_SYMBOL}][^{_GAP}{_CONTENT}]*+"  # symbols only: skipped at once, to keep the scan linear
 )
 
 
@@ -46,14 +51,19 @@ def strip_links(body: Column, url_ends_at_space: bool = False) -> Column:
     part of a path. Saved classifiers were trained on text cleaned that way.
     """
     unwrapped = F.regexp_replace(body, _MARKDOWN_LINK, "$1")
-    url = _URL if url_ends_at_space else _URL_AND_FOLLOWING_WORDS
-    return F.when(body.contains("://"), F.regexp_replace(unwrapped, url, " ")).otherwise(body)
+    return F.regexp_replace(unwrapped, _URL if url_ends_at_space else _URL_AND_FOLLOWING_WORDS, " ")
 
 
 def parse(body: Column, url_ends_at_space: bool = False) -> Column:
     """The parsed text of a comment body: empty if it has no tokens, null if the body is null."""
-    lowered = F.lower(strip_links(body, url_ends_at_space))
-    return F.array_join(F.array_remove(F.regexp_extract_all(lowered, F.lit(_TOKENS), 1), ""), " ")
+    # Few bodies have a link or a double space, and a substring search spares the others three scans.
+    tidy = (
+        F.when(body.contains("://"), _single_spaced(strip_links(body, url_ends_at_space)))
+        .when(body.contains("  "), _single_spaced(body))
+        .otherwise(body)
+    )
+    kept = F.regexp_extract_all(F.lower(tidy), F.lit(_TOKENS), 1)
+    return F.array_join(F.array_remove(kept, ""), " ")
 
 
 def tokens(parsed: Column) -> Column:
@@ -64,3 +74,7 @@ def tokens(parsed: Column) -> Column:
 def distinct_words(parsed: Column) -> Column:
     """The different unigrams of a parsed text."""
     return F.array_except(F.split(parsed, " "), F.lit(["", *STOPS]))
+
+
+def _single_spaced(text: Column) -> Column:
+    return F.regexp_replace(text, "  +", " ")

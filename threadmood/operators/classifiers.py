@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from threadmood.functions.ratings import MAIN_TARGET, POLARITIES
 from threadmood.operators.term_weights import TermWeights
 from threadmood.sources.dump import Dump
-from threadmood.sources.folders import is_complete, replacing
+from threadmood.sources.folders import is_complete, write_table
 
 # A comment is flagged when its probability is strictly above the polarity's threshold.
 THRESHOLDS = {"pos": 0.2, "neg": 0.25}
@@ -66,12 +66,14 @@ class Classifiers:
     def save(self, folder: str) -> None:
         """Write both tables. The intercepts go last and so mark the pair as complete."""
         saved = Dump(self.models.sparkSession, folder)
-        replacing(self.weights).parquet(saved.path("saved_weights"))
-        replacing(self.models).parquet(saved.path("saved_models"))
+        write_table(self.weights, saved.path("saved_weights"))
+        write_table(self.models, saved.path("saved_models"))
 
+    @cached_property
     def fingerprint(self) -> str:
         """A short text that changes when any intercept, term or weight does."""
-        hashes = [table.select(F.xxhash64("*").alias("hash")) for table in (self.models, self.weights)]
+        tables = self.models, self.weights
+        hashes = [table.select(F.xxhash64("*").alias("hash")) for table in tables]
         combined = hashes[0].union(hashes[1]).agg(F.hex(F.coalesce(F.bit_xor("hash"), F.lit(0))))
         return combined.first()[0]
 
@@ -80,30 +82,26 @@ class Classifiers:
 
         ``text`` is a column of parsed text or of term lists.
         """
-        return self.add_scores(rows, text).select(*rows.columns, F.inline("scores"))
+        # Over a column, the generator would get a filter for empty arrays that scores all over again.
+        return self._term_weights.add_sums(rows, text).select(*rows.columns, F.inline(self._scores))
 
     def add_scores(self, rows: DataFrame, text: str = "parsed") -> DataFrame:
         """Add ``scores``: an array with the values of :meth:`score`, in order of target."""
-        if not self._intercepts:
-            return rows.withColumn("scores", F.array().cast(f"array<{_SCORE}>"))
+        summed = self._term_weights.add_sums(rows, text)
+        return summed.select(*rows.columns, self._scores.alias("scores"))
+
+    @cached_property
+    def _scores(self) -> Column:
+        """The probabilities and flags of all targets, from a row's ``sums``."""
         scores = []
         for index, model in enumerate(self._intercepts):
-            probabilities = {
-                each: logistic(F.col(f"sums.{each}_{index}") + model[f"{each}_intercept"])
-                for each in POLARITIES
-            }
-            scores.append(
-                F.struct(
-                    F.lit(model.target).alias("target"),
-                    *(value.alias(f"{each}_probability") for each, value in probabilities.items()),
-                    *(
-                        (value > THRESHOLDS[each]).cast("int").alias(each)
-                        for each, value in probabilities.items()
-                    ),
-                )
-            )
-        summed = self._term_weights.add_sums(rows, text)
-        return summed.withColumn("scores", F.array(*scores)).drop("sums")
+            probabilities, flags = [], []
+            for each in POLARITIES:
+                probability = logistic(F.col(f"sums.{each}_{index}") + model[f"{each}_intercept"])
+                probabilities.append(probability.alias(f"{each}_probability"))
+                flags.append((probability > THRESHOLDS[each]).cast("int").alias(each))
+            scores.append(F.struct(F.lit(model.target).alias("target"), *probabilities, *flags))
+        return F.array(*scores) if scores else F.array().cast(f"array<{_SCORE}>")
 
     @cached_property
     def _intercepts(self) -> list[Row]:

@@ -1,34 +1,78 @@
 """Fitting many logistic regressions on one table of examples, and judging them all in one pass.
 
-Cross-validation, a grid search, a learning curve and a back-test are all lists of :class:`Trial`.
+Cross-validation, a grid search, a learning curve and a back-test are all sets of :class:`Trial`.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Hashable, Mapping
+from collections.abc import Hashable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
 import numpy as np
 from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from threadmood.functions import ngrams
+from threadmood.functions import draws
+from threadmood.functions.lexicon import Lexicon
+from threadmood.functions.ratings import MAIN_TARGET, POLARITIES, label_name
 from threadmood.operators.classifiers import logistic
+from threadmood.operators.examples import weighted_examples
 from threadmood.operators.ranks import area_under_roc
+from threadmood.operators.vocabulary import count_terms, fit_vocabulary
 from threadmood.runtime import run_concurrently
+from threadmood.sources.folders import materialize
 
 # Every task returns a full gradient at every step, so a task should have many rows to show for it.
 _ROWS_PER_TASK = 50_000
 
 
+@dataclass(frozen=True)
+class TrainingData:
+    """Weighted examples as a written table of feature vectors, with the vocabulary behind them."""
+
+    table: DataFrame
+    vocabulary: Lexicon
+
+    @classmethod
+    def of(
+        cls, comments: DataFrame, ratings: DataFrame, targets: Sequence[str] = (MAIN_TARGET,)
+    ) -> TrainingData:
+        """Join, choose the vocabulary and vectorise. The comments are read and parsed once."""
+        examples = weighted_examples(comments.select("id", "body"), ratings, targets)
+        examples = materialize(examples, "examples")
+        return cls.vectorize(examples, fit_vocabulary(count_terms(examples)))
+
+    @classmethod
+    def vectorize(cls, examples: DataFrame, vocabulary: Lexicon) -> TrainingData:
+        """Store weighted examples with their ``features``, ``half`` and ``fold``."""
+        columns = {
+            "half": draws.half("comment_id"),
+            "fold": draws.fold("comment_id"),
+            "features": vocabulary.presence_vector(F.col("parsed")),
+        }
+        return cls(materialize(examples.withColumns(columns), "features"), vocabulary)
+
+    def count(self, targets: Sequence[str] = (MAIN_TARGET,)) -> tuple[int, dict[tuple, int]]:
+        """The number of examples, and of those with label 1 by target and polarity."""
+        labels = [(target, each) for target in targets for each in POLARITIES]
+        weight = F.col("weight")
+        totals = self.table.agg(
+            F.sum(weight), *(F.sum(weight * F.col(label_name(*each))) for each in labels)
+        )
+        examples, *positives = (total or 0 for total in totals.first())
+        return examples, dict(zip(labels, positives))
+
+
 @dataclass(frozen=True, eq=False)
 class Trial:
     """One classifier to fit: its label column, the rows it learns from and those that judge it.
 
     It minimises the mean log loss plus ``strength / 2`` times the sum of each squared weight times
-    its feature's sample variance. The intercept is free.
+    its feature's sample variance. The intercept is free. ``extra`` names a numeric column that
+    serves as one more feature, after the terms.
     """
 
     label: str
@@ -37,29 +81,33 @@ class Trial:
     strength: float = 1.0
     max_iterations: int = 10
     tolerance: float = 1e-6
-    features: str = "features"
+    extra: str | None = None
 
 
 @dataclass(frozen=True, eq=False)
 class Fit:
-    """A fitted trial. With fewer than two classes it has no weights and an infinite intercept."""
+    """A fitted trial. With fewer than two classes its weights are 0 and its intercept infinite."""
 
     intercept: float
-    weights: np.ndarray | None
+    weights: np.ndarray
     train_rows: int
     auc: float | None = None
 
+    @property
+    def saw_both_classes(self) -> bool:
+        return math.isfinite(self.intercept)
 
-def run_trials(examples: DataFrame, trials: Mapping[Hashable, Trial]) -> dict[Hashable, Fit]:
-    """Fit and judge each trial. ``examples`` has a ``weight`` and should be a written table."""
+
+def run_trials(data: TrainingData, trials: Mapping[Hashable, Trial]) -> dict[Hashable, Fit]:
+    """Fit the trials side by side with MLlib, and give each the ROC area of its judging rows."""
     listed = list(trials.values())
-    sizes = _subset_sizes(examples, listed)
+    sizes = _subset_sizes(data.table, listed)
     fits = run_concurrently(
-        examples.sparkSession,
-        lambda index: _fit(examples, listed[index], sizes.get(index)),
+        data.table.sparkSession,
+        lambda index: _fit(data, listed[index], sizes.get(index)),
         range(len(listed)),
     )
-    areas = _judge(examples, listed, fits)
+    areas = _judge(data, listed, fits)
     return {name: replace(fits[index], auc=areas.get(index)) for index, name in enumerate(trials)}
 
 
@@ -81,47 +129,52 @@ def _subset_sizes(examples: DataFrame, trials: list[Trial]) -> dict[int, Row]:
     return {size.trial: size for size in sizes.collect()}
 
 
-def _fit(examples: DataFrame, trial: Trial, size: Row | None) -> Fit:
+def _fit(data: TrainingData, trial: Trial, size: Row | None) -> Fit:
+    no_weights = np.zeros(len(data.vocabulary) + 1)
     if size is None:
-        return Fit(-math.inf, None, 0)
+        return Fit(-math.inf, no_weights, 0)
     if size.positives in (0, size.examples):
-        return Fit(math.inf if size.positives else -math.inf, None, size.examples)
+        return Fit(math.inf if size.positives else -math.inf, no_weights, size.examples)
+
+    rows = data.table.where(trial.learn_from).coalesce(math.ceil(size.rows / _ROWS_PER_TASK) + 1)
+    if trial.extra:
+        assembler = VectorAssembler(inputCols=["terms", trial.extra], outputCol="features")
+        rows = assembler.transform(rows.withColumnRenamed("features", "terms"))
 
     # MLlib takes weights for reliabilities and divides variances accordingly. Ours count repeats,
     # whose divisor is n - 1. The ratio is the same for all features, so the strength can carry it.
     divisor_ratio = (size.examples - size.squared_weights / size.examples) / (size.examples - 1)
-    regression = LogisticRegression(
-        featuresCol=trial.features,
+    model = LogisticRegression(
         labelCol=trial.label,
         weightCol="weight",
         regParam=trial.strength * divisor_ratio,
         maxIter=trial.max_iterations,
         tol=trial.tolerance,
-    )
-    tasks = 2 + size.rows // _ROWS_PER_TASK
-    model = regression.fit(examples.where(trial.learn_from).coalesce(tasks))
+    ).fit(rows)
     return Fit(model.intercept, model.coefficients.toArray(), size.examples)
 
 
-def _judge(examples: DataFrame, trials: list[Trial], fits: list[Fit]) -> dict[int, float | None]:
+def _judge(data: TrainingData, trials: list[Trial], fits: list[Fit]) -> dict[int, float | None]:
     """The ROC area of each trial that names rows to judge it on."""
     judged = [index for index, trial in enumerate(trials) if trial.judge_on is not None]
     if not judged:
         return {}
-    log_odds = {index: F.lit(fits[index].intercept) for index in judged}
-    learned = [index for index in judged if fits[index].weights is not None]
-    for features in sorted({trials[index].features for index in learned}):
-        sharing = [index for index in learned if trials[index].features == features]
-        products = ngrams.dot_products(F.col(features), [fits[i].weights for i in sharing])
-        examples = examples.withColumn(f"{features}_products", products)
-        for position, index in enumerate(sharing):
-            log_odds[index] += F.col(f"{features}_products")[position]
-
-    cases = [
-        _case(i, trials[i], trials[i].judge_on, logistic(log_odds[i]).alias("probability"))
-        for i in judged
-    ]
-    predictions = examples.select("weight", F.inline(F.array(*cases))).where("applies")
+
+    def prediction(index: int) -> Column:
+        trial, fit = trials[index], fits[index]
+        log_odds = F.col(f"sums.trial_{index}") + fit.intercept
+        if trial.extra:
+            log_odds += F.col(trial.extra) * float(fit.weights[-1])
+        return _case(index, trial, trial.judge_on, log_odds.alias("log_odds"))
+
+    weights = {f"trial_{index}": fits[index].weights for index in judged}
+    predictions = (
+        data.table.where(F.array_contains(F.array(*(trials[i].judge_on for i in judged)), True))
+        .withColumn("sums", data.vocabulary.weight_sums(F.col("parsed"), weights))
+        .select("weight", F.inline(F.array(*map(prediction, judged))))
+        .where("applies")
+        .withColumn("probability", logistic(F.col("log_odds")))
+    )
     return dict(area_under_roc(predictions, ["trial"]).select("trial", "auc").collect())
 
 

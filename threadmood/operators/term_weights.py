@@ -1,16 +1,14 @@
 """Adding up per-term weights over the terms that each comment holds."""
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from threadmood.functions import ngrams
+from threadmood.functions.lexicon import MAX_LEXICON_TERMS, Lexicon
 from threadmood.operators.joins import balanced_join
 from threadmood.runtime import collect_if_small
 
-# Room for three full vocabularies that share no term.
-MAX_SHIPPED_TERMS = 3 * 2**18
-
 
 class TermWeights:
     """A table of distinct ``term`` values in which every other column is a weight.
@@ -19,32 +17,38 @@ class TermWeights:
     larger one is joined.
     """
 
-    def __init__(self, table: DataFrame, max_shipped: int = MAX_SHIPPED_TERMS):
+    def __init__(self, table: DataFrame, max_shipped: int = MAX_LEXICON_TERMS):
         self.table = table
         self.names = [name for name in table.columns if name != "term"]
         self._shipped = collect_if_small(table, max_shipped)
+        if self._shipped is not None:
+            self._lexicon = Lexicon(self._shipped["term"].combine_chunks())
 
     def add_sums(self, rows: DataFrame, text: str) -> DataFrame:
-        """Add ``sums``, a struct with each weight's total over the different terms of ``text``."""
+        """Add ``sums``, a struct with each weight's total over the different terms of ``text``.
+
+        ``text`` is a column of parsed text or of term lists.
+        """
         if self._shipped is None:
             return self._add_sums_by_join(rows, text)
         weights = {name: self._shipped[name].to_numpy() for name in self.names}
-        return rows.withColumn("sums", ngrams.weight_sums(F.col(text), self._terms(), weights))
+        return rows.withColumn("sums", self._lexicon.weight_sums(F.col(text), weights))
 
-    def candidates(self, text: Column) -> Column:
-        """Different terms of a text, among them all that the table lists."""
+    def candidates(self, parsed: Column) -> Column:
+        """Different terms of a parsed text, among them all that the table lists."""
         if self._shipped is None:
-            return F.array_distinct(ngrams.terms(text))
-        return ngrams.known_terms(text, self._terms())["terms"]
-
-    def _terms(self) -> pa.Array:
-        return self._shipped["term"].combine_chunks().cast(pa.string())
+            return F.array_distinct(ngrams.terms(parsed))
+        return self._lexicon.known_terms(parsed)["terms"]
 
     def _add_sums_by_join(self, rows: DataFrame, text: str) -> DataFrame:
+        is_listed = isinstance(rows.schema[text].dataType, ArrayType)
+        terms = F.col(text) if is_listed else ngrams.terms(F.col(text))
         # Rows may repeat and have no key of their own, so sums are kept per distinct text.
-        keyed = rows.withColumn("digest", F.sha2(F.concat_ws(" ", text), 256))
-        held = keyed.dropDuplicates(["digest"]).select(
-            "digest", F.explode(self.candidates(F.col(text))).alias("term")
+        keyed = rows.withColumn("digest", F.sha2(F.to_json(F.struct(text)), 256))
+        held = (
+            keyed.select("digest", text)
+            .distinct()
+            .select("digest", F.explode(F.array_distinct(terms)).alias("term"))
         )
         sums = (
             balanced_join(held, self.table, "term")

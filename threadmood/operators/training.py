@@ -1,25 +1,19 @@
 """From rated comments to saved classifiers."""
 
-from __future__ import annotations
-
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Hashable, Mapping, Sequence
 from statistics import fmean
 
-import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from threadmood.functions import draws, ngrams
+from threadmood.functions.draws import FOLDS
 from threadmood.functions.ratings import MAIN_TARGET, POLARITIES, label_name
 from threadmood.operators.classifiers import Classifiers
-from threadmood.operators.examples import weighted_examples
-from threadmood.operators.fitting import Fit, Trial, run_trials
-from threadmood.operators.vocabulary import count_terms, fit_vocabulary
+from threadmood.operators.fitting import Fit, TrainingData, Trial, run_trials
 from threadmood.runtime import small_table
 from threadmood.sources.dump import SCHEMAS
-from threadmood.sources.folders import materialize, write_table
+from threadmood.sources.folders import is_complete, write_table
 
 SUMMARY_SCHEMA = (
     "polarity string, examples bigint, positives bigint, terms bigint, train_rows bigint, "
@@ -27,110 +21,70 @@ SUMMARY_SCHEMA = (
 )
 
 
-@dataclass(frozen=True)
-class TrainingData:
-    """Weighted examples as a written table of feature vectors, with the vocabulary behind them."""
-
-    table: DataFrame
-    vocabulary: pa.Array
-
-    @classmethod
-    def of(
-        cls, comments: DataFrame, ratings: DataFrame, targets: Sequence[str] = (MAIN_TARGET,)
-    ) -> TrainingData:
-        """Join, choose the vocabulary and vectorise. The comments are read once."""
-        examples = weighted_examples(comments.select("id", "body"), ratings, targets)
-        examples = materialize(examples, "examples")
-        return cls.vectorize(examples, fit_vocabulary(count_terms(examples)))
-
-    @classmethod
-    def vectorize(cls, examples: DataFrame, vocabulary: pa.Array, **extras: Column) -> TrainingData:
-        """Add ``features``, ``half`` and ``fold``, and for each extra a vector that ends in it."""
-        parsed = F.col("parsed")
-        # MLlib needs at least one feature. A constant one stands in for an empty vocabulary.
-        padding = [] if len(vocabulary) else [F.lit(0.0)]
-        columns = {
-            "half": draws.half("comment_id"),
-            "fold": draws.fold("comment_id"),
-            "features": ngrams.presence_vector(parsed, vocabulary, *padding),
-        }
-        for name, extra in extras.items():
-            columns[name] = ngrams.presence_vector(parsed, vocabulary, extra)
-        vectors = examples.withColumns(columns).drop("parsed")
-        return cls(materialize(vectors, "features"), vocabulary)
-
-    def count(self, targets: Sequence[str] = (MAIN_TARGET,)) -> tuple[int, dict[tuple, int]]:
-        """The number of examples, and of those with label 1 by target and polarity."""
-        labels = [(target, each) for target in targets for each in POLARITIES]
-        weight = F.col("weight")
-        totals = self.table.agg(
-            F.sum(weight), *(F.sum(weight * F.col(label_name(*each))) for each in labels)
-        )
-        examples, *positives = (total or 0 for total in totals.first())
-        return examples, dict(zip(labels, positives))
-
-    def as_classifiers(self, fits: Mapping[str, Fit], target: str = MAIN_TARGET) -> Classifiers:
-        """A fit of each polarity in the form that is saved and scored with."""
-        spark, size = self.table.sparkSession, len(self.vocabulary)
-        weights = {"term": self.vocabulary, "target": pa.repeat(target, size)}
-        for each in POLARITIES:
-            learned = fits[each].weights
-            weights[f"{each}_weight"] = np.zeros(size) if learned is None else learned[:size]
-        intercepts = [(target, *(fits[each].intercept for each in POLARITIES))]
-        return Classifiers(
-            small_table(spark, intercepts, SCHEMAS["saved_models"]),
-            spark.createDataFrame(pa.table(weights)).coalesce(1),
-        )
-
-
 def holdout_trial(polarity: str, target: str = MAIN_TARGET, **settings) -> Trial:
     """The standard trial: learn from the training half and be judged on the test half."""
     halves = {"learn_from": F.col("half") == "train", "judge_on": F.col("half") == "test"}
     return Trial(label_name(target, polarity), **(halves | settings))
 
 
-def fit_pair(data: TrainingData, strengths: Mapping[str, float] | None = None) -> dict[str, Fit]:
-    """The main target's classifier of each polarity, fitted on the training half."""
+def final_trials(strengths: Mapping[str, float] | None = None) -> dict[str, Trial]:
+    """The main target's classifier of each polarity, to be fitted on the whole training half."""
     strengths = strengths or dict.fromkeys(POLARITIES, Trial.strength)
-    trials = {
+    return {
         each: holdout_trial(each, judge_on=None, strength=strengths[each]) for each in POLARITIES
     }
-    return run_trials(data.table, trials)
 
 
-def cross_validate(
-    data: TrainingData, strengths: Sequence[float]
-) -> dict[tuple[str, float], float | None]:
-    """The mean ROC area over the folds of the training half, by polarity and strength.
-
-    Folds with one class are skipped, and the mean of no folds is None.
-    """
-    fold, folds = F.col("fold"), range(draws.FOLDS)
-    grid = [(each, strength) for each in POLARITIES for strength in strengths]
-    trials = {
+def fold_trials(strengths: Sequence[float] = (Trial.strength,)) -> dict[tuple, Trial]:
+    """Cross-validation within the training half: a trial per polarity, strength and fold."""
+    fold = F.col("fold")
+    return {
         (each, strength, k): Trial(label_name(MAIN_TARGET, each), fold != k, fold == k, strength)
-        for each, strength in grid
-        for k in folds
+        for each in POLARITIES
+        for strength in strengths
+        for k in range(FOLDS)
     }
-    fits = run_trials(data.table, trials)
-    means = {}
-    for point in grid:
-        areas = [area for k in folds if (area := fits[(*point, k)].auc) is not None]
-        means[point] = fmean(areas) if areas else None
-    return means
+
+
+def mean_fold_auc(
+    fits: Mapping[Hashable, Fit], polarity: str, strength: float = Trial.strength
+) -> float | None:
+    """The mean ROC area of fitted :func:`fold_trials`, over the folds that have both classes."""
+    areas = [area for k in range(FOLDS) if (area := fits[polarity, strength, k].auc) is not None]
+    return fmean(areas) if areas else None
+
+
+def as_classifiers(
+    data: TrainingData, fits: Mapping[Hashable, Fit], target: str = MAIN_TARGET
+) -> Classifiers:
+    """The fit of each polarity in the form that is saved and scored with."""
+    spark, size = data.table.sparkSession, len(data.vocabulary)
+    weights = {"term": data.vocabulary.terms, "target": pa.repeat(target, size)}
+    weights |= {f"{each}_weight": fits[each].weights[:size] for each in POLARITIES}
+    intercepts = [(target, *(fits[each].intercept for each in POLARITIES))]
+    return Classifiers(
+        small_table(spark, intercepts, SCHEMAS["saved_models"]),
+        spark.createDataFrame(pa.table(weights)).coalesce(1),
+    )
+
+
+def train(comments: DataFrame, ratings: DataFrame) -> Classifiers:
+    """The main target's classifiers, fitted on the training half without cross-validation."""
+    data = TrainingData.of(comments, ratings)
+    return as_classifiers(data, run_trials(data, final_trials()))
 
 
 def train_once(comments: DataFrame, ratings: DataFrame, folder: str) -> DataFrame:
     """Cross-validate, fit and save the main target's classifiers, unless the folder has them.
 
-    Returns the summary that is saved with them, one row per polarity.
+    Returns the summary that is saved with them, one row per polarity. It has no rows for
+    classifiers that came into the folder in another way.
     """
     spark, summary_path = comments.sparkSession, f"{folder}/training_summary.parquet"
     if not Classifiers.are_saved(spark, folder):
         data = TrainingData.of(comments, ratings)
         examples, positives = data.count()
-        areas = cross_validate(data, [Trial.strength])
-        fits = fit_pair(data)
+        fits = run_trials(data, final_trials() | fold_trials())
         summary = [
             (
                 each,
@@ -138,10 +92,12 @@ def train_once(comments: DataFrame, ratings: DataFrame, folder: str) -> DataFram
                 positives[MAIN_TARGET, each],
                 len(data.vocabulary),
                 fits[each].train_rows,
-                areas[each, Trial.strength],
+                mean_fold_auc(fits, each),
             )
             for each in POLARITIES
         ]
         write_table(small_table(spark, summary, SUMMARY_SCHEMA), summary_path)
-        data.as_classifiers(fits).save(folder)
+        as_classifiers(data, fits).save(folder)
+    if not is_complete(spark, summary_path):
+        return small_table(spark, [], SUMMARY_SCHEMA)
     return spark.read.schema(SUMMARY_SCHEMA).parquet(summary_path)

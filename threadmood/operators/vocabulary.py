@@ -2,11 +2,11 @@
 
 from collections.abc import Sequence
 
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from threadmood.functions import ngrams
+from threadmood.functions.lexicon import Lexicon
+from threadmood.operators.term_counts import add_up, partial_counts
 
 MIN_EXAMPLES = 10
 MAX_TERMS = 2**18
@@ -15,14 +15,12 @@ MAX_TERMS = 2**18
 _NOMINATING_TASKS = 32
 
 
-def count_terms(examples: DataFrame, keys: Sequence[str] = (), *more: Column) -> DataFrame:
-    """``doc_freq``, ``occurrences`` and ``more`` aggregates of each term in weighted examples."""
-    held = examples.select("*", F.inline(ngrams.term_counts(F.col("parsed"))))
-    return held.groupBy(*keys, "term").agg(
-        F.sum("weight").alias("doc_freq"),
-        F.sum(F.col("weight") * F.col("occurrences")).alias("occurrences"),
-        *more,
-    )
+def count_terms(
+    examples: DataFrame, keys: Sequence[str] = (), sums: Sequence[str] = (), min_share: float = 0.0
+) -> DataFrame:
+    """Each term's ``occurrences``, and the ``comments`` that hold it, per group of parsed rows."""
+    counts = partial_counts(examples, keys, lambda tokens: [tokens.terms()], min_share, sums)
+    return add_up(counts, *keys, sums=sums)
 
 
 def choose_terms(
@@ -30,8 +28,9 @@ def choose_terms(
 ) -> DataFrame:
     """The counted terms that enough examples hold; of too many, those that occur most."""
     tasks = min(_NOMINATING_TASKS, counts.sparkSession.sparkContext.defaultParallelism)
-    common = counts.where(F.col("doc_freq") >= min_examples).repartition(tasks, "term")
-    return common.orderBy(F.desc("occurrences"), "term").limit(max_terms)
+    common = counts.where(F.col("comments") >= min_examples).repartition(tasks, "term")
+    chosen = common.orderBy(F.desc("occurrences"), "term").limit(max_terms)
+    return chosen.withColumnRenamed("comments", "doc_freq")
 
 
 def number_terms(chosen: DataFrame) -> DataFrame:
@@ -40,7 +39,6 @@ def number_terms(chosen: DataFrame) -> DataFrame:
     return chosen.withColumn("term_index", F.row_number().over(by_frequency) - 1)
 
 
-def fit_vocabulary(counts: DataFrame) -> pa.Array:
+def fit_vocabulary(counts: DataFrame) -> Lexicon:
     """The chosen terms, at most ``MAX_TERMS``, in code point order."""
-    terms = choose_terms(counts).select("term").toArrow()["term"]
-    return terms.combine_chunks().cast(pa.string()).sort()
+    return Lexicon(choose_terms(counts).select("term").toArrow()["term"].combine_chunks().sort())

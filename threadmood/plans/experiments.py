@@ -2,7 +2,7 @@
 
 from itertools import accumulate
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from threadmood.functions import draws
@@ -11,10 +11,11 @@ from threadmood.functions.ratings import MAIN_TARGET, POLARITIES, each_polarity,
 from threadmood.operators import prepare
 from threadmood.operators.examples import main_labels, rated_comments, weighted_examples
 from threadmood.operators.fetches import latest_fetches
-from threadmood.operators.fitting import Trial, run_trials
+from threadmood.operators.fitting import TrainingData, Trial, run_trials
 from threadmood.operators.joins import balanced_join
-from threadmood.operators.training import TrainingData, fit_pair, holdout_trial
-from threadmood.operators.vocabulary import count_terms, fit_vocabulary
+from threadmood.operators.term_counts import add_up
+from threadmood.operators.training import as_classifiers, final_trials, holdout_trial
+from threadmood.operators.vocabulary import MIN_EXAMPLES, count_terms, fit_vocabulary
 from threadmood.runtime import run_concurrently, small_table
 from threadmood.sources.dump import Dump
 from threadmood.sources.folders import materialize
@@ -26,9 +27,9 @@ def holdout_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every example's probabilities from classifiers that saw the training half only."""
     dump = Dump(spark, data_dir)
     data = TrainingData.of(dump.comments, dump.ratings)
-    fits = fit_pair(data)
+    fits = run_trials(data, final_trials())
     is_trained = F.lit(fits["pos"].train_rows > 0)
-    scored = data.as_classifiers(fits).score(rated_comments(dump.comments, dump.ratings))
+    scored = as_classifiers(data, fits).score(rated_comments(dump.comments, dump.ratings))
     return scored.select(
         "comment_id",
         *main_labels(),
@@ -51,11 +52,11 @@ def converged_model_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     trials = {
         each: Trial(label_name(MAIN_TARGET, each), F.lit(True), **unlimited) for each in POLARITIES
     }
-    fits = run_trials(data.table, trials)
-    pair = data.as_classifiers(fits)
+    fits = run_trials(data, trials)
+    pair = as_classifiers(data, fits)
     intercepts = pair.models.select(F.lit(None).cast("string"), "*")
     odds = each_polarity(lambda each: [F.col("term"), F.exp(f"{each}_weight").alias("odds_ratio")])
-    learned = [each for each, fit in fits.items() if fit.weights is not None]
+    learned = [each for each, fit in fits.items() if fit.saw_both_classes]
     return pair.weights.union(intercepts).select(odds).where(F.col("polarity").isin(learned))
 
 
@@ -70,7 +71,7 @@ def learning_curve(spark: SparkSession, data_dir: str) -> DataFrame:
         for percent in TRAIN_PERCENTAGES
     }
     examples, _ = data.count()
-    fits = run_trials(data.table, trials)
+    fits = run_trials(data, trials)
     rows = [(*point, examples, fit.train_rows, fit.auc) for point, fit in fits.items()]
     schema = "polarity string, train_pct int, examples bigint, train_rows bigint, test_auc double"
     return small_table(spark, rows, schema)
@@ -79,7 +80,7 @@ def learning_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_feature_trial(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the votes on the submission, or on the comment, would gain as a further feature.
 
-    Votes are heavy-tailed and may be negative, so they enter by their inverse hyperbolic sine.
+    Votes are heavy-tailed and may be negative, so they enter by their signed logarithm.
     """
     dump = Dump(spark, data_dir)
     comments = dump.comments.select(
@@ -88,23 +89,19 @@ def score_feature_trial(spark: SparkSession, data_dir: str) -> DataFrame:
     rated = materialize(weighted_examples(comments, dump.ratings), "examples")
     votes = latest_fetches(dump.submissions.select("id", "score", "retrieved_on"))
     votes = votes.select("id", "score").toDF("submission_id", "submission_score")
-    extras = {
-        f"terms_{score}": F.asinh(F.coalesce(score, F.lit(0)))
-        for score in ("submission_score", "comment_score")
-    }
-    data = TrainingData.vectorize(
-        balanced_join(rated, votes, "submission_id", "left"),
-        fit_vocabulary(count_terms(rated)),
-        **extras,
+    scores = ("submission_score", "comment_score")
+    voted = balanced_join(rated, votes, "submission_id", "left").withColumns(
+        {score: _signed_log(F.coalesce(score, F.lit(0.0))) for score in scores}
     )
-    vectors = {"terms": "features"} | {name: name for name in extras}
+    data = TrainingData.vectorize(voted, fit_vocabulary(count_terms(rated)))
+    extras = {"terms": None} | {f"terms_{score}": score for score in scores}
     trials = {
-        (each, name): holdout_trial(each, features=column)
+        (each, name): holdout_trial(each, extra=extra)
         for each in POLARITIES
-        for name, column in vectors.items()
+        for name, extra in extras.items()
     }
     examples, _ = data.count()
-    fits = run_trials(data.table, trials)
+    fits = run_trials(data, trials)
     rows = [
         (each, name, examples, fit.auc, fits[each, "terms"].auc)
         for (each, name), fit in fits.items()
@@ -119,20 +116,19 @@ def monthly_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     dump = Dump(spark, data_dir)
     dated = dump.comments.where(is_dated()).select("id", "body", utc_month().alias("month"))
     examples = materialize(weighted_examples(dated, dump.ratings), "examples")
-    monthly_counts = materialize(count_terms(examples, ["month"]), "term-counts")
+    monthly_counts = materialize(_common_terms_by_month(examples), "term-counts")
     sizes = dict(sorted(examples.groupBy("month").agg(F.sum("weight")).collect()))
     earlier_sizes = dict(zip(list(sizes)[1:], accumulate(sizes.values())))
 
     def backtest(month: str) -> list[tuple]:
         past, present = F.col("month") < month, F.col("month") == month
-        counts = monthly_counts.where(past).groupBy("term")
-        counts = counts.agg(*(F.sum(name).alias(name) for name in ("doc_freq", "occurrences")))
-        data = TrainingData.vectorize(examples.where(past | present), fit_vocabulary(counts))
+        vocabulary = fit_vocabulary(add_up(monthly_counts.where(past)))
+        data = TrainingData.vectorize(examples.where(past | present), vocabulary)
         trials = {each: Trial(label_name(MAIN_TARGET, each), past, present) for each in POLARITIES}
         rows_and_terms = earlier_sizes[month], sizes[month], len(data.vocabulary)
         return [
-            (each, month, *rows_and_terms, None if fit.weights is None else fit.auc)
-            for each, fit in run_trials(data.table, trials).items()
+            (each, month, *rows_and_terms, fit.auc if fit.saw_both_classes else None)
+            for each, fit in run_trials(data, trials).items()
         ]
 
     results = run_concurrently(spark, backtest, earlier_sizes)
@@ -141,3 +137,14 @@ def monthly_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
         "auc double"
     )
     return small_table(spark, [row for rows in results for row in rows], schema)
+
+
+def _signed_log(value: Column) -> Column:
+    return F.signum(value) * F.log1p(F.abs(value))
+
+
+def _common_terms_by_month(examples: DataFrame) -> DataFrame:
+    """Monthly term counts without the long tail of terms that can enter no vocabulary."""
+    in_all_months = F.sum("comments").over(Window.partitionBy("term"))
+    counts = count_terms(examples, ["month"]).withColumn("in_all_months", in_all_months)
+    return counts.where(F.col("in_all_months") >= MIN_EXAMPLES)

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from threadmood.functions import draws, ngrams
+from threadmood.functions import draws
 from threadmood.functions.ratings import MAIN_TARGET, POLARITIES, each_polarity, label_name
 from threadmood.operators import prepare
 from threadmood.operators.examples import build_training_set, weighted_examples
@@ -25,7 +25,8 @@ def split_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The terms that at least ten examples hold, numbered by falling frequency."""
-    return number_terms(choose_terms(count_terms(_examples(spark, data_dir))))
+    chosen = choose_terms(count_terms(_examples(spark, data_dir)))
+    return number_terms(chosen.select("term", "doc_freq", "occurrences"))
 
 
 def comment_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,7 +34,7 @@ def comment_features(spark: SparkSession, data_dir: str) -> DataFrame:
     dump = Dump(spark, data_dir)
     terms = fit_vocabulary(count_terms(_examples(spark, data_dir)))
     rows = prepare.scorable(dump.comments).select(
-        "id", "submission_id", ngrams.known_terms(F.col("parsed"), terms).alias("known")
+        "id", "submission_id", terms.known_terms(F.col("parsed")).alias("known")
     )
     fields = prepare.submission_fields(dump.submissions).select("submission_id")
     return prepare.join_by_submission(rows, fields, dump.comments).select(
@@ -48,16 +49,16 @@ def comment_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def term_label_association(spark: SparkSession, data_dir: str) -> DataFrame:
     """How strongly each vocabulary term goes with each label, as a smoothed odds ratio."""
-    examples = _examples(spark, data_dir)
-    weight = F.col("weight")
-    hits = [F.sum(weight * F.col(label_name(MAIN_TARGET, each))).alias(each) for each in POLARITIES]
-    totals = examples.agg(F.struct(F.sum(weight).alias("examples"), *hits)).scalar()
-    terms = choose_terms(count_terms(examples, [], *hits)).withColumn("all", totals)
+    hits = {each: F.col("weight") * F.col(label_name(MAIN_TARGET, each)) for each in POLARITIES}
+    examples = _examples(spark, data_dir).withColumns(hits)
+    totals = F.struct(*(F.sum(name).alias(name) for name in ("weight", *hits)))
+    terms = choose_terms(count_terms(examples, sums=list(hits)))
+    terms = terms.withColumn("all", examples.agg(totals).scalar())
 
     def association(polarity: str) -> list[Column]:
         hits_with, misses_with = F.col(polarity), F.col("doc_freq") - F.col(polarity)
         hits_without = F.col(f"all.{polarity}") - hits_with
-        misses_without = F.col("all.examples") - F.col("doc_freq") - hits_without
+        misses_without = F.col("all.weight") - F.col("doc_freq") - hits_without
         agreeing = (hits_with + 0.5) * (misses_without + 0.5)
         differing = (misses_with + 0.5) * (hits_without + 0.5)
         return [

@@ -12,28 +12,24 @@ from threadmood.operators import prepare
 from threadmood.operators.classifiers import Classifiers
 from threadmood.operators.ranks import top_per_group
 from threadmood.operators.scoring import tally
+from threadmood.operators.term_counts import most_frequent, partial_counts
 from threadmood.operators.term_weights import TermWeights
+from threadmood.operators.vocabulary import count_terms
 from threadmood.sources.dump import Dump
 
 # A word is ranked for a week or a state only if at least this many of its comments hold it.
 MIN_COMMENTS = 10
 
-# A term is frequent if at least this share of all comments holds it.
-FREQUENT_SHARE = 0.0045
-
-# In a sample of this size, a frequent term stays under this share with odds of one in a billion.
-_NOMINATING_SAMPLE = 20_000
-_NOMINATING_SHARE = 0.0019
+# A term is frequent if at least this share of all comments holds it. Its count may fall short by
+# the second share.
+FREQUENT_SHARE = 0.005
+COUNTING_ERROR = 0.0005
 
 
 def top_ngrams(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hundred most frequent unigrams, bigrams and trigrams, and how many comments hold each."""
-    counts = (
-        _each_ngram(_parsed(Dump(spark, data_dir).comments))
-        .groupBy("n", "term")
-        .agg(F.sum("occurrences").alias("occurrences"), F.count("*").alias("comments"))
-    )
-    return top_per_group(counts, ["n"], [F.desc("occurrences"), "term"], 100)
+    comments = Dump(spark, data_dir).comments
+    return most_frequent(_parsed(comments), comments.count(), 100)
 
 
 def rising_terms_by_week(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,7 +64,7 @@ def approx_distinct_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how many different n-grams each month and the whole dump hold, to size vocabularies."""
     comments = Dump(spark, data_dir).comments.withColumn("month", utc_month())
     monthly = (
-        _each_ngram(_parsed(comments), "month")
+        partial_counts(_parsed(comments), ["month"])
         .groupBy("month", "n")
         .agg(
             F.sum("occurrences").alias("occurrences"),
@@ -87,28 +83,17 @@ def approx_distinct_terms(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_frequent_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """The terms that about one comment in two hundred holds, or more.
 
-    A sample nominates terms, which are then counted exactly in all comments. So the long tail of
-    rare n-grams, which is most of them, is never shuffled.
+    Each batch reports only the terms that are not rare in it. That bounds the error of every count,
+    and the long tail of n-grams, which is most of them, is never shuffled.
     """
-    comments = prepare.with_body(Dump(spark, data_dir).comments)
-    total = comments.count()
-    fraction = _NOMINATING_SAMPLE / max(total, _NOMINATING_SAMPLE)
-    parsed = F.col("parsed")
-    nominees = (
-        prepare.parse_bodies(comments.sample(fraction, seed=0))
-        .select(F.inline(ngrams.term_counts(parsed)))
-        .groupBy("term")
-        .count()
-        .where((F.col("count") >= _NOMINATING_SHARE * fraction * total) & (F.col("term") != ""))
-        .select("term")
-    )
-    return (
-        prepare.parse_bodies(comments)
-        .select(F.explode(TermWeights(nominees).candidates(parsed)).alias("term"))
-        .groupBy("term")
-        .agg(F.count("*").alias("estimated_comments"))
-        .where((F.col("estimated_comments") >= FREQUENT_SHARE * total) & (F.col("term") != ""))
-        .withColumn("total_comments", F.lit(total).cast("bigint"))
+    comments = Dump(spark, data_dir).comments
+    total = prepare.with_body(comments).count()
+    counts = count_terms(_parsed(comments), min_share=COUNTING_ERROR)
+    may_be_frequent = F.col("comments") >= (FREQUENT_SHARE - COUNTING_ERROR) * total
+    return counts.where(may_be_frequent & (F.col("term") != "")).select(
+        "term",
+        F.col("comments").alias("estimated_comments"),
+        F.lit(total).cast("bigint").alias("total_comments"),
     )
 
 
@@ -167,15 +152,6 @@ def _parsed(comments: DataFrame) -> DataFrame:
     return prepare.parse_bodies(prepare.with_body(comments))
 
 
-def _each_ngram(parsed: DataFrame, *keys: str) -> DataFrame:
-    """One row per comment, length ``n`` and ``term``, with its ``occurrences`` in that comment."""
-    lists = parsed.select(*keys, ngrams.ngram_counts(F.col("parsed")).alias("lists"))
-    by_length = F.array("lists.unigrams", "lists.bigrams", "lists.trigrams")
-    return lists.select(*keys, F.posexplode(by_length).alias("index", "counts")).select(
-        *keys, (F.col("index") + 1).alias("n"), F.inline("counts")
-    )
-
-
 def _comments_per_word(comments: DataFrame, key: str) -> DataFrame:
     word = F.explode(text.distinct_words(F.col("parsed"))).alias("term")
     words = _parsed(comments).select(key, word)

@@ -4,22 +4,18 @@ Folders written here have the layout that :class:`~threadmood.operators.classifi
 loads. Without an ``output_dir`` they go to a fresh folder below ``spark.checkpoint.dir``.
 """
 
+from itertools import product
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadmood.functions.days import utc_month
 from threadmood.functions.ratings import POLARITIES, TARGETS, each_polarity
+from threadmood.operators import training
 from threadmood.operators.classifiers import Classifiers
-from threadmood.operators.fitting import run_trials
+from threadmood.operators.fitting import TrainingData, run_trials
 from threadmood.operators.prepare import scorable
 from threadmood.operators.scoring import SCORE_COLUMNS, score_rows, tally
-from threadmood.operators.training import (
-    TrainingData,
-    cross_validate,
-    fit_pair,
-    holdout_trial,
-    train_once,
-)
 from threadmood.runtime import run_concurrently, small_table
 from threadmood.sources.dump import Dump
 from threadmood.sources.folders import work_folder, write_table
@@ -36,8 +32,8 @@ def train_sentiment_models(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Cross-validate, fit and save the positive and negative classifier, unless they are saved."""
-    dump = Dump(spark, data_dir)
-    return train_once(dump.comments, dump.ratings, output_dir or work_folder(spark, "classifiers"))
+    dump, folder = Dump(spark, data_dir), output_dir or work_folder(spark, "classifiers")
+    return training.train_once(dump.comments, dump.ratings, folder)
 
 
 def train_and_score_comments(
@@ -80,12 +76,15 @@ def tune_regularization(
     """Cross-validate a grid of penalty strengths, then refit and save the best per polarity."""
     dump = Dump(spark, data_dir)
     data = TrainingData.of(dump.comments, dump.ratings)
-    areas = cross_validate(data, STRENGTHS)
+    folds = run_trials(data, training.fold_trials(STRENGTHS))
+    grid = product(POLARITIES, STRENGTHS)
+    areas = {point: training.mean_fold_auc(folds, *point) for point in grid}
     best = {
         each: max(STRENGTHS, key=lambda strength: (areas[each, strength] or 0, strength))
         for each in POLARITIES
     }
-    data.as_classifiers(fit_pair(data, best)).save(output_dir or work_folder(spark, "classifiers"))
+    chosen = training.as_classifiers(data, run_trials(data, training.final_trials(best)))
+    chosen.save(output_dir or work_folder(spark, "classifiers"))
     examples, _ = data.count()
     rows = [
         (each, strength, examples, area, strength == best[each])
@@ -111,13 +110,14 @@ def train_all_targets(
         examples, positives = data.count(missing)
 
         def train(target: str) -> None:
-            fits = run_trials(data.table, {each: holdout_trial(each, target) for each in POLARITIES})
+            trials = {each: training.holdout_trial(each, target) for each in POLARITIES}
+            fits = run_trials(data, trials)
             summary = [
                 (target, each, examples, positives[target, each], len(data.vocabulary), fit.auc)
                 for each, fit in fits.items()
             ]
             write_table(small_table(spark, summary, _TEST_SUMMARY_SCHEMA), summaries[target])
-            data.as_classifiers(fits, target).save(f"{output_dir}/{target}")
+            training.as_classifiers(data, fits, target).save(f"{output_dir}/{target}")
 
         run_concurrently(spark, train, missing)
     return spark.read.schema(_TEST_SUMMARY_SCHEMA).parquet(*summaries.values())
@@ -125,6 +125,5 @@ def train_all_targets(
 
 def _fresh_classifiers(dump: Dump, output_dir: str | None) -> Classifiers:
     folder = output_dir or work_folder(dump.spark, "classifiers")
-    data = TrainingData.of(dump.comments, dump.ratings)
-    data.as_classifiers(fit_pair(data)).save(folder)
+    training.train(dump.comments, dump.ratings).save(folder)
     return Classifiers.load(dump.spark, folder)

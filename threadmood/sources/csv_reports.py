@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from threadmood.sources.folders import replacing
+from threadmood.sources.folders import write_output
 
 _DIALECT = {"header": True, "escape": '"', "lineSep": "\n"}
 
@@ -12,9 +12,8 @@ _UNUSED_TEXT = "\uffff"
 
 def write_csv(report: DataFrame, folder: str) -> None:
     """Write a report with one file per partition, replacing an earlier one. Text stays as it is."""
-    replacing(report).csv(
-        folder, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False, **_DIALECT
-    )
+    untrimmed = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+    write_output(report, folder, "csv", **_DIALECT, **untrimmed)
 
 
 def read_csv(spark: SparkSession, folder: str, schema: str, quoted: bool = True) -> DataFrame:

@@ -1,13 +1,20 @@
-"""Output folders on any Hadoop file system: where they go and whether they are complete."""
+"""Output folders on any Hadoop file system: where they go and whether they are complete.
+
+Nothing is ever deleted. An earlier or half-written output that is in the way of a new one is kept
+in ``_superseded`` beside it, so a mistyped output path cannot destroy data.
+"""
 
 import re
 import tempfile
 import uuid
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 SUCCESS_MARKER = "_SUCCESS"
+SUPERSEDED = "_superseded"
+
+_MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
 
 def work_folder(spark: SparkSession, purpose: str) -> str:
@@ -24,8 +31,8 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at the path."""
-    file_system, location = _locate(spark, path)
-    return file_system.exists(location)
+    location = _location(spark, path)
+    return _file_system(spark, location).exists(location)
 
 
 def is_complete(spark: SparkSession, folder: str) -> bool:
@@ -36,20 +43,37 @@ def is_complete(spark: SparkSession, folder: str) -> bool:
 def find_files(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The files below a folder that match a glob pattern, in name order."""
     literal_folder = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", folder)
-    file_system, location = _locate(spark, f"{literal_folder}/{pattern}")
-    matches = file_system.globStatus(location) or []
+    location = _location(spark, f"{literal_folder}/{pattern}")
+    matches = _file_system(spark, location).globStatus(location) or []
     return sorted(match.getPath().toString() for match in matches if match.isFile())
 
 
-def replacing(rows: DataFrame) -> DataFrameWriter:
-    """A writer that replaces an earlier output and marks the new one when it is complete."""
-    writer = rows.write.mode("overwrite")
-    return writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+def make_folder(spark: SparkSession, folder: str) -> None:
+    """Create a folder and its parents, unless they exist."""
+    location = _location(spark, folder)
+    _file_system(spark, location).mkdirs(location)
+
+
+def move(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file or folder a path that is not in use yet."""
+    old, new = _location(spark, path), _location(spark, new_path)
+    make_folder(spark, new.getParent().toString())
+    if exists(spark, new_path) or not _file_system(spark, old).rename(old, new):
+        raise OSError(f"Could not move {path} to {new_path}.")
+
+
+def write_output(rows: DataFrame, folder: str, file_format: str, **options) -> None:
+    """Write rows in place of whatever the folder held, and mark the result when it is complete."""
+    spark = rows.sparkSession
+    if exists(spark, folder):
+        parent, slash, name = folder.rstrip("/").rpartition("/")
+        move(spark, folder, f"{parent}{slash}{SUPERSEDED}/{name}-{uuid.uuid4().hex}")
+    rows.write.options(**_MARK_SUCCESS).save(folder, file_format, **options)
 
 
 def write_table(rows: DataFrame, folder: str) -> DataFrame:
     """Write a Parquet table and return it as read back, so that nothing is computed twice."""
-    replacing(rows).parquet(folder)
+    write_output(rows, folder, "parquet")
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
@@ -65,6 +89,9 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     return write_table(rows, work_folder(rows.sparkSession, purpose))
 
 
-def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+def _location(spark: SparkSession, path: str):
+    return getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+
+
+def _file_system(spark: SparkSession, location):
+    return location.getFileSystem(spark._jsc.hadoopConfiguration())

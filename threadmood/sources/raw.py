@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from threadmood.sources.dump import SCHEMAS
-from threadmood.sources.folders import find_files, is_complete, replacing
+from threadmood.sources.folders import find_files, is_complete, write_output
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
@@ -121,17 +121,22 @@ def read_raw(spark: SparkSession, source: Source, folder: str) -> DataFrame:
 
 
 def ingest(spark: SparkSession, source: Source, input_dir: str, output_dir: str) -> DataFrame:
-    """The parsed lines of a source, from a Parquet copy that is made unless it is complete.
+    """The parsed lines of a source, from a Parquet copy that is made unless it is complete."""
+    copy = f"{output_dir}/{source.table}"
+    if is_complete(spark, copy):
+        return _read_copy(spark, copy, source.schema.add("bad_line", "string"))
+    return write_copy(read_raw(spark, source, input_dir), copy)
+
+
+def write_copy(parsed: DataFrame, folder: str) -> DataFrame:
+    """Store parsed lines as Parquet, and return them as read back.
 
-    One write fills both ``<table>/status=good`` and ``<table>/status=quarantined``, so the files
-    are decompressed once and the two parts cannot disagree.
+    One write fills both ``status=good`` and ``status=quarantined``, so the lines are parsed once
+    and the two parts cannot disagree.
     """
-    copy = f"{output_dir}/{source.table}"
-    if not is_complete(spark, copy):
-        status = F.when(F.col("bad_line").isNull(), "good").otherwise("quarantined")
-        parsed = read_raw(spark, source, input_dir).withColumn("status", status)
-        replacing(parsed).partitionBy("status").parquet(copy)
-    return spark.read.schema(source.schema.add("bad_line", "string")).parquet(copy).drop("status")
+    status = F.when(F.col("bad_line").isNull(), "good").otherwise("quarantined")
+    write_output(parsed.withColumn("status", status), folder, "parquet", partitionBy="status")
+    return _read_copy(parsed.sparkSession, folder, parsed.schema)
 
 
 def good_rows(parsed: DataFrame) -> DataFrame:
@@ -144,6 +149,10 @@ def bad_lines(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("bad_line").isNotNull()).select("bad_line")
 
 
+def _read_copy(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
+    return spark.read.schema(schema).parquet(folder).drop("status")
+
+
 def _all_text(schema: StructType) -> str:
     return ", ".join(f"{name} string" for name in schema.names)
 

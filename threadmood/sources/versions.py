@@ -72,18 +72,16 @@ class KeyedTable:
         rows, since = self._snapshots.read(snapshot), max(snapshot, default=0)
         if not self._change_sets(since, version):
             return rows
-        changes = self.changes(since, version)
-        return rows.join(changes, "id", "left_anti").unionByName(written_rows(changes))
+        changes = self._last_changes(since, version)
+        return rows.join(changes, "id", "left_anti").unionByName(_written_rows(changes))
 
-    def changes(self, since: int, until: int | None = None) -> DataFrame:
-        """The last change to each id after a version: its new row, or that it was ``removed``."""
-        numbers = self._change_sets(since, until)
-        changes = self._changes.read(numbers)
-        if len(numbers) > 1:
-            content = [name for name in changes.columns if name != "id"]
-            last = [F.max_by(name, "written_in").alias(name) for name in content]
-            changes = changes.groupBy("id").agg(*last)
-        return changes.drop("written_in")
+    def written_since(self, version: int) -> DataFrame:
+        """The current rows that were inserted or replaced after a version."""
+        return _written_rows(self._last_changes(version))
+
+    def replaced_since(self, version: int) -> DataFrame:
+        """The rows of a version that have been replaced or removed since."""
+        return self.read(version).join(self._last_changes(version), "id", "left_semi")
 
     def create(self, rows: DataFrame, version: int) -> None:
         """Write the first content of the table."""
@@ -103,9 +101,18 @@ class KeyedTable:
     def _change_sets(self, since: int, until: int | None = None) -> list[int]:
         return [number for number in self._changes.numbers(until) if number > since]
 
+    def _last_changes(self, since: int, until: int | None = None) -> DataFrame:
+        """The last change to each id after a version: its new row, or that it was ``removed``."""
+        numbers = self._change_sets(since, until)
+        changes = self._changes.read(numbers)
+        if len(numbers) > 1:
+            content = [name for name in changes.columns if name != "id"]
+            last = [F.max_by(name, "written_in").alias(name) for name in content]
+            changes = changes.groupBy("id").agg(*last)
+        return changes.drop("written_in")
+
 
-def written_rows(changes: DataFrame) -> DataFrame:
-    """The new rows among the changes of a keyed table."""
+def _written_rows(changes: DataFrame) -> DataFrame:
     return changes.where(~F.col("removed")).drop("removed")
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from threadmood.operators.classifiers import Classifiers
 from threadmood.operators.examples import TRAINING_SET_SCHEMA, build_training_set
 from threadmood.operators.scoring import SCORED_SCHEMA, score_rows
-from threadmood.operators.training import TrainingData, fit_pair
+from threadmood.operators.training import train
 from threadmood.runtime import cached
 from threadmood.sources.dump import SCHEMAS
 from threadmood.sources.versions import Versions, complete_versions, version_path
@@ -65,8 +65,7 @@ class Retrainer(StreamJob):
         self.ratings.write(batch, number)
         folder = version_path(self.registry, number)
         if not Classifiers.are_saved(self.spark, folder):
-            data = TrainingData.of(self.comments, self.ratings.read_all(number))
-            data.as_classifiers(fit_pair(data)).save(folder)
+            train(self.comments, self.ratings.read_all(number)).save(folder)
 
     def result(self) -> DataFrame:
         """The weights of the newest classifiers."""
