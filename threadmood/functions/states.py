@@ -15,15 +15,16 @@ STATES = (
     "South Carolina, South Dakota, Tennessee, Texas, Utah, Vermont, Virginia, Washington, "
     "West Virginia, Wisconsin, Wyoming"
 ).split(", ")
+STATE_LIST = ", ".join(f"'{state}'" for state in STATES)
 
 
 def exact_state(flair: str = "author_flair_text") -> Column:
     """The flair if it is a state's name to the letter, else null."""
-    return F.when(F.col(flair).isin(STATES), F.col(flair))
+    return F.expr(f"CASE WHEN {flair} IN ({STATE_LIST}) THEN {flair} END")
 
 
 def nearest_state(flair: str = "author_flair_text") -> Column:
     """The state that the flair names when ASCII case and spare spaces are ignored, else null."""
     lowered = F.translate(flair, string.ascii_uppercase, string.ascii_lowercase)
-    spellings = F.map_from_arrays(F.lit([state.lower() for state in STATES]), F.lit(STATES))
+    spellings = F.expr(f"map_from_arrays(array({STATE_LIST.lower()}), array({STATE_LIST}))")
     return F.try_element_at(spellings, F.trim(F.regexp_replace(lowered, " +", " ")))

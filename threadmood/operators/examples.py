@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from threadmood.functions import ngrams, text
 from threadmood.functions.ratings import MAIN_TARGET, POLARITIES, label, label_name, rating
 from threadmood.operators.joins import balanced_join
+from threadmood.operators.prefilter import possible_matches
 from threadmood.operators.prepare import with_body
 from threadmood.runtime import use_all_cores
 
@@ -19,11 +20,10 @@ TRAINING_SET_SCHEMA = (
 def rated_comments(comments: DataFrame, ratings: DataFrame) -> DataFrame:
     """One row per example: ``comment_id``, the ``parsed`` body and the rest of both sides."""
     keyed = comments.withColumnRenamed("id", "comment_id")
+    rated = ratings.withColumnRenamed("input_id", "comment_id")
+    candidates = possible_matches(keyed, rated, "comment_id")
     pairs = balanced_join(
-        use_all_cores(with_body(keyed)),
-        ratings.withColumnRenamed("input_id", "comment_id"),
-        "comment_id",
-        left_keys=keyed,
+        use_all_cores(with_body(candidates)), rated, "comment_id", left_keys=candidates
     )
     return pairs.withColumn("parsed", text.parse(F.col("body"))).drop("body")
 

@@ -1,0 +1,81 @@
+"""A Parquet table with one row per ``id`` that takes updates without being rewritten."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from threadmood.operators.prefilter import possible_matches, without_matches
+from threadmood.sources.versions import Versions
+
+# Reading gets slower with each change set. After this many they are folded into a new snapshot.
+CHANGE_SETS_PER_SNAPSHOT = 16
+
+
+class KeyedTable:
+    """A snapshot and the change sets written after it, which are joined in when it is read."""
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        schema: str,
+        change_sets_per_snapshot: int = CHANGE_SETS_PER_SNAPSHOT,
+    ):
+        change_schema = f"{schema}, removed boolean, written_in int"
+        self._snapshots = Versions(spark, f"{folder}/snapshots", schema)
+        self._changes = Versions(spark, f"{folder}/changes", change_schema)
+        self._change_sets_per_snapshot = change_sets_per_snapshot
+
+    @property
+    def version(self) -> int:
+        """The number of the last complete write, or 0 before the first."""
+        return max([0, *self._snapshots.numbers(), *self._changes.numbers()])
+
+    def read(self, version: int | None = None) -> DataFrame:
+        """The rows as they are now, or as they were at a version."""
+        snapshot = self._snapshots.numbers(version)[-1:]
+        rows, since = self._snapshots.read(snapshot), max(snapshot, default=0)
+        if not self._change_sets(since, version):
+            return rows
+        changes = self._last_changes(since, version)
+        return without_matches(rows, changes, "id").unionByName(_written_rows(changes))
+
+    def written_since(self, version: int) -> DataFrame:
+        """The current rows that updates have inserted or replaced after a version."""
+        return _written_rows(self._last_changes(version))
+
+    def replaced_since(self, version: int) -> DataFrame:
+        """The rows of a version that have been replaced or removed since."""
+        changes = self._changes.read(self._change_sets(version))
+        return possible_matches(self.read(version), changes, "id").join(changes, "id", "left_semi")
+
+    def create(self, rows: DataFrame, version: int) -> None:
+        """Write the first content of the table."""
+        self._snapshots.write(rows, version)
+
+    def update(self, rows: DataFrame, version: int, removed_ids: DataFrame | None = None) -> None:
+        """Insert or replace rows and remove others, all in one step."""
+        changes = rows.withColumn("removed", F.lit(False))
+        if removed_ids is not None:
+            removals = removed_ids.withColumn("removed", F.lit(True))
+            changes = changes.unionByName(removals, allowMissingColumns=True)
+        self._changes.write(changes.withColumn("written_in", F.lit(version)), version)
+        snapshot = max(self._snapshots.numbers(), default=0)
+        if len(self._change_sets(snapshot)) >= self._change_sets_per_snapshot:
+            self._snapshots.write(self.read(), version)
+
+    def _change_sets(self, since: int, until: int | None = None) -> list[int]:
+        return [number for number in self._changes.numbers(until) if number > since]
+
+    def _last_changes(self, since: int, until: int | None = None) -> DataFrame:
+        """The last change to each id after a version: its new row, or that it was ``removed``."""
+        numbers = self._change_sets(since, until)
+        changes = self._changes.read(numbers)
+        if len(numbers) > 1:
+            content = [name for name in changes.columns if name != "id"]
+            last = [F.max_by(name, "written_in").alias(name) for name in content]
+            changes = changes.groupBy("id").agg(*last)
+        return changes.drop("written_in")
+
+
+def _written_rows(changes: DataFrame) -> DataFrame:
+    return changes.where(~F.col("removed")).drop("removed")

@@ -1,0 +1,46 @@
+"""Keeping a huge table out of the shuffle when it meets a side that is just too big to broadcast.
+
+The keys of the smaller side are hashed into a bit table of fixed size, a blocked Bloom filter. Rows
+whose bits are not all set have no partner. The others go on to the real join, so the filter decides
+how much is shuffled and never what comes out. It lets about 5 percent of the rows without a partner
+through at ten million keys, and stops helping at some hundred million.
+"""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from threadmood.runtime import fits_broadcast
+
+# The bit table is broadcast. It has at most this many rows of 64 bits, whatever the input.
+FILTER_WORDS = 2**20
+
+
+def possible_matches(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
+    """Some of the rows, among them all whose key occurs in ``others``."""
+    keys = others.select(key)
+    if fits_broadcast(keys):
+        return rows
+    return _marked(rows, keys, key).where("may_match").select(*rows.columns)
+
+
+def without_matches(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
+    """Exactly the rows whose key does not occur in ``others``."""
+    keys = others.select(key)
+    if fits_broadcast(keys):
+        return rows.join(keys, key, "left_anti").select(*rows.columns)
+    marked = _marked(rows, keys, key)
+    cleared = marked.where("may_match").join(keys, key, "left_anti")
+    return marked.where(~F.col("may_match")).unionByName(cleared).select(*rows.columns)
+
+
+def _marked(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
+    word, bits = _place_of(key)
+    table = keys.groupBy(word.alias("word")).agg(F.bit_or(bits).alias("set_bits"))
+    probed = rows.withColumn("word", word).join(F.broadcast(table), "word", "left")
+    return probed.withColumn("may_match", F.col("set_bits").bitwiseAND(bits).eqNullSafe(bits))
+
+
+def _place_of(key: str) -> tuple[Column, Column]:
+    """A key's word of the table and its three bits there. A shift uses six bits of its count."""
+    bits = [f"shiftleft(1L, int(shiftrightunsigned(xxhash64({key}), {at})))" for at in (40, 46, 52)]
+    return F.pmod(F.xxhash64(key), F.lit(FILTER_WORDS)), F.expr(" | ".join(bits))

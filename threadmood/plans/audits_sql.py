@@ -1,6 +1,7 @@
 """What the queries of :mod:`threadmood.plans.audits` return, in DuckDB SQL."""
 
-from threadmood.plans.shared_sql import IS_QUOTE, IS_SARCASM, STATE_LIST, STEPS, tokens_of
+from threadmood.functions.states import STATE_LIST
+from threadmood.plans.shared_sql import IS_QUOTE, IS_SARCASM, STEPS, tokens_of
 
 _RATINGS = """
 SELECT input_id, unnest(['dem', 'gop', 'djt']) AS target,

@@ -22,6 +22,9 @@ from threadmood.sources.folders import materialize
 
 TRAIN_PERCENTAGES = (25, 50, 100)
 
+# Below this gradient, changes in the loss are lost in floating-point error and line searches fail.
+_FINEST_TOLERANCE = 1e-7
+
 
 def holdout_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every example's probabilities from classifiers that saw the training half only."""
@@ -48,7 +51,7 @@ def converged_model_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     dump = Dump(spark, data_dir)
     data = TrainingData.of(dump.comments, dump.ratings)
-    unlimited = {"max_iterations": 2**31 - 1, "tolerance": 1e-15}
+    unlimited = {"max_iterations": 2**31 - 1, "tolerance": _FINEST_TOLERANCE}
     trials = {
         each: Trial(label_name(MAIN_TARGET, each), F.lit(True), **unlimited) for each in POLARITIES
     }

@@ -12,7 +12,7 @@ the one entry point serves a first run, a later run and a restart after a stop::
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -107,9 +107,11 @@ def run_job(
 
     sources = [raw.COMMENTS, raw.SUBMISSIONS, *([raw.RATINGS] if must_train else [])]
     comments, submissions, *ratings = run_concurrently(spark, load, sources)
+    prepare = partial(build_final_data, comments, submissions)
+    stages = [partial(write_once, spark, final_data_dir, prepare)]
     if must_train:
-        train_once(comments, *ratings, classifier_dir)
-    final_data = write_once(spark, final_data_dir, lambda: build_final_data(comments, submissions))
+        stages.append(partial(train_once, comments, *ratings, classifier_dir))
+    final_data, *_ = run_concurrently(spark, lambda stage: stage(), stages)
 
     chosen = F.lit(True) if sample_fraction is None else in_sample("id", sample_fraction)
     scored = Classifiers.load(spark, classifier_dir).score(final_data.where(chosen), "split_ngrams")

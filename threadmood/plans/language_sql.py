@@ -1,6 +1,7 @@
 """What the exact queries of :mod:`threadmood.plans.language` return, in DuckDB SQL."""
 
-from threadmood.plans.shared_sql import IS_DATED, STATE_LIST, STEPS
+from threadmood.functions.states import STATE_LIST
+from threadmood.plans.shared_sql import IS_DATED, STEPS
 
 TOP_NGRAMS = f"""WITH {STEPS},
 lists AS (SELECT unnest([1, 2, 3]) AS n, unnest([unigrams, bigrams, trigrams]) AS items FROM texts),

@@ -1,6 +1,7 @@
 """What the queries of :mod:`threadmood.plans.reports` return, in DuckDB SQL."""
 
-from threadmood.plans.shared_sql import SHARES, STATE_LIST, STEPS
+from threadmood.functions.states import STATE_LIST
+from threadmood.plans.shared_sql import SHARES, STEPS
 
 REPORTS = f"""{STEPS},
 by_submission AS (

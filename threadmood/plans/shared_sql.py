@@ -4,10 +4,6 @@ Those modules state in plain DuckDB SQL what each query returns, over views name
 a dump. They favour being obvious over being fast, and the tests hold the Spark code against them.
 """
 
-from threadmood.functions.states import STATES
-
-STATE_LIST = ", ".join(f"'{state}'" for state in STATES)
-
 _WORD = r"\pL\pN_"
 _SPACE = r"\s\x0b\x1c-\x1f\x85\pZ"
 _STOPS = "['.', '!', '?', ',', ';', ':']"
@@ -51,16 +47,20 @@ IS_QUOTE = f"regexp_matches(body, '^{_BLANK}*&gt')"
 IS_SARCASM = f"regexp_matches(body, '(^|{_BLANK})/s({_BLANK}|$)')"
 IS_DATED = "day <> DATE '2018-12-31'"
 SHARES = "avg(pos) AS positive, avg(neg) AS negative"
+FLAGS = "SELECT *, unnest(['pos', 'neg']) AS polarity, unnest([pos, neg]) AS flag FROM scored"
 
 
-def steps(comments: str = "forum_comments", submissions: str = "submissions") -> str:
+def steps(
+    comments: str = "forum_comments", submissions: str = "submissions", url_space: str = _SPACE
+) -> str:
     """The job's intermediate tables, as the list of a WITH clause."""
     return f"""
 comments AS (
     SELECT *, DATE '1970-01-01' + floor(created_utc / 86400)::INT AS day,
         strftime(day, '%Y-%m') AS month, substr(link_id, 4) AS submission_id
     FROM {comments}),
-tokenised AS (SELECT *, {tokens_of("body")} AS tokens FROM comments WHERE body IS NOT NULL),
+tokenised AS (
+    SELECT *, {tokens_of("body", url_space)} AS tokens FROM comments WHERE body IS NOT NULL),
 listed AS (
     SELECT *, {_ngrams(1)} AS unigrams, {_ngrams(2)} AS bigrams, {_ngrams(3)} AS trigrams
     FROM tokenised),

@@ -23,13 +23,10 @@ from threadmood.operators.scoring import (
 )
 from threadmood.plans.saved import tally_by
 from threadmood.runtime import small_table
-from threadmood.sources.dump import Dump
+from threadmood.sources.dump import DELETED_AUTHOR, Dump
 
 PERCENTILES = (5, 25, 50, 75, 95, 99)
 
-# What the forum shows in place of the name of a closed account.
-DELETED_AUTHOR = "[deleted]"
-
 
 def sentiment_by_target_and_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily sentiment toward every saved target. Each comment is parsed once for all of them."""

@@ -1,8 +1,7 @@
 """What the exact queries of :mod:`threadmood.plans.trends` return, in DuckDB SQL."""
 
-from threadmood.plans.shared_sql import IS_DATED, SHARES, STATE_LIST, STEPS
-
-_FLAGS = "SELECT *, unnest(['pos', 'neg']) AS polarity, unnest([pos, neg]) AS flag FROM scored"
+from threadmood.functions.states import STATE_LIST
+from threadmood.plans.shared_sql import FLAGS, IS_DATED, SHARES, STEPS
 
 SENTIMENT_BY_TARGET_AND_DAY = f"""WITH {STEPS}
 SELECT target, day::VARCHAR AS date, count(*) AS comments, {SHARES}
@@ -30,14 +29,14 @@ SELECT month, polarity,
         PARTITION BY month, polarity ORDER BY avg(flag) DESC, submission_id, title NULLS FIRST
     )::INT AS rank,
     submission_id, title, count(*) AS comments, avg(flag) AS share
-FROM ({_FLAGS}) WHERE {IS_DATED}
+FROM ({FLAGS}) WHERE {IS_DATED}
 GROUP BY month, polarity, submission_id, title HAVING count(*) > 10 QUALIFY rank <= 10"""
 
 SCORE_SENTIMENT_CORRELATION = f"""WITH {STEPS},
 points AS (
     SELECT unnest(['submission', 'comment']) AS score_kind, polarity, flag,
         unnest([submission_score, comment_score]) AS votes
-    FROM ({_FLAGS})),
+    FROM ({FLAGS})),
 ranked AS (
     SELECT *, (rank() OVER by_votes + count(*) OVER by_votes) / 2 AS mean_rank
     FROM points WHERE votes IS NOT NULL

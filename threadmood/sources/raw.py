@@ -106,10 +106,15 @@ def as_lines(text: DataFrame) -> DataFrame:
     return text.select(line.alias("line"))
 
 
+def delivered_files(spark: SparkSession, source: Source, folder: str) -> list[str]:
+    """The source's files in a folder."""
+    return find_files(spark, folder, source.file_pattern)
+
+
 def read_raw(spark: SparkSession, source: Source, folder: str) -> DataFrame:
     """Every parsed line of the source's files in a folder, good or bad."""
     files_by_parser = {}
-    for path in find_files(spark, folder, source.file_pattern):
+    for path in delivered_files(spark, source, folder):
         files_by_parser.setdefault(parser_for(path), []).append(path)
     if not files_by_parser:
         raise FileNotFoundError(f"No file matches {folder}/{source.file_pattern}.")

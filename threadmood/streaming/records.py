@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from threadmood.operators.fetches import newer_fetches
+from threadmood.operators.fetches import latest_fetches, newer_fetches
+from threadmood.operators.keyed_table import KeyedTable
 from threadmood.runtime import cached
 from threadmood.sources import raw
 from threadmood.sources.dump import SCHEMAS
-from threadmood.sources.versions import KeyedTable, Versions
+from threadmood.sources.versions import Versions
 from threadmood.streaming.base import StreamJob, within_range
 
 
@@ -21,7 +22,8 @@ class DistinctRecords(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, source: raw.Source = raw.COMMENTS):
         super().__init__(spark, folder)
         self.source = source
-        self.records = Versions(spark, f"{folder}/records", f"digest binary, {SCHEMAS[source.table]}")
+        schema = f"digest binary, {SCHEMAS[source.table]}"
+        self.records = Versions(spark, f"{folder}/records", schema)
         self.quarantine = Versions(spark, f"{folder}/quarantine", "bad_line string")
 
     def plan(self, stream: DataFrame) -> DataFrame:
@@ -48,8 +50,11 @@ class LatestRecords(StreamJob):
         self.table = KeyedTable(spark, f"{folder}/latest", SCHEMAS[source.table])
 
     def write_batch(self, batch: DataFrame, number: int) -> None:
-        stored = within_range(self.table.read(number), "id", batch.select("id"))
-        self.table.update(newer_fetches(batch, stored), number + 1)
+        if number == 0:
+            self.table.create(latest_fetches(batch), 1)
+        else:
+            stored = within_range(self.table.read(number), "id", batch.select("id"))
+            self.table.update(newer_fetches(batch, stored), number + 1)
 
     def result(self) -> DataFrame:
         return self.table.read()

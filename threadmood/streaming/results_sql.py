@@ -1,7 +1,8 @@
 """What the streaming jobs hold once a whole dump has arrived, in DuckDB SQL."""
 
+from threadmood.functions.states import STATE_LIST
 from threadmood.plans.reports_sql import REPORTS
-from threadmood.plans.shared_sql import IS_DATED, SHARES, STATE_LIST, STEPS
+from threadmood.plans.shared_sql import IS_DATED, SHARES, STEPS
 from threadmood.sources.raw_sql import INGEST_COMMENTS
 
 DISTINCT_COMMENTS = f"""
