@@ -1,10 +1,13 @@
 """Comparing results with expected rows or with DuckDB, whatever the order of the rows."""
 
+import io
 import math
 from collections.abc import Iterable
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
+import numpy as np
 from pyspark.sql import DataFrame
 
 from threadmood.sources.dump import SCHEMAS
@@ -48,6 +51,25 @@ def assert_rows(result: DataFrame | Iterable[tuple], expected: DataFrame | Itera
     assert len(actual) == len(wanted), (len(actual), len(wanted))
 
 
+def pairwise_auc(scores: np.ndarray, labels: np.ndarray) -> float:
+    """The ROC area by its definition: every positive against every negative."""
+    margins = scores[labels == 1][:, None] - scores[labels == 0]
+    return float((np.sign(margins).mean() + 1) / 2)
+
+
+def plan_of(result: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        result.explain()
+    return printed.getvalue()
+
+
+def files_in(folder: Path) -> dict[Path, int]:
+    """Each file below a folder with the time it was written, to tell whether it was touched."""
+    files = {path: path.stat().st_mtime_ns for path in folder.rglob("*") if path.is_file()}
+    assert files
+    return files
+
+
 def _same(value, wanted) -> bool:
     if isinstance(value, float) and isinstance(wanted, float):
         return math.isclose(value, wanted, rel_tol=1e-9, abs_tol=1e-11)

@@ -3,59 +3,60 @@
 This is no part of scoring: a dictionary cannot tell the word "well" from "we'll".
 """
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from threadmood.functions import text
+from threadmood.functions.batches import Items
 from threadmood.operators.joins import balanced_join
 from threadmood.runtime import collect_if_small
 
-MAX_LITERAL_ENTRIES = 1000
+MAX_SHIPPED_ENTRIES = 100_000
 
 
 def restore(
-    rows: DataFrame, dictionary: DataFrame, max_literal: int = MAX_LITERAL_ENTRIES
+    rows: DataFrame, dictionary: DataFrame, max_shipped: int = MAX_SHIPPED_ENTRIES
 ) -> DataFrame:
     """Add ``restored_text`` and the number of tokens ``replaced`` to rows with ``parsed`` text.
 
-    ``dictionary`` maps distinct ``plain`` tokens to ``restored`` ones. A short one becomes part of
-    the expression, and a longer one is joined.
+    ``dictionary`` maps distinct ``plain`` tokens to ``restored`` ones. A short one is sent along
+    with the tasks, and a longer one is joined.
     """
-    entries = collect_if_small(dictionary, max_literal)
-    tokenised = rows.withColumn("tokens", text.tokens(F.col("parsed")))
+    entries = collect_if_small(dictionary.where(F.col("plain") != ""), max_shipped)
     if entries is None:
-        tokenised = _with_needed_entries(tokenised, dictionary)
+        return _restore_by_join(rows, dictionary)
+    plain, restored = (entries[name].combine_chunks() for name in ("plain", "restored"))
 
-        def replacement(token: Column) -> Column:
-            return F.try_element_at("entries", token)
+    @F.arrow_udf("struct<restored_text string, replaced int>")
+    def restore_tokens(batch: pa.Array) -> pa.Array:
+        owners, tokens = Items.of(pc.split_pattern(batch, " "))
+        matches = pc.index_in(tokens, plain)
+        spelled = Items(owners, pc.coalesce(restored.take(matches), tokens)).nest(batch)
+        counts = np.bincount(owners[matches.is_valid()], minlength=len(batch)).astype(np.int32)
+        fields = [pc.binary_join(spelled, pa.scalar(" ", batch.type)), counts]
+        return pa.StructArray.from_arrays(fields, ["restored_text", "replaced"])
 
-    else:
-        plain, restored = entries["plain"].to_pylist(), entries["restored"].to_pylist()
-        spellings = F.map_from_arrays(F.lit(plain), F.lit(restored)).cast("map<string, string>")
+    return rows.withColumn("result", restore_tokens("parsed")).select(*rows.columns, "result.*")
 
-        def replacement(token: Column) -> Column:
-            # A map is searched entry by entry. The hashed test spares that for most tokens.
-            return F.when(token.isin(plain), spellings[token])
 
-    return tokenised.withColumn("replacements", F.transform("tokens", replacement)).select(
-        *rows.columns,
-        F.array_join(
-            F.zip_with("replacements", "tokens", lambda new, old: F.coalesce(new, old)), " "
-        ).alias("restored_text"),
-        F.size(F.array_compact("replacements")).alias("replaced"),
-    )
-
-
-def _with_needed_entries(rows: DataFrame, dictionary: DataFrame) -> DataFrame:
-    """Add ``entries``: the part of the dictionary that the row's own tokens need, as a map."""
+def _restore_by_join(rows: DataFrame, dictionary: DataFrame) -> DataFrame:
+    """Give each distinct text a map of the entries that its own tokens need, and apply that."""
+    tokens = text.tokens(F.col("parsed"))
+    digest = F.sha2("parsed", 256).alias("digest")
     texts = rows.select("parsed").distinct()
-    held = texts.select(
-        F.sha2("parsed", 256).alias("digest"),
-        F.explode(F.array_distinct(text.tokens(F.col("parsed")))).alias("plain"),
-    )
+    held = texts.select(digest, F.explode(F.array_distinct(tokens)).alias("plain"))
     needed = (
         balanced_join(held, dictionary, "plain")
         .groupBy("digest")
         .agg(F.map_from_entries(F.collect_list(F.struct("plain", "restored"))).alias("entries"))
     )
-    return balanced_join(rows.withColumn("digest", F.sha2("parsed", 256)), needed, "digest", "left")
+    spelled = F.transform(tokens, lambda token: F.coalesce(F.col("entries")[token], token))
+    matched = F.filter(tokens, lambda token: F.col("entries")[token].isNotNull())
+    return balanced_join(rows.select("*", digest), needed, "digest", "left").select(
+        *rows.columns,
+        F.array_join(spelled, " ").alias("restored_text"),
+        F.size(matched).alias("replaced"),
+    )

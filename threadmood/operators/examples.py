@@ -5,12 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from threadmood.functions import ngrams, text
+from threadmood.functions import ngrams
 from threadmood.functions.ratings import MAIN_TARGET, POLARITIES, label, label_name, rating
 from threadmood.operators.joins import balanced_join
 from threadmood.operators.prefilter import possible_matches
-from threadmood.operators.prepare import with_body
-from threadmood.runtime import use_all_cores
+from threadmood.operators.prepare import parse_bodies, with_body
 
 TRAINING_SET_SCHEMA = (
     "comment_id string, split_ngrams array<string>, labeldjt string, positive int, negative int"
@@ -22,10 +21,8 @@ def rated_comments(comments: DataFrame, ratings: DataFrame) -> DataFrame:
     keyed = comments.withColumnRenamed("id", "comment_id")
     rated = ratings.withColumnRenamed("input_id", "comment_id")
     candidates = possible_matches(keyed, rated, "comment_id")
-    pairs = balanced_join(
-        use_all_cores(with_body(candidates)), rated, "comment_id", left_keys=candidates
-    )
-    return pairs.withColumn("parsed", text.parse(F.col("body"))).drop("body")
+    pairs = balanced_join(with_body(candidates), rated, "comment_id", left_keys=candidates)
+    return parse_bodies(pairs)
 
 
 def main_labels() -> list[Column]:

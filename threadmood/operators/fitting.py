@@ -6,7 +6,7 @@ Cross-validation, a grid search, a learning curve and a back-test are all sets o
 from __future__ import annotations
 
 import math
-from collections.abc import Hashable, Mapping, Sequence
+from collections.abc import Hashable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -22,7 +22,7 @@ from threadmood.operators.classifiers import logistic
 from threadmood.operators.examples import weighted_examples
 from threadmood.operators.ranks import area_under_roc
 from threadmood.operators.vocabulary import count_terms, fit_vocabulary
-from threadmood.runtime import run_concurrently
+from threadmood.runtime import cached, run_concurrently
 from threadmood.sources.folders import materialize
 
 # Every task returns a full gradient at every step, so a task should have many rows to show for it.
@@ -31,35 +31,30 @@ _ROWS_PER_TASK = 50_000
 
 @dataclass(frozen=True)
 class TrainingData:
-    """Weighted examples as a written table of feature vectors, with the vocabulary behind them."""
+    """Weighted examples, which should lie in a written table, and the vocabulary to use."""
 
-    table: DataFrame
+    examples: DataFrame
     vocabulary: Lexicon
 
     @classmethod
     def of(
         cls, comments: DataFrame, ratings: DataFrame, targets: Sequence[str] = (MAIN_TARGET,)
     ) -> TrainingData:
-        """Join, choose the vocabulary and vectorise. The comments are read and parsed once."""
-        examples = weighted_examples(comments.select("id", "body"), ratings, targets)
-        examples = materialize(examples, "examples")
-        return cls.vectorize(examples, fit_vocabulary(count_terms(examples)))
+        """The examples of some targets. The comments are read, joined and parsed once."""
+        return cls.store(weighted_examples(comments.select("id", "body"), ratings, targets))
 
     @classmethod
-    def vectorize(cls, examples: DataFrame, vocabulary: Lexicon) -> TrainingData:
-        """Store weighted examples with their ``features``, ``half`` and ``fold``."""
-        columns = {
-            "half": draws.half("comment_id"),
-            "fold": draws.fold("comment_id"),
-            "features": vocabulary.presence_vector(F.col("parsed")),
-        }
-        return cls(materialize(examples.withColumns(columns), "features"), vocabulary)
+    def store(cls, examples: DataFrame) -> TrainingData:
+        """Write weighted examples with their ``half`` and ``fold``, and choose their vocabulary."""
+        split = {"half": draws.half("comment_id"), "fold": draws.fold("comment_id")}
+        stored = materialize(examples.withColumns(split), "examples")
+        return cls(stored, fit_vocabulary(count_terms(stored)))
 
     def count(self, targets: Sequence[str] = (MAIN_TARGET,)) -> tuple[int, dict[tuple, int]]:
         """The number of examples, and of those with label 1 by target and polarity."""
         labels = [(target, each) for target in targets for each in POLARITIES]
         weight = F.col("weight")
-        totals = self.table.agg(
+        totals = self.examples.agg(
             F.sum(weight), *(F.sum(weight * F.col(label_name(*each))) for each in labels)
         )
         examples, *positives = (total or 0 for total in totals.first())
@@ -101,12 +96,15 @@ class Fit:
 def run_trials(data: TrainingData, trials: Mapping[Hashable, Trial]) -> dict[Hashable, Fit]:
     """Fit the trials side by side with MLlib, and give each the ROC area of its judging rows."""
     listed = list(trials.values())
-    sizes = _subset_sizes(data.table, listed)
-    fits = run_concurrently(
-        data.table.sparkSession,
-        lambda index: _fit(data, listed[index], sizes.get(index)),
-        range(len(listed)),
-    )
+    features = data.vocabulary.presence_vector(F.col("parsed"))
+    needed = data.examples.where(_any_of(trial.learn_from for trial in listed))
+    with cached(needed.withColumn("features", features).drop("parsed")) as vectors:
+        sizes = _subset_sizes(vectors, listed)
+        fits = run_concurrently(
+            vectors.sparkSession,
+            lambda index: _fit(vectors, listed[index], sizes.get(index), len(data.vocabulary)),
+            range(len(listed)),
+        )
     areas = _judge(data, listed, fits)
     return {name: replace(fits[index], auc=areas.get(index)) for index, name in enumerate(trials)}
 
@@ -129,14 +127,14 @@ def _subset_sizes(examples: DataFrame, trials: list[Trial]) -> dict[int, Row]:
     return {size.trial: size for size in sizes.collect()}
 
 
-def _fit(data: TrainingData, trial: Trial, size: Row | None) -> Fit:
-    no_weights = np.zeros(len(data.vocabulary) + 1)
+def _fit(vectors: DataFrame, trial: Trial, size: Row | None, terms: int) -> Fit:
+    no_weights = np.zeros(terms + bool(trial.extra))
     if size is None:
         return Fit(-math.inf, no_weights, 0)
     if size.positives in (0, size.examples):
         return Fit(math.inf if size.positives else -math.inf, no_weights, size.examples)
 
-    rows = data.table.where(trial.learn_from).coalesce(math.ceil(size.rows / _ROWS_PER_TASK) + 1)
+    rows = vectors.where(trial.learn_from).coalesce(2 + size.rows // _ROWS_PER_TASK)
     if trial.extra:
         assembler = VectorAssembler(inputCols=["terms", trial.extra], outputCol="features")
         rows = assembler.transform(rows.withColumnRenamed("features", "terms"))
@@ -169,7 +167,7 @@ def _judge(data: TrainingData, trials: list[Trial], fits: list[Fit]) -> dict[int
 
     weights = {f"trial_{index}": fits[index].weights for index in judged}
     predictions = (
-        data.table.where(F.array_contains(F.array(*(trials[i].judge_on for i in judged)), True))
+        data.examples.where(_any_of(trials[index].judge_on for index in judged))
         .withColumn("sums", data.vocabulary.weight_sums(F.col("parsed"), weights))
         .select("weight", F.inline(F.array(*map(prediction, judged))))
         .where("applies")
@@ -178,6 +176,10 @@ def _judge(data: TrainingData, trials: list[Trial], fits: list[Fit]) -> dict[int
     return dict(area_under_roc(predictions, ["trial"]).select("trial", "auc").collect())
 
 
+def _any_of(conditions: Iterable[Column]) -> Column:
+    return F.array_contains(F.array(*conditions), True)
+
+
 def _case(index: int, trial: Trial, applies: Column, *more: Column) -> Column:
     """An example as one trial sees it."""
     label = F.col(trial.label).alias("label")

@@ -42,7 +42,7 @@ def balanced_join(
         left_parts, right_parts = run_concurrently(spark, lambda side: hot_keys(side, key), sides)
     else:
         left_parts, right_parts = hot_keys(sampled_left, key), {}
-    if not left_parts and not right_parts:
+    if how == "inner" and not left_parts and not right_parts:
         return left.join(right, key, how)
 
     parts = small_table(
@@ -83,12 +83,14 @@ def _salted(rows: DataFrame, parts: DataFrame, key: str, own: str, other: str) -
     """Put each row in one part of its own side and repeat it for every part of the other side.
 
     The part follows from the input partition. That separates even identical rows, and unlike a
-    random number it comes out the same when a lost task is run again.
+    random number it comes out the same when a lost task is run again. Null keys have no partners,
+    so they can have any number of parts.
     """
     own_parts, other_parts = (F.coalesce(f"{side}_parts", F.lit(1)) for side in (own, other))
+    task = F.spark_partition_id()
     return (
         rows.join(F.broadcast(parts), key, "left")
-        .withColumn(f"{own}_part", F.pmod(F.spark_partition_id(), own_parts))
+        .withColumn(f"{own}_part", F.when(F.isnull(key), task).otherwise(task % own_parts))
         .withColumn(f"{other}_part", F.explode(F.sequence(F.lit(0), other_parts - 1)))
         .drop("left_parts", "right_parts")
     )

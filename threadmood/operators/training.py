@@ -37,9 +37,9 @@ def final_trials(strengths: Mapping[str, float] | None = None) -> dict[str, Tria
 
 def fold_trials(strengths: Sequence[float] = (Trial.strength,)) -> dict[tuple, Trial]:
     """Cross-validation within the training half: a trial per polarity, strength and fold."""
-    fold = F.col("fold")
+    splits = [(F.col("fold") != k, F.col("fold") == k) for k in range(FOLDS)]
     return {
-        (each, strength, k): Trial(label_name(MAIN_TARGET, each), fold != k, fold == k, strength)
+        (each, strength, k): Trial(label_name(MAIN_TARGET, each), *splits[k], strength)
         for each in POLARITIES
         for strength in strengths
         for k in range(FOLDS)
@@ -58,7 +58,7 @@ def as_classifiers(
     data: TrainingData, fits: Mapping[Hashable, Fit], target: str = MAIN_TARGET
 ) -> Classifiers:
     """The fit of each polarity in the form that is saved and scored with."""
-    spark, size = data.table.sparkSession, len(data.vocabulary)
+    spark, size = data.examples.sparkSession, len(data.vocabulary)
     weights = {"term": data.vocabulary.terms, "target": pa.repeat(target, size)}
     weights |= {f"{each}_weight": fits[each].weights[:size] for each in POLARITIES}
     intercepts = [(target, *(fits[each].intercept for each in POLARITIES))]

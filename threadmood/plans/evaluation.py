@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from threadmood.functions.days import utc_month
-from threadmood.functions.ratings import MAIN_TARGET, POLARITIES, TARGETS, each_polarity, label_name
+from threadmood.functions.ratings import MAIN_TARGET, TARGETS, each_polarity, label_name
 from threadmood.operators.classifiers import Classifiers
 from threadmood.operators.examples import weighted_examples
 from threadmood.operators.ranks import area_under_roc
@@ -18,7 +18,11 @@ def saved_model_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact area under the ROC curve of every saved classifier that has hand ratings."""
     classifiers = Classifiers.load(spark, data_dir, TARGETS)
     predictions = _predictions(Dump(spark, data_dir), classifiers, *TARGETS)
-    return area_under_roc(predictions, ["target", "polarity"])
+    keys = ["target", "polarity"]
+    saved = classifiers.models.select("target", each_polarity(lambda _: []))
+    return saved.join(area_under_roc(predictions, keys), keys, "left").fillna(
+        0, ["examples", "positives"]
+    )
 
 
 def labels_versus_model_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,7 +70,7 @@ def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
         each_polarity(lambda each: [_highest_threshold_passed(f"{each}_probability")]),
     )
     corpus = tally(passed, dump.submissions, keys, [F.count("*").alias("comments")])
-    grid = classifiers.models.select(F.explode(F.lit(list(POLARITIES))).alias("polarity")).select(
+    grid = classifiers.models.select(each_polarity(lambda _: [])).select(
         "polarity", F.explode(F.sequence(F.lit(1), F.lit(99))).alias("threshold_pct")
     )
     histogram = (

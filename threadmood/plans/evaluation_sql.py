@@ -22,10 +22,12 @@ SAVED_MODEL_AUC = f"""WITH {_WITH_PREDICTIONS},
 ranked AS (
     SELECT *, (rank() OVER rising + count(*) OVER rising) / 2 AS mean_rank FROM all_predictions
     WINDOW rising AS (PARTITION BY target, polarity ORDER BY round(probability, 10)))
-SELECT target, polarity, count(*) AS examples, sum(label)::BIGINT AS positives,
+SELECT target, polarity, count(label) AS examples, count(*) FILTER (label = 1) AS positives,
     (sum(mean_rank * label) - positives * (positives + 1) / 2)
-        / nullif(positives * (count(*) - positives), 0) AS auc
-FROM ranked GROUP BY target, polarity"""
+        / nullif(positives * (count(label) - positives), 0) AS auc
+FROM (SELECT target, unnest(['pos', 'neg']) AS polarity FROM saved_models)
+LEFT JOIN ranked USING (target, polarity)
+WHERE target IN ('djt', 'dem', 'gop') GROUP BY target, polarity"""
 
 LABELS_VERSUS_MODEL_BY_MONTH = f"""WITH {_WITH_PREDICTIONS}
 SELECT polarity, month, {_CONFUSION}, avg(label) AS label_share, avg(flag) AS flag_share

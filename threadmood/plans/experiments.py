@@ -89,14 +89,14 @@ def score_feature_trial(spark: SparkSession, data_dir: str) -> DataFrame:
     comments = dump.comments.select(
         "id", "body", F.col("score").alias("comment_score"), prepare.linked_submission()
     )
-    rated = materialize(weighted_examples(comments, dump.ratings), "examples")
+    rated = weighted_examples(comments, dump.ratings)
     votes = latest_fetches(dump.submissions.select("id", "score", "retrieved_on"))
     votes = votes.select("id", "score").toDF("submission_id", "submission_score")
     scores = ("submission_score", "comment_score")
-    voted = balanced_join(rated, votes, "submission_id", "left").withColumns(
+    voted = balanced_join(rated, votes, "submission_id", "left", left_keys=comments).withColumns(
         {score: _signed_log(F.coalesce(score, F.lit(0.0))) for score in scores}
     )
-    data = TrainingData.vectorize(voted, fit_vocabulary(count_terms(rated)))
+    data = TrainingData.store(voted)
     extras = {"terms": None} | {f"terms_{score}": score for score in scores}
     trials = {
         (each, name): holdout_trial(each, extra=extra)
@@ -125,8 +125,7 @@ def monthly_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def backtest(month: str) -> list[tuple]:
         past, present = F.col("month") < month, F.col("month") == month
-        vocabulary = fit_vocabulary(add_up(monthly_counts.where(past)))
-        data = TrainingData.vectorize(examples.where(past | present), vocabulary)
+        data = TrainingData(examples, fit_vocabulary(add_up(monthly_counts.where(past))))
         trials = {each: Trial(label_name(MAIN_TARGET, each), past, present) for each in POLARITIES}
         rows_and_terms = earlier_sizes[month], sizes[month], len(data.vocabulary)
         return [

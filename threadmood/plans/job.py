@@ -35,7 +35,7 @@ _BY_SUBMISSION = "submission"
 class JobRun:
     """A finished run. ``actions`` tells for each output whether it was ``kept`` or ``written``."""
 
-    output_dir: str
+    report_dir: str
     actions: dict[str, str]
     final_data: DataFrame
     tallies: dict[str, DataFrame]
@@ -54,11 +54,11 @@ class JobRun:
         """The rows of all six reports, as read back from their files."""
         spark, parts = self.final_data.sparkSession, {}
         for top_list in TOP_LISTS:
-            written = top_list.read(spark, self.output_dir)
+            written = top_list.read(spark, self.report_dir)
             parts[top_list.name] = written.toDF("item", "title", "positive", "negative")
         for report in BREAKDOWNS:
             item = F.col(report.key).cast("string").alias("item")
-            written = report.read(spark, self.output_dir)
+            written = report.read(spark, self.report_dir)
             parts[report.name] = written.select(item, "positive", "negative")
         return _stack("report", parts)
 
@@ -90,13 +90,15 @@ def run_job(
 
     ``input_dir`` holds each source as a stored table or as raw files. If it holds saved classifiers
     too, they are used and nothing is trained. With a ``sample_fraction``, the reports rest on that
-    part of the comments. ``breakdowns`` are the reports wanted besides the two top lists.
+    part of the comments and go to ``sample-<fraction>``, so that no full run takes them for its own.
+    ``breakdowns`` are the reports wanted besides the two top lists.
     """
     stored = Dump(spark, input_dir)
     final_data_dir = f"{output_dir}/final_data.parquet"
+    report_dir = output_dir if sample_fraction is None else f"{output_dir}/sample-{sample_fraction}"
     classifier_dir = input_dir if stored.has("saved_models") else f"{output_dir}/classifiers"
     must_train = classifier_dir != input_dir and not Classifiers.are_saved(spark, classifier_dir)
-    kept = {report.name for report in breakdowns if report.is_complete(spark, output_dir)}
+    kept = {report.name for report in breakdowns if report.is_complete(spark, report_dir)}
     if is_complete(spark, final_data_dir):
         kept.add("final_data")
 
@@ -118,11 +120,11 @@ def run_job(
     tallies = _tally_for_all_reports(scored)
     due = {top_list: tallies[_BY_SUBMISSION] for top_list in TOP_LISTS}
     due |= {report: tallies[report.name] for report in breakdowns if report.name not in kept}
-    run_concurrently(spark, lambda report: report.write(due[report], output_dir), due)
+    run_concurrently(spark, lambda report: report.write(due[report], report_dir), due)
 
     outputs = ["final_data", *(report.name for report in (*TOP_LISTS, *breakdowns))]
     actions = {name: "kept" if name in kept else "written" for name in outputs}
-    return JobRun(output_dir, actions, final_data, tallies)
+    return JobRun(report_dir, actions, final_data, tallies)
 
 
 def sentiment_job_rerun(

@@ -121,8 +121,8 @@ def vocabulary_coverage_by_month(spark: SparkSession, data_dir: str) -> DataFram
 
 def sentiment_drivers_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twenty terms that add most to each classifier's mean log odds in each month."""
-    dump = Dump(spark, data_dir)
-    weights = Classifiers.load(spark, data_dir).weights
+    dump, classifiers = Dump(spark, data_dir), Classifiers.load(spark, data_dir)
+    weights = classifiers.weights.join(classifiers.models, "target", "left_semi")
     dated = dump.comments.where(is_dated())
     rows = prepare.scorable(dated).select("submission_id", utc_month().alias("month"), "parsed")
     matched = prepare.join_by_submission(rows, prepare.submission_copies(dump.submissions), dated)

@@ -30,25 +30,20 @@ def start_session(name: str = "threadmood") -> SparkSession:
     )
 
 
-def estimated_bytes(rows: DataFrame) -> int:
-    """The optimizer's estimate of a batch frame's size. No job is run."""
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-
-
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether the frame is within the session's ``spark.sql.autoBroadcastJoinThreshold``."""
-    settings = rows.sparkSession._jsparkSession.sessionState().conf()
-    return estimated_bytes(rows) <= settings.autoBroadcastJoinThreshold()
+    """Whether Spark estimates the frame to be within ``spark.sql.autoBroadcastJoinThreshold``."""
+    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return _estimated_bytes(rows._jdf.queryExecution().optimizedPlan()) <= limit
 
 
 def use_all_cores(rows: DataFrame) -> DataFrame:
-    """Spread an input that is too small to give every core a file split. Larger ones stay put."""
+    """Spread rows whose files are so small that most cores would idle. Larger inputs stay put."""
     if rows.isStreaming:
         return rows
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    size = estimated_bytes(rows)
-    tasks = min(cores, size // _SMALLEST_TEXT_TASK)
-    return rows.repartition(tasks) if tasks > 1 and size < cores * _SMALLEST_FILE_SPLIT else rows
+    inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
+    size = sum(_estimated_bytes(inputs.apply(index)) for index in range(inputs.size()))
+    tasks = min(rows.sparkSession.sparkContext.defaultParallelism, size // _SMALLEST_TEXT_TASK)
+    return rows.repartition(tasks) if tasks >= 2 * (size // _SMALLEST_FILE_SPLIT + 1) else rows
 
 
 def collect_if_small(rows: DataFrame, max_rows: int) -> pa.Table | None:
@@ -79,3 +74,7 @@ def run_concurrently(spark: SparkSession, action: Callable, items: Iterable) ->
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
         return [each.result() for each in running]
+
+
+def _estimated_bytes(plan) -> int:
+    return int(str(plan.stats().sizeInBytes()))
