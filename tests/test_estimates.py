@@ -78,11 +78,12 @@ def test_distinct_terms(spark, dump):
 
 
 def test_frequent_terms(spark, dump):
-    holders = "SELECT unnest(list_distinct(split_ngrams)) AS term FROM texts"
-    counts = dict(exact(f"SELECT term, count(*) FROM ({holders}) WHERE term <> '' GROUP BY 1", dump))
+    held = "SELECT unnest(list_distinct(split_ngrams)) AS term FROM texts"
+    counts = dict(exact(f"SELECT term, count(*) FROM ({held}) WHERE term <> '' GROUP BY 1", dump))
     [(total,)] = exact("SELECT count(*) FROM texts", dump)
     rows = language.approx_frequent_terms(spark, dump).collect()
-    assert {term for term, count in counts.items() if count >= 0.005 * total} <= {r[0] for r in rows}
+    frequent = {term for term, count in counts.items() if count >= 0.005 * total}
+    assert frequent <= {row.term for row in rows}
     for term, estimate, comments in rows:
         assert comments == total and counts[term] >= 0.004 * total
         assert abs(estimate - counts[term]) <= language.COUNTING_ERROR * total

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tests.compare import assert_rows, plan_of
 from threadmood.operators import prefilter
+from threadmood.operators.examples import weighted_examples
 from threadmood.operators.joins import balanced_join, hot_keys
 
 
@@ -25,7 +26,8 @@ def test_hot_keys_on_either_side_give_the_rows_of_a_plain_join(spark, no_broadca
 def test_a_key_that_is_hot_on_both_sides_gives_every_pair_once(spark, no_broadcast):
     left, right = skewed(spark, 4500, "hot", "a"), skewed(spark, 4500, "hot", "b")
     summary = F.count("*"), F.sum(F.hash("key", "a", "b"))
-    assert_rows(balanced_join(left, right, "key").agg(*summary), left.join(right, "key").agg(*summary))
+    balanced, plain = balanced_join(left, right, "key"), left.join(right, "key")
+    assert_rows(balanced.agg(*summary), plain.agg(*summary))
 
 
 @pytest.mark.parametrize(("hot_key", "how"), [("2", "inner"), (None, "left")])
@@ -61,3 +63,18 @@ def test_the_prefilter_never_changes_a_result(spark, no_broadcast, monkeypatch,
 def test_the_prefilter_holds_back_nearly_all_rows_without_a_partner(spark, no_broadcast):
     rows, others = (spark.range(n).select(F.col("id").cast("string")) for n in (100_000, 5000))
     assert 5000 <= prefilter.possible_matches(rows, others, "id").count() < 5100
+
+
+def test_the_prefilter_comes_before_the_shuffle_of_an_anti_join(spark, no_broadcast):
+    rows, others = skewed(spark, 3000, "x", "a"), skewed(spark, 300, "y", "b")
+    plan = plan_of(prefilter.without_matches(rows, others, "key"))
+    _, below_the_join = plan.split("SortMergeJoin")
+    assert "BroadcastHashJoin" in below_the_join
+
+
+def test_copies_of_a_comment_and_of_its_rating_make_one_weighted_example(spark, no_broadcast):
+    copies = spark.range(0, 100_000, 1, 4)
+    comments = copies.selectExpr("'a' AS id", "'Hello!' AS body")
+    ratings = copies.selectExpr("'a' AS input_id", "'1' AS labeldjt")
+    examples = weighted_examples(comments, ratings).select("parsed", "djt_pos", "weight")
+    assert_rows(examples, [("hello !", 1, 10**10)])

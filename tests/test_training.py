@@ -5,7 +5,6 @@ from pathlib import Path
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from tests import forum
 from tests.compare import assert_rows, files_in, pairwise_auc, sql_rows
@@ -30,7 +29,8 @@ class Examples:
         self.holds = np.array([np.isin(self.terms, terms) for terms in lists], float)
         self.months = np.array(months)
         self.labels = dict(zip(["pos", "neg"], map(np.array, labels)))
-        folds = dict(features.split_training_set(spark, dump).select("comment_id", "fold").collect())
+        split = features.split_training_set(spark, dump)
+        folds = dict(split.select("comment_id", "fold").collect())
         self.folds = np.array([-1 if folds[name] is None else folds[name] for name in self.ids])
         self.everything = np.ones(len(self.ids), bool)
 
@@ -132,7 +132,8 @@ def test_the_backtest_knows_only_the_past(spark, odd_dump, examples):
     for row in rows:
         past, present = examples.months < row.month, examples.months == row.month
         known = examples.known(past)
-        assert (row.train_rows, row.test_rows, row.terms) == (past.sum(), present.sum(), known.sum())
+        assert (row.train_rows, row.test_rows) == (past.sum(), present.sum())
+        assert row.terms == known.sum()
         exact = examples.auc(row.polarity, past, present, known=known)
         assert row.auc == pytest.approx(exact, abs=0.005)
 
@@ -154,7 +155,8 @@ def test_a_score_that_gives_the_label_away_shows_as_a_gain(spark, tmp_path):
         hand_labels=[{"input_id": name, "labeldjt": str(sign)} for name, sign in stances.items()],
     )
     areas = {"terms": 0.5, "terms_submission_score": 0.5, "terms_comment_score": 1.0}
-    expected = [(p, name, 80, auc, auc - 0.5) for p in ("pos", "neg") for name, auc in areas.items()]
+    trials = [(name, 80, auc, auc - 0.5) for name, auc in areas.items()]
+    expected = [(polarity, *trial) for polarity in ("pos", "neg") for trial in trials]
     assert_rows(experiments.score_feature_trial(spark, dump), expected)
 
 
@@ -206,5 +208,5 @@ def test_without_a_vocabulary_the_base_rate_is_learned(spark, tmp_path):
         forum_comments=[forum.comment(str(n), f"a{n} b{n} c{n}") for n in range(40)],
         hand_labels=[{"input_id": str(n), "labeldjt": str(n % 3 - 1)} for n in range(40)],
     )
-    trained = experiments.holdout_predictions(spark, dump).where(F.col("half") == "train").toPandas()
+    trained = experiments.holdout_predictions(spark, dump).where("half = 'train'").toPandas()
     assert trained["pos_probability"].to_numpy() == pytest.approx(trained["positive"].mean())

@@ -44,7 +44,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 
 def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
-    """The queries of :mod:`threadmood.plans`: what can be called with a session and a dump alone."""
+    """The queries of :mod:`threadmood.plans`: whatever needs only a session and a dump."""
     found = {}
     for entry in pkgutil.iter_modules(plans.__path__, f"{plans.__name__}."):
         for name, function in inspect.getmembers(import_module(entry.name), inspect.isfunction):

@@ -1,32 +1,32 @@
 """UTC days and months of epoch seconds, whatever the session's time zone."""
 
-import datetime
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # The source stamps some comments with this day by mistake. Time series leave it out.
-FALSE_DAY = datetime.date(2018, 12, 31)
-
-_SECONDS_PER_DAY = 86_400
+FALSE_DAY = "2018-12-31"
 
 
 def utc_day(seconds: str = "created_utc") -> Column:
     """The day as a date."""
-    return F.date_from_unix_date(F.floor(F.col(seconds) / _SECONDS_PER_DAY).try_cast("int"))
+    return F.expr(_day_of(seconds))
 
 
 def utc_day_text(seconds: str = "created_utc") -> Column:
     """The day as ``yyyy-MM-dd``."""
-    return utc_day(seconds).cast("string")
+    return F.expr(f"string({_day_of(seconds)})")
 
 
 def utc_month(seconds: str = "created_utc") -> Column:
     """The month as ``yyyy-MM``."""
-    day = utc_day_text(seconds)
-    return F.left(day, F.length(day) - len("-dd"))
+    day = f"string({_day_of(seconds)})"
+    return F.expr(f"left({day}, length({day}) - length('-dd'))")
 
 
 def is_dated(seconds: str = "created_utc") -> Column:
     """Whether the time can be placed in a series: it is known and not on the false day."""
-    return utc_day(seconds) != F.lit(FALSE_DAY)
+    return F.expr(f"{_day_of(seconds)} != DATE '{FALSE_DAY}'")
+
+
+def _day_of(seconds: str) -> str:
+    return f"date_from_unix_date(try_cast(floor({seconds} / (24 * 60 * 60)) AS int))"

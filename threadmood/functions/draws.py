@@ -13,21 +13,25 @@ SAMPLE_FRACTION = 0.02
 _STEPS = 2**40
 
 
-def uniform(key: str, purpose: str) -> Column:
-    """A number from 0 up to 1. Draws for different purposes are independent."""
-    return F.pmod(F.xxhash64(F.lit(purpose), key), F.lit(_STEPS)) / _STEPS
+def uniform(key: str, purpose: str) -> str:
+    """An SQL expression for a number from 0 up to 1. Different purposes draw independently."""
+    return f"(pmod(xxhash64('{purpose}', {key}), {_STEPS}) / {_STEPS})"
 
 
 def in_sample(key: str, fraction: float = SAMPLE_FRACTION) -> Column:
     """Whether the key falls in a sample. Smaller samples lie within larger ones."""
-    return uniform(key, "sample") < fraction
+    return F.expr(uniform(key, "sample")) < fraction
 
 
 def half(key: str) -> Column:
     """``train`` or ``test``, equally likely."""
-    return F.when(uniform(key, "half") < 0.5, "train").otherwise("test")
+    return F.expr(f"if({_is_for_training(key)}, 'train', 'test')")
 
 
 def fold(key: str) -> Column:
     """The cross-validation fold of a key in the training half, null in the test half."""
-    return F.when(half(key) == "train", (uniform(key, "fold") * FOLDS).cast("int"))
+    return F.expr(f"if({_is_for_training(key)}, int({uniform(key, 'fold')} * {FOLDS}), NULL)")
+
+
+def _is_for_training(key: str) -> str:
+    return f"{uniform(key, 'half')} < 0.5"

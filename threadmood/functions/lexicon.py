@@ -37,7 +37,7 @@ class Lexicon:
         return len(self.terms)
 
     def known_terms(self, text: Column) -> Column:
-        """A struct of the ascending ``positions`` of the terms a text holds, and those ``terms``."""
+        """A struct of the ascending ``positions`` of a text's known terms, and those ``terms``."""
 
         @F.arrow_udf("struct<positions array<int>, terms array<string>>")
         def known_terms(batch: pa.Array) -> pa.Array:

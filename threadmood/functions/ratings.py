@@ -1,7 +1,5 @@
 """Hand ratings and the 0/1 labels that classifiers learn from them."""
 
-from collections.abc import Callable, Iterable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -17,14 +15,14 @@ RATING_OF = {"pos": "1", "neg": "-1"}
 POLARITIES = tuple(RATING_OF)
 
 
-def rating(target: str) -> Column:
-    """The rating given for a target, as text."""
-    return F.col(f"label{target}")
+def rating(target: str) -> str:
+    """The column with the rating given for a target, as text."""
+    return f"label{target}"
 
 
 def label(target: str, polarity: str) -> Column:
     """1 if the target's rating is exactly that of the polarity, else 0, also for null."""
-    return rating(target).eqNullSafe(RATING_OF[polarity]).cast("int")
+    return F.expr(f"int({rating(target)} <=> '{RATING_OF[polarity]}')")
 
 
 def label_name(target: str, polarity: str) -> str:
@@ -32,7 +30,11 @@ def label_name(target: str, polarity: str) -> str:
     return f"{target}_{polarity}"
 
 
-def each_polarity(columns: Callable[[str], Iterable[Column]]) -> Column:
-    """A generator of one row per ``polarity``, with the columns chosen for that polarity."""
-    rows = [F.struct(F.lit(each).alias("polarity"), *columns(each)) for each in POLARITIES]
-    return F.inline(F.array(*rows))
+def each_polarity(**columns: str) -> Column:
+    """A generator of one row per ``polarity``, with columns given as SQL expressions.
+
+    In those, ``{polarity}`` stands for that of the row: ``each_polarity(share="{polarity}_pct")``.
+    """
+    fields = ["'{polarity}' AS polarity", *(f"{sql} AS {name}" for name, sql in columns.items())]
+    rows = [f"struct({', '.join(fields)})".format(polarity=each) for each in POLARITIES]
+    return F.expr(f"inline(array({', '.join(rows)}))")

@@ -56,7 +56,7 @@ def strip_links(body: Column, url_ends_at_space: bool = False) -> Column:
 
 def parse(body: Column, url_ends_at_space: bool = False) -> Column:
     """The parsed text of a comment body: empty if it has no tokens, null if the body is null."""
-    # Few bodies have a link or a double space, and a substring search spares the others three scans.
+    # Few bodies have a link or a double space. A substring search spares the others three scans.
     tidy = (
         F.when(body.contains("://"), _single_spaced(strip_links(body, url_ends_at_space)))
         .when(body.contains("  "), _single_spaced(body))

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from threadmood.functions.ratings import MAIN_TARGET, POLARITIES
 from threadmood.operators.term_weights import TermWeights
 from threadmood.sources.dump import Dump
-from threadmood.sources.folders import is_complete, write_table
+from threadmood.sources.folders import is_complete, set_aside, write_table
 
 # A comment is flagged when its probability is strictly above the polarity's threshold.
 THRESHOLDS = {"pos": 0.2, "neg": 0.25}
@@ -24,9 +24,9 @@ THRESHOLDS = {"pos": 0.2, "neg": 0.25}
 _SCORE = "struct<target string, pos_probability double, neg_probability double, pos int, neg int>"
 
 
-def logistic(log_odds: Column) -> Column:
-    """The probability that log odds stand for."""
-    return 1 / (1 + F.exp(-log_odds))
+def probability_of(weight_sum: str, intercept: float) -> str:
+    """An SQL expression for a classifier's probability. The intercept may be infinite."""
+    return f"1 / (1 + exp(-({weight_sum} + double('{intercept}'))))"
 
 
 @dataclass(frozen=True)
@@ -47,7 +47,7 @@ class Classifiers:
 
     @classmethod
     def side_by_side(cls, **pairs: Classifiers) -> Classifiers:
-        """Single pairs under new target names, to be compared in one pass over the comments."""
+        """Single pairs under new target names, to be applied in one pass over the comments."""
 
         def renamed(table: str) -> DataFrame:
             parts = [
@@ -64,44 +64,34 @@ class Classifiers:
         return is_complete(spark, Dump(spark, folder).path("saved_models"))
 
     def save(self, folder: str) -> None:
-        """Write both tables. The intercepts go last and so mark the pair as complete."""
+        """Write both tables in place of earlier ones.
+
+        Old intercepts go first and new ones come last, so a stop never leaves a mixed pair.
+        """
         saved = Dump(self.models.sparkSession, folder)
+        set_aside(saved.spark, saved.path("saved_models"))
         write_table(self.weights, saved.path("saved_weights"))
         write_table(self.models, saved.path("saved_models"))
 
     @cached_property
     def fingerprint(self) -> str:
         """A short text that changes when any intercept, term or weight does."""
-        tables = self.models, self.weights
-        hashes = [table.select(F.xxhash64("*").alias("hash")) for table in tables]
-        combined = hashes[0].union(hashes[1]).agg(F.hex(F.coalesce(F.bit_xor("hash"), F.lit(0))))
-        return combined.first()[0]
+        hashes = [table.selectExpr("xxhash64(*) AS hash") for table in (self.models, self.weights)]
+        return hashes[0].union(hashes[1]).selectExpr("hex(coalesce(bit_xor(hash), 0))").first()[0]
 
     def score(self, rows: DataFrame, text: str = "parsed") -> DataFrame:
         """One row per row and target, with ``target``, both probabilities and both flags.
 
         ``text`` is a column of parsed text or of term lists.
         """
-        # Over a column, the generator would get a filter for empty arrays that scores all over again.
-        return self._term_weights.add_sums(rows, text).select(*rows.columns, F.inline(self._scores))
+        # Given a column, the generator would get a filter for empty arrays that scores once more.
+        summed = self._term_weights.add_sums(rows, text)
+        return summed.select("*", F.inline(self._scores)).drop("sums")
 
     def add_scores(self, rows: DataFrame, text: str = "parsed") -> DataFrame:
         """Add ``scores``: an array with the values of :meth:`score`, in order of target."""
         summed = self._term_weights.add_sums(rows, text)
-        return summed.select(*rows.columns, self._scores.alias("scores"))
-
-    @cached_property
-    def _scores(self) -> Column:
-        """The probabilities and flags of all targets, from a row's ``sums``."""
-        scores = []
-        for index, model in enumerate(self._intercepts):
-            probabilities, flags = [], []
-            for each in POLARITIES:
-                probability = logistic(F.col(f"sums.{each}_{index}") + model[f"{each}_intercept"])
-                probabilities.append(probability.alias(f"{each}_probability"))
-                flags.append((probability > THRESHOLDS[each]).cast("int").alias(each))
-            scores.append(F.struct(F.lit(model.target).alias("target"), *probabilities, *flags))
-        return F.array(*scores) if scores else F.array().cast(f"array<{_SCORE}>")
+        return summed.withColumn("scores", self._scores).drop("sums")
 
     @cached_property
     def _intercepts(self) -> list[Row]:
@@ -111,14 +101,27 @@ class Classifiers:
     def _term_weights(self) -> TermWeights:
         """One column per target and polarity, so that a single lookup serves all classifiers."""
         targets = [model.target for model in self._intercepts]
+        numbered = self.weights.withColumn("n", F.array_position(F.lit(targets), F.col("target")))
         columns = {
-            f"{each}_{index}": F.when(F.col("target") == target, F.col(f"{each}_weight"))
-            for index, target in enumerate(targets)
+            f"{each}_{number}": f"if(n = {number}, {each}_weight, 0)"
+            for number in range(1, len(targets) + 1)
             for each in POLARITIES
         }
-        table = self.weights.where(F.col("target").isin(targets)).select(
-            "term", *(value.otherwise(0.0).alias(name) for name, value in columns.items())
-        )
+        listed = numbered.where("n > 0")
         if len(targets) > 1:
-            table = table.groupBy("term").agg(*(F.sum(name).alias(name) for name in columns))
-        return TermWeights(table)
+            sums = [F.expr(f"sum({weight}) AS {name}") for name, weight in columns.items()]
+            return TermWeights(listed.groupBy("term").agg(*sums))
+        return TermWeights(listed.selectExpr("term", "pos_weight AS pos_1", "neg_weight AS neg_1"))
+
+    @cached_property
+    def _scores(self) -> Column:
+        """The probabilities and flags of all targets, from a row's ``sums``."""
+        scores = []
+        for number, model in enumerate(self._intercepts, 1):
+            probabilities, flags = [], []
+            for each in POLARITIES:
+                probability = probability_of(f"sums.{each}_{number}", model[f"{each}_intercept"])
+                probabilities.append(F.expr(f"{probability} AS {each}_probability"))
+                flags.append(F.expr(f"int({probability} > {THRESHOLDS[each]}) AS {each}"))
+            scores.append(F.struct(F.lit(model.target).alias("target"), *probabilities, *flags))
+        return F.array(*scores) if scores else F.array().cast(f"array<{_SCORE}>")

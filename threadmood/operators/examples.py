@@ -17,12 +17,10 @@ TRAINING_SET_SCHEMA = (
 
 
 def rated_comments(comments: DataFrame, ratings: DataFrame) -> DataFrame:
-    """One row per example: ``comment_id``, the ``parsed`` body and the rest of both sides."""
-    keyed = comments.withColumnRenamed("id", "comment_id")
+    """One row per example: ``comment_id`` and the other columns of both sides."""
     rated = ratings.withColumnRenamed("input_id", "comment_id")
-    candidates = possible_matches(keyed, rated, "comment_id")
-    pairs = balanced_join(with_body(candidates), rated, "comment_id", left_keys=candidates)
-    return parse_bodies(pairs)
+    keyed = possible_matches(comments.withColumnRenamed("id", "comment_id"), rated, "comment_id")
+    return balanced_join(with_body(keyed), rated, "comment_id", left_keys=keyed)
 
 
 def main_labels() -> list[Column]:
@@ -35,7 +33,7 @@ def main_labels() -> list[Column]:
 
 def build_training_set(comments: DataFrame, ratings: DataFrame) -> DataFrame:
     """The examples with their terms, and the rating and both labels of the main target."""
-    return rated_comments(comments, ratings).select(
+    return parse_bodies(rated_comments(comments, ratings)).select(
         "comment_id",
         ngrams.terms(F.col("parsed")).alias("split_ngrams"),
         rating(MAIN_TARGET),
@@ -44,13 +42,19 @@ def build_training_set(comments: DataFrame, ratings: DataFrame) -> DataFrame:
 
 
 def weighted_examples(
-    comments: DataFrame, ratings: DataFrame, targets: Sequence[str] = (MAIN_TARGET,)
+    comments: DataFrame,
+    ratings: DataFrame,
+    targets: Sequence[str] = (MAIN_TARGET,),
+    keep: Sequence[Column] = (),
 ) -> DataFrame:
-    """The examples in compact form, with a 0/1 column for each target and polarity.
+    """The examples with their ``parsed`` text and a 0/1 column for each target and polarity.
 
-    Ratings of a comment that give the same labels become one row, whose ``weight`` counts them. So
-    the result grows with the comments, even if one id is both stored and rated a million times.
+    ``keep`` are further columns to take from the comment. Examples that are alike become one row,
+    whose ``weight`` counts them. So a comment that is both stored and rated a million times is
+    parsed, scored and learned from once per verdict.
     """
     labels = [label(t, each).alias(label_name(t, each)) for t in targets for each in POLARITIES]
     verdicts = ratings.groupBy("input_id", *labels).agg(F.count("*").alias("weight"))
-    return rated_comments(comments, verdicts)
+    pairs = rated_comments(comments.select("id", "body", *keep), verdicts)
+    alike = pairs.groupBy(pairs.drop("weight").columns).agg(F.sum("weight").alias("weight"))
+    return parse_bodies(alike)

@@ -12,13 +12,13 @@ from dataclasses import dataclass, replace
 import numpy as np
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from threadmood.functions import draws
 from threadmood.functions.lexicon import Lexicon
 from threadmood.functions.ratings import MAIN_TARGET, POLARITIES, label_name
-from threadmood.operators.classifiers import logistic
+from threadmood.operators.classifiers import probability_of
 from threadmood.operators.examples import weighted_examples
 from threadmood.operators.ranks import area_under_roc
 from threadmood.operators.vocabulary import count_terms, fit_vocabulary
@@ -41,7 +41,7 @@ class TrainingData:
         cls, comments: DataFrame, ratings: DataFrame, targets: Sequence[str] = (MAIN_TARGET,)
     ) -> TrainingData:
         """The examples of some targets. The comments are read, joined and parsed once."""
-        return cls.store(weighted_examples(comments.select("id", "body"), ratings, targets))
+        return cls.store(weighted_examples(comments, ratings, targets))
 
     @classmethod
     def store(cls, examples: DataFrame) -> TrainingData:
@@ -63,7 +63,7 @@ class TrainingData:
 
 @dataclass(frozen=True, eq=False)
 class Trial:
-    """One classifier to fit: its label column, the rows it learns from and those that judge it.
+    """One classifier to fit: its label column, and SQL conditions for who teaches and who judges.
 
     It minimises the mean log loss plus ``strength / 2`` times the sum of each squared weight times
     its feature's sample variance. The intercept is free. ``extra`` names a numeric column that
@@ -71,8 +71,8 @@ class Trial:
     """
 
     label: str
-    learn_from: Column
-    judge_on: Column | None = None
+    learn_from: str
+    judge_on: str | None = None
     strength: float = 1.0
     max_iterations: int = 10
     tolerance: float = 1e-6
@@ -112,17 +112,12 @@ def run_trials(data: TrainingData, trials: Mapping[Hashable, Trial]) -> dict[Has
 def _subset_sizes(examples: DataFrame, trials: list[Trial]) -> dict[int, Row]:
     """How much each trial has to learn from. Trials with nothing are left out."""
     cases = [_case(index, trial, trial.learn_from) for index, trial in enumerate(trials)]
-    weight = F.col("weight")
-    sizes = (
-        examples.select(weight, F.inline(F.array(*cases)))
-        .where("applies")
-        .groupBy("trial")
-        .agg(
-            F.count("*").alias("rows"),
-            F.sum(weight).alias("examples"),
-            F.sum(weight * F.col("label")).alias("positives"),
-            F.sum(F.pow(weight, 2)).alias("squared_weights"),
-        )
+    by_trial = _each_case(examples, cases).groupBy("trial")
+    sizes = by_trial.agg(
+        F.expr("count(*) AS rows"),
+        F.expr("sum(weight) AS examples"),
+        F.expr("sum(weight * label) AS positives"),
+        F.expr("sum(pow(weight, 2)) AS squared_weights"),
     )
     return {size.trial: size for size in sizes.collect()}
 
@@ -158,29 +153,32 @@ def _judge(data: TrainingData, trials: list[Trial], fits: list[Fit]) -> dict[int
     if not judged:
         return {}
 
-    def prediction(index: int) -> Column:
+    def prediction(index: int) -> str:
         trial, fit = trials[index], fits[index]
-        log_odds = F.col(f"sums.trial_{index}") + fit.intercept
+        weight_sum = f"sums.trial_{index}"
         if trial.extra:
-            log_odds += F.col(trial.extra) * float(fit.weights[-1])
-        return _case(index, trial, trial.judge_on, log_odds.alias("log_odds"))
+            weight_sum += f" + {trial.extra} * double('{fit.weights[-1]}')"
+        probability = f"{probability_of(weight_sum, fit.intercept)} AS probability"
+        return _case(index, trial, trial.judge_on, probability)
 
     weights = {f"trial_{index}": fits[index].weights for index in judged}
-    predictions = (
-        data.examples.where(_any_of(trials[index].judge_on for index in judged))
-        .withColumn("sums", data.vocabulary.weight_sums(F.col("parsed"), weights))
-        .select("weight", F.inline(F.array(*map(prediction, judged))))
-        .where("applies")
-        .withColumn("probability", logistic(F.col("log_odds")))
-    )
-    return dict(area_under_roc(predictions, ["trial"]).select("trial", "auc").collect())
+    judges = data.examples.where(_any_of(trials[index].judge_on for index in judged))
+    summed = judges.withColumn("sums", data.vocabulary.weight_sums(F.col("parsed"), weights))
+    areas = area_under_roc(_each_case(summed, map(prediction, judged)), ["trial"])
+    return dict(areas.select("trial", "auc").collect())
+
+
+def _any_of(conditions: Iterable[str]) -> str:
+    return " OR ".join(f"({condition})" for condition in sorted(set(conditions)))
 
 
-def _any_of(conditions: Iterable[Column]) -> Column:
-    return F.array_contains(F.array(*conditions), True)
+def _case(index: int, trial: Trial, condition: str, *more: str) -> str:
+    """An example as one trial sees it, or null if it does not meet the condition."""
+    fields = [f"{index} AS trial", f"{trial.label} AS label", *more]
+    return f"if({condition}, struct({', '.join(fields)}), NULL)"
 
 
-def _case(index: int, trial: Trial, applies: Column, *more: Column) -> Column:
-    """An example as one trial sees it."""
-    label = F.col(trial.label).alias("label")
-    return F.struct(F.lit(index).alias("trial"), applies.alias("applies"), label, *more)
+def _each_case(examples: DataFrame, cases: Iterable[str]) -> DataFrame:
+    """One row per example and trial that sees it, so that a single pass serves all trials."""
+    rows = examples.selectExpr("weight", f"inline(array({', '.join(cases)}))")
+    return rows.where("trial IS NOT NULL")

@@ -45,8 +45,8 @@ class KeyedTable:
 
     def replaced_since(self, version: int) -> DataFrame:
         """The rows of a version that have been replaced or removed since."""
-        changes = self._changes.read(self._change_sets(version))
-        return possible_matches(self.read(version), changes, "id").join(changes, "id", "left_semi")
+        ids = self._last_changes(version).select("id")
+        return possible_matches(self.read(version), ids, "id").join(ids, "id")
 
     def create(self, rows: DataFrame, version: int) -> None:
         """Write the first content of the table."""

@@ -24,15 +24,25 @@ def possible_matches(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
 
 
 def without_matches(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
-    """Exactly the rows whose key does not occur in ``others``."""
+    """Exactly the rows whose key is none of the distinct keys of ``others``."""
     keys = others.select(key)
     if fits_broadcast(keys):
         return rows.join(keys, key, "left_anti").select(*rows.columns)
     marked = _marked(rows, keys, key)
-    cleared = marked.where("may_match").join(keys, key, "left_anti")
+    cleared = late_anti_join(marked.where("may_match"), keys, key)
     return marked.where(~F.col("may_match")).unionByName(cleared).select(*rows.columns)
 
 
+def late_anti_join(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
+    """An anti join that stays where it is written.
+
+    The optimizer moves a ``left_anti`` join below the joins that feed it, where it would shuffle
+    all the rows that those were about to drop.
+    """
+    matches = others.select(key, F.lit(True).alias("has_match"))
+    return rows.join(matches, key, "left").where(F.isnull("has_match")).select(*rows.columns)
+
+
 def _marked(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
     word, bits = _place_of(key)
     table = keys.groupBy(word.alias("word")).agg(F.bit_or(bits).alias("set_bits"))

@@ -17,12 +17,12 @@ SUBMISSION_COLUMNS = ("submission_id", "title", "submission_score")
 
 def linked_submission() -> Column:
     """The ``submission_id`` of a comment: its link without the three-character type prefix."""
-    return F.substr("link_id", F.lit(4)).alias("submission_id")
+    return F.expr("substr(link_id, 4) AS submission_id")
 
 
 def with_body(comments: DataFrame) -> DataFrame:
     """The comments whose text is known."""
-    return comments.where(F.col("body").isNotNull())
+    return comments.where("body IS NOT NULL")
 
 
 def drop_marked(comments: DataFrame, strict: bool = False) -> DataFrame:
@@ -62,9 +62,14 @@ def submission_copies(submissions: DataFrame, *fields: str) -> DataFrame:
     return grouped.agg(F.count("*").alias("copies"))
 
 
-def join_by_submission(rows: DataFrame, fields: DataFrame, comments: DataFrame) -> DataFrame:
-    """Join rows derived from ``comments`` with ``fields`` on ``submission_id``."""
-    links = comments.select(linked_submission())
+def join_by_submission(
+    rows: DataFrame, fields: DataFrame, comments: DataFrame | None = None
+) -> DataFrame:
+    """Join rows with ``fields`` on ``submission_id``, spreading busy threads over many tasks.
+
+    Given the ``comments`` that the rows are derived from, those are searched for busy threads.
+    """
+    links = None if comments is None else comments.select(linked_submission())
     return balanced_join(rows, fields, "submission_id", left_keys=links)
 
 

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Probabilities count as equal when they agree to this many decimals.
@@ -12,16 +12,14 @@ PROBABILITY_DECIMALS = 10
 _BLOCK_BITS = 17
 
 
-def top_per_group(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], size: int
-) -> DataFrame:
-    """The first rows of each group, with their ``rank`` from 1 placed after the keys.
+def top_per_group(rows: DataFrame, keys: Sequence[str], order: str, size: int) -> DataFrame:
+    """The first rows of each group in an SQL ``order``, with their ``rank`` from 1 after the keys.
 
-    Spark applies the limit within each task before the shuffle, so large groups are safe.
+    Spark applies a limit of up to 1000 in each task before the shuffle, so large groups are safe.
     """
-    rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-    others = [name for name in rows.columns if name not in keys]
-    return rows.select(*keys, rank.alias("rank"), *others).where(F.col("rank") <= size)
+    rank = f"row_number() OVER (PARTITION BY {', '.join(keys)} ORDER BY {order}) AS rank"
+    others = f"* EXCEPT ({', '.join(keys)})"
+    return rows.selectExpr(*keys, rank, others).where(f"rank <= {size}")
 
 
 def rank_statistics(histogram: DataFrame, keys: Sequence[str], *sums: str) -> DataFrame:
@@ -32,21 +30,18 @@ def rank_statistics(histogram: DataFrame, keys: Sequence[str], *sums: str) -> Da
     adds ``wins``: the pairs of a positive and a negative in which the positive has the greater
     value, ties counting half. Values are ranked within blocks, and then the blocks are ranked.
     """
+    totals = [F.expr(f"sum({name}) AS {name}") for name in ("positives", "negatives", *sums)]
 
     def merge(cells: DataFrame, group: Sequence[str], order: str) -> DataFrame:
-        lower = Window.partitionBy(*group).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
-        beaten = F.coalesce(F.sum("negatives").over(lower), F.lit(0)).cast("double")
+        running = f"sum(negatives) OVER (PARTITION BY {', '.join(group)} ORDER BY {order})"
         return (
-            cells.withColumn("wins", F.col("wins") + F.col("positives") * beaten)
+            cells.selectExpr("*", f"double({running} - negatives) AS negatives_below")
             .groupBy(*group)
-            .agg(*(F.sum(name).alias(name) for name in ("positives", "negatives", "wins", *sums)))
+            .agg(*totals, F.expr("sum(wins + positives * negatives_below) AS wins"))
         )
 
-    values = histogram.withColumns(
-        {
-            "block": F.shiftright("value", _BLOCK_BITS),
-            "wins": F.col("positives") / 2 * F.col("negatives"),
-        }
+    values = histogram.selectExpr(
+        "*", f"shiftright(value, {_BLOCK_BITS}) AS block", "positives / 2 * negatives AS wins"
     )
     return merge(merge(values, [*keys, "block"], "value"), keys, "block")
 
@@ -56,47 +51,44 @@ def area_under_roc(predictions: DataFrame, keys: Sequence[str]) -> DataFrame:
 
     It is null where a class is missing. The group's ``examples`` and ``positives`` come with it.
     """
-    value = F.floor(F.col("probability") * 10**PROBABILITY_DECIMALS + 0.5)
-    weight, label = F.col("weight"), F.col("label")
-    histogram = predictions.groupBy(*keys, value.alias("value")).agg(
-        F.sum(weight * label).alias("positives"), F.sum(weight * (1 - label)).alias("negatives")
+    value = F.expr(f"floor(probability * {10**PROBABILITY_DECIMALS} + 0.5) AS value")
+    histogram = predictions.groupBy(*keys, value).agg(
+        F.expr("sum(weight * label) AS positives"), F.expr("sum(weight * (1 - label)) AS negatives")
     )
-    positives, negatives = F.col("positives"), F.col("negatives")
-    return rank_statistics(histogram, keys).select(
+    return rank_statistics(histogram, keys).selectExpr(
         *keys,
-        (positives + negatives).alias("examples"),
-        positives,
-        F.try_divide("wins", positives.cast("double") * negatives).alias("auc"),
+        "positives + negatives AS examples",
+        "positives",
+        "try_divide(wins, double(positives) * negatives) AS auc",
     )
 
 
 def flag_correlations(histogram: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """``pearson`` and ``spearman`` correlation of a value with a 0/1 flag, and the ``rows`` used.
+    """``pearson`` and ``spearman`` correlation of a value with a 0/1 flag, over ``n`` rows.
 
-    The histogram is as in :func:`rank_statistics`. Sums are kept as decimals, so that a constant
-    value gives null and not the quotient of two floating-point errors.
+    The histogram is as in :func:`rank_statistics`. Sums are kept as decimals, so that nothing is
+    lost where large ones cancel.
     """
-    positives, negatives = F.col("positives"), F.col("negatives")
-    rows, value = positives + negatives, F.col("value").cast("decimal(10, 0)")
+    value = "CAST(value AS decimal(10, 0))"
     moments = {
         "distinct_values": F.lit(1),
-        "value_sum": value * rows,
-        "square_sum": value * value * rows,
-        "flagged_sum": value * positives,
-        "tie_cubes": F.pow(rows, 3),
+        "n": F.expr("positives + negatives"),
+        "value_sum": F.expr(f"{value} * (positives + negatives)"),
+        "square_sum": F.expr(f"{value} * {value} * (positives + negatives)"),
+        "flagged_sum": F.expr(f"{value} * positives"),
+        "tie_cubes": F.expr("pow(positives + negatives, 3)"),
     }
-    totals = rank_statistics(histogram.withColumns(moments), keys, *moments)
-
-    pairs = positives.cast("double") * negatives
-    covariation = rows * F.col("flagged_sum") - positives * F.col("value_sum")
-    variation = rows * F.col("square_sum") - F.col("value_sum") * F.col("value_sum")
-    rank_variance = (F.pow(rows, 3) - F.col("tie_cubes")) / (12 * rows)
-    both_vary = (F.col("distinct_values") > 1) & (pairs > 0)
-    pearson = covariation.cast("double") / F.sqrt(variation * pairs)
-    spearman = (F.col("wins") - pairs / 2) / F.sqrt(rank_variance * pairs)
-    return totals.select(
+    totals = rank_statistics(histogram.withColumns(moments), keys, *moments).selectExpr(
+        "*",
+        "double(positives) * negatives AS pairs",
+        "double(n * flagged_sum - positives * value_sum) AS covariation",
+        "double(n * square_sum - value_sum * value_sum) AS variation",
+        "(pow(n, 3) - tie_cubes) / (12 * n) AS rank_variation",
+    )
+    both_vary = "distinct_values > 1 AND pairs > 0"
+    return totals.selectExpr(
         *keys,
-        rows.alias("rows"),
-        F.when(both_vary, pearson).alias("pearson"),
-        F.when(both_vary, spearman).alias("spearman"),
+        "n",
+        f"if({both_vary}, covariation / sqrt(variation * pairs), NULL) AS pearson",
+        f"if({both_vary}, (wins - pairs / 2) / sqrt(rank_variation * pairs), NULL) AS spearman",
     )

@@ -20,18 +20,16 @@ TOP_LIST_SIZE = 10
 
 
 def discussed_submissions(tally: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
-    """The groups of a tally by submission and title that have enough comments, with their shares."""
-    return tally.where(F.col("comments") > TOO_FEW_COMMENTS).select(
+    """The groups of a tally by submission and title that have enough comments, with shares."""
+    return tally.where(f"comments > {TOO_FEW_COMMENTS}").select(
         *keys, "submission_id", "title", "comments", *shares("pos_pct", "neg_pct")
     )
 
 
 def rank_submissions(tally: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Both top lists of each group, with ``polarity``, ``rank`` and the ``share`` ranked by."""
-    listed = discussed_submissions(tally, keys).select(
-        "*", each_polarity(lambda polarity: [F.col(f"{polarity}_pct").alias("share")])
-    )
-    order = [F.desc("share"), "submission_id", "title"]
+    listed = discussed_submissions(tally, keys).select("*", each_polarity(share="{polarity}_pct"))
+    order = "share DESC, submission_id, title"
     return top_per_group(listed, [*keys, "polarity"], order, TOP_LIST_SIZE)
 
 

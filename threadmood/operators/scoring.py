@@ -3,7 +3,7 @@
 Comments are scored where they are read and before any join, so their text is never shuffled.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,10 +17,11 @@ SCORED_SCHEMA = (
     "pos_probability double, neg_probability double, pos int, neg int"
 )
 SCORE_COLUMNS = ("pos_probability", "neg_probability", "pos", "neg")
+FLAGGED_COLUMNS = (*prepare.COMMENT_COLUMNS, "submission_id", *SCORE_COLUMNS)
 
 # A tally holds these counts for each group. Unlike shares, they can be added and subtracted.
-COUNTS = ("comments", "pos_comments", "neg_comments")
-COUNTS_SCHEMA = "comments bigint, pos_comments bigint, neg_comments bigint"
+COUNTS = {"comments": "count(*)", "pos_comments": "sum(pos)", "neg_comments": "sum(neg)"}
+COUNTS_SCHEMA = ", ".join(f"{name} bigint" for name in COUNTS)
 
 
 def flag_comments(comments: DataFrame, classifiers: Classifiers) -> DataFrame:
@@ -28,51 +29,59 @@ def flag_comments(comments: DataFrame, classifiers: Classifiers) -> DataFrame:
     return classifiers.score(prepare.scorable(comments)).drop("parsed")
 
 
+def add_submissions(
+    flagged: DataFrame, submissions: DataFrame, comments: DataFrame | None = None
+) -> DataFrame:
+    """One scored row per flagged comment and stored fetch of its submission."""
+    fields = prepare.submission_fields(submissions)
+    joined = prepare.join_by_submission(flagged.select(*FLAGGED_COLUMNS), fields, comments)
+    return joined.select(*prepare.COMMENT_COLUMNS, *prepare.SUBMISSION_COLUMNS, *SCORE_COLUMNS)
+
+
 def score_rows(comments: DataFrame, submissions: DataFrame, classifiers: Classifiers) -> DataFrame:
     """One scored row per kept comment and stored fetch of its submission."""
-    flagged = flag_comments(comments, classifiers).select(
-        *prepare.COMMENT_COLUMNS, "submission_id", *SCORE_COLUMNS
-    )
-    joined = prepare.join_by_submission(flagged, prepare.submission_fields(submissions), comments)
-    return joined.select(*prepare.COMMENT_COLUMNS, *prepare.SUBMISSION_COLUMNS, *SCORE_COLUMNS)
+    return add_submissions(flag_comments(comments, classifiers), submissions, comments)
 
 
-def count_flags() -> list[Column]:
+def count_flags(counts: Mapping[str, str] = COUNTS) -> list[Column]:
     """The aggregates that make a tally of flagged rows."""
-    return [each.alias(name) for each, name in zip([F.count("*"), F.sum("pos"), F.sum("neg")], COUNTS)]
+    return [F.expr(f"{aggregate} AS {name}") for name, aggregate in counts.items()]
 
 
 def add_counts() -> list[Column]:
     """The aggregates that merge the groups of a tally."""
-    return [F.sum(name).alias(name) for name in COUNTS]
+    return [F.expr(f"sum({name}) AS {name}") for name in COUNTS]
 
 
 def shares(positive: str = "positive", negative: str = "negative") -> list[Column]:
     """A tally's flagged fractions, under the given names."""
     return [
-        (F.col("pos_comments") / F.col("comments")).alias(positive),
-        (F.col("neg_comments") / F.col("comments")).alias(negative),
+        F.expr(f"pos_comments / comments AS {positive}"),
+        F.expr(f"neg_comments / comments AS {negative}"),
     ]
 
 
 def tally(
-    rows: DataFrame,
-    submissions: DataFrame,
-    keys: Sequence[str],
-    counts: Sequence[Column] | None = None,
+    rows: DataFrame, submissions: DataFrame, keys: Sequence[str], counts: Mapping[str, str] = COUNTS
 ) -> DataFrame:
     """Totals per group over all pairs of a row and a stored fetch of its submission.
 
     Keys are columns of ``rows``, or the submission's ``title`` or ``submission_score``. ``counts``
-    are additive aggregates, by default those of :func:`count_flags`. Both sides are aggregated
-    before they meet, so a thread with a third of all comments arrives as one row per group.
+    are named SQL aggregates that can be added up. Both sides are aggregated before they meet, so a
+    thread with a third of all comments arrives as one row per group.
     """
-    fields = [key for key in keys if key in ("title", "submission_score")]
     own_keys = [key for key in keys if key not in prepare.SUBMISSION_COLUMNS]
-    per_thread = rows.groupBy("submission_id", *own_keys).agg(*(counts or count_flags()))
-    names = per_thread.columns[1 + len(own_keys) :]
+    per_thread = rows.groupBy("submission_id", *own_keys).agg(*count_flags(counts))
+    return tally_threads(per_thread, submissions, keys, counts)
+
+
+def tally_threads(
+    threads: DataFrame, submissions: DataFrame, keys: Sequence[str], counts: Iterable[str] = COUNTS
+) -> DataFrame:
+    """The second half of :func:`tally`, for counts that are per ``submission_id`` already."""
+    fields = [key for key in keys if key in ("title", "submission_score")]
     return (
-        per_thread.join(prepare.submission_copies(submissions, *fields), "submission_id")
+        threads.join(prepare.submission_copies(submissions, *fields), "submission_id")
         .groupBy(*keys)
-        .agg(*(F.sum(F.col(name) * F.col("copies")).alias(name) for name in names))
+        .agg(*(F.expr(f"sum({name} * copies) AS {name}") for name in counts))
     )

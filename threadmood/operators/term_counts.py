@@ -83,7 +83,7 @@ def most_frequent(
     other n-gram can catch up with the leaders, the second pass counts the leaders only. Otherwise
     it counts every n-gram of that length. ``row_count`` must not be less than the number of rows.
     """
-    order = [F.desc("occurrences"), "term"]
+    order = "occurrences DESC, term"
     low_counts = add_up(partial_counts(rows, min_share=negligible_share), "n")
     leaders = top_per_group(low_counts, ["n"], order, contenders).toArrow().sort_by("rank")
 
@@ -91,8 +91,8 @@ def most_frequent(
     for n in LENGTHS:
         listed = leaders.filter(pc.field("n") == n)
         counts = listed["occurrences"].to_pylist()
-        best_unlisted = (counts[-1] if len(counts) == contenders else 0) + negligible_share * row_count
-        if len(counts) >= size and counts[size - 1] > best_unlisted:
+        best_unlisted = counts[-1] if len(counts) == contenders else 0
+        if len(counts) >= size and counts[size - 1] > best_unlisted + negligible_share * row_count:
             shortlists[n] = pa.array(listed["term"].to_pylist())
 
     def contending(tokens: Tokens) -> list[Items]:

@@ -5,7 +5,6 @@ from statistics import fmean
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from threadmood.functions.draws import FOLDS
 from threadmood.functions.ratings import MAIN_TARGET, POLARITIES, label_name
@@ -23,7 +22,7 @@ SUMMARY_SCHEMA = (
 
 def holdout_trial(polarity: str, target: str = MAIN_TARGET, **settings) -> Trial:
     """The standard trial: learn from the training half and be judged on the test half."""
-    halves = {"learn_from": F.col("half") == "train", "judge_on": F.col("half") == "test"}
+    halves = {"learn_from": "half = 'train'", "judge_on": "half = 'test'"}
     return Trial(label_name(target, polarity), **(halves | settings))
 
 
@@ -37,7 +36,7 @@ def final_trials(strengths: Mapping[str, float] | None = None) -> dict[str, Tria
 
 def fold_trials(strengths: Sequence[float] = (Trial.strength,)) -> dict[tuple, Trial]:
     """Cross-validation within the training half: a trial per polarity, strength and fold."""
-    splits = [(F.col("fold") != k, F.col("fold") == k) for k in range(FOLDS)]
+    splits = [(f"fold != {k}", f"fold = {k}") for k in range(FOLDS)]
     return {
         (each, strength, k): Trial(label_name(MAIN_TARGET, each), *splits[k], strength)
         for each in POLARITIES

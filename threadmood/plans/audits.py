@@ -8,7 +8,7 @@ from threadmood.functions.ratings import TARGETS, VALID_RATINGS, rating
 from threadmood.functions.states import nearest_state
 from threadmood.operators import prepare
 from threadmood.operators.classifiers import Classifiers
-from threadmood.runtime import use_all_cores
+from threadmood.runtime import small_table, use_all_cores
 from threadmood.sources.dump import Dump
 
 
@@ -108,7 +108,8 @@ def label_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     dump = Dump(spark, data_dir)
     readable = prepare.with_body(dump.comments).select("id").distinct()
     values = (
-        dump.ratings.groupBy("input_id", *(rating(target).alias(target) for target in TARGETS))
+        _by_target(dump.ratings)
+        .groupBy("input_id", *TARGETS)
         .count()
         .join(readable, F.col("input_id") == F.col("id"), "left")
         .unpivot(["id", "count"], list(TARGETS), "target", "label")
@@ -133,33 +134,37 @@ def label_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Pairs are worked out from each comment's number of ratings per value, never listed.
     """
-    ratings = Dump(spark, data_dir).ratings.where(F.col("input_id").isNotNull())
-    votes = ratings.groupBy("input_id").agg(
-        *(
-            F.array(*(F.count_if(rating(target) == each) for each in VALID_RATINGS)).alias(target)
-            for target in TARGETS
-        )
+    ratings = _by_target(Dump(spark, data_dir).ratings).dropna(subset="input_id")
+    votes = {
+        target: [f"count_if({target} = '{value}')" for value in VALID_RATINGS] for target in TARGETS
+    }
+    rated_again = (
+        ratings.groupBy("input_id")
+        .agg(*(F.expr(f"array({', '.join(votes[target])}) AS {target}") for target in TARGETS))
+        .unpivot([], list(TARGETS), "target", "votes")
+        .selectExpr("target", "votes[0] AS pro", "votes[1] AS neither", "votes[2] AS con")
+        .selectExpr("*", "pro + neither + con AS given")
+        .where("given > 1")
     )
+    values = ("pro", "neither", "con")
+    agreeing = " + ".join(f"{count} * ({count} - 1) DIV 2" for count in values)
+    chance = " + ".join(f"pow(sum({count}) / sum(given), 2)" for count in values)
+    figures = rated_again.groupBy("target").agg(
+        F.expr("count(*) AS comments"),
+        F.expr("count_if(greatest(pro, neither, con) < given) AS conflicted"),
+        F.expr("sum(given * (given - 1) DIV 2) AS pairs"),
+        F.expr(f"sum({agreeing}) AS agreeing_pairs"),
+        F.expr("agreeing_pairs / pairs AS agreement"),
+        F.expr(f"{chance} AS chance_agreement"),
+    )
+    targets = small_table(spark, [(target,) for target in TARGETS], "target string")
+    counts = ["comments", "conflicted", "pairs", "agreeing_pairs"]
+    return targets.join(figures, "target", "left").fillna(0, counts)
 
-    def pairs_among(count: Column) -> Column:
-        return F.shiftright(count * (count - 1), 1)
-
-    def agreement(target: str) -> Column:
-        counts = [F.col(target)[index] for index in range(len(VALID_RATINGS))]
-        given = sum(counts)
-        pairs, agreeing = _total(pairs_among(given)), _total(sum(map(pairs_among, counts)))
-        compared = [F.sum(F.when(given > 1, count)) for count in counts]
-        return F.struct(
-            F.lit(target).alias("target"),
-            F.count_if(given > 1).alias("comments"),
-            F.count_if(F.greatest(*counts) < given).alias("conflicted"),
-            pairs.alias("pairs"),
-            agreeing.alias("agreeing_pairs"),
-            F.try_divide(agreeing, pairs).alias("agreement"),
-            sum((each / sum(compared)) ** 2 for each in compared).alias("chance_agreement"),
-        )
 
-    return votes.agg(F.array(*map(agreement, TARGETS)).alias("rows")).select(F.inline("rows"))
+def _by_target(ratings: DataFrame) -> DataFrame:
+    """The ratings with each target's column named after it."""
+    return ratings.select("input_id", *map(rating, TARGETS)).toDF("input_id", *TARGETS)
 
 
 def _total(count: Column) -> Column:

@@ -22,7 +22,8 @@ SELECT id, {IS_QUOTE} AS is_quote, {IS_SARCASM} AS is_sarcasm
 FROM kept WHERE is_quote OR is_sarcasm"""
 
 WORDS_LOST_TO_URLS = f"""WITH {STEPS}
-SELECT id, array_to_string(tokens, ' ') AS parsed, array_to_string(repaired, ' ') AS parsed_repaired,
+SELECT id, array_to_string(tokens, ' ') AS parsed,
+    array_to_string(repaired, ' ') AS parsed_repaired,
     (len(repaired) - len(tokens))::INT AS tokens_lost
 FROM (SELECT *, {tokens_of("body", url_space="")} AS repaired FROM tokenised)
 WHERE tokens <> repaired"""
@@ -64,6 +65,7 @@ SELECT target, count(DISTINCT input_id) AS comments,
     coalesce(sum(alike * (given - 1)) // 2, 0)::BIGINT AS pairs,
     coalesce(sum(alike * (alike - 1)) // 2, 0)::BIGINT AS agreeing_pairs,
     agreeing_pairs / nullif(pairs, 0) AS agreement,
-    (SELECT sum(share * share) FROM label_shares s WHERE s.target = targets.target) AS chance_agreement
+    (SELECT sum(share * share) FROM label_shares s WHERE s.target = targets.target)
+        AS chance_agreement
 FROM (SELECT unnest(['dem', 'gop', 'djt']) AS target) targets LEFT JOIN votes USING (target)
 GROUP BY target"""

@@ -19,13 +19,13 @@ from threadmood.sources.folders import work_folder
 def day_chart_data(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The day report as a numbered series in percent, without the false day."""
     days = reports.sentiment_by_day(spark, data_dir, output_dir)
-    dated = days.withColumn("date", F.to_date("date")).where(F.col("date") != F.lit(FALSE_DAY))
+    dated = days.where(F.col("date") != FALSE_DAY).withColumn("date", F.to_date("date"))
     position = F.row_number().over(Window.orderBy("date"))
     return dated.select("date", position.alias("position"), *_percentages())
 
 
 def state_map_data(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Every corner of the map outlines with its state's sentiment and negative-minus-positive gap."""
+    """Every corner of the map with its state's sentiment and negative-minus-positive gap."""
     states = reports.sentiment_by_state(spark, data_dir, output_dir)
     outlines = Dump(spark, data_dir).table("state_outlines")
     return outlines.join(states, F.lower("state") == F.col("region"), "left").select(
@@ -59,13 +59,9 @@ def score_chart_data(
 def day_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first and last day of the series, and the days between them that have no comments."""
     dump = Dump(spark, data_dir)
-    kept = drop_marked(dump.comments.where(is_dated()))
-    days = tally(
-        kept.select(linked_submission(), utc_day().alias("day")),
-        dump.submissions,
-        ["day"],
-        [F.count("*").alias("comments")],
-    )
+    dated = dump.comments.where(is_dated())
+    kept = drop_marked(dated).select(linked_submission(), utc_day().alias("day"))
+    days = tally(kept, dump.submissions, ["day"], {"comments": "count(*)"})
     gap = F.datediff("day", F.lag("day").over(Window.orderBy("day"))) - 1
     return days.withColumn("gap", gap.cast("bigint")).agg(
         F.min("day").alias("first_day"),

@@ -17,7 +17,8 @@ SCORE_CHART_DATA = f"""WITH {REPORTS}
 SELECT 'submission' AS score_kind, submission_score AS score, {_PERCENTAGES}
 FROM by_submission_score WHERE submission_score IS NOT NULL
 UNION ALL
-SELECT 'comment', comment_score, {_PERCENTAGES} FROM by_comment_score WHERE comment_score IS NOT NULL"""
+SELECT 'comment', comment_score, {_PERCENTAGES}
+FROM by_comment_score WHERE comment_score IS NOT NULL"""
 
 DAY_RANGE = f"""WITH {STEPS},
 days AS (SELECT DISTINCT day FROM prepared WHERE {IS_DATED})

@@ -17,7 +17,8 @@ def sanitize_comments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def comment_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each comment's n-grams as the one list that classifiers read."""
-    return _parsed(spark, data_dir).select("id", ngrams.terms(F.col("parsed")).alias("split_ngrams"))
+    terms = ngrams.terms(F.col("parsed"))
+    return _parsed(spark, data_dir).select("id", terms.alias("split_ngrams"))
 
 
 def restore_contractions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,6 +14,7 @@ SELECT id,
     array_to_string([coalesce(spellings[token], token) FOR token IN tokens], ' ') AS restored_text,
     len([token FOR token IN tokens IF spellings[token] IS NOT NULL])::INT AS replaced
 FROM (
-    SELECT *, (SELECT map(list(plain), list(restored)) FROM contractions) AS spellings FROM texts)"""
+    SELECT *, (SELECT map(list(plain), list(restored)) FROM contractions) AS spellings
+    FROM texts)"""
 
 DROP_SARCASM_AND_QUOTES = f"WITH {STEPS} SELECT id, link_id, body FROM kept"

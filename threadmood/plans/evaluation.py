@@ -1,6 +1,8 @@
 """Judging the saved classifiers against the hand ratings."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from threadmood.functions.days import utc_month
@@ -15,40 +17,36 @@ CALIBRATION_BINS = 10
 
 
 def saved_model_auc(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The exact area under the ROC curve of every saved classifier that has hand ratings."""
+    """The exact area under the ROC curve of every saved classifier whose target is rated."""
     classifiers = Classifiers.load(spark, data_dir, TARGETS)
-    predictions = _predictions(Dump(spark, data_dir), classifiers, *TARGETS)
     keys = ["target", "polarity"]
-    saved = classifiers.models.select("target", each_polarity(lambda _: []))
-    return saved.join(area_under_roc(predictions, keys), keys, "left").fillna(
-        0, ["examples", "positives"]
-    )
+    areas = area_under_roc(_predictions(Dump(spark, data_dir), classifiers, TARGETS), keys)
+    saved = classifiers.models.select("target", each_polarity())
+    return saved.join(areas, keys, "left").fillna(0, ["examples", "positives"])
 
 
 def labels_versus_model_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each month's confusion matrix of flags against hand ratings, with the share of each."""
-    predictions = _predictions(Dump(spark, data_dir), Classifiers.load(spark, data_dir), MAIN_TARGET)
-    flag, label = F.col("flag"), F.col("label")
-    return predictions.groupBy("polarity", utc_month().alias("month")).agg(
-        _count(flag * label).alias("tp"),
-        _count(flag * (1 - label)).alias("fp"),
-        _count((1 - flag) * label).alias("fn"),
-        _count((1 - flag) * (1 - label)).alias("tn"),
-        _mean(label).alias("label_share"),
-        _mean(flag).alias("flag_share"),
+    predictions = _predictions(Dump(spark, data_dir), Classifiers.load(spark, data_dir))
+    return predictions.groupBy("polarity", "month").agg(
+        F.expr("sum(weight * flag * label) AS tp"),
+        F.expr("sum(weight * flag * (1 - label)) AS fp"),
+        F.expr("sum(weight * (1 - flag) * label) AS fn"),
+        F.expr("sum(weight * (1 - flag) * (1 - label)) AS tn"),
+        F.expr("sum(weight * label) / sum(weight) AS label_share"),
+        F.expr("sum(weight * flag) / sum(weight) AS flag_share"),
     )
 
 
 def probability_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether probabilities match the rate of hand ratings, in ten bins, with the Brier score."""
-    predictions = _predictions(Dump(spark, data_dir), Classifiers.load(spark, data_dir), MAIN_TARGET)
-    probability, label = F.col("probability"), F.col("label")
-    bin_number = F.least((probability * CALIBRATION_BINS).cast("int"), F.lit(CALIBRATION_BINS - 1))
-    return predictions.groupBy("polarity", bin_number.alias("bin")).agg(
-        F.sum("weight").alias("examples"),
-        _mean(probability).alias("mean_probability"),
-        _mean(label).alias("label_rate"),
-        _mean((probability - label) ** 2).alias("brier"),
+    predictions = _predictions(Dump(spark, data_dir), Classifiers.load(spark, data_dir))
+    bin_number = f"least(int(probability * {CALIBRATION_BINS}), {CALIBRATION_BINS - 1}) AS bin"
+    return predictions.groupBy("polarity", F.expr(bin_number)).agg(
+        F.expr("sum(weight) AS examples"),
+        F.expr("sum(weight * probability) / sum(weight) AS mean_probability"),
+        F.expr("sum(weight * label) / sum(weight) AS label_rate"),
+        F.expr("sum(weight * pow(probability - label, 2)) / sum(weight) AS brier"),
     )
 
 
@@ -59,30 +57,28 @@ def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     dump, classifiers = Dump(spark, data_dir), Classifiers.load(spark, data_dir)
     keys, counts = ["polarity", "threshold_pct"], ["positives", "negatives", "comments"]
-    label = F.col("label")
-    rated = (
-        _predictions(dump, classifiers, MAIN_TARGET)
-        .groupBy("polarity", _highest_threshold_passed("probability"))
-        .agg(_count(label).alias("positives"), _count(1 - label).alias("negatives"))
-    )
-    passed = flag_comments(dump.comments, classifiers).select(
-        "submission_id",
-        each_polarity(lambda each: [_highest_threshold_passed(f"{each}_probability")]),
+    grid = classifiers.models.select(each_polarity()).selectExpr(
+        "polarity", "explode(sequence(1, 99)) AS threshold_pct"
     )
-    corpus = tally(passed, dump.submissions, keys, [F.count("*").alias("comments")])
-    grid = classifiers.models.select(each_polarity(lambda _: [])).select(
-        "polarity", F.explode(F.sequence(F.lit(1), F.lit(99))).alias("threshold_pct")
+    rated = _predictions(dump, classifiers).selectExpr(
+        "polarity",
+        f"{_highest_threshold_passed('probability')} AS threshold_pct",
+        "weight * label AS positives",
+        "weight * (1 - label) AS negatives",
     )
+    passed = each_polarity(threshold_pct=_highest_threshold_passed("{polarity}_probability"))
+    scored = flag_comments(dump.comments, classifiers).select("submission_id", passed)
+    corpus = tally(scored, dump.submissions, keys, {"comments": "count(*)"})
     histogram = (
         grid.unionByName(rated, allowMissingColumns=True)
         .unionByName(corpus, allowMissingColumns=True)
-        .fillna(0, counts)
         .groupBy(*keys)
-        .agg(*(F.sum(count).alias(count) for count in counts))
+        .agg(*(F.expr(f"coalesce(sum({count}), 0) AS {count}") for count in counts))
     )
 
     whole = Window.partitionBy("polarity")
-    tp, fp, flagged = (F.sum(count).over(whole.orderBy(F.desc(keys[1]))) for count in counts)
+    from_the_top = whole.orderBy(F.desc("threshold_pct"))
+    tp, fp, flagged = (F.sum(count).over(from_the_top) for count in counts)
     positives, negatives, comments = (F.sum(count).over(whole) for count in counts)
     return histogram.select(
         *keys,
@@ -93,34 +89,23 @@ def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
         F.try_divide(tp, tp + fp).alias("precision"),
         F.try_divide(tp, positives).alias("recall"),
         F.try_divide(flagged, comments).alias("corpus_share"),
-    ).where(F.col("threshold_pct").between(1, 99))
-
-
-def _predictions(dump: Dump, classifiers: Classifiers, *targets: str) -> DataFrame:
-    """One row per weighted example, target and polarity: ``probability``, ``flag`` and ``label``."""
-
-    def verdict(polarity: str) -> list[Column]:
-        labels = [F.when(F.col("target") == t, F.col(label_name(t, polarity))) for t in targets]
-        return [
-            F.col(f"{polarity}_probability").alias("probability"),
-            F.col(polarity).alias("flag"),
-            F.coalesce(*labels).alias("label"),
-        ]
-
-    scored = classifiers.score(weighted_examples(dump.comments, dump.ratings, targets))
-    return scored.select("target", "created_utc", "weight", each_polarity(verdict))
-
-
-def _highest_threshold_passed(probability: str) -> Column:
-    """The greatest whole percentage that the probability lies strictly above."""
-    nearest = F.rint(F.col(probability) * 100).cast("int")
-    passed = F.when(F.col(probability) > nearest / 100, nearest).otherwise(nearest - 1)
-    return passed.alias("threshold_pct")
-
-
-def _count(indicator: Column) -> Column:
-    return F.sum(indicator * F.col("weight"))
+    ).where("threshold_pct BETWEEN 1 AND 99")
+
+
+def _predictions(
+    dump: Dump, classifiers: Classifiers, targets: Sequence[str] = (MAIN_TARGET,)
+) -> DataFrame:
+    """The ``probability``, ``flag`` and ``label`` of each weighted example, target and polarity."""
+    keep = [utc_month().alias("month")]
+    scored = classifiers.score(weighted_examples(dump.comments, dump.ratings, targets, keep))
+    labels = " ".join(f"WHEN '{each}' THEN {label_name(each, '{polarity}')}" for each in targets)
+    verdicts = each_polarity(
+        probability="{polarity}_probability", flag="{polarity}", label=f"CASE target {labels} END"
+    )
+    return scored.select("target", "month", "weight", verdicts)
 
 
-def _mean(value: Column) -> Column:
-    return F.sum(value * F.col("weight")) / F.sum("weight")
+def _highest_threshold_passed(probability: str) -> str:
+    """An SQL expression for the greatest whole percentage that a probability exceeds."""
+    nearest = f"int(rint({probability} * 100))"
+    return f"{nearest} - int({probability} <= {nearest} / 100)"

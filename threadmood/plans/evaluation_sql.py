@@ -15,8 +15,10 @@ all_predictions AS (
 predictions AS (SELECT * FROM all_predictions WHERE target = 'djt')"""
 
 _CONFUSION = """
-    count(*) FILTER (flag = 1 AND label = 1) AS tp, count(*) FILTER (flag = 1 AND label = 0) AS fp,
-    count(*) FILTER (flag = 0 AND label = 1) AS fn, count(*) FILTER (flag = 0 AND label = 0) AS tn"""
+    count(*) FILTER (flag = 1 AND label = 1) AS tp,
+    count(*) FILTER (flag = 1 AND label = 0) AS fp,
+    count(*) FILTER (flag = 0 AND label = 1) AS fn,
+    count(*) FILTER (flag = 0 AND label = 0) AS tn"""
 
 SAVED_MODEL_AUC = f"""WITH {_WITH_PREDICTIONS},
 ranked AS (

@@ -32,7 +32,8 @@ def holdout_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     data = TrainingData.of(dump.comments, dump.ratings)
     fits = run_trials(data, final_trials())
     is_trained = F.lit(fits["pos"].train_rows > 0)
-    scored = as_classifiers(data, fits).score(rated_comments(dump.comments, dump.ratings))
+    examples = prepare.parse_bodies(rated_comments(dump.comments, dump.ratings))
+    scored = as_classifiers(data, fits).score(examples)
     return scored.select(
         "comment_id",
         *main_labels(),
@@ -52,13 +53,12 @@ def converged_model_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     dump = Dump(spark, data_dir)
     data = TrainingData.of(dump.comments, dump.ratings)
     unlimited = {"max_iterations": 2**31 - 1, "tolerance": _FINEST_TOLERANCE}
-    trials = {
-        each: Trial(label_name(MAIN_TARGET, each), F.lit(True), **unlimited) for each in POLARITIES
-    }
+    labels = {each: label_name(MAIN_TARGET, each) for each in POLARITIES}
+    trials = {each: Trial(label, learn_from="true", **unlimited) for each, label in labels.items()}
     fits = run_trials(data, trials)
     pair = as_classifiers(data, fits)
     intercepts = pair.models.select(F.lit(None).cast("string"), "*")
-    odds = each_polarity(lambda each: [F.col("term"), F.exp(f"{each}_weight").alias("odds_ratio")])
+    odds = each_polarity(term="term", odds_ratio="exp({polarity}_weight)")
     learned = [each for each, fit in fits.items() if fit.saw_both_classes]
     return pair.weights.union(intercepts).select(odds).where(F.col("polarity").isin(learned))
 
@@ -67,9 +67,9 @@ def learning_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out quality from a quarter, half and all of the training half: do more ratings pay?"""
     dump = Dump(spark, data_dir)
     data = TrainingData.of(dump.comments, dump.ratings)
-    in_training, draw = F.col("half") == "train", draws.uniform("comment_id", "learning curve")
+    draw = f"100 * {draws.uniform('comment_id', 'learning curve')}"
     trials = {
-        (each, percent): holdout_trial(each, learn_from=in_training & (draw < percent / 100))
+        (each, percent): holdout_trial(each, learn_from=f"half = 'train' AND {draw} < {percent}")
         for each in POLARITIES
         for percent in TRAIN_PERCENTAGES
     }
@@ -86,14 +86,12 @@ def score_feature_trial(spark: SparkSession, data_dir: str) -> DataFrame:
     Votes are heavy-tailed and may be negative, so they enter by their signed logarithm.
     """
     dump = Dump(spark, data_dir)
-    comments = dump.comments.select(
-        "id", "body", F.col("score").alias("comment_score"), prepare.linked_submission()
-    )
-    rated = weighted_examples(comments, dump.ratings)
+    keep = [F.col("score").alias("comment_score"), prepare.linked_submission()]
+    rated = materialize(weighted_examples(dump.comments, dump.ratings, keep=keep), "rated")
     votes = latest_fetches(dump.submissions.select("id", "score", "retrieved_on"))
     votes = votes.select("id", "score").toDF("submission_id", "submission_score")
     scores = ("submission_score", "comment_score")
-    voted = balanced_join(rated, votes, "submission_id", "left", left_keys=comments).withColumns(
+    voted = balanced_join(rated, votes, "submission_id", "left").withColumns(
         {score: _signed_log(F.coalesce(score, F.lit(0.0))) for score in scores}
     )
     data = TrainingData.store(voted)
@@ -117,8 +115,8 @@ def score_feature_trial(spark: SparkSession, data_dir: str) -> DataFrame:
 def monthly_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """How classifiers do on each month when they and their vocabulary know earlier months only."""
     dump = Dump(spark, data_dir)
-    dated = dump.comments.where(is_dated()).select("id", "body", utc_month().alias("month"))
-    examples = materialize(weighted_examples(dated, dump.ratings), "examples")
+    dated, keep = dump.comments.where(is_dated()), [utc_month().alias("month")]
+    examples = materialize(weighted_examples(dated, dump.ratings, keep=keep), "examples")
     monthly_counts = materialize(_common_terms_by_month(examples), "term-counts")
     sizes = dict(sorted(examples.groupBy("month").agg(F.sum("weight")).collect()))
     earlier_sizes = dict(zip(list(sizes)[1:], accumulate(sizes.values())))

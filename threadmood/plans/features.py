@@ -1,12 +1,12 @@
 """What classifiers learn from: examples, their split, the vocabulary and feature vectors."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadmood.functions import draws
 from threadmood.functions.ratings import MAIN_TARGET, POLARITIES, each_polarity, label_name
 from threadmood.operators import prepare
-from threadmood.operators.examples import build_training_set, weighted_examples
+from threadmood.operators.examples import build_training_set, rated_comments, weighted_examples
 from threadmood.operators.vocabulary import choose_terms, count_terms, fit_vocabulary, number_terms
 from threadmood.sources.dump import Dump
 
@@ -19,7 +19,9 @@ def training_set(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def split_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each rated comment's half and cross-validation fold. All its examples share them."""
-    sizes = _examples(spark, data_dir).groupBy("comment_id").agg(F.sum("weight").alias("examples"))
+    dump = Dump(spark, data_dir)
+    pairs = rated_comments(dump.comments, dump.ratings.groupBy("input_id").count())
+    sizes = pairs.groupBy("comment_id").agg(F.sum("count").alias("examples"))
     return sizes.withColumns({"half": draws.half("comment_id"), "fold": draws.fold("comment_id")})
 
 
@@ -53,21 +55,15 @@ def term_label_association(spark: SparkSession, data_dir: str) -> DataFrame:
     examples = _examples(spark, data_dir).withColumns(hits)
     totals = F.struct(*(F.sum(name).alias(name) for name in ("weight", *hits)))
     terms = choose_terms(count_terms(examples, sums=list(hits)))
-    terms = terms.withColumn("all", examples.agg(totals).scalar())
-
-    def association(polarity: str) -> list[Column]:
-        hits_with, misses_with = F.col(polarity), F.col("doc_freq") - F.col(polarity)
-        hits_without = F.col(f"all.{polarity}") - hits_with
-        misses_without = F.col("all.weight") - F.col("doc_freq") - hits_without
-        agreeing = (hits_with + 0.5) * (misses_without + 0.5)
-        differing = (misses_with + 0.5) * (hits_without + 0.5)
-        return [
-            F.col("doc_freq"),
-            hits_with.alias("label_hits"),
-            (agreeing / differing).alias("odds_ratio"),
-        ]
-
-    return terms.select("term", each_polarity(association))
+    counts = each_polarity(label_hits="{polarity}", hits_elsewhere="totals.{polarity} - {polarity}")
+    cells = terms.select("*", examples.agg(totals).scalar().alias("totals")).select("*", counts)
+    misses = "doc_freq - label_hits"
+    misses_elsewhere = "totals.weight - doc_freq - hits_elsewhere"
+    odds = f"(label_hits + 0.5D) / ({misses} + 0.5D)"
+    odds_elsewhere = f"(hits_elsewhere + 0.5D) / ({misses_elsewhere} + 0.5D)"
+    return cells.selectExpr(
+        "term", "polarity", "doc_freq", "label_hits", f"{odds} / ({odds_elsewhere}) AS odds_ratio"
+    )
 
 
 def _examples(spark: SparkSession, data_dir: str) -> DataFrame:

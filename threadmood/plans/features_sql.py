@@ -6,7 +6,9 @@ _WITH_VOCABULARY = f"""{STEPS},
 vocabulary AS (
     SELECT term, doc_freq, occurrences,
         (row_number() OVER (ORDER BY occurrences DESC, term) - 1)::INT AS term_index
-    FROM (SELECT term, count(*) AS doc_freq FROM examples JOIN body_terms USING (body) GROUP BY term)
+    FROM (
+        SELECT term, count(*) AS doc_freq
+        FROM examples JOIN body_terms USING (body) GROUP BY term)
     JOIN (
         SELECT term, count(*) AS occurrences
         FROM (SELECT unnest(split_ngrams) AS term FROM examples) GROUP BY term) USING (term)
@@ -18,7 +20,8 @@ SELECT id AS comment_id, split_ngrams, labeldjt, positive, negative FROM example
 VOCABULARY = f"WITH {_WITH_VOCABULARY} SELECT * FROM vocabulary"
 
 COMMENT_FEATURES = f"""WITH {_WITH_VOCABULARY},
-positions AS (SELECT term, (row_number() OVER (ORDER BY term) - 1)::INT AS position FROM vocabulary),
+positions AS (
+    SELECT term, (row_number() OVER (ORDER BY term) - 1)::INT AS position FROM vocabulary),
 bags AS (
     SELECT body, list(term ORDER BY term) AS terms, list(position ORDER BY position) AS indices
     FROM body_terms JOIN positions USING (term) GROUP BY body)

@@ -45,7 +45,7 @@ class JobRun:
         threads = discussed_submissions(self.tallies[_BY_SUBMISSION])
         parts = {_BY_SUBMISSION: threads.toDF("item", "title", "comments", "positive", "negative")}
         for report in BREAKDOWNS:
-            item = F.col(report.key).cast("string").alias("item")
+            item = F.expr(f"string({report.key}) AS item")
             tally = report.covered(self.tallies[report.name])
             parts[report.name] = tally.select(item, "comments", *shares())
         return _stack("report", parts)
@@ -57,7 +57,7 @@ class JobRun:
             written = top_list.read(spark, self.report_dir)
             parts[top_list.name] = written.toDF("item", "title", "positive", "negative")
         for report in BREAKDOWNS:
-            item = F.col(report.key).cast("string").alias("item")
+            item = F.expr(f"string({report.key}) AS item")
             written = report.read(spark, self.report_dir)
             parts[report.name] = written.select(item, "positive", "negative")
         return _stack("report", parts)
@@ -75,7 +75,8 @@ class JobRun:
                 F.sum("negative").alias("negative_sum"),
             )
         )
-        actions = small_table(rows.sparkSession, self.actions.items(), "output string, action string")
+        schema = "output string, action string"
+        actions = small_table(rows.sparkSession, self.actions.items(), schema)
         return actions.join(figures, "output", "left").fillna(0, "row_count")
 
 
@@ -90,7 +91,7 @@ def run_job(
 
     ``input_dir`` holds each source as a stored table or as raw files. If it holds saved classifiers
     too, they are used and nothing is trained. With a ``sample_fraction``, the reports rest on that
-    part of the comments and go to ``sample-<fraction>``, so that no full run takes them for its own.
+    part of the comments and go to ``sample-<fraction>``, where no full run takes them for its own.
     ``breakdowns`` are the reports wanted besides the two top lists.
     """
     stored = Dump(spark, input_dir)
@@ -141,12 +142,12 @@ def _tally_for_all_reports(scored: DataFrame) -> dict[str, DataFrame]:
         scored = report.with_key(scored)
         groupings[report.name] = [report.key]
     all_keys = [key for keys in groupings.values() for key in keys]
-    grouping = F.coalesce(*(F.when(F.grouping(keys[0]) == 0, n) for n, keys in groupings.items()))
+    cases = [f"WHEN grouping({keys[0]}) = 0 THEN '{name}'" for name, keys in groupings.items()]
     tallies = scored.groupingSets(list(groupings.values()), *all_keys).agg(
-        grouping.alias("grouping"), *count_flags()
+        F.expr(f"CASE {' '.join(cases)} END AS report"), *count_flags()
     )
     stored = materialize(tallies, "tallies")
-    return {name: stored.where(F.col("grouping") == name) for name in groupings}
+    return {name: stored.where(f"report = '{name}'") for name in groupings}
 
 
 def _stack(column: str, parts: dict[str, DataFrame]) -> DataFrame:

@@ -43,7 +43,7 @@ def rising_terms_by_week(spark: SparkSession, data_dir: str) -> DataFrame:
         .where(F.col("comments") >= MIN_COMMENTS)
         .withColumn("growth", F.col("comments") / (F.col("previous") + 1))
     )
-    return top_per_group(words, ["week_start"], [F.desc("growth"), F.desc("comments"), "term"], 10)
+    return top_per_group(words, ["week_start"], "growth DESC, comments DESC, term", 10)
 
 
 def state_distinctive_terms(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,7 +57,7 @@ def state_distinctive_terms(spark: SparkSession, data_dir: str) -> DataFrame:
         .where(F.col("state_comments") >= MIN_COMMENTS)
         .withColumn("share", F.col("state_comments") / F.col("all_comments"))
     )
-    return top_per_group(words, ["state"], [F.desc("share"), F.desc("state_comments"), "term"], 10)
+    return top_per_group(words, ["state"], "share DESC, state_comments DESC, term", 10)
 
 
 def approx_distinct_terms(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,12 +108,12 @@ def vocabulary_coverage_by_month(spark: SparkSession, data_dir: str) -> DataFram
         ngrams.distinct_ngrams(F.col("parsed")).alias("terms"),
         F.col("sums.known").cast("bigint").alias("known"),
     )
-    counts = [
-        F.count("*").alias("comments"),
-        F.sum("terms").alias("terms"),
-        F.sum("known").alias("known_terms"),
-        F.count_if(F.col("known") == 0).alias("blind_comments"),
-    ]
+    counts = {
+        "comments": "count(*)",
+        "terms": "sum(terms)",
+        "known_terms": "sum(known)",
+        "blind_comments": "count_if(known = 0)",
+    }
     coverage = F.try_divide("known_terms", "terms").alias("coverage")
     months = tally(rows, dump.submissions, ["month"], counts)
     return months.select("month", "comments", "terms", "known_terms", coverage, "blind_comments")
@@ -138,14 +138,10 @@ def sentiment_drivers_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
         .where(F.col("term").isNull() | F.col("target").isNotNull())
         .withColumn("month_size", month_size)
     )
-
-    def contribution(polarity: str) -> list:
-        total = F.col(f"{polarity}_weight") * F.col("comments")
-        return [(total / F.col("month_size")).alias("contribution")]
-
-    terms = counts.select("month", "term", "comments", each_polarity(contribution))
+    contribution = each_polarity(contribution="{polarity}_weight * comments / month_size")
+    terms = counts.select("month", "term", "comments", contribution)
     rising = terms.where(F.col("contribution") > 0)
-    return top_per_group(rising, ["month", "polarity"], [F.desc("contribution"), "term"], 20)
+    return top_per_group(rising, ["month", "polarity"], "contribution DESC, term", 20)
 
 
 def _parsed(comments: DataFrame) -> DataFrame:

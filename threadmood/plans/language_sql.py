@@ -24,7 +24,8 @@ compared AS (
     LEFT JOIN weekly earlier ON earlier.term = now.term AND earlier.week_start = now.week_start - 7
     WHERE now.comments >= 10)
 SELECT week_start,
-    row_number() OVER (PARTITION BY week_start ORDER BY growth DESC, comments DESC, term)::INT AS rank,
+    row_number() OVER (PARTITION BY week_start ORDER BY growth DESC, comments DESC, term)::INT
+        AS rank,
     term, comments, previous, growth
 FROM compared QUALIFY rank <= 10"""
 
@@ -38,7 +39,8 @@ compared AS (
     JOIN (SELECT term, count(*) AS all_comments FROM words GROUP BY ALL) USING (term)
     WHERE state_comments >= 10)
 SELECT state,
-    row_number() OVER (PARTITION BY state ORDER BY share DESC, state_comments DESC, term)::INT AS rank,
+    row_number() OVER (PARTITION BY state ORDER BY share DESC, state_comments DESC, term)::INT
+        AS rank,
     term, state_comments, all_comments, share
 FROM compared QUALIFY rank <= 10"""
 
@@ -57,7 +59,8 @@ weights AS (
     SELECT term, unnest(['pos', 'neg']) AS polarity, unnest([pos_weight, neg_weight]) AS weight
     FROM saved_weights WHERE target = 'djt'),
 contributions AS (
-    SELECT month, polarity, term, count(*) AS comments, weight * count(*) / month_size AS contribution
+    SELECT month, polarity, term, count(*) AS comments,
+        weight * count(*) / month_size AS contribution
     FROM dated JOIN body_terms USING (body) JOIN weights USING (term)
     GROUP BY month, polarity, term, weight, month_size)
 SELECT month, polarity,

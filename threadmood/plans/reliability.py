@@ -22,10 +22,10 @@ BASELINE_DAYS = 28
 
 
 def state_sentiment_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each state's shares with 95 percent Wilson intervals, to tell colour on the map from noise."""
+    """Each state's shares with 95 percent Wilson intervals, to tell differences from noise."""
     state = exact_state()
     states = tally_by(spark, data_dir, where=state.isNotNull(), state=state)
-    flagged = each_polarity(lambda each: [F.col(f"{each}_comments").alias("flagged")])
+    flagged = each_polarity(flagged="{polarity}_comments")
     comments, share = F.col("comments"), F.col("flagged") / F.col("comments")
     centre = F.col("flagged") + Z_95**2 / 2
     reach = Z_95 * F.sqrt(comments * share * (1 - share) + Z_95**2 / 4)
@@ -45,7 +45,7 @@ def sentiment_shifts_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     ``z`` is the difference in standard errors. It is null without earlier days, or if the flag is
     the same for all comments compared.
     """
-    flagged = each_polarity(lambda each: [F.col(f"{each}_comments").alias("flagged")])
+    flagged = each_polarity(flagged="{polarity}_comments")
     days = tally_by(spark, data_dir, where=is_dated(), date=utc_day())
     weeks = Window.partitionBy("polarity").orderBy(F.unix_date("date"))
     hits, size = F.col("flagged"), F.col("comments")
@@ -92,7 +92,7 @@ def sentiment_by_author_activity(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def repaired_sentiment_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Monthly sentiment under ``standard`` cleaning, and as it would be with its flaws ``repaired``.
+    """Monthly sentiment under ``standard`` cleaning, and with its known flaws ``repaired``.
 
     Repaired cleaning drops every quote and sarcastic comment, and ends a bare URL at white space.
     Only comments with a link are parsed in both ways.

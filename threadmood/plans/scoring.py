@@ -21,7 +21,7 @@ def final_data(spark: SparkSession, data_dir: str, output_dir: str | None = None
 
 
 def score_comments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every prepared comment with its probabilities, flagged positive, negative, both or neither."""
+    """Every prepared comment with probabilities, flagged positive, negative, both or neither."""
     dump = Dump(spark, data_dir)
     return score_rows(dump.comments, dump.submissions, Classifiers.load(spark, data_dir))
 
@@ -37,7 +37,7 @@ def sampled_sentiment_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly sentiment estimated from the 2 percent sample, with a generous margin of error."""
     dump = Dump(spark, data_dir)
     kept = drop_marked(dump.comments).select(linked_submission(), utc_month().alias("month"))
-    sizes = tally(kept, dump.submissions, ["month"], [F.count("*").alias("comments")])
+    sizes = tally(kept, dump.submissions, ["month"], {"comments": "count(*)"})
     sample = tally_by(spark, data_dir, where=in_sample("id"), sample_month=utc_month()).select(
         "sample_month", F.col("comments").alias("drawn"), *shares()
     )

@@ -6,8 +6,7 @@ loads. Without an ``output_dir`` they go to a fresh folder below ``spark.checkpo
 
 from itertools import product
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from threadmood.functions.days import utc_month
 from threadmood.functions.ratings import POLARITIES, TARGETS, each_polarity
@@ -53,20 +52,16 @@ def retrained_model_changes(
     both = Classifiers.side_by_side(
         new=_fresh_classifiers(dump, output_dir), old=Classifiers.load(spark, data_dir)
     )
-
-    def flags(polarity: str) -> list[Column]:
-        return [F.get("scores", i)[polarity].alias(name) for i, name in enumerate(["new", "old"])]
-
     rows = both.add_scores(scorable(dump.comments)).withColumn("month", utc_month())
-    old, new = F.col("old"), F.col("new")
-    counts = [
-        F.count("*").alias("comments"),
-        F.sum(old).alias("old_flagged"),
-        F.sum(new).alias("new_flagged"),
-        F.count_if(new > old).alias("gained"),
-        F.count_if(new < old).alias("lost"),
-    ]
-    compared = rows.select("submission_id", "month", each_polarity(flags)).where(old.isNotNull())
+    flags = each_polarity(new="get(scores, 0).{polarity}", old="get(scores, 1).{polarity}")
+    compared = rows.select("submission_id", "month", flags).dropna(subset="old")
+    counts = {
+        "comments": "count(*)",
+        "old_flagged": "sum(old)",
+        "new_flagged": "sum(new)",
+        "gained": "count_if(new > old)",
+        "lost": "count_if(new < old)",
+    }
     return tally(compared, dump.submissions, ["polarity", "month"], counts)
 
 

@@ -81,7 +81,7 @@ def score_sentiment_correlation(spark: SparkSession, data_dir: str) -> DataFrame
         by_scores.toDF(*kinds, *COUNTS)
         .unpivot(list(COUNTS), list(kinds), "score_kind", "value")
         .dropna(subset="value")
-        .select("*", each_polarity(lambda each: [F.col(f"{each}_comments").alias("flagged")]))
+        .select("*", each_polarity(flagged="{polarity}_comments"))
         .groupBy(*keys, "value")
         .agg(
             F.sum("flagged").alias("positives"),
@@ -92,7 +92,7 @@ def score_sentiment_correlation(spark: SparkSession, data_dir: str) -> DataFrame
     return (
         small_table(spark, cases, "score_kind string, polarity string")
         .join(flag_correlations(histogram, keys), keys, "left")
-        .select(*keys, F.coalesce("rows", F.lit(0)).alias("comments"), "pearson", "spearman")
+        .select(*keys, F.coalesce("n", F.lit(0)).alias("comments"), "pearson", "spearman")
     )
 
 

@@ -8,7 +8,8 @@ SELECT target, day::VARCHAR AS date, count(*) AS comments, {SHARES}
 FROM scored_for_all GROUP BY target, day"""
 
 ROLLING_SENTIMENT = f"""WITH {STEPS},
-days AS (SELECT day AS date, count(*) AS comments, {SHARES} FROM scored WHERE {IS_DATED} GROUP BY day),
+days AS (
+    SELECT day AS date, count(*) AS comments, {SHARES} FROM scored WHERE {IS_DATED} GROUP BY day),
 weeks AS (
     SELECT date, count(*) AS week_comments, avg(pos) AS week_positive, avg(neg) AS week_negative
     FROM (SELECT day + unnest(range(7))::INT AS date, pos, neg FROM scored WHERE {IS_DATED})
@@ -53,4 +54,5 @@ depths AS (
     SELECT id, 0 AS depth FROM parents WHERE starts_with(parent_id, 't3_')
     UNION ALL
     SELECT parents.id, depth + 1 FROM parents JOIN depths ON parent_id = 't1_' || depths.id)
-SELECT depth, count(*) AS comments, {SHARES} FROM scored LEFT JOIN depths USING (id) GROUP BY depth"""
+SELECT depth, count(*) AS comments, {SHARES}
+FROM scored LEFT JOIN depths USING (id) GROUP BY depth"""

@@ -1,4 +1,4 @@
-"""What jobs need from the Spark application: a session, sizes, small tables and parallel actions."""
+"""What jobs need from Spark: a session, sizes, small tables and parallel actions."""
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor

@@ -1,4 +1,4 @@
-"""The stored dump of a forum: a folder with one Parquet table, ``<name>.parquet``, per kind of row."""
+"""The stored dump of a forum: a folder of Parquet tables, each called ``<name>.parquet``."""
 
 from dataclasses import dataclass
 from functools import cached_property

@@ -62,12 +62,16 @@ def move(spark: SparkSession, path: str, new_path: str) -> None:
         raise OSError(f"Could not move {path} to {new_path}.")
 
 
-def write_output(rows: DataFrame, folder: str, file_format: str, **options) -> None:
-    """Write rows in place of whatever the folder held, and mark the result when it is complete."""
-    spark = rows.sparkSession
+def set_aside(spark: SparkSession, folder: str) -> None:
+    """Free an output's path. If something is there, it is kept in ``_superseded`` beside it."""
     if exists(spark, folder):
         parent, slash, name = folder.rstrip("/").rpartition("/")
         move(spark, folder, f"{parent}{slash}{SUPERSEDED}/{name}-{uuid.uuid4().hex}")
+
+
+def write_output(rows: DataFrame, folder: str, file_format: str, **options) -> None:
+    """Write rows in place of whatever the folder held, and mark the result when it is complete."""
+    set_aside(rows.sparkSession, folder)
     rows.write.options(**_MARK_SUCCESS).save(folder, file_format, **options)
 
 

@@ -1,7 +1,7 @@
 """Raw deliveries: JSON-lines and CSV files, parsed by a declared schema and copied to Parquet once.
 
-Files are read as lines and parsed with ``from_json`` or ``from_csv``. That keeps the exact text of a
-bad line for the quarantine, and lets files, streams and tables of lines share one set of rules.
+Files are read as lines and parsed with ``from_json`` or ``from_csv``. That keeps the exact text of
+a bad line for the quarantine, and lets files, streams and tables of lines share one set of rules.
 """
 
 from collections.abc import Callable

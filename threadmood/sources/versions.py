@@ -1,8 +1,8 @@
 """Tables that change over time, kept as numbered Parquet folders.
 
-A complete folder is never changed, and readers see complete folders only. So a write that stops half
-way leaves the table as it was and can simply be repeated. Nothing is deleted here: how long old
-versions stay is a matter for the storage's retention rules.
+A complete folder is never changed, and readers see complete folders only. So a write that stops
+half way leaves the table as it was and can simply be repeated. Nothing is deleted here: how long
+old versions stay is a matter for the storage's retention rules.
 """
 
 import re

@@ -22,7 +22,7 @@ def arriving_rows(
 def arriving_lines(
     spark: SparkSession, folder: str, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
-    """A stream of each ``line`` of the text files, compressed or not, that appear below a folder."""
+    """A stream of each ``line`` of the text files, compressed or not, that appear in a folder."""
     return as_lines(_reader(spark, files_per_batch).text(folder, lineSep="\n"))
 
 

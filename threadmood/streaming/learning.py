@@ -76,7 +76,7 @@ class Retrainer(StreamJob):
 class RefreshedScores(StreamJob):
     """Appends scored comments, taking up the newest published classifiers at every batch.
 
-    Each row records its ``model_version``. Training runs in a query of its own and holds up nothing.
+    Each row records its ``model_version``. Training is a query of its own and holds up nothing.
     """
 
     def __init__(self, folder: str, submissions: DataFrame, registry: str):

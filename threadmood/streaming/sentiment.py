@@ -1,6 +1,8 @@
-"""Scoring a stream of comments against stored submissions, and reports that keep up with it."""
+"""Scoring a stream of comments against stored submissions, and reports that keep up with it.
 
-from abc import abstractmethod
+The streams filter, parse and flag. The join with submissions is left to each batch, where rows can
+be aggregated or salted first: in a stream-static join, a busy thread would fill a single task.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -36,25 +38,25 @@ class ScoredComments(_ScoringJob):
 
     schema = scoring.SCORED_SCHEMA
 
+    def plan(self, stream: DataFrame) -> DataFrame:
+        return self.flag(stream).select(*scoring.FLAGGED_COLUMNS)
+
     def write_batch(self, batch: DataFrame, number: int) -> None:
-        self.table.write(scoring.score_rows(batch, self.submissions, self.classifiers), number)
+        with cached(batch):
+            self.table.write(scoring.add_submissions(batch, self.submissions), number)
 
     def result(self) -> DataFrame:
         return self.table.read_all()
 
 
 class _RunningTally(_ScoringJob):
-    """A report that adds each batch's tally to the totals of the batch before.
-
-    A streaming aggregation would need the join with submissions first, row by row, and a busy
-    thread would fill one task. A batch can be aggregated before it is joined.
-    """
+    """A report that adds each batch's tally to the totals of the batch before."""
 
     keys: tuple[str, ...]
 
-    @abstractmethod
-    def tally(self, comments: DataFrame) -> DataFrame:
-        """The counts that some comments add, in any number of rows per group."""
+    def tally(self, flagged: DataFrame) -> DataFrame:
+        """The counts that a batch adds, in any number of rows per group."""
+        return scoring.tally(flagged, self.submissions, self.keys)
 
     def write_batch(self, batch: DataFrame, number: int) -> None:
         counts = self.tally(batch).unionByName(self.table.read_latest(number - 1))
@@ -71,9 +73,8 @@ class DayReport(_RunningTally):
     keys = ("date",)
     schema = f"date string, {scoring.COUNTS_SCHEMA}"
 
-    def tally(self, comments: DataFrame) -> DataFrame:
-        flagged = self.flag(comments).withColumn("date", utc_day_text())
-        return scoring.tally(flagged, self.submissions, self.keys)
+    def plan(self, stream: DataFrame) -> DataFrame:
+        return self.flag(stream).select("submission_id", utc_day_text().alias("date"), "pos", "neg")
 
 
 class StateWindows(_RunningTally):
@@ -82,9 +83,12 @@ class StateWindows(_RunningTally):
     keys = ("state", "window_start")
     schema = f"state string, window_start date, {scoring.COUNTS_SCHEMA}"
 
-    def tally(self, comments: DataFrame) -> DataFrame:
-        placed = comments.where(is_dated()).withColumns({"state": exact_state(), "day": utc_day()})
+    def plan(self, stream: DataFrame) -> DataFrame:
+        placed = stream.where(is_dated()).withColumns({"state": exact_state(), "day": utc_day()})
         flagged = self.flag(placed.dropna(subset="state"))
+        return flagged.select("submission_id", "state", "day", "pos", "neg")
+
+    def tally(self, flagged: DataFrame) -> DataFrame:
         days = scoring.tally(flagged, self.submissions, ["state", "day"])
         starts = F.sequence(F.date_sub("day", WINDOW_DAYS - 1), "day")
         return days.withColumn("window_start", F.explode(starts)).drop("day")
@@ -110,8 +114,7 @@ class TopSubmissions(_ScoringJob):
         with cached(batch):
             # The state store commits only what is read, also when the lists are written already.
             batch.count()
-            keys = ["submission_id", "title"]
-            threads = scoring.tally(batch, self.submissions, keys, scoring.add_counts())
+            threads = scoring.tally_threads(batch, self.submissions, ["submission_id", "title"])
             self.table.write(rank_submissions(threads).drop("share"), number)
 
     def result(self) -> DataFrame:
