@@ -70,6 +70,10 @@ class Tokens:
         opens_pair = is_word[:-1] & is_word[1:] & (self._rows[:-1] == self._rows[1:])
         self._opens = is_word, opens_pair, opens_pair[:-1] & opens_pair[1:]
 
+    def unigrams(self) -> Items:
+        """The tokens that are not stops, in text order."""
+        return Items(self._rows, self.values).where(self._opens[0])
+
     def ngrams(self) -> list[Items]:
         """The unigrams, bigrams and trigrams, each in text order."""
         return self.combine(self.values, lambda a, b: pc.binary_join_element_wise(a, b, JOINER))

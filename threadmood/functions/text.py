@@ -71,10 +71,5 @@ def tokens(parsed: Column) -> Column:
     return F.array_remove(F.split(parsed, " "), "")
 
 
-def distinct_words(parsed: Column) -> Column:
-    """The different unigrams of a parsed text."""
-    return F.array_except(F.split(parsed, " "), F.lit(["", *STOPS]))
-
-
 def _single_spaced(text: Column) -> Column:
     return F.regexp_replace(text, "  +", " ")

@@ -22,7 +22,7 @@ from threadmood.operators.classifiers import probability_of
 from threadmood.operators.examples import weighted_examples
 from threadmood.operators.ranks import area_under_roc
 from threadmood.operators.vocabulary import count_terms, fit_vocabulary
-from threadmood.runtime import cached, run_concurrently
+from threadmood.runtime import run_concurrently
 from threadmood.sources.folders import materialize
 
 # Every task returns a full gradient at every step, so a task should have many rows to show for it.
@@ -98,13 +98,13 @@ def run_trials(data: TrainingData, trials: Mapping[Hashable, Trial]) -> dict[Has
     listed = list(trials.values())
     features = data.vocabulary.presence_vector(F.col("parsed"))
     needed = data.examples.where(_any_of(trial.learn_from for trial in listed))
-    with cached(needed.withColumn("features", features).drop("parsed")) as vectors:
-        sizes = _subset_sizes(vectors, listed)
-        fits = run_concurrently(
-            vectors.sparkSession,
-            lambda index: _fit(vectors, listed[index], sizes.get(index), len(data.vocabulary)),
-            range(len(listed)),
-        )
+    vectors = materialize(needed.withColumn("features", features).drop("parsed"), "features")
+    sizes = _subset_sizes(vectors, listed)
+    fits = run_concurrently(
+        vectors.sparkSession,
+        lambda index: _fit(vectors, listed[index], sizes.get(index), len(data.vocabulary)),
+        range(len(listed)),
+    )
     areas = _judge(data, listed, fits)
     return {name: replace(fits[index], auc=areas.get(index)) for index, name in enumerate(trials)}
 

@@ -135,18 +135,18 @@ def label_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     Pairs are worked out from each comment's number of ratings per value, never listed.
     """
     ratings = _by_target(Dump(spark, data_dir).ratings).dropna(subset="input_id")
-    votes = {
-        target: [f"count_if({target} = '{value}')" for value in VALID_RATINGS] for target in TARGETS
-    }
+    values = ("pro", "neither", "con")
+
+    def votes(target: str) -> str:
+        counts = [f"count_if({target} = '{v}') AS {name}" for v, name in zip(VALID_RATINGS, values)]
+        return f"struct('{target}' AS target, {', '.join(counts)})"
+
     rated_again = (
         ratings.groupBy("input_id")
-        .agg(*(F.expr(f"array({', '.join(votes[target])}) AS {target}") for target in TARGETS))
-        .unpivot([], list(TARGETS), "target", "votes")
-        .selectExpr("target", "votes[0] AS pro", "votes[1] AS neither", "votes[2] AS con")
+        .agg(F.expr(f"inline(array({', '.join(map(votes, TARGETS))}))"))
         .selectExpr("*", "pro + neither + con AS given")
         .where("given > 1")
     )
-    values = ("pro", "neither", "con")
     agreeing = " + ".join(f"{count} * ({count} - 1) DIV 2" for count in values)
     chance = " + ".join(f"pow(sum({count}) / sum(given), 2)" for count in values)
     figures = rated_again.groupBy("target").agg(

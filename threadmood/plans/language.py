@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from threadmood.functions import ngrams, text
+from threadmood.functions import ngrams
 from threadmood.functions.days import is_dated, utc_day, utc_month
 from threadmood.functions.ratings import each_polarity
 from threadmood.functions.sketches import distinct_sketch
@@ -12,7 +12,7 @@ from threadmood.operators import prepare
 from threadmood.operators.classifiers import Classifiers
 from threadmood.operators.ranks import top_per_group
 from threadmood.operators.scoring import tally
-from threadmood.operators.term_counts import most_frequent, partial_counts
+from threadmood.operators.term_counts import add_up, most_frequent, partial_counts
 from threadmood.operators.term_weights import TermWeights
 from threadmood.operators.vocabulary import count_terms
 from threadmood.sources.dump import Dump
@@ -36,10 +36,12 @@ def rising_terms_by_week(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten words whose use grew most each week, to explain moves in the sentiment series."""
     monday = F.date_sub(utc_day(), F.weekday(utc_day()))
     dated = Dump(spark, data_dir).comments.where(is_dated()).withColumn("week_start", monday)
-    week_before = Window.partitionBy("term").orderBy(F.unix_date("week_start")).rangeBetween(-7, -7)
+    by_week = Window.partitionBy("term").orderBy("week_start")
+    was_used_last_week = F.lag("week_start").over(by_week) == F.date_sub("week_start", 7)
+    previous = F.when(was_used_last_week, F.lag("comments").over(by_week)).otherwise(0)
     words = (
         _comments_per_word(dated, "week_start")
-        .withColumn("previous", F.coalesce(F.sum("comments").over(week_before), F.lit(0)))
+        .withColumn("previous", previous)
         .where(F.col("comments") >= MIN_COMMENTS)
         .withColumn("growth", F.col("comments") / (F.col("previous") + 1))
     )
@@ -149,6 +151,5 @@ def _parsed(comments: DataFrame) -> DataFrame:
 
 
 def _comments_per_word(comments: DataFrame, key: str) -> DataFrame:
-    word = F.explode(text.distinct_words(F.col("parsed"))).alias("term")
-    words = _parsed(comments).select(key, word)
-    return words.groupBy(key, "term").agg(F.count("*").alias("comments"))
+    words = partial_counts(_parsed(comments), [key], lambda tokens: [tokens.unigrams()])
+    return add_up(words, key).drop("occurrences")

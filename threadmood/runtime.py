@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-MAX_CONCURRENT_ACTIONS = 8
+# Enough for both classifiers and their five folds each.
+MAX_CONCURRENT_ACTIONS = 12
 
 # Spark does not cut files into splits below the first size. Text work pays from the second on.
 _SMALLEST_FILE_SPLIT = 4 << 20
