@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tests.compare import assert_rows, plan_of
 from threadmood.operators import prefilter
 from threadmood.operators.examples import weighted_examples
+from threadmood.operators.fetches import newer_fetches
 from threadmood.operators.joins import balanced_join, hot_keys
 
 
@@ -78,3 +79,10 @@ def test_copies_of_a_comment_and_of_its_rating_make_one_weighted_example(spark,
     ratings = copies.selectExpr("'a' AS input_id", "'1' AS labeldjt")
     examples = weighted_examples(comments, ratings).select("parsed", "djt_pos", "weight")
     assert_rows(examples, [("hello !", 1, 10**10)])
+
+
+def test_a_small_delivery_filters_the_store_before_any_shuffle(spark):
+    fetches = ["string(id) AS id", "id AS retrieved_on"]
+    stored, delivered = (spark.range(size).selectExpr(*fetches) for size in (10**9, 10))
+    _, below_the_join = plan_of(newer_fetches(delivered, stored)).split("SortMergeJoin")
+    assert "LeftSemi, BuildRight" in below_the_join

@@ -6,12 +6,18 @@ import numpy as np
 import pandas as pd
 
 from tests import forum
-from tests.compare import assert_rows, pairwise_auc
-from threadmood.operators.ranks import area_under_roc, flag_correlations
+from tests.compare import assert_rows, pairwise_auc, plan_of
+from threadmood.operators.ranks import area_under_roc, flag_correlations, top_per_group
 from threadmood.operators.replies import reply_depths
 from threadmood.runtime import small_table
 
 
+def test_top_lists_are_cut_before_the_shuffle(spark):
+    top = top_per_group(spark.range(100).selectExpr("id", "id % 2 AS odd"), ["odd"], "id DESC", 2)
+    assert "WindowGroupLimit" in plan_of(top).split("Exchange")[-1]
+    assert_rows(top, [(0, 1, 98), (0, 2, 96), (1, 1, 99), (1, 2, 97)])
+
+
 def test_roc_area_counts_pairs_with_weights_and_ties(spark):
     draw = random.Random(3)
     levels = [0.0, 1.0, 0.5, 0.5 + 1e-9, *(round(draw.random(), 6) for _ in range(30))]

@@ -104,26 +104,30 @@ def test_training_cross_validates_saves_and_is_then_skipped(spark, odd_dump, exa
 def test_tuning_saves_the_strength_that_validates_best(spark, odd_dump, examples, tmp_path):
     rows = training.tune_regularization(spark, odd_dump, str(tmp_path)).collect()
     saved = Classifiers.load(spark, str(tmp_path)).weights.orderBy("term").toPandas()
-    # Under the weakest penalty ten iterations stop short of the minimum. The same trials reach it
-    # once the limit is lifted.
-    dump, weakest = Dump(spark, odd_dump), fold_trials([0.01])
-    data = TrainingData.of(dump.comments, dump.ratings)
-    capped = run_trials(data, weakest)
-    unlimited = run_trials(data, {k: replace(weakest[k], max_iterations=1000) for k in weakest})
+    best = {}
     for polarity in examples.labels:
         grid = [row for row in rows if row.polarity == polarity]
-        areas = {row.strength: row.cv_auc for row in grid}
-        assert areas.pop(0.01) == pytest.approx(mean_fold_auc(capped, polarity, 0.01), abs=1e-3)
-        assert mean_fold_auc(unlimited, polarity, 0.01) == pytest.approx(
-            examples.cv_auc(polarity, 0.01), abs=1e-3
-        )
-        exact = {each: examples.cv_auc(polarity, each) for each in (0.1, 1.0, 10.0)}
-        assert areas == pytest.approx(exact, abs=0.02)
-        best = max(grid, key=lambda row: (row.cv_auc, row.strength))
-        assert [row for row in grid if row.chosen] == [best]
-        weights, _ = examples.solve(polarity, examples.folds >= 0, strength=best.strength)
-        error = saved[f"{polarity}_weight"] - weights[1:]
-        assert np.linalg.norm(error) < 0.05 * np.linalg.norm(weights[1:])
+        winner = max(grid, key=lambda row: (row.cv_auc, row.strength))
+        assert len(grid) == 4 and [row for row in grid if row.chosen] == [winner]
+        best[polarity] = winner.strength
+
+    # Under a weak penalty, ten iterations stop short of the minimum. So results are held against
+    # the same trials run again, and those trials without the limit against the exact solution.
+    dump, trials = Dump(spark, odd_dump), fold_trials([0.01]) | final_trials(best)
+    data = TrainingData.of(dump.comments, dump.ratings)
+    capped = run_trials(data, trials)
+    unlimited = run_trials(data, {k: replace(trials[k], max_iterations=1000) for k in trials})
+    for row in rows:
+        exact = examples.cv_auc(row.polarity, row.strength)
+        if row.strength == 0.01:
+            assert row.cv_auc == pytest.approx(mean_fold_auc(capped, row.polarity, 0.01), abs=1e-3)
+            assert mean_fold_auc(unlimited, row.polarity, 0.01) == pytest.approx(exact, abs=1e-3)
+        else:
+            assert row.cv_auc == pytest.approx(exact, abs=0.02)
+    for polarity, strength in best.items():
+        weights, _ = examples.solve(polarity, examples.folds >= 0, strength=strength)
+        assert saved[f"{polarity}_weight"].to_numpy() == pytest.approx(capped[polarity].weights)
+        assert unlimited[polarity].weights == pytest.approx(weights[1:], abs=1e-3)
 
 
 def test_the_backtest_knows_only_the_past(spark, odd_dump, examples):

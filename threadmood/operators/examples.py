@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from threadmood.functions import ngrams
 from threadmood.functions.ratings import MAIN_TARGET, POLARITIES, label, label_name, rating
 from threadmood.operators.joins import balanced_join
-from threadmood.operators.prefilter import possible_matches
 from threadmood.operators.prepare import parse_bodies, with_body
 
 TRAINING_SET_SCHEMA = (
@@ -19,8 +18,8 @@ TRAINING_SET_SCHEMA = (
 def rated_comments(comments: DataFrame, ratings: DataFrame) -> DataFrame:
     """One row per example: ``comment_id`` and the other columns of both sides."""
     rated = ratings.withColumnRenamed("input_id", "comment_id")
-    keyed = possible_matches(comments.withColumnRenamed("id", "comment_id"), rated, "comment_id")
-    return balanced_join(with_body(keyed), rated, "comment_id", left_keys=keyed)
+    keyed = comments.withColumnRenamed("id", "comment_id")
+    return balanced_join(with_body(keyed), rated, "comment_id", left_keys=keyed, selective=True)
 
 
 def main_labels() -> list[Column]:

@@ -5,6 +5,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from threadmood.operators.prefilter import possible_matches
 from threadmood.runtime import fits_broadcast, run_concurrently, small_table
 
 # Keys beyond this many are joined like any other key. Each holds under a thousandth of the rows.
@@ -20,6 +21,7 @@ def balanced_join(
     key: str,
     how: str = "inner",
     left_keys: DataFrame | None = None,
+    selective: bool = False,
 ) -> DataFrame:
     """An ``inner`` or ``left`` join on a text column that both sides have.
 
@@ -28,7 +30,8 @@ def balanced_join(
     finds the hot keys. It affects how the work is divided, never the result.
 
     ``left_keys`` is sampled in place of ``left``: a frame with much the same keys that is cheaper
-    to compute, such as the left table before its text is filtered.
+    to compute, such as the left table before its text is filtered. An inner join is ``selective``
+    if most left rows have no partner. Those are then dropped before the shuffle.
     """
     if how not in ("inner", "left"):
         raise ValueError(f"A balanced join is 'inner' or 'left', not {how!r}.")
@@ -38,6 +41,9 @@ def balanced_join(
     spark = left.sparkSession
     sampled_left = left if left_keys is None else left_keys
     if how == "inner":
+        if selective:
+            left = possible_matches(left, right, key)
+            sampled_left = possible_matches(sampled_left, right, key)
         sides = [sampled_left, right]
         left_parts, right_parts = run_concurrently(spark, lambda side: hot_keys(side, key), sides)
     else:

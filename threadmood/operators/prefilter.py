@@ -1,9 +1,10 @@
-"""Keeping a huge table out of the shuffle when it meets a side that is just too big to broadcast.
+"""Keeping a huge table out of the shuffle when few of its rows have a partner in a join.
 
-The keys of the smaller side are hashed into a bit table of fixed size, a blocked Bloom filter. Rows
-whose bits are not all set have no partner. The others go on to the real join, so the filter decides
-how much is shuffled and never what comes out. It lets about 5 percent of the rows without a partner
-through at ten million keys, and stops helping at some hundred million.
+The keys of the other side are broadcast if they are few enough. Otherwise they are hashed into a
+bit table of fixed size, a blocked Bloom filter. Rows whose bits are not all set have no partner.
+The others go on to the real join, so the filter decides how much is shuffled and never what comes
+out. It passes about 5 percent of the rows without a partner at ten million keys, and stops helping
+at about a hundred million.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -19,7 +20,7 @@ def possible_matches(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
     """Some of the rows, among them all whose key occurs in ``others``."""
     keys = others.select(key)
     if fits_broadcast(keys):
-        return rows
+        return rows.join(keys, key, "left_semi").select(*rows.columns)
     return _marked(rows, keys, key).where("may_match").select(*rows.columns)
 
 

@@ -122,7 +122,7 @@ def monthly_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     earlier_sizes = dict(zip(list(sizes)[1:], accumulate(sizes.values())))
 
     def backtest(month: str) -> list[tuple]:
-        past, present = F.col("month") < month, F.col("month") == month
+        past, present = f"month < '{month}'", f"month = '{month}'"
         data = TrainingData(examples, fit_vocabulary(add_up(monthly_counts.where(past))))
         trials = {each: Trial(label_name(MAIN_TARGET, each), past, present) for each in POLARITIES}
         rows_and_terms = earlier_sizes[month], sizes[month], len(data.vocabulary)

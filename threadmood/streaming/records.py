@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from threadmood.operators.fetches import latest_fetches, newer_fetches
 from threadmood.operators.keyed_table import KeyedTable
+from threadmood.operators.prefilter import late_anti_join, possible_matches
 from threadmood.runtime import cached
 from threadmood.sources import raw
 from threadmood.sources.dump import SCHEMAS
@@ -27,16 +28,16 @@ class DistinctRecords(StreamJob):
         self.quarantine = Versions(spark, f"{folder}/quarantine", "bad_line string")
 
     def plan(self, stream: DataFrame) -> DataFrame:
-        return raw.parse_json_lines(stream, self.source)
+        parsed = raw.parse_json_lines(stream, self.source)
+        return parsed.select(F.unhex(F.sha2(F.to_json(F.struct("*")), 256)).alias("digest"), "*")
 
     def write_batch(self, batch: DataFrame, number: int) -> None:
         with cached(batch):
             self.quarantine.write(raw.bad_lines(batch), number)
-            digest = F.unhex(F.sha2(F.to_json(F.struct("*")), 256))
-            records = raw.good_rows(batch).distinct().select(digest.alias("digest"), "*")
-            stored = self.records.read_all(number - 1)
-            seen = within_range(stored, "retrieved_on", batch.select("retrieved_on"))
-            self.records.write(records.join(seen, "digest", "left_anti"), number)
+            records, stored = raw.good_rows(batch), self.records.read_all(number - 1)
+            recent = within_range(stored, "retrieved_on", records.select("retrieved_on"))
+            seen = possible_matches(recent, records, "digest")
+            self.records.write(late_anti_join(records.distinct(), seen, "digest"), number)
 
     def result(self) -> DataFrame:
         return self.records.read_all().drop("digest")
@@ -52,7 +53,8 @@ class LatestRecords(StreamJob):
     def write_batch(self, batch: DataFrame, number: int) -> None:
         if number == 0:
             self.table.create(latest_fetches(batch), 1)
-        else:
+            return
+        with cached(batch):
             stored = within_range(self.table.read(number), "id", batch.select("id"))
             self.table.update(newer_fetches(batch, stored), number + 1)
 
