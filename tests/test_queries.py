@@ -38,6 +38,7 @@ def test_sample_dump(spark, sample_dump, name):
 @pytest.mark.parametrize(
     "name",
     [
+        "label_audit",
         "training_set",
         "score_comments",
         "sentiment_by_submission",

@@ -1,5 +1,10 @@
 """Raw files, CSV reports and output folders. The corrupted lines are made up."""
 
+import csv
+import io
+import json
+import random
+
 import pytest
 
 from tests import forum
@@ -11,6 +16,10 @@ from threadmood.sources.csv_reports import read_csv, write_csv
 _RATINGS_ALL_GOOD = f"SELECT *, NULL::VARCHAR AS bad_line FROM ({raw_sql.INGEST_LABELS})"
 
 
+def scramble(draw: random.Random, more: str = "") -> str:
+    return "".join(draw.choices("a1-,\"'\\# \té😀\u2028" + more, k=draw.randrange(5)))
+
+
 def parsed_fields(spark, line: str, *columns: str) -> tuple:
     lines = small_table(spark, [(line,)], "line string")
     return tuple(raw.parse_json_lines(lines, raw.COMMENTS).select(*columns).first())
@@ -33,6 +42,29 @@ def test_files_are_copied_once(spark, odd_dump, tmp_path, source, table, file_na
     assert_matches_sql(raw.ingest(spark, source, str(tmp_path / "gone"), output), sql, odd_dump)
 
 
+def test_any_ratings_survive_delivery_as_csv(spark, tmp_path):
+    draw = random.Random(6)
+    rows = [[scramble(draw) for _ in range(draw.randint(1, 6))] for _ in range(3000)]
+    rows = [row for row in rows if len(row) > 1 or row[0].strip(" ")]
+    written = io.StringIO()
+    for row in rows:
+        csv.writer(written, quoting=draw.choice([csv.QUOTE_MINIMAL, csv.QUOTE_ALL])).writerow(row)
+    (tmp_path / "ratings.csv").write_bytes(written.getvalue().encode())
+    expected = [[field or None for field in [*row, "", "", ""][:4]] for row in rows]
+    assert_rows(raw.good_rows(raw.read_raw(spark, raw.RATINGS, str(tmp_path))), expected)
+
+
+def test_any_submissions_survive_delivery_as_json(spark, tmp_path):
+    draw = random.Random(7)
+    records = [{"id": scramble(draw), "title": scramble(draw, "\r\n{}[]")} for _ in range(1000)]
+    whole = [json.dumps(each, ensure_ascii=draw.random() < 0.5) for each in records]
+    cut_off = [line[: draw.randrange(1, len(line))] for line in whole]
+    forum.write_file(tmp_path / "submissions.json.bz2", forum.lines(*whole, *cut_off))
+    parsed = raw.read_raw(spark, raw.SUBMISSIONS, str(tmp_path))
+    assert_rows(raw.good_rows(parsed).select("id", "title"), [each.values() for each in records])
+    assert_rows(raw.bad_lines(parsed), [(line,) for line in cut_off])
+
+
 def test_bad_lines_lie_apart_from_records(spark, tmp_path):
     forum.write_file(tmp_path / "comments.json", forum.lines({"id": "a"}, ' {"id": "b", \t'))
     raw.ingest(spark, raw.COMMENTS, str(tmp_path), str(tmp_path))

@@ -10,7 +10,7 @@ from tests import forum
 from tests.compare import assert_rows, files_in, pairwise_auc, sql_rows
 from threadmood.operators.classifiers import Classifiers
 from threadmood.operators.fitting import TrainingData, run_trials
-from threadmood.operators.training import fold_trials, mean_fold_auc
+from threadmood.operators.training import final_trials, fold_trials, mean_fold_auc
 from threadmood.plans import experiments, features, scoring, training
 from threadmood.plans.shared_sql import IS_DATED, STEPS
 from threadmood.sources.dump import Dump

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from threadmood.functions import markers, ngrams, text
 from threadmood.operators.joins import balanced_join
-from threadmood.runtime import use_all_cores
+from threadmood.operators.prefilter import possible_matches
+from threadmood.runtime import fits_broadcast, use_all_cores
 
 FINAL_DATA_SCHEMA = (
     "id string, created_utc bigint, author_flair_text string, comment_score int, "
@@ -62,6 +63,13 @@ def submission_copies(submissions: DataFrame, *fields: str) -> DataFrame:
     return grouped.agg(F.count("*").alias("copies"))
 
 
+def submissions_for(rows: DataFrame, submissions: DataFrame) -> DataFrame:
+    """The submissions that a small batch of rows may link to, so that not all are shuffled."""
+    if fits_broadcast(submissions):
+        return submissions
+    return possible_matches(submissions, rows.selectExpr("submission_id AS id"), "id")
+
+
 def join_by_submission(
     rows: DataFrame, fields: DataFrame, comments: DataFrame | None = None
 ) -> DataFrame:

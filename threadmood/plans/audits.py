@@ -8,6 +8,7 @@ from threadmood.functions.ratings import TARGETS, VALID_RATINGS, rating
 from threadmood.functions.states import nearest_state
 from threadmood.operators import prepare
 from threadmood.operators.classifiers import Classifiers
+from threadmood.operators.prefilter import possible_matches
 from threadmood.runtime import small_table, use_all_cores
 from threadmood.sources.dump import Dump
 
@@ -106,7 +107,8 @@ def flair_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def label_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each value that raters gave per target: its share, validity and use for training."""
     dump = Dump(spark, data_dir)
-    readable = prepare.with_body(dump.comments).select("id").distinct()
+    rated = possible_matches(dump.comments, dump.ratings.selectExpr("input_id AS id"), "id")
+    readable = prepare.with_body(rated).select("id").distinct()
     values = (
         _by_target(dump.ratings)
         .groupBy("input_id", *TARGETS)

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from threadmood.operators.classifiers import Classifiers
 from threadmood.operators.examples import TRAINING_SET_SCHEMA, build_training_set
+from threadmood.operators.prepare import linked_submission, submissions_for
 from threadmood.operators.scoring import SCORED_SCHEMA, score_rows
 from threadmood.operators.training import train
 from threadmood.runtime import cached
@@ -90,7 +91,8 @@ class RefreshedScores(StreamJob):
         if version not in self._loaded:
             folder = version_path(self.registry, version)
             self._loaded = {version: Classifiers.load(self.spark, folder)}
-        scored = score_rows(batch, self.submissions, self._loaded[version])
+        submissions = submissions_for(batch.select(linked_submission()), self.submissions)
+        scored = score_rows(batch, submissions, self._loaded[version])
         self.table.write(scored.withColumn("model_version", F.lit(version)), number)
 
     def result(self) -> DataFrame:

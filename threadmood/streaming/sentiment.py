@@ -11,6 +11,7 @@ from threadmood.functions.days import is_dated, utc_day, utc_day_text
 from threadmood.functions.states import exact_state
 from threadmood.operators import scoring
 from threadmood.operators.classifiers import Classifiers
+from threadmood.operators.prepare import submissions_for
 from threadmood.operators.reports import rank_submissions
 from threadmood.runtime import cached
 from threadmood.sources.versions import Versions
@@ -43,7 +44,8 @@ class ScoredComments(_ScoringJob):
 
     def write_batch(self, batch: DataFrame, number: int) -> None:
         with cached(batch):
-            self.table.write(scoring.add_submissions(batch, self.submissions), number)
+            submissions = submissions_for(batch, self.submissions)
+            self.table.write(scoring.add_submissions(batch, submissions), number)
 
     def result(self) -> DataFrame:
         return self.table.read_all()
@@ -54,14 +56,16 @@ class _RunningTally(_ScoringJob):
 
     keys: tuple[str, ...]
 
-    def tally(self, flagged: DataFrame) -> DataFrame:
+    def tally(self, flagged: DataFrame, submissions: DataFrame) -> DataFrame:
         """The counts that a batch adds, in any number of rows per group."""
-        return scoring.tally(flagged, self.submissions, self.keys)
+        return scoring.tally(flagged, submissions, self.keys)
 
     def write_batch(self, batch: DataFrame, number: int) -> None:
-        counts = self.tally(batch).unionByName(self.table.read_latest(number - 1))
-        totals = counts.groupBy(*self.keys).agg(*scoring.add_counts())
-        self.table.write(totals.select("*", *scoring.shares()), number)
+        with cached(batch):
+            added = self.tally(batch, submissions_for(batch, self.submissions))
+            counts = added.unionByName(self.table.read_latest(number - 1))
+            totals = counts.groupBy(*self.keys).agg(*scoring.add_counts())
+            self.table.write(totals.select("*", *scoring.shares()), number)
 
     def result(self) -> DataFrame:
         return self.table.read_latest().select(*self.keys, "comments", *scoring.shares())
@@ -88,8 +92,8 @@ class StateWindows(_RunningTally):
         flagged = self.flag(placed.dropna(subset="state"))
         return flagged.select("submission_id", "state", "day", "pos", "neg")
 
-    def tally(self, flagged: DataFrame) -> DataFrame:
-        days = scoring.tally(flagged, self.submissions, ["state", "day"])
+    def tally(self, flagged: DataFrame, submissions: DataFrame) -> DataFrame:
+        days = scoring.tally(flagged, submissions, ["state", "day"])
         starts = F.sequence(F.date_sub("day", WINDOW_DAYS - 1), "day")
         return days.withColumn("window_start", F.explode(starts)).drop("day")
 
