@@ -4,6 +4,7 @@ import random
 
 import numpy as np
 import pandas as pd
+import pytest
 
 from tests import forum
 from tests.compare import assert_rows, pairwise_auc, plan_of
@@ -45,7 +46,9 @@ def test_correlations_of_a_histogram_equal_those_of_its_rows(spark):
     assert_rows(flag_correlations(small_table(spark, histogram, schema), ["name"]), expected)
 
 
-def test_depths_of_long_chains_wide_fans_and_broken_links(spark):
+@pytest.mark.parametrize("batch_rows", [3, 10_000], ids=["across batches", "within a batch"])
+def test_depths_of_long_chains_wide_fans_and_broken_links(spark, configure, batch_rows):
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", batch_rows)
     parents = {"c0": "t3_s", "orphan": "t1_gone", "below": "t1_orphan", "odd": "c0", "none": None}
     parents |= {"ring1": "t1_ring2", "ring2": "t1_ring3", "ring3": "t1_ring1", "self": "t1_self"}
     parents |= {f"c{n}": f"t1_c{n - 1}" for n in range(1, 300)}
@@ -54,3 +57,9 @@ def test_depths_of_long_chains_wide_fans_and_broken_links(spark):
     rows.append(forum.comment("c9", parent_id="t3_s", retrieved_on=0))
     depths = reply_depths(spark.createDataFrame(forum.arrow_table("forum_comments", rows)))
     assert_rows(depths, [(f"c{n}", n) for n in range(300)] + [(f"fan{n}", 8) for n in range(200)])
+
+
+def test_the_search_ends_when_no_ancestor_is_stored(spark):
+    rows = [forum.comment("top"), forum.comment("orphan", parent_id="t1_gone")]
+    depths = reply_depths(spark.createDataFrame(forum.arrow_table("forum_comments", rows)))
+    assert_rows(depths, [("top", 0)])

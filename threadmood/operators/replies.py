@@ -1,5 +1,14 @@
-"""How deep each comment sits in its reply chain."""
+"""How deep each comment sits in its reply chain.
 
+Every comment has a *pointer*: an ``ancestor`` and the number of ``hops`` to it. A null ancestor
+means that the top has been reached, and the hops are then the depth.
+"""
+
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
@@ -15,39 +24,62 @@ _COMMENT_PREFIX = "t1_"
 def reply_depths(comments: DataFrame) -> DataFrame:
     """The ``depth`` of each ``id`` whose chain of parents leads to a submission; 0 at top level.
 
-    Every comment points at an ancestor and knows how many hops away that is. In each pass it jumps
-    to its ancestor's ancestor, so chains of depth d take about log2(d) passes. A pass that brings
-    no comment to the top ends the search, because depths have no gaps: whatever is still open hangs
-    from a cycle or a missing parent.
+    In each pass a pointer jumps to its ancestor's ancestor, so chains of depth d take at most about
+    log2(d) passes. A pass that brings no comment to the top ends the search: on a whole chain, the
+    highest open comment would have arrived, so the rest hang from a cycle or a missing parent.
     """
-    parent = F.col("parent_id")
-    is_reply = parent.startswith(_COMMENT_PREFIX)
-    links = (
-        latest_fetches(comments.select("id", "parent_id", "retrieved_on"))
-        .where(is_reply | parent.startswith(_SUBMISSION_PREFIX))
-        .select(
-            "id",
-            F.when(is_reply, F.substr(parent, F.lit(len(_COMMENT_PREFIX) + 1))).alias("ancestor"),
-            is_reply.cast("int").alias("hops"),
-        )
-    )
-    finished, climbing, go_on = _store_pass(links)
+    finished, climbing, go_on = _store_pass(_climb_among_neighbours(_parent_pointers(comments)))
     while go_on:
         ancestors = finished.union(climbing).toDF("ancestor", "next_ancestor", "next_hops")
-        jumped = balanced_join(climbing, ancestors, "ancestor").select(
-            "id",
-            F.col("next_ancestor").alias("ancestor"),
-            (F.col("hops") + F.col("next_hops")).alias("hops"),
+        jumped = balanced_join(ancestors, climbing, "ancestor", selective=True).selectExpr(
+            "id", "next_ancestor AS ancestor", "hops + next_hops AS hops"
         )
-        arrived, climbing, go_on = _store_pass(jumped)
+        arrived, climbing, go_on = _store_pass(jumped.hint("rebalance"))
         finished = finished.union(arrived)
-    return finished.select("id", F.col("hops").alias("depth"))
+    return finished.selectExpr("id", "int(hops) AS depth")
+
+
+def _parent_pointers(comments: DataFrame) -> DataFrame:
+    is_reply = f"startswith(parent_id, '{_COMMENT_PREFIX}')"
+    return (
+        latest_fetches(comments.select("id", "link_id", "parent_id", "retrieved_on"))
+        .where(f"{is_reply} OR startswith(parent_id, '{_SUBMISSION_PREFIX}')")
+        .selectExpr(
+            "link_id",
+            "id",
+            f"if({is_reply}, substr(parent_id, {len(_COMMENT_PREFIX) + 1}), NULL) AS ancestor",
+            f"bigint({is_reply}) AS hops",
+        )
+    )
+
+
+def _climb_among_neighbours(pointers: DataFrame) -> DataFrame:
+    """Follow each pointer as far as its own Arrow batch leads, which spares most passes.
+
+    Sorted by thread, nearly all replies lie close to their parents. Ranges of thread and id cut
+    even the busiest thread into even parts.
+    """
+
+    def climb(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            highest, hops = np.arange(len(batch)), np.array(batch["hops"])
+            above = np.array(pc.index_in(batch["ancestor"], batch["id"]).fill_null(-1))
+            for _ in range(len(batch).bit_length()):
+                moving = np.flatnonzero(above >= 0)
+                reached = above[moving]
+                hops[moving] += hops[reached]
+                highest[moving], above[moving] = highest[reached], above[reached]
+            columns = [batch["id"], batch["ancestor"].take(highest), hops]
+            yield pa.record_batch(columns, batch.schema)
+
+    by_thread = pointers.orderBy("link_id", "id").drop("link_id")
+    return by_thread.mapInArrow(climb, by_thread.schema)
 
 
 def _store_pass(pointers: DataFrame) -> tuple[DataFrame, DataFrame, bool]:
     """The pointers that reached the top, the others, and whether another pass can find more."""
-    at_top = F.col("ancestor").isNull()
+    at_top = F.isnull("ancestor")
     progress = Observation()
-    counts = F.count_if(at_top).alias("arrived"), F.count_if(~at_top).alias("climbing")
+    counts = F.count_if(at_top).alias("arrived"), F.count("ancestor").alias("climbing")
     stored = materialize(pointers.observe(progress, *counts), "reply-depths")
     return stored.where(at_top), stored.where(~at_top), all(progress.get.values())
