@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tests.compare import assert_rows, plan_of
 from threadmood.operators import prefilter
-from threadmood.operators.examples import weighted_examples
+from threadmood.operators.examples import parsed_examples, weighted_examples
 from threadmood.operators.fetches import newer_fetches
 from threadmood.operators.joins import balanced_join, hot_keys
 
@@ -86,3 +86,12 @@ def test_a_small_delivery_filters_the_store_before_any_shuffle(spark):
     stored, delivered = (spark.range(size).selectExpr(*fetches) for size in (10**9, 10))
     _, below_the_join = plan_of(newer_fetches(delivered, stored)).split("SortMergeJoin")
     assert "LeftSemi, BuildRight" in below_the_join
+
+
+def test_the_examples_of_a_much_rated_comment_are_parsed_in_many_tasks(spark, configure):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", False)
+    comments = spark.range(0, 9000, 1, 8).selectExpr("string(id) AS id", "'Hello!' AS body")
+    ratings = skewed(spark, 6000, "2", "a").selectExpr("key AS input_id")
+    tasks = parsed_examples(comments, ratings).groupBy(F.spark_partition_id()).count()
+    sizes = [size for _, size in tasks.collect()]
+    assert max(sizes) < sum(sizes) / 6

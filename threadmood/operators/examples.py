@@ -9,6 +9,7 @@ from threadmood.functions import ngrams
 from threadmood.functions.ratings import MAIN_TARGET, POLARITIES, label, label_name, rating
 from threadmood.operators.joins import balanced_join
 from threadmood.operators.prepare import parse_bodies, with_body
+from threadmood.runtime import deal_evenly
 
 TRAINING_SET_SCHEMA = (
     "comment_id string, split_ngrams array<string>, labeldjt string, positive int, negative int"
@@ -22,6 +23,14 @@ def rated_comments(comments: DataFrame, ratings: DataFrame) -> DataFrame:
     return balanced_join(with_body(keyed), rated, "comment_id", left_keys=keyed, selective=True)
 
 
+def parsed_examples(comments: DataFrame, ratings: DataFrame) -> DataFrame:
+    """One row per example, with its ``parsed`` text.
+
+    The join makes all examples of a much-rated comment in one task, so they are dealt out first.
+    """
+    return parse_bodies(deal_evenly(rated_comments(comments, ratings)))
+
+
 def main_labels() -> list[Column]:
     """The main target's labels, as ``positive`` and ``negative``."""
     return [
@@ -32,7 +41,7 @@ def main_labels() -> list[Column]:
 
 def build_training_set(comments: DataFrame, ratings: DataFrame) -> DataFrame:
     """The examples with their terms, and the rating and both labels of the main target."""
-    return parse_bodies(rated_comments(comments, ratings)).select(
+    return parsed_examples(comments, ratings).select(
         "comment_id",
         ngrams.terms(F.col("parsed")).alias("split_ngrams"),
         rating(MAIN_TARGET),

@@ -25,8 +25,10 @@ from threadmood.operators.vocabulary import count_terms, fit_vocabulary
 from threadmood.runtime import run_concurrently
 from threadmood.sources.folders import materialize
 
-# Every task returns a full gradient at every step, so a task should have many rows to show for it.
+# Every task returns a full gradient at every step, so a task should have many rows to show for it,
+# and the tree that adds the gradients up should be narrow.
 _ROWS_PER_TASK = 50_000
+_GRADIENTS_PER_MERGE = 16
 
 
 @dataclass(frozen=True)
@@ -129,7 +131,8 @@ def _fit(vectors: DataFrame, trial: Trial, size: Row | None, terms: int) -> Fit:
     if size.positives in (0, size.examples):
         return Fit(math.inf if size.positives else -math.inf, no_weights, size.examples)
 
-    rows = vectors.where(trial.learn_from).coalesce(2 + size.rows // _ROWS_PER_TASK)
+    tasks = 2 + size.rows // _ROWS_PER_TASK
+    rows = vectors.where(trial.learn_from).coalesce(tasks)
     if trial.extra:
         assembler = VectorAssembler(inputCols=["terms", trial.extra], outputCol="features")
         rows = assembler.transform(rows.withColumnRenamed("features", "terms"))
@@ -143,6 +146,7 @@ def _fit(vectors: DataFrame, trial: Trial, size: Row | None, terms: int) -> Fit:
         regParam=trial.strength * divisor_ratio,
         maxIter=trial.max_iterations,
         tol=trial.tolerance,
+        aggregationDepth=max(2, math.ceil(math.log(tasks, _GRADIENTS_PER_MERGE))),
     ).fit(rows)
     return Fit(model.intercept, model.coefficients.toArray(), size.examples)
 

@@ -38,33 +38,15 @@ def balanced_join(
     if fits_broadcast(right) or (how == "inner" and fits_broadcast(left)):
         return left.join(right, key, how)
 
-    spark = left.sparkSession
     sampled_left = left if left_keys is None else left_keys
-    if how == "inner":
-        if selective:
-            left = possible_matches(left, right, key)
-            sampled_left = possible_matches(sampled_left, right, key)
-        sides = [sampled_left, right]
-        left_parts, right_parts = run_concurrently(spark, lambda side: hot_keys(side, key), sides)
-    else:
-        left_parts, right_parts = hot_keys(sampled_left, key), {}
-    if how == "inner" and not left_parts and not right_parts:
-        return left.join(right, key, how)
-
-    parts = small_table(
-        spark,
-        [(hot, left_parts.get(hot), right_parts.get(hot)) for hot in left_parts | right_parts],
-        f"{key} string, left_parts int, right_parts int",
-    )
-    return (
-        _salted(left, parts, key, own="left", other="right")
-        .join(
-            _salted(right, parts, key, own="right", other="left"),
-            [key, "left_part", "right_part"],
-            how,
-        )
-        .drop("left_part", "right_part")
-    )
+    if how == "left":
+        # Left rows must not be repeated, and null keys need spreading even if no other key is hot.
+        return _salted_join(left, right, key, how, hot_keys(sampled_left, key), {})
+    if selective:
+        left, sampled_left = (possible_matches(side, right, key) for side in (left, sampled_left))
+    sides = [sampled_left, right]
+    hot = run_concurrently(left.sparkSession, lambda side: hot_keys(side, key), sides)
+    return _salted_join(left, right, key, how, *hot) if any(hot) else left.join(right, key)
 
 
 def hot_keys(rows: DataFrame, key: str) -> dict[str, int]:
@@ -85,6 +67,25 @@ def hot_keys(rows: DataFrame, key: str) -> dict[str, int]:
     return {hot: math.ceil(n / rows_per_part) for hot, n in sampled.items() if n > rows_per_part}
 
 
+def _salted_join(
+    left: DataFrame,
+    right: DataFrame,
+    key: str,
+    how: str,
+    left_parts: dict[str, int],
+    right_parts: dict[str, int],
+) -> DataFrame:
+    parts = small_table(
+        left.sparkSession,
+        [(hot, left_parts.get(hot), right_parts.get(hot)) for hot in left_parts | right_parts],
+        f"{key} string, left_parts int, right_parts int",
+    )
+    salts = ["left_part", "right_part"]
+    left = _salted(left, parts, key, own="left", other="right")
+    right = _salted(right, parts, key, own="right", other="left")
+    return left.join(right, [key, *salts], how).drop(*salts)
+
+
 def _salted(rows: DataFrame, parts: DataFrame, key: str, own: str, other: str) -> DataFrame:
     """Put each row in one part of its own side and repeat it for every part of the other side.
 

@@ -9,7 +9,7 @@ from threadmood.functions import draws
 from threadmood.functions.days import is_dated, utc_month
 from threadmood.functions.ratings import MAIN_TARGET, POLARITIES, each_polarity, label_name
 from threadmood.operators import prepare
-from threadmood.operators.examples import main_labels, rated_comments, weighted_examples
+from threadmood.operators.examples import main_labels, parsed_examples, weighted_examples
 from threadmood.operators.fetches import latest_fetches
 from threadmood.operators.fitting import TrainingData, Trial, run_trials
 from threadmood.operators.joins import balanced_join
@@ -32,8 +32,7 @@ def holdout_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     data = TrainingData.of(dump.comments, dump.ratings)
     fits = run_trials(data, final_trials())
     is_trained = F.lit(fits["pos"].train_rows > 0)
-    examples = prepare.parse_bodies(rated_comments(dump.comments, dump.ratings))
-    scored = as_classifiers(data, fits).score(examples)
+    scored = as_classifiers(data, fits).score(parsed_examples(dump.comments, dump.ratings))
     return scored.select(
         "comment_id",
         *main_labels(),

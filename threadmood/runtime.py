@@ -47,6 +47,12 @@ def use_all_cores(rows: DataFrame) -> DataFrame:
     return rows.repartition(tasks) if tasks >= 2 * (size // _SMALLEST_FILE_SPLIT + 1) else rows
 
 
+def deal_evenly(rows: DataFrame) -> DataFrame:
+    """Deal rows out over tasks, whatever their size, for when a few tasks may hold most of them."""
+    spread = use_all_cores(rows)
+    return rows.hint("rebalance") if spread is rows else spread
+
+
 def collect_if_small(rows: DataFrame, max_rows: int) -> pa.Table | None:
     """The whole frame if it has at most ``max_rows`` rows, else None."""
     head = rows.limit(max_rows + 1).toArrow()
