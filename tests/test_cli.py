@@ -1,5 +1,7 @@
 """The command line, run inside the tests' session."""
 
+from pathlib import Path
+
 import pyarrow.parquet as pq
 import pytest
 
@@ -15,6 +17,12 @@ def shared_session(spark, monkeypatch):
     monkeypatch.setattr(cli, "start_session", lambda: spark)
 
 
+def filled_inbox(folder: Path, table: str, row: dict) -> str:
+    (folder / table).mkdir()
+    pq.write_table(forum.arrow_table(table, [row]), folder / table / "1.parquet")
+    return str(folder / table)
+
+
 def test_every_query_is_listed_with_its_purpose(capsys):
     cli.main(["list"])
     names = capsys.readouterr().out.splitlines()[::2]
@@ -43,12 +51,32 @@ def test_deliveries_can_start_from_nothing(spark, odd_dump, tmp_path, capsys):
 
 
 def test_a_stream_works_through_its_inbox(odd_dump, tmp_path, capsys):
-    inbox = tmp_path / "inbox"
-    inbox.mkdir()
-    arriving = [forum.comment("a", link_id="t3_s1")]
-    pq.write_table(forum.arrow_table("forum_comments", arriving), inbox / "1.parquet")
-    arguments = ["stream", "days", str(inbox), str(tmp_path / "days")]
+    inbox = filled_inbox(tmp_path, "forum_comments", forum.comment("a", link_id="t3_s1"))
+    arguments = ["stream", "days", inbox, str(tmp_path / "days")]
     with pytest.raises(SystemExit, match="--dump"):
         cli.main(arguments)
     cli.main([*arguments, "--dump", odd_dump])
     assert "2016-08-01" in capsys.readouterr().out
+
+
+def test_a_delivery_is_merged_into_a_stored_dump(spark, odd_dump, tmp_path):
+    forum.write_file(tmp_path / "new/comments.json", forum.lines(forum.comment("newcomer")))
+    cli.main(["merge", str(tmp_path / "new"), str(tmp_path / "tables"), "--dump", odd_dump])
+    stored = {row["id"] for row in forum.odd_tables()["forum_comments"]}
+    merged = CurrentTables(spark, str(tmp_path / "tables")).comments.read()
+    assert {row.id for row in merged.collect()} == stored | {"newcomer"}
+
+
+@pytest.mark.parametrize("name", ["ingest", "latest", "examples", "refreshed-scores"])
+def test_each_kind_of_stream_shows_what_arrived(odd_dump, tmp_path, capsys, name):
+    arriving = forum.comment("newcomer", link_id="t3_s1")
+    forum.write_file(tmp_path / "lines/1.json", forum.lines(arriving))
+    comments = filled_inbox(tmp_path, "forum_comments", arriving)
+    ratings = filled_inbox(tmp_path, "hand_labels", {"input_id": "newcomer", "labeldjt": "1"})
+    options = ["--dump", odd_dump, "--ratings-inbox", ratings]
+    if name == "refreshed-scores":
+        cli.main(["stream", "retrain", ratings, str(tmp_path / "trainer"), *options])
+        options += ["--classifiers", str(tmp_path / "trainer/classifiers")]
+    inbox = str(tmp_path / "lines") if name == "ingest" else comments
+    cli.main(["stream", name, inbox, str(tmp_path / "job"), *options])
+    assert "newcomer" in capsys.readouterr().out
