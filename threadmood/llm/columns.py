@@ -6,9 +6,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-WORD = r"[^\x20\x09-\x0D]+"
-# The same class in Java's notation, which its matcher tests faster.
-_JAVA_WORD = r"\S+"
+from threadmood.sources.folders import materialize
 
 
 def whole_text(name: str = "text") -> Column:
@@ -18,7 +16,7 @@ def whole_text(name: str = "text") -> Column:
 
 def words(text: Column) -> Column:
     """The runs of characters other than ASCII white space."""
-    return F.regexp_extract_all(text, F.lit(_JAVA_WORD), 0)
+    return F.regexp_extract_all(text, F.lit(r"\S+"), 0)
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -65,6 +63,27 @@ def with_findings(
     )
 
 
+def keep_where(
+    documents: DataFrame, annotate: Callable[[DataFrame], DataFrame], condition: Column
+) -> DataFrame:
+    """The documents whose annotations meet a condition, with exactly the columns that they had."""
+    wrapped = documents.select("doc_id", "text", F.struct("*").dropFields("text").alias("rest"))
+    restored = [
+        F.col("text") if name == "text" else F.col("rest")[name].alias(name)
+        for name in documents.columns
+    ]
+    return annotate(wrapped).where(condition).select(*restored)
+
+
 def broadcast_if_small(table: DataFrame, size: int, limit: int = 1_000_000) -> DataFrame:
     """Mark a join side for broadcast if ``size``, its count of short values, is within the limit."""
     return F.broadcast(table) if size <= limit else table
+
+
+def join_totals(rows: DataFrame, totals: DataFrame, on, how: str = "inner") -> DataFrame:
+    """Join rows with an aggregate over the same key, which may be hot.
+
+    Adaptive execution splits a hot key over many tasks only if both sides come straight from a
+    shuffle. An aggregate does not, so it is written first.
+    """
+    return rows.join(materialize(totals, "totals"), on, how)

@@ -1,0 +1,49 @@
+"""N-grams of a chunk of text as compressed parcels, so that Spark shuffles a few bytes for each.
+
+N-grams are the columns of a matrix of 64-bit integers. As Spark rows they would be several times
+the size of the text that they come from.
+"""
+
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+
+from threadmood.llm.batches import offsets_of, scramble
+
+
+def pack(matrix: np.ndarray) -> bytes:
+    """Compress a matrix. Bytes of equal significance go together, so small numbers cost little."""
+    planes = np.ascontiguousarray(matrix, "<i8").view(np.uint8).reshape(*matrix.shape, 8)
+    header = np.array(matrix.shape, "<u4").tobytes()
+    return header + pa.compress(planes.transpose(0, 2, 1).tobytes(), "zstd", asbytes=True)
+
+
+def unpack(parcel: bytes) -> np.ndarray:
+    rows, columns = np.frombuffer(parcel, "<u4", 2).tolist()
+    planes = np.frombuffer(pa.decompress(parcel[8:], rows * columns * 8, "zstd"), np.uint8)
+    values = planes.reshape(rows, 8, columns).transpose(0, 2, 1).tobytes()
+    return np.frombuffer(values, "<i8").reshape(rows, columns)
+
+
+def distinct(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The different n-grams in sorted order, and for each given one its place among them."""
+    places, found = pd.factorize(grams[0], sort=True)
+    for words in grams[1:]:
+        ranks, vocabulary = pd.factorize(words, sort=True)
+        found, places = np.unique(places * len(vocabulary) + ranks, return_inverse=True)
+    example = np.empty(len(found), np.int64)
+    example[places] = np.arange(len(places))
+    return grams[:, example], places
+
+
+def by_partition(grams: np.ndarray, partitions: int) -> Iterator[tuple[int, np.ndarray]]:
+    """Each partition that gets n-grams, in order, with their places. It is a hash of all words."""
+    hashes = np.zeros(grams.shape[1], np.uint64)
+    for words in grams:
+        hashes = scramble(hashes + words.view(np.uint64))
+    targets = (hashes % np.uint64(partitions)).astype(np.min_scalar_type(partitions))
+    order = np.argsort(targets, kind="stable")
+    present, sizes = np.unique(targets, return_counts=True)
+    return zip(present.tolist(), np.split(order, offsets_of(sizes)[1:-1]))

@@ -11,7 +11,7 @@ Words are runs of characters other than ASCII white space, and case matters.
 import math
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from threadmood.llm.columns import let, positions, whole_text, with_fields, words
@@ -67,37 +67,24 @@ def learn_references(
 ) -> list[Reference]:
     """The reference of every ``lang`` that has at least ``min_words`` words, null included.
 
-    Common words consist of letters. Repeated texts count each time, unless one is so frequent that
+    Character shares are medians over the language's distinct texts, which junk hardly moves. Common
+    words consist of letters. A repeated text adds its words each time, unless it is so frequent that
     it would pass for the language itself.
     """
-    occurrences = _without_dominant_copies(documents).select(
-        "lang", F.explode(words(whole_text())).alias("word")
-    )
-    counts = materialize(occurrences.groupBy("lang", "word").count(), "word-counts")
-    classes = range(len(CHARACTER_CLASSES) + 1)
-    languages = (
-        with_fields(counts, F.struct(_character_counts(F.col("word")).alias("characters")))
-        .groupBy("lang")
-        .agg(
-            F.sum("count").alias("n_words"),
-            F.array(*(F.sum(F.col("characters")[i] * F.col("count")) for i in classes)).alias("characters"),
-        )
-        .where(F.col("n_words") >= min_words)
-    )
-    # Spark keeps each task's best words before the shuffle, so a hot language is no burden.
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("count"), "word"))
-    common = (
-        counts.where(F.col("word").rlike(r"\A[\p{L}\p{M}]+\z"))
-        .withColumn("rank", rank)
-        .where(F.col("rank") <= n_common_words)
-        .groupBy(F.col("lang").alias("of"))
-        .agg(F.sort_array(F.collect_list(F.struct("rank", "word", "count"))).alias("common"))
-    )
-    joined = languages.join(common, F.col("lang").eqNullSafe(F.col("of")), "left")
-    rows = joined.orderBy("lang").limit(MAX_LANGUAGES + 1).collect()
-    if len(rows) > MAX_LANGUAGES:
+    # A struct equals itself in joins even where the language is null.
+    language, content = F.struct("lang").alias("language"), F.xxhash64("lang", "text")
+    rows = use_all_cores(documents.select("doc_id", language, "text", content.alias("content")))
+    texts = materialize(_distinct_texts(rows), "character-counts")
+    dominant = texts.where(F.col("copies") > max(1, DOMINANT_SHARE * documents.count()))
+    marked = rows.join(F.broadcast(dominant.select("content", "first_id")), "content", "left")
+    counted = marked.where(F.col("first_id").isNull() | (F.col("doc_id") == F.col("first_id")))
+
+    by_words = _word_histograms(counted, n_common_words).where(F.col("n_words") >= min_words)
+    both = by_words.join(_median_character_shares(texts), "language")
+    learned = both.orderBy("language").limit(MAX_LANGUAGES + 1).collect()
+    if len(learned) > MAX_LANGUAGES:
         raise ValueError(f"The column lang has more than {MAX_LANGUAGES} values.")
-    return [_reference(row) for row in rows]
+    return [_reference(row) for row in learned]
 
 
 def apply_rules(
@@ -119,7 +106,7 @@ def apply_rules(
 
     def measure(found: Column) -> Column:
         return let(
-            _character_counts(F.array_join(found, "")),
+            _character_counts(whole_text()),
             lambda characters: F.struct(
                 F.size(found).cast("long").alias("n_words"),
                 _total(characters).alias("word_chars"),
@@ -162,23 +149,44 @@ def jensen_shannon_distance(counts: Column, shares: Column) -> Column:
     return F.sqrt(F.greatest(let(counts, divergence), F.lit(0.0)))
 
 
-def _without_dominant_copies(documents: DataFrame) -> DataFrame:
-    rows = documents.select("doc_id", "lang", "text", F.xxhash64("lang", "text").alias("content"))
-    dominant = (
-        rows.groupBy("content")
-        .agg(F.count("*").alias("copies"), F.min("doc_id").alias("first"))
-        .where(F.col("copies") > max(1, DOMINANT_SHARE * documents.count()))
+def _distinct_texts(rows: DataFrame) -> DataFrame:
+    characters = _character_counts(whole_text()).alias("characters")
+    return rows.groupBy("content", "language", characters).agg(
+        F.count("*").alias("copies"), F.min("doc_id").alias("first_id")
+    )
+
+
+def _median_character_shares(texts: DataFrame) -> DataFrame:
+    """Shares are rounded first, so an exact median needs no more than a short histogram."""
+    counts = F.col("characters")
+    shares = [F.round(counts[i] / _total(counts), 4) for i in range(len(CHARACTER_CLASSES) + 1)]
+    medians = F.array(*map(F.median, shares)).alias("characters")
+    return texts.where(_total(counts) > 0).groupBy("language").agg(medians)
+
+
+def _word_histograms(rows: DataFrame, n_common_words: int) -> DataFrame:
+    occurrences = rows.select("language.lang", F.explode(words(whole_text())).alias("word"))
+    counts = materialize(occurrences.groupBy("lang", "word").count(), "word-counts")
+    language = F.struct("lang").alias("language")
+    # Spark keeps each task's best words before the shuffle, so a hot language is no burden.
+    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("count"), "word"))
+    common = (
+        counts.where(F.col("word").rlike(r"\A[\p{L}\p{M}]+\z"))
+        .withColumn("rank", rank)
+        .where(F.col("rank") <= n_common_words)
+        .groupBy(language)
+        .agg(F.sort_array(F.collect_list(F.struct("rank", "word", "count"))).alias("common"))
     )
-    marked = use_all_cores(rows).join(F.broadcast(dominant), "content", "left")
-    return marked.where(F.col("first").isNull() | (F.col("doc_id") == F.col("first")))
+    totals = counts.groupBy(language).agg(F.sum("count").alias("n_words"))
+    return totals.join(common, "language", "left")
 
 
-def _reference(row) -> Reference:
+def _reference(row: Row) -> Reference:
     common = row.common or []
     counts = [entry["count"] for entry in common]
     return Reference(
-        row.lang,
-        [count / sum(row.characters) for count in row.characters],
+        row.language.lang,
+        [share / (sum(row.characters) or 1) for share in row.characters],
         [entry.word for entry in common],
         [count / row.n_words for count in [*counts, row.n_words - sum(counts)]],
     )
@@ -218,16 +226,16 @@ def _distances(
     ]
 
 
-def _character_counts(text: Column, classes: tuple[str, ...] = CHARACTER_CLASSES) -> Column:
-    """Characters per class. Each class is taken out in turn, so the later ones have little to read."""
-    if not classes:
-        return F.array(F.length(text))
+def _character_counts(text: Column) -> Column:
+    """Characters per class, white space aside. Each class is taken out before the next is counted."""
 
-    def count(whole: Column) -> Column:
-        later = _character_counts(F.regexp_replace(whole, f"{classes[0]}+", ""), classes[1:])
-        return let(later, lambda rest: F.concat(F.array(F.length(whole) - _total(rest)), rest))
+    def count(rest: Column, classes: tuple[str, ...]) -> Column:
+        if not classes:
+            return F.array(F.length(rest))
+        later = let(F.regexp_replace(rest, f"{classes[0]}+", ""), lambda left: count(left, classes[1:]))
+        return let(later, lambda counts: F.concat(F.array(F.length(rest) - _total(counts)), counts))
 
-    return let(text, count)
+    return let(F.regexp_replace(text, r"\s+", ""), lambda visible: count(visible, CHARACTER_CLASSES))
 
 
 def _duplicate_lines(text: Column) -> Column:
