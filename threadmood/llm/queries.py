@@ -24,6 +24,7 @@ from threadmood.sources.folders import work_folder
 SOURCE_WEIGHTS, MIX_VOLUME, MAX_EPOCHS = (5, 2, 1), 1.5, 2
 SHARDS = range(64)
 MIN_QUALITY = 0.7
+MODEL_ORDER = 2
 TOKENIZER_FILE, CONTEXT_TOKENS = "piece_bpe_32k.model", 4096
 
 
@@ -95,7 +96,8 @@ def personal_data_spans(spark: SparkSession, corpus: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, corpus: str) -> DataFrame:
     """Each text's log10 probability, by a Katz model of six sevenths of the documents."""
     documents, held_out = read_table(spark, corpus, "documents"), _held_out(2, of=7)
-    model = fit_language_model(documents.where(~held_out), work_folder(spark, "language-model"))
+    folder = work_folder(spark, "language-model")
+    model = fit_language_model(documents.where(~held_out), folder, MODEL_ORDER)
     return score_documents(documents, model).select(
         "doc_id",
         held_out,
