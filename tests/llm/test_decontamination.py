@@ -6,7 +6,6 @@ from collections import defaultdict
 from hashlib import sha256
 
 import pytest
-from pyspark.sql import functions as F
 
 from tests.compare import assert_rows
 from tests.llm import corpus
@@ -84,8 +83,8 @@ def test_empty_tables(spark, documents, items):
     assert_rows(marked(spark, documents, items), every_window(documents, items))
 
 
-def test_a_third_of_the_grams_are_kept_and_no_window_is_without_one(spark):
-    text = spark.range(1).selectExpr("cast(sequence(1, 3000) AS array<string>) AS words")
-    kept = text.select(fingerprints(F.col("words"), 10, 6)["position"]).first()[0]
-    assert len(kept) == pytest.approx(3000 / 3, rel=0.1)
+def test_most_grams_are_dropped_but_no_window_is_without_one(spark):
+    text = spark.range(1).selectExpr("id AS key", "array_join(sequence(1, 3000), ' ') AS text")
+    kept = sorted(row.position for row in fingerprints(text, 10, 6).collect())
+    assert len(set(kept)) == pytest.approx(3000 / 3, rel=0.1) and len(kept) < 0.45 * 3000
     assert max(after - before for before, after in zip([-1, *kept], [*kept, 2995])) <= 5

@@ -26,6 +26,8 @@ PATTERNS = {
     "card": r"[0-9]([\x20-]?[0-9])+",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
+# Python's matcher takes quadratic time to find that a long run lacks these.
+NEEDED = {"email": "@", "ip": "."}
 
 
 def is_valid(kind: str, value: str) -> bool:
@@ -42,7 +44,7 @@ def strict_spans(text: str | None) -> list[tuple]:
     found = [
         (kind, *match.span())
         for kind, pattern in PATTERNS.items()
-        if kind != "email" or "@" in (text or "")
+        if NEEDED.get(kind, "") in (text or "")
         for match in re.finditer(pattern, text or "")
         if is_valid(kind, match[0])
     ]

@@ -6,7 +6,6 @@ import re
 from collections import Counter
 
 import numpy as np
-import pytest
 
 from tests.compare import assert_rows
 from tests.llm import corpus

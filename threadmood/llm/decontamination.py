@@ -28,8 +28,12 @@ from threadmood.sources.folders import materialize
 
 # Everything but ASCII controls, space and punctuation.
 _WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
-# A k-gram is ranked by one integer: its hash in the high bits, its position in these low ones.
-_POSITION_BITS = (1 << 31) - 1
+# A k-gram is one integer: its hash in the high bits, and its place in a block in these low ones.
+_PLACE_BITS = 0xFF
+# Spark interprets functions over arrays, but compiles expressions over columns. So documents are cut
+# into rows of so many windows, whose words and k-grams are columns.
+_WINDOWS_PER_BLOCK = 8
+MAX_WINDOW = 64
 
 
 def mark_contamination(
@@ -45,8 +49,8 @@ def mark_contamination(
     a null or shared ``doc_id`` are judged by their own text. Items with the same id count once. One
     with a null id marks words but is not counted. With an empty benchmark nothing is contaminated.
     """
-    if not 1 <= gram <= window:
-        raise ValueError("A k-gram must have at least one word and fit into the window.")
+    if not 1 <= gram <= window <= MAX_WINDOW:
+        raise ValueError(f"A k-gram must fit into the window, and that into {MAX_WINDOW} words.")
     item_windows = materialize(_item_windows(benchmark, window, gram), "item-windows")
     texts = use_all_cores(documents.select(row_key().alias("key"), "text"))
     candidates = materialize(_candidate_windows(texts, item_windows, window, gram), "candidates")
@@ -62,55 +66,69 @@ def mark_contamination(
     return marked.withColumn("contaminated", F.col("n_hit") > 0)
 
 
-def fingerprints(words: Column, window: int, gram: int) -> Column:
-    """The ``position`` and ``fingerprint`` of the smallest k-gram of each window, once each."""
-    chosen = F.array_distinct(_smallest_grams(words, window, gram))
-    return F.transform(chosen, lambda position: _fingerprint_at(words, position, gram))
+def fingerprints(texts: DataFrame, window: int, gram: int, single_words: bool = False) -> DataFrame:
+    """The ``key``, ``position`` and ``fingerprint`` of the smallest k-gram of every window.
 
+    With ``single_words``, every word is a fingerprint too.
+    """
+    step, width = _WINDOWS_PER_BLOCK, _WINDOWS_PER_BLOCK + window - 1
 
-def _smallest_grams(words: Column, window: int, gram: int) -> Column:
-    """For each window in turn, the position of its smallest k-gram; the leftmost of equal ones."""
+    def cut(words: Column) -> Column:
+        blocks = positions(F.ceil(F.size(words) / step).cast("int"))
+        return F.transform(blocks, lambda block: F.slice(words, block * step + 1, width))
 
-    def rank(position: Column) -> Column:
-        digest = F.xxhash64(F.slice(words, position + 1, gram))
-        return digest.bitwiseAND(~_POSITION_BITS) + position
+    blocks = texts.select("key", F.posexplode(let(_words(), cut)).alias("block", "words"))
+    chosen = [_smallest_gram(start, window, gram) for start in range(step)]
+    chosen += [_placed(F.col(f"word{place}"), place) for place in range(step) if single_words]
+    marks = _with_grams(blocks, width, gram).select(
+        "key", "block", F.explode(F.array_distinct(F.array(*chosen))).alias("mark")
+    )
+    fingerprint, place = _split(F.col("mark"))
+    return marks.select("key", (F.col("block") * step + place).alias("position"), fingerprint)
 
-    def choose(ranks: Column) -> Column:
-        def smallest(start: Column) -> Column:
-            least = F.array_min(F.slice(ranks, start + 1, window - gram + 1))
-            return least.bitwiseAND(_POSITION_BITS).cast("int")
 
-        return F.transform(positions(F.size(words) - window + 1), smallest)
+def _with_grams(blocks: DataFrame, width: int, gram: int) -> DataFrame:
+    """Add the columns ``word<n>`` and ``gram<n>`` for the first so many ``words`` of each row."""
+    hashes = {f"word{place}": F.xxhash64(F.get("words", place)) for place in range(width)}
+    grams = {
+        f"gram{place}": _placed(F.xxhash64(*list(hashes)[place : place + gram]), place)
+        for place in range(width - gram + 1)
+    }
+    return blocks.withColumns(hashes).withColumns(grams)
 
-    return let(F.transform(positions(F.size(words) - gram + 1), rank), choose)
 
+def _smallest_gram(start: int, window: int, gram: int) -> Column:
+    """The k-gram with the smallest hash in a window; the leftmost of equal ones."""
+    grams = [F.col(f"gram{place}") for place in range(start, start + window - gram + 1)]
+    return F.least(*grams) if len(grams) > 1 else grams[0]
 
-def _fingerprint_at(words: Column, position: Column, length: int) -> Column:
-    digest = F.xxhash64(F.slice(words, position + 1, length))
-    return F.struct(position.alias("position"), digest.alias("fingerprint"))
 
+def _placed(digest: Column, place: Column | int) -> Column:
+    return digest.bitwiseAND(~_PLACE_BITS).bitwiseOR(place)
 
-def _item_windows(benchmark: DataFrame, window: int, gram: int) -> DataFrame:
-    """Every window of every item: item_id, phrase, length, fingerprint, and its offset inside."""
 
-    def windows(words: Column) -> Column:
-        def describe(start: Column, mark: Column) -> Column:
-            return F.struct(
-                F.array_join(F.slice(words, start + 1, window), " ").alias("phrase"),
-                F.least(F.size(words), F.lit(window)).alias("length"),
-                mark["fingerprint"].alias("fingerprint"),
-                (mark["position"] - start).alias("offset"),
-            )
+def _split(mark: Column) -> tuple[Column, Column]:
+    """A placed hash as its fingerprint and its place."""
+    place = mark.bitwiseAND(_PLACE_BITS).cast("int")
+    return mark.bitwiseAND(~_PLACE_BITS).alias("fingerprint"), place.alias("offset")
 
-        sliding = F.transform(
-            _smallest_grams(words, window, gram),
-            lambda position, start: describe(start, _fingerprint_at(words, position, gram)),
-        )
-        by_length = F.transform(words, lambda word, at: F.struct(F.length(word), at.alias("at")))
-        whole = describe(F.lit(0), _fingerprint_at(words, F.array_max(by_length)["at"], 1))
-        return F.when(F.size(words).between(1, window - 1), F.array(whole)).otherwise(sliding)
 
-    return benchmark.select(F.col("item_id").cast("string"), F.inline(let(_words(), windows)))
+def _item_windows(benchmark: DataFrame, window: int, gram: int) -> DataFrame:
+    """Every window of every item: item_id, phrase, length, fingerprint, and its offset inside."""
+
+    def cut(words: Column) -> Column:
+        starts = positions(F.greatest(F.size(words) - window + 1, F.least(F.size(words), F.lit(1))))
+        return F.transform(starts, lambda start: F.slice(words, start + 1, window))
+
+    item_id, length = F.col("item_id").cast("string"), F.size("words")
+    windows = benchmark.select(item_id, F.explode(let(_words(), cut)).alias("words"))
+    by_length = F.transform("words", lambda word, at: F.struct(F.length(word), at.alias("at")))
+    longest = F.array_max(by_length)["at"]
+    longest_word = _placed(F.xxhash64(F.col("words")[longest]), longest)
+    mark = F.when(length < window, longest_word).otherwise(_smallest_gram(0, window, gram))
+    return _with_grams(windows, window, gram).select(
+        "item_id", F.array_join("words", " ").alias("phrase"), length.alias("length"), *_split(mark)
+    )
 
 
 def _candidate_windows(
@@ -120,17 +138,11 @@ def _candidate_windows(
     n_windows, has_short_items = item_windows.agg(
         F.count("*"), F.bool_or(F.col("length") < window)
     ).first()
-
-    def marks(words: Column) -> Column:
-        winnowed = fingerprints(words, window, gram)
-        single_words = F.transform(words, lambda _, at: _fingerprint_at(words, at, 1))
-        return F.concat(winnowed, single_words) if has_short_items else winnowed
-
     # Without item ids, a fingerprint has few rows however many items share it.
     anchors = item_windows.select("fingerprint", "offset", "length").distinct()
     start = (F.col("position") - F.col("offset")).alias("start")
     return (
-        texts.select("key", F.inline(let(_words(), marks)))
+        fingerprints(texts, window, gram, single_words=has_short_items)
         .join(broadcast_if_small(anchors, n_windows), "fingerprint")
         .where(F.col("position") >= F.col("offset"))
         .groupBy("key")

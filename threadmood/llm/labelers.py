@@ -66,14 +66,18 @@ COUNTER_CUES = "version build release isbn order invoice serial tracking sku tim
 
 def candidates(text: Column) -> Column:
     """The candidates of a text, with their start and end. They do not overlap."""
-    any_shape = "|".join(SHAPES.values())
+    any_shape = rf"(?<![\p{{L}}\d])(?:{'|'.join(SHAPES.values())})(?![\p{{L}}\d])"
 
     def with_kind(match: Column) -> Column:
         fits = [F.when(_is(match["value"], shape), kind) for kind, shape in SHAPES.items()]
         return match.withField("kind", F.coalesce(*fits))
 
-    pattern = rf"(?<![\p{{L}}\d])(?:{any_shape})(?![\p{{L}}\d])"
-    return F.transform(matches(text, pattern), with_kind)
+    # Only emails and IPv6 addresses can open with a small letter. Most texts show no sign of either,
+    # and then the matcher can skip nearly every character.
+    skipping = rf"(?=[\d+(\p{{Lu}}]){any_shape}"
+    signs = text.rlike(r"[@:\])](?<=@|at[\])]|:\p{XDigit}{1,4}:)")
+    found = F.when(signs, matches(text, any_shape)).otherwise(matches(text, skipping))
+    return F.transform(found, with_kind)
 
 
 def votes(candidate: Column) -> dict[str, Column]:

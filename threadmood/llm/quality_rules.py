@@ -9,6 +9,7 @@ Words are runs of characters other than ASCII white space, and case matters.
 """
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Row, Window
@@ -22,6 +23,8 @@ from threadmood.sources.folders import materialize
 MAX_LANGUAGES = 512
 # A text that fills more than this share of the rows counts once. There are at most 1 / share.
 DOMINANT_SHARE = 0.001
+# Function words are short. A frequent long word tells of the corpus's topics, not of its language.
+MAX_COMMON_WORD_LENGTH = 5
 
 SYMBOLS = r"[#*$%&|<>]"
 # Small and caseless letters, capitals, digits, and the punctuation of prose. The rest is a class too.
@@ -68,8 +71,8 @@ def learn_references(
     """The reference of every ``lang`` that has at least ``min_words`` words, null included.
 
     Character shares are medians over the language's distinct texts, which junk hardly moves. Common
-    words consist of letters. A repeated text adds its words each time, unless it is so frequent that
-    it would pass for the language itself.
+    words are short and consist of letters. A repeated text adds its words each time, unless it is
+    so frequent that it would pass for the language itself.
     """
     # A struct equals itself in joins even where the language is null.
     language, content = F.struct("lang").alias("language"), F.xxhash64("lang", "text")
@@ -166,7 +169,8 @@ def _median_character_shares(texts: DataFrame) -> DataFrame:
 
 def _word_histograms(rows: DataFrame, n_common_words: int) -> DataFrame:
     occurrences = rows.select("language.lang", F.explode(words(whole_text())).alias("word"))
-    counts = materialize(occurrences.groupBy("lang", "word").count(), "word-counts")
+    short_word = F.when(F.length("word") <= MAX_COMMON_WORD_LENGTH, F.col("word")).alias("word")
+    counts = materialize(occurrences.groupBy("lang", short_word).count(), "word-counts")
     language = F.struct("lang").alias("language")
     # Spark keeps each task's best words before the shuffle, so a hot language is no burden.
     rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("count"), "word"))
@@ -227,15 +231,23 @@ def _distances(
 
 
 def _character_counts(text: Column) -> Column:
-    """Characters per class, white space aside. Each class is taken out before the next is counted."""
+    """Characters per class, white space aside.
+
+    Each class is taken out before the next is counted. Spaces and small letters go first, which
+    leaves the other classes little to read.
+    """
 
     def count(rest: Column, classes: tuple[str, ...]) -> Column:
         if not classes:
             return F.array(F.length(rest))
-        later = let(F.regexp_replace(rest, f"{classes[0]}+", ""), lambda left: count(left, classes[1:]))
-        return let(later, lambda counts: F.concat(F.array(F.length(rest) - _total(counts)), counts))
 
-    return let(F.regexp_replace(text, r"\s+", ""), lambda visible: count(visible, CHARACTER_CLASSES))
+        def go_on(left: Column) -> Column:
+            later = let(F.regexp_replace(left, r"\s+", ""), lambda then: count(then, classes[1:]))
+            return F.concat(F.array(F.length(rest) - F.length(left)), later)
+
+        return let(F.regexp_replace(rest, f"{classes[0]}+", ""), go_on)
+
+    return let(F.replace(text, F.lit(" ")), lambda packed: count(packed, CHARACTER_CLASSES))
 
 
 def _duplicate_lines(text: Column) -> Column:
@@ -244,23 +256,35 @@ def _duplicate_lines(text: Column) -> Column:
 
 
 def _repeated_words(found: Column) -> Column:
-    """Windows are compared by 64-bit hashes. Sorting brings equal ones together."""
+    """Sorting brings equal windows together: first all by a short hash, then the few by words."""
+
+    def window(start: Column) -> list[Column]:
+        return [found[start], found[start + 1], found[start + 2]]
+
+    def hashed(start: Column) -> Column:
+        return F.shiftleft(F.hash(*window(start)).cast("long"), 32).bitwiseOR(start)
+
+    def spelled(entry: Column) -> Column:
+        start = entry.bitwiseAND(0x7FFFFFFF).cast("int")
+        return F.struct(F.concat_ws(" ", *window(start)).alias("words"), start.alias("start"))
+
+    everything = F.transform(positions(F.size(found) - 2), hashed)
+    suspects = _with_twins(everything, lambda entry: F.shiftright(entry, 32))
+    starts = _with_twins(F.transform(F.array_distinct(suspects), spelled), lambda e: e["words"])
+    covered = F.transform(starts["start"], lambda start: F.array(start, start + 1, start + 2))
+    return F.size(F.array_distinct(F.flatten(covered)))
+
 
-    def covered(ordered: Column) -> Column:
-        def has_twin(entry: Column, index: Column) -> Column:
-            before, after = F.get(ordered, index - 1), F.get(ordered, index + 1)
-            return (entry["window"] == before["window"]) | (entry["window"] == after["window"])
+def _with_twins(entries: Column, key: Callable[[Column], Column]) -> Column:
+    """The entries that share their key with another, some twice. Entries must sort by their key."""
 
-        starts = F.filter(ordered, has_twin)["start"]
-        return F.size(F.array_distinct(F.flatten(F.transform(starts, lambda i: F.sequence(i, i + 2)))))
+    def pair_up(ordered: Column) -> Column:
+        def both_if_equal(one: Column, other: Column) -> Column:
+            return F.when(key(one) == key(other), F.array(one, other)).otherwise(F.array())
 
-    def count(windows: Column) -> Column:
-        placed = F.transform(windows, lambda w, i: F.struct(w.alias("window"), i.alias("start")))
-        all_differ = F.size(F.array_distinct(windows)) == F.size(windows)
-        return F.when(all_differ, 0).otherwise(let(F.sort_array(placed), covered))
+        return F.zip_with(ordered, F.slice(ordered, 2, F.size(ordered)), both_if_equal)
 
-    windows = F.transform(positions(F.size(found) - 2), lambda i: F.xxhash64(F.slice(found, i + 1, 3)))
-    return let(windows, count)
+    return F.flatten(let(F.sort_array(entries), pair_up))
 
 
 def _total(counts: Column) -> Column:
