@@ -37,7 +37,8 @@ def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that hold no passage of a benchmark item."""
     benchmark = queries.read_table(spark, sf_dir, "benchmark")
-    return keep_where(docs, lambda rows: mark_contamination(rows, benchmark), ~F.col("contaminated"))
+    clean = ~F.col("contaminated")
+    return keep_where(docs, lambda rows: mark_contamination(rows, benchmark), clean)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -49,7 +50,7 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add each document's ``shard``, in place of any column of that name, and group the rows by it."""
+    """Add each document's ``shard``, in place of any column of that name, and group by it."""
     return sharding.group_by_shard(sharding.assign_shards(docs, queries.SHARDS))
 
 

@@ -23,7 +23,10 @@ def profile_by_definition(text: str | None) -> np.ndarray:
 
     letters = "".join(each.lower()[0] if each.isalpha() else " " for each in text or "")
     grams = Counter(f" {word} "[i : i + 3] for word in letters.split(" ") for i in range(len(word)))
-    bound = (n.bit_length() * vector(a, 2) * vector(b, 1) * vector(c, 0) for (a, b, c), n in grams.items())
+    bound = (
+        n.bit_length() * vector(a, 2) * vector(b, 1) * vector(c, 0)
+        for (a, b, c), n in grams.items()
+    )
     return sum(bound, np.zeros(DIMENSIONS))
 
 
@@ -51,7 +54,9 @@ def test_held_out_documents_of_the_sample_corpus(spark, sample_dump):
 
 def test_odd_rows(spark):
     draw = random.Random(5)
-    rows = [(n, corpus.prose(draw, 60, lang), lang) for n, lang in enumerate([*corpus.SYLLABLES] * 5)]
+    rows = [
+        (n, corpus.prose(draw, 60, lang), lang) for n, lang in enumerate([*corpus.SYLLABLES] * 5)
+    ]
     rows += [(20, "12 + 3", "digits"), (21, corpus.prose(draw, 60, "cc"), None), *corpus.odd_rows()]
     # Only the end of this text tells its language.
     rows.append((22, "1 " * 200_000 + corpus.prose(draw, 60, "bb"), None))

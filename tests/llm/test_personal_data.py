@@ -73,11 +73,12 @@ def test_the_sample_corpus(spark, sample_dump):
 
 def test_strict_rules_on_tangled_and_very_long_texts(spark):
     draw = random.Random(9)
-    pieces = ["4111111111111111", "255", "256", "0", "007", ".", ".", ".1.2.", " ", "-", "+", "+1 ("]
-    pieces += ["@", "a", "_", "x.y", "😀", "é", "\n", ")", "a@b.c", "5550100"]
+    pieces = ["4111111111111111", "255", "256", "0", "007", ".", ".", ".1.2.", " ", "-"]
+    pieces += ["+", "+1 (", "@", "a", "_", "x.y", "😀", "é", "\n", ")", "a@b.c", "5550100"]
     rows = [(n, "".join(draw.choices(pieces, k=draw.randrange(40)))) for n in range(500)]
     rows += [(500, "1" * 100_000), (501, "1 " * 50_000), (502, "a@" + "b." * 50_000 + "c")]
-    rows += [(503, "é 10.0.0.1," * 3000), (504, f"{'0' * 30}1.2.3.4 +{'(' * 9000}"), *corpus.odd_rows()]
+    rows += [(503, "é 10.0.0.1," * 3000), (504, f"{'0' * 30}1.2.3.4 +{'(' * 9000}")]
+    rows += corpus.odd_rows()
     found = search(spark, rows).select("text", "strict_spans", "spans").collect()
     assert len(found) == len(rows)
     assert {span.kind for row in found for span in row.strict_spans} == set(PATTERNS)
@@ -112,8 +113,12 @@ def test_the_classifier_adds_what_the_strict_rules_miss_and_spares_look_alikes(s
 
 
 def test_overlapping_spans_are_blanked_out_whole(spark):
-    rows = [("0é23456789", [("a", 1, 6), ("b", 2, 3), ("c", 5, 8), ("d", 8, 9)]), (None, []), ("x", [])]
-    marked = spark.createDataFrame(rows, "text string, spans array<struct<kind string, start int, end int>>")
+    rows = [
+        ("0é23456789", [("a", 1, 6), ("b", 2, 3), ("c", 5, 8), ("d", 8, 9)]), (None, []), ("x", [])
+    ]
+    marked = spark.createDataFrame(
+        rows, "text string, spans array<struct<kind string, start int, end int>>"
+    )
     redacted = marked.select(spans.redact(F.col("text"), F.col("spans")))
     assert_rows(redacted, [("0[A][D]9",), (None,), ("x",)])
 
@@ -122,7 +127,8 @@ def test_reliabilities_are_recovered_without_any_label():
     draw, truths = np.random.default_rng(0), np.array([0.95, 0.85, 0.7, 0.6, 0.55])
     personal = np.where(draw.random(30_000) < 0.4, 1, -1)
     shape = len(personal), len(truths)
-    votes = personal[:, None] * np.where(draw.random(shape) < truths, 1, -1) * (draw.random(shape) < 0.7)
+    votes = personal[:, None] * np.where(draw.random(shape) < truths, 1, -1)
+    votes *= draw.random(shape) < 0.7
     patterns, which, counts = np.unique(votes, axis=0, return_inverse=True, return_counts=True)
     found, chances = estimate_reliabilities(np.zeros(len(counts), int), patterns, counts)
     assert found == pytest.approx(truths, abs=0.025)

@@ -63,7 +63,7 @@ def test_odd_rows_and_clashing_columns_pass_through(spark, planted):
     results = through_all_stages(spark, documents, planted)
     repeats = [sum(row.doc_id == 905 for row in rows) for rows in results.values()]
     assert repeats[:3] == [2, 1, 1]
-    assert {row[name] for row in results["sharding"] for name in ("score", "rest", "key")} == {"mine"}
+    assert all(row.score == row.rest == row.key == "mine" for row in results["sharding"])
 
 
 def test_an_empty_corpus_gives_no_shards(spark, tmp_path):

@@ -67,7 +67,9 @@ def test_distances_use_the_own_language_or_else_the_nearest(spark):
     near = Reference("near", [0.7, 0.1, 0.1, 0.1, 0.0], ["the", "of"], [0.4, 0.1, 0.5])
     far = Reference("far", [0.1, 0.9, 0.0, 0.0, 0.0], ["der"], [0.9, 0.1])
     text = " ".join(f"the É{'x' * (n % 5)}{n}, #" for n in range(10, 40))
-    rows = [(1, text, "near"), (2, text, "far"), (3, text, None), (4, text, "new"), (5, "a b", "far")]
+    rows = [
+        (1, text, "near"), (2, text, "far"), (3, text, None), (4, text, "new"), (5, "a b", "far")
+    ]
     judged = apply_rules(corpus.table(spark, rows), [far, near])
     characters = [150, 30, 60, 30, 30]
     to_near = distance(characters, near.character_shares), distance([30, 0, 60], near.word_shares)
@@ -79,9 +81,13 @@ def test_distances_use_the_own_language_or_else_the_nearest(spark):
 def test_copies_of_junk_in_half_the_rows_do_not_become_the_language(spark):
     draw = random.Random(7)
     rows = [(n, corpus.prose(draw, 200, lang), lang) for n, lang in enumerate(["aa", "cc"] * 30)]
-    keywords = " ".join(f"buy{letter}{other}" for letter in "abcdefghijklmnop" for other in "qrstuvwxyz")
+    keywords = " ".join(
+        f"buy{letter}{other}" for letter in "abcdefghijklmnop" for other in "qrstuvwxyz"
+    )
     shouted = corpus.prose(draw, 200).upper()
-    rows += [(n, shouted, "aa") for n in range(100, 160)] + [(200, f"{keywords} {keywords[::-1]}", "aa")]
+    rows += [(n, shouted, "aa") for n in range(100, 160)] + [
+        (200, f"{keywords} {keywords[::-1]}", "aa")
+    ]
     documents = corpus.with_clashing_columns(corpus.table(spark, rows + corpus.odd_rows()))
     references = learn_references(documents)
     assert [reference.lang for reference in references] == ["aa", "cc"]

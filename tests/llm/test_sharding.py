@@ -45,7 +45,8 @@ def test_written_shards_hold_every_row(spark, tmp_path, rows):
     assert_rows(stored.drop("shard"), documents.drop("shard"))
     assert_rows(stored.select("doc_id", "text", "shard"), placed.select("doc_id", "text", "shard"))
     assert stored.where("doc_id = 906").select("shard").distinct().count() == bool(rows)
-    assert {path.name for path in tmp_path.glob("shards/shard=*")} <= {"shard=3", "shard=5", "shard=9"}
+    written = {path.name for path in tmp_path.glob("shards/shard=*")}
+    assert written <= {"shard=3", "shard=5", "shard=9"}
 
 
 def test_the_sample_corpus_comes_back_whole(spark, sample_dump):

@@ -14,8 +14,8 @@ from tests.llm import corpus
 from threadmood.llm import queries, token_counts
 from threadmood.llm.token_counts import TokenCounter, count_merges, count_tokens
 
-PIECES = [" ", "  ", "▁", "\r", "\n", "\x00", "<s>", "</s>", "<unk>", "<0x41>", "the", "a", ");", "1"]
-PIECES += ["=", "é", "😀", "\U0010ffff", "梦", "ing", "�"]
+PIECES = [" ", "  ", "▁", "\r", "\n", "\x00", "<s>", "</s>", "<unk>", "<0x41>", "the", "a"]
+PIECES += [");", "1", "=", "é", "😀", "\U0010ffff", "梦", "ing", "�"]
 
 
 @pytest.fixture(scope="module")
@@ -68,7 +68,9 @@ def test_a_full_memory_changes_no_count(model, encoded_length, monkeypatch):
 def test_the_sample_corpus(spark, sample_dump, encoded_length):
     texts = corpus.sql_rows("SELECT doc_id, text FROM documents", sample_dump)
     counts = [(doc_id, len(text.encode()), encoded_length(text)) for doc_id, text in texts]
-    assert_rows(queries.token_lengths(spark, sample_dump), [(*row, row[2] > 4096) for row in counts])
+    assert_rows(
+        queries.token_lengths(spark, sample_dump), [(*row, row[2] > 4096) for row in counts]
+    )
 
 
 @pytest.mark.parametrize("rows", [corpus.odd_rows(), []], ids=["odd", "empty"])

@@ -58,9 +58,8 @@ def with_findings(
     key_name, found = spare_name(), spare_name()
     findings = findings.select(F.col("key").alias(key_name), F.struct(*defaults).alias(found))
     values = {name: F.coalesce(F.col(found)[name], default) for name, default in defaults.items()}
-    return rows.join(findings, key == F.col(key_name), "left").withColumns(values).drop(
-        key_name, found
-    )
+    joined = rows.join(findings, key == F.col(key_name), "left")
+    return joined.withColumns(values).drop(key_name, found)
 
 
 def keep_where(
@@ -76,7 +75,7 @@ def keep_where(
 
 
 def broadcast_if_small(table: DataFrame, size: int, limit: int = 1_000_000) -> DataFrame:
-    """Mark a join side for broadcast if ``size``, its count of short values, is within the limit."""
+    """Broadcast a join side if ``size``, its count of short values, is within the limit."""
     return F.broadcast(table) if size <= limit else table
 
 

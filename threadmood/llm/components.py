@@ -12,7 +12,7 @@ from threadmood.sources.folders import materialize
 
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """For a table of two node columns, each ``node`` that can reach a smaller one, and its ``root``.
+    """For a table of linked pairs, each ``node`` that can reach a smaller one, and its ``root``.
 
     The root is the smallest node of the component. Roots themselves have no row.
     """

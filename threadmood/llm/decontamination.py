@@ -30,8 +30,8 @@ from threadmood.sources.folders import materialize
 _WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 # A k-gram is one integer: its hash in the high bits, and its place in a block in these low ones.
 _PLACE_BITS = 0xFF
-# Spark interprets functions over arrays, but compiles expressions over columns. So documents are cut
-# into rows of so many windows, whose words and k-grams are columns.
+# Spark interprets functions over arrays, but compiles expressions over columns. So documents are
+# cut into rows of so many windows, whose words and k-grams are columns.
 _WINDOWS_PER_BLOCK = 8
 MAX_WINDOW = 64
 
@@ -162,10 +162,11 @@ def _confirm(texts: DataFrame, candidates: DataFrame, item_windows: DataFrame) -
 
     n_places = candidates.agg(F.sum(F.size("places"))).first()[0] or 0
     phrases = item_windows.select("phrase", "length", "item_id").distinct()
+    phrases = broadcast_if_small(phrases, _size_in_short_values(item_windows))
     matches = (
         texts.join(broadcast_if_small(candidates, n_places), "key")
         .select("key", F.inline(let(_words(), read)))
-        .join(broadcast_if_small(phrases, _size_in_short_values(item_windows)), ["phrase", "length"])
+        .join(phrases, ["phrase", "length"])
     )
     covered = F.collect_set(F.sequence("start", F.col("start") + F.col("length") - 1))
     items = F.sort_array(F.collect_set("item_id"))

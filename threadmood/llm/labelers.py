@@ -1,7 +1,8 @@
 """What may be personal data, and the weak labelers that vote on it.
 
 A *candidate* is a struct of kind, value, before and after. A labeler votes 1 (personal), -1 (not
-personal) or 0 (no opinion). None is trusted by itself: ``personal_data`` learns how far each can be.
+personal) or 0 (no opinion). None is trusted by itself: ``personal_data`` learns how far each can
+be.
 """
 
 from collections.abc import Callable, Mapping
@@ -43,8 +44,8 @@ STREET_TYPES = "Street St Avenue Ave Road Rd Boulevard Blvd Lane Drive Court Pla
 # Frequent English, German, French and Spanish given names.
 GIVEN_NAMES = """James John Robert Michael William David Richard Joseph Thomas Charles Daniel Paul
 Peter Mary Patricia Jennifer Linda Elizabeth Barbara Susan Jessica Sarah Karen Emma Anna Alice Jane
-Hans Klaus Jürgen Stefan Andreas Ursula Monika Petra Sabine Jean Pierre Michel Philippe Marie Nathalie
-Isabelle Sophie José Antonio Manuel Juan Carlos María Maria Carmen Ana Isabel Laura"""
+Hans Klaus Jürgen Stefan Andreas Ursula Monika Petra Sabine Jean Pierre Michel Philippe Marie
+Nathalie Isabelle Sophie José Antonio Manuel Juan Carlos María Maria Carmen Ana Isabel Laura"""
 # Words that name an institution, a place or a work, and mailboxes that belong to no person.
 IMPERSONAL_WORDS = """License Foundation Software Public University Institute Company Inc Ltd Bank
 States Kingdom Republic City County New The This"""
@@ -72,8 +73,8 @@ def candidates(text: Column) -> Column:
         fits = [F.when(_is(match["value"], shape), kind) for kind, shape in SHAPES.items()]
         return match.withField("kind", F.coalesce(*fits))
 
-    # Only emails and IPv6 addresses can open with a small letter. Most texts show no sign of either,
-    # and then the matcher can skip nearly every character.
+    # Only emails and IPv6 addresses can open with a small letter. Most texts show no sign of
+    # either, and then the matcher can skip nearly every character.
     skipping = rf"(?=[\d+(\p{{Lu}}]){any_shape}"
     signs = text.rlike(r"[@:\])](?<=@|at[\])]|:\p{XDigit}{1,4}:)")
     found = F.when(signs, matches(text, any_shape)).otherwise(matches(text, skipping))
@@ -85,7 +86,9 @@ def votes(candidate: Column) -> dict[str, Column]:
     value, before, after = candidate["value"], candidate["before"], candidate["after"]
 
     def by_kind(tests: Mapping[str, Column]) -> Column:
-        return F.coalesce(*(F.when(candidate["kind"] == kind, test) for kind, test in tests.items()))
+        return F.coalesce(
+            *(F.when(candidate["kind"] == kind, test) for kind, test in tests.items())
+        )
 
     def announced_by(cues: str) -> Column:
         return before.rlike(rf"(?iU)\b{_any_of(cues)}\W+(?:\w+\W+){{0,2}}\z")
@@ -136,7 +139,8 @@ def digits_of(value: Column) -> Column:
 
 def has_byte_parts(value: Column) -> Column:
     """Whether all numbers between the dots are at most 255."""
-    return F.forall(F.split(value, r"\."), lambda part: F.nvl(part.try_cast("int"), F.lit(256)) < 256)
+    parts = F.split(value, r"\.")
+    return F.forall(parts, lambda part: F.nvl(part.try_cast("int"), F.lit(256)) < 256)
 
 
 def passes_luhn(value: Column) -> Column:

@@ -6,8 +6,8 @@ n-gram vectors, and a language's prototype bundles those of all its training tex
 language whose prototype has the largest cosine with its profile.
 
 Texts are lower-cased, and whatever stands between letters reads as one space. An n-gram that a text
-holds c times weighs 1 + floor(log2 c), so a word that is repeated endlessly does not drown the rest.
-Vectors derive from code points alone, so any script works and no vocabulary is kept.
+holds c times weighs 1 + floor(log2 c), so a word that is repeated endlessly does not drown the
+rest. Vectors derive from code points alone, so any script works and no vocabulary is kept.
 """
 
 from collections.abc import Iterator
@@ -103,7 +103,7 @@ def identify_language(documents: DataFrame, prototypes: Prototypes) -> DataFrame
 
 
 def profiles(texts: pa.Array, dimensions: int, groups: np.ndarray | None = None) -> np.ndarray:
-    """The bundle of each text's n-gram vectors, or of each group's if texts are numbered by group."""
+    """The bundle of each text's n-gram vectors, or of each numbered group of texts."""
     rows, grams, weights, spelled = _weighted_grams(texts)
     n_bundles = len(texts) if groups is None else groups.max() + 1
     rows = rows if groups is None else groups[rows]

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from threadmood.llm.ngram_counts import BOUNDARY, count_ngrams, count_words, encode, word_columns
 from threadmood.runtime import small_table, use_all_cores
-from threadmood.sources.folders import materialize, set_aside, write_table
+from threadmood.sources.folders import materialize, set_aside, work_folder, write_table
 
 # Counts above this are taken as reliable and are not discounted.
 MAX_DISCOUNTED_COUNT = 5
@@ -93,8 +93,9 @@ def fit_language_model(
     shorter = shorter.withColumn("hash", F.when(F.col("word1") > 0, F.col("hash")))
     for n in range(2, order + 1):
         counts = count_ngrams(texts, n, codebook, n_tokens, min_count)
-        top = n == order
-        counts = write_table(counts, f"{folder}/order={n}") if top else materialize(counts, "counts")
+        # The top order needs no backoff weights, so its counts are its finished table.
+        place = f"{folder}/order={n}" if n == order else work_folder(spark, "counts")
+        counts = write_table(counts, place)
         small = counts.where(F.col("count") <= MAX_DISCOUNTED_COUNT + 1).groupBy("count")
         discounts.append(good_turing_discounts(dict(small.agg(F.sum("types")).collect())))
         grams = counts.where("word1 IS NOT NULL").drop("types")
@@ -147,7 +148,9 @@ def _discounted_count(discounts: Sequence[float]) -> Column:
     return factor * F.col("count")
 
 
-def _with_backoff_weights(shorter: DataFrame, grams: DataFrame, n: int, min_count: int) -> DataFrame:
+def _with_backoff_weights(
+    shorter: DataFrame, grams: DataFrame, n: int, min_count: int
+) -> DataFrame:
     """Complete the (n-1)-grams with what they need as the contexts of the listed n-grams."""
     context, suffix = word_columns(n)[:-1], word_columns(n)[1:]
     # An n-gram is no more frequent than its context or its suffix.

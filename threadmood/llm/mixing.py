@@ -3,7 +3,7 @@
 1. Each source gets a target by its weight, capped at a number of passes (epochs) over it.
 2. Its documents are packed end to end and cut into blocks.
 3. Every output shard draws how many blocks it takes of each source. The draw is multinomial,
-   conditioned on the totals that the targets fix, so a small source does not miss its target by luck.
+   conditioned on the totals that the targets fix, so no source misses its target by luck.
 4. A source's n-th draw maps to a block through a pseudorandom permutation, a new one per epoch.
    No word is taken again before all words of its source have been taken.
 5. Slots are joined to blocks by index.
@@ -32,9 +32,10 @@ _SHUFFLE_ROUNDS = 48
 class Mix:
     """Which words go where. ``key`` identifies a document, and ``key.doc_id`` is its id.
 
-    ``documents`` has key, source, size, source_size and target. ``spans`` has one row for each piece
-    of a document in a drawn block: shard, slot (of the block in its shard), offset (of the piece in
-    its block), key, source, epoch, start (the piece's first word in the document) and length.
+    ``documents`` has key, source, size, source_size and target. ``spans`` has one row for each
+    piece of a document in a drawn block: shard, slot (of the block in its shard), offset (of the
+    piece in its block), key, source, epoch, start (the piece's first word in the document) and
+    length.
     """
 
     documents: DataFrame
@@ -75,7 +76,7 @@ def mix_sources(
     ``weigh`` gives the weight for a source column, in a table that has one row per source.
     """
     if volume < 0 or max_epochs <= 0 or block_length < 1 or blocks_per_shard < 1:
-        raise ValueError("The volume must not be negative, and epochs and lengths must be positive.")
+        raise ValueError("Epochs and lengths must be positive, and the volume not negative.")
     # A struct equals itself in joins even where the source is null.
     sizes = documents.select(
         row_key("source").alias("key"),
@@ -87,7 +88,8 @@ def mix_sources(
         F.sum("size").alias("source_size"), F.count("*").alias("source_documents")
     )
     sources = sources.withColumn("weight", weigh(F.col("stream.source")))
-    sources = materialize(_with_quotas(_with_targets(sources, volume, max_epochs), block_length), "targets")
+    sources = _with_quotas(_with_targets(sources, volume, max_epochs), block_length)
+    sources = materialize(sources, "targets")
 
     blocks = _pack(sizes, sources, block_length, seed)
     counts = _draw_counts(sources, blocks_per_shard, seed)
@@ -104,9 +106,8 @@ def mix_sources(
 def words_taken(mix: Mix) -> DataFrame:
     """Per document: doc_id, size, source_size, target, taken (repeats counted) and source."""
     taken = mix.spans.groupBy("key").agg(F.sum("length").alias("taken"))
-    return mix.documents.join(taken, "key", "left").select(
-        "key.doc_id", "size", "source_size", "target", F.nvl("taken", F.lit(0)).alias("taken"), "source"
-    )
+    listed = mix.documents.join(taken, "key", "left").fillna(0, "taken")
+    return listed.select("key.doc_id", "size", "source_size", "target", "taken", "source")
 
 
 def block_texts(mix: Mix, documents: DataFrame) -> DataFrame:
@@ -174,10 +175,11 @@ def _with_targets(sources: DataFrame, volume: float, max_epochs: float) -> DataF
     # Sources fill up in this order. Capping the right number of them leaves the highest rate.
     filling = Window.orderBy(F.try_divide(cap, weight), "stream")
     wanted = F.sum("source_size").over(everything) * float(volume)
-    open_weight = F.sum(F.when(usable, weight)).over(filling.rowsBetween(0, Window.unboundedFollowing))
-    rated = sources.withColumn("rate", F.try_divide(wanted - _sum_before(cap, filling), open_weight))
+    still_open = filling.rowsBetween(Window.currentRow, Window.unboundedFollowing)
+    open_weight = F.sum(F.when(usable, weight)).over(still_open)
+    rate = F.try_divide(wanted - _sum_before(cap, filling), open_weight)
     target = F.when(usable, F.least(cap, weight * F.max("rate").over(everything))).otherwise(0.0)
-    return rated.withColumn("target", target).drop("rate")
+    return sources.withColumn("rate", rate).withColumn("target", target).drop("rate")
 
 
 def _with_quotas(sources: DataFrame, block_length: int) -> DataFrame:

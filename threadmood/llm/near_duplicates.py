@@ -51,10 +51,11 @@ class Similarity:
 def group_near_duplicates(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """One row per input row: doc_id, n_shingles, component_id and kept.
 
-    ``component_id`` is the smallest id that links lead to, the row's own included, and the rows that
-    bear it are kept. Null texts and texts without words link to nothing. Repeated rows get equal
-    results, and rows that share an id go each by its own text. A row with a null id links like any
-    other, and is kept only if its group has no id at all. An empty table gives an empty result.
+    ``component_id`` is the smallest id that links lead to, the row's own included, and the rows
+    that bear it are kept. Null texts and texts without words link to nothing. Repeated rows get
+    equal results, and rows that share an id go each by its own text. A row with a null id links
+    like any other, and is kept only if its group has no id at all. An empty table gives an empty
+    result.
     """
     return _groups(documents, similarity).select("key.doc_id", "n_shingles", "component_id", "kept")
 
@@ -153,4 +154,5 @@ def _in_divided_buckets(suspects: DataFrame) -> DataFrame:
     """The node and root of whoever shares a bucket with a node of another root."""
     members = _buckets(suspects)
     divided = members.groupBy("bucket").agg((F.min("root") < F.max("root")).alias("divided"))
-    return join_totals(members, divided.where("divided"), "bucket").select("node", "root").distinct()
+    unsettled = join_totals(members, divided.where("divided"), "bucket")
+    return unsettled.select("node", "root").distinct()

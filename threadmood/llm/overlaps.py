@@ -15,7 +15,7 @@ from threadmood.llm.columns import join_totals
 
 
 def confirm(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs of ``node`` and ``partner`` whose full sets have this Jaccard similarity or more."""
+    """The pairs of ``node`` and ``partner`` whose full sets reach this Jaccard similarity."""
     partners = sets.select(F.col("node").alias("partner"), F.col("shingles").alias("theirs"))
     common = F.size(F.array_intersect("shingles", "theirs")).cast("long")
     both = F.size("shingles").cast("long") + F.size("theirs")

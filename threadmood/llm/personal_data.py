@@ -53,8 +53,8 @@ class SpanClassifier:
 
 def fit_span_classifier(documents: DataFrame) -> SpanClassifier:
     """Learn from all candidates of all texts. Copies of a candidate in its context count once."""
-    candidate = F.col("candidate")
-    found = use_all_cores(documents.select("text")).select(F.inline(labelers.candidates(whole_text())))
+    candidate, texts = F.col("candidate"), use_all_cores(documents.select("text"))
+    found = texts.select(F.inline(labelers.candidates(whole_text())))
     found = found.select(F.struct("kind", "value", "before", "after").alias("candidate")).distinct()
     combination = F.array_prepend(_evidence(candidate), _kind_number(candidate["kind"]))
     tally = sorted(found.select(combination.alias("seen")).groupBy("seen").count().collect())
@@ -94,8 +94,8 @@ def estimate_reliabilities(
 ) -> tuple[np.ndarray, np.ndarray]:
     """Each labeler's share of right votes, and each row's chance of being personal.
 
-    A row is a kind with one vote per labeler, and occurs ``counts`` times. Labelers are taken to err
-    independently (Dawid and Skene, 1979).
+    A row is a kind with one vote per labeler, and occurs ``counts`` times. Labelers are taken to
+    err independently (Dawid and Skene, 1979).
     """
     reliabilities = np.full(votes.shape[1], _PRIOR_RIGHT / _PRIOR_VOTES)
     prevalence = np.full(len(KINDS), 0.5)

@@ -71,12 +71,12 @@ def fit_quality_classifier(
     """Learn from ``labels``, a table of ``doc_id`` and ``quality``, which is 0 or 1.
 
     Beyond ``max_examples`` labels, a hash of the id chooses that many. Null ids and other qualities
-    are ignored. Copies of an example count once, and a null text is empty. If no example is labelled
-    0, every text scores 1; if all n are, 1 / (n + 1).
+    are ignored. Copies of an example count once, and a null text is empty. If no example is
+    labelled 0, every text scores 1; if all n are, 1 / (n + 1).
     """
     usable = labels.where(F.col("doc_id").isNotNull() & F.col("quality").isin(0, 1))
-    draw = F.xxhash64("doc_id", F.lit(seed))
-    chosen = usable.select("doc_id", "quality").orderBy(draw, "doc_id", "quality").limit(max_examples)
+    at_random = F.xxhash64("doc_id", F.lit(seed)), "doc_id", "quality"
+    chosen = usable.select("doc_id", "quality").orderBy(*at_random).limit(max_examples)
     examples = (
         documents.select("doc_id", "text")
         .join(broadcast_if_small(chosen, max_examples), "doc_id")
@@ -126,7 +126,10 @@ def _pooled(examples: DataFrame, word_vectors: WordVectors) -> tuple[np.ndarray,
     def pool(texts: pa.Array) -> pa.Array:
         return as_lists(np.column_stack(word_vectors.pool(texts)).round(6))
 
-    rows = examples.select(F.xxhash64("text").alias("draw"), "quality", pool("text").alias("pooled"))
+    rows = examples.select(
+        F.xxhash64("text").alias("draw"), "quality", pool("text").alias("pooled")
+    )
     table = rows.toArrow().sort_by([("draw", "ascending"), ("quality", "ascending")])
-    pooled = table["pooled"].combine_chunks().flatten().to_numpy().reshape(-1, 2 * HALF_DIMENSIONS + 1)
+    pooled = table["pooled"].combine_chunks().flatten().to_numpy()
+    pooled = pooled.reshape(-1, 2 * HALF_DIMENSIONS + 1)
     return pooled[:, :-1], pooled[:, -1], table["quality"].to_numpy()

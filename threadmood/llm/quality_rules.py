@@ -10,7 +10,7 @@ Words are runs of characters other than ASCII white space, and case matters.
 
 import math
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
@@ -27,7 +27,7 @@ DOMINANT_SHARE = 0.001
 MAX_COMMON_WORD_LENGTH = 5
 
 SYMBOLS = r"[#*$%&|<>]"
-# Small and caseless letters, capitals, digits, and the punctuation of prose. The rest is a class too.
+# Small and caseless letters, capitals, digits, and prose punctuation. The rest is a class too.
 CHARACTER_CLASSES = (
     r"[\p{Ll}\p{Lo}\p{Lm}\p{M}]",
     r"\p{L}",
@@ -102,9 +102,9 @@ def apply_rules(
     - ``character_distance`` and ``word_distance``: null where the text is too short to compare;
     - ``kept``: the base rules hold and no distance is too large.
 
-    A null text is empty, and fails. A document whose ``lang`` is null or has no reference is compared
-    with the nearest reference. Without any reference the base rules decide alone. Each row is judged
-    on its own, repeated or not.
+    A null text is empty, and fails. A document whose ``lang`` is null or has no reference is
+    compared with the nearest reference. Without any reference the base rules decide alone. Each row
+    is judged on its own, repeated or not.
     """
 
     def measure(found: Column) -> Column:
@@ -128,8 +128,9 @@ def apply_rules(
     n_words, word_bins = F.col("n_words"), max((len(r.common_words) for r in references), default=0)
     repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * n_words
     base_failed = (n_words < rules.min_words) | repetitive
+    class_bins, n_chars = len(CHARACTER_CLASSES), F.col("word_chars")
     odd_characters = too_far(
-        "character_distance", rules.max_character_distance, len(CHARACTER_CLASSES), F.col("word_chars")
+        "character_distance", rules.max_character_distance, class_bins, n_chars
     )
     odd_words = too_far("word_distance", rules.max_word_distance, word_bins, n_words)
     measured = with_fields(use_all_cores(documents), let(words(whole_text()), measure))
@@ -199,9 +200,8 @@ def _reference(row: Row) -> Reference:
 def _distances(
     found: Column, characters: Column, references: list[Reference], rules: Rules
 ) -> list[Column]:
-    everything = F.array(
-        *(F.struct(*(F.lit(value) for value in vars(each).values())).cast(_REFERENCE) for each in references)
-    ).cast(f"array<{_REFERENCE}>")
+    constants = [F.struct(*map(F.lit, astuple(each))).cast(_REFERENCE) for each in references]
+    everything = F.array(*constants).cast(f"array<{_REFERENCE}>")
     own = F.filter(everything, lambda reference: reference["lang"] == F.col("lang"))
     applicable = F.when(F.size(own) > 0, own).otherwise(everything)
 

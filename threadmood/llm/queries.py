@@ -1,8 +1,8 @@
 """Each operator applied to a whole corpus, with the settings that the pipeline uses too.
 
 A *corpus* is a folder of Parquet tables: ``documents`` (doc_id, text, lang, source, n_chars),
-``labels`` (doc_id, quality) and ``benchmark`` (item_id, text). Where something is learned, a part of
-the documents is held out, so that the result shows how well it generalises.
+``labels`` (doc_id, quality) and ``benchmark`` (item_id, text). Where something is learned, a part
+of the documents is held out, so that the result shows how well it generalises.
 """
 
 import os
@@ -79,7 +79,8 @@ def rule_verdicts(spark: SparkSession, corpus: str) -> DataFrame:
 def personal_data_spans(spark: SparkSession, corpus: str) -> DataFrame:
     """Where each text holds personal data, with counts and a digest of the strict rules' spans."""
     documents = read_table(spark, corpus, "documents")
-    found = personal_data.find_personal_data(documents, personal_data.fit_span_classifier(documents))
+    classifier = personal_data.fit_span_classifier(documents)
+    found = personal_data.find_personal_data(documents, classifier)
 
     def count(kind: str) -> Column:
         of_kind = F.filter("strict_spans", lambda span: span["kind"] == kind)
@@ -120,11 +121,12 @@ def token_lengths(spark: SparkSession, corpus: str, tokenizers: str | None = Non
 
 def plan_mix(documents: DataFrame) -> mixing.Mix:
     """The standard mix: one and a half times the corpus, and no source more than twice."""
-    return mixing.mix_sources(documents, mixing.cyclic_weights(SOURCE_WEIGHTS), MIX_VOLUME, MAX_EPOCHS)
+    weights = mixing.cyclic_weights(SOURCE_WEIGHTS)
+    return mixing.mix_sources(documents, weights, MIX_VOLUME, MAX_EPOCHS)
 
 
 def classify_quality(spark: SparkSession, corpus: str, documents: DataFrame) -> DataFrame:
-    """Add ``score`` and ``predicted`` by a classifier learned from the labelled part of a corpus."""
+    """Add ``score`` and ``predicted`` by a classifier learned from a corpus's labels."""
     labels = read_table(spark, corpus, "labels").where(~_held_out(2, of=4))
     classifier = fit_quality_classifier(read_table(spark, corpus, "documents"), labels)
     scored = score_quality(documents, classifier)

@@ -25,7 +25,7 @@ MAX_TABLE_SIZE = 1 << 22
 def lookup_table(shards: Sequence[int], size: int = TABLE_SIZE) -> list[int]:
     """The shard of each slot. The order in which the shards are given does not matter."""
     shards = sorted(set(shards))
-    if not 2 <= size <= MAX_TABLE_SIZE or any(size % d == 0 for d in range(2, math.isqrt(size) + 1)):
+    if size > MAX_TABLE_SIZE or not _is_prime(size):
         raise ValueError(f"The table size must be a prime up to {MAX_TABLE_SIZE}, not {size}.")
     if not 0 < len(shards) <= size:
         raise ValueError(f"A table of {size} slots cannot serve {len(shards)} shards.")
@@ -58,11 +58,15 @@ def group_by_shard(placed: DataFrame) -> DataFrame:
 
 
 def write_shards(placed: DataFrame, folder: str) -> DataFrame:
-    """Write one Parquet folder ``shard=N`` per shard that has rows, and return them as read back."""
+    """Write one Parquet folder ``shard=N`` per shard with rows, and return them as read back."""
     write_output(group_by_shard(placed), folder, "parquet", partitionBy="shard", compression="zstd")
     return placed.sparkSession.read.schema(placed.schema).parquet(folder)
 
 
+def _is_prime(number: int) -> bool:
+    return number > 1 and all(number % divisor for divisor in range(2, math.isqrt(number) + 1))
+
+
 def _preferences(shard: int, size: int) -> Iterator[int]:
     """All slots, from a start and by a stride that depend on the shard alone."""
     seed = int.from_bytes(hashlib.sha256(str(shard).encode()).digest())

@@ -41,7 +41,7 @@ def matches(text: Column, pattern: str) -> Column:
 
 
 def redact(text: Column, spans: Column) -> Column:
-    """The text with ``[KIND]`` in place of each span. Spans are ordered by start and may overlap."""
+    """The text with ``[KIND]`` in place of each span. Spans go by start, and may overlap."""
 
     def rebuild(characters: Column, covered: Column) -> Column:
         def between(start: Column, end: Column) -> Column:

@@ -126,7 +126,7 @@ class TokenCounter:
         is_cut[character_starts[1:][~self._can_join[numbers[:-1], numbers[1:]]]] = True
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut).astype(np.int32)
-        segments = pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
+        segments = pa.StringArray.from_buffers(len(cuts) - 1, *map(pa.py_buffer, (cuts, data)))
         return segments, np.diff(np.searchsorted(cuts, offsets))
 
     def _merge(self, segment: str) -> int:

@@ -23,7 +23,7 @@ from threadmood.llm.batches import GOLDEN, Words, as_lists, random_words, ranks_
 HALF_DIMENSIONS = 64
 _NONZERO_ENTRIES = 8
 
-# Small letters, capitals, digits, the punctuation of prose and non-ASCII bytes. Class 0 is the rest.
+# Small letters, capitals, digits, prose punctuation and non-ASCII bytes. Class 0 is the rest.
 _CLASS_MEMBERS = (
     string.ascii_lowercase.encode(),
     string.ascii_uppercase.encode(),
@@ -41,7 +41,7 @@ _SHAPES = math.prod(_TRAIT_VALUES)
 
 @dataclass(frozen=True)
 class WordVectors:
-    """Hashes of the vocabulary's words, and context vectors: first of shapes, then of those words."""
+    """The vocabulary as hashes, and context vectors: first of the shapes, then of its words."""
 
     vocabulary: np.ndarray
     contexts: np.ndarray
@@ -59,12 +59,13 @@ class WordVectors:
 
 
 def learn_word_vectors(texts: DataFrame, vocabulary_size: int = 2048) -> WordVectors:
-    """Find the most frequent words of the column ``text``, and add up the contexts of every type."""
+    """Find the most frequent words of the column ``text``, and add up each type's contexts."""
 
     def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch["text"], 4 << 20):
-                found, counts = np.unique(Words.of(batch["text"][part]).hashes(), return_counts=True)
+                hashes = Words.of(batch["text"][part]).hashes()
+                found, counts = np.unique(hashes, return_counts=True)
                 yield pa.record_batch({"word": found.view(np.int64), "n": counts})
 
     totals = texts.mapInArrow(count_words, "word bigint, n bigint").groupBy("word")
