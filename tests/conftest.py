@@ -17,6 +17,7 @@ def spark(tmp_path_factory):
         .config("spark.driver.memory", "3g")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
+        .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         # Results must depend neither on the session's zone nor on where Arrow batches end.
         .config("spark.sql.session.timeZone", "America/Los_Angeles")
@@ -51,6 +52,8 @@ def no_broadcast(configure):
 @pytest.fixture(scope="session")
 def sample_dump() -> str:
     """Some ten thousand comments with enough ratings to learn from."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds the sample dump sf0.01.")
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 

@@ -16,6 +16,11 @@ FALSE_TIME = 1_546_214_400
 RATINGS_HEADER = "Input_id,labeldem,labelgop,labeldjt"
 
 _TYPES = {"string": pa.string(), "int": pa.int32(), "bigint": pa.int64(), "double": pa.float64()}
+_RAW_FILES = {
+    "comment_lines": "comments.json.bz2",
+    "submission_lines": "submissions.json.bz2",
+    "label_lines": "ratings.csv",
+}
 _FILLER = "the a mayor tax road well dont and is not, vote. café a_b (so) b".split()
 _MOOD = {"1": ["great", "honest"], "-1": ["corrupt", "weak"], "0": ["today"]}
 _FLAIRS = [None, "", "Texas", "Texas", "New York", "Alaska", "texas", " New  York", "TX", "Kansas"]
@@ -86,6 +91,13 @@ def write_file(path: Path, rows: list[dict]) -> None:
     path.write_bytes(bz2.compress(content) if path.suffix == ".bz2" else content)
 
 
+def write_raw_files(folder: Path, dump: str) -> str:
+    """Write the delivery that a dump holds as tables of lines."""
+    for table, name in _RAW_FILES.items():
+        write_file(folder / name, pq.read_table(f"{dump}/{table}.parquet").to_pylist())
+    return str(folder)
+
+
 def saved_classifiers() -> dict[str, list[dict]]:
     """Classifiers for two targets, and a third that has intercepts only."""
     weights = {"": 0.31, "great": 1.13, "honest": 0.9, "corrupt": -1.21, "weak": -0.83, "a_b": 0.47}
@@ -132,6 +144,10 @@ def odd_tables() -> dict[str, list[dict]]:
         "forum_comments": comments + later + comments[::25] + [hot] * 20,
         "submissions": [*submissions, submissions[2], fetch(0, 6), fetch(3, 6) | {"title": "new"}],
         "hand_labels": ratings,
+        "rating_log": [
+            rating | {"rating_id": n, "rater_id": draw.choice([None, 1, 1, 2, n]), "rated_utc": n}
+            for n, rating in enumerate(ratings)
+        ],
         "comment_lines": lines(*delivered, *_ODD_LINES, *delivered[:5]),
         "submission_lines": lines(fetch(1, 8), fetch(4, 2), fetch(14, 8), *_ODD_LINES),
         "label_lines": lines(RATINGS_HEADER, "c1,1,0,-1", "", "c2,1", 'c3,"a,""b",, 1,x', '"",,,'),

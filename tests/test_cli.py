@@ -17,9 +17,9 @@ def shared_session(spark, monkeypatch):
     monkeypatch.setattr(cli, "start_session", lambda: spark)
 
 
-def filled_inbox(folder: Path, table: str, row: dict) -> str:
+def filled_inbox(folder: Path, table: str, *rows: dict) -> str:
     (folder / table).mkdir()
-    pq.write_table(forum.arrow_table(table, [row]), folder / table / "1.parquet")
+    pq.write_table(forum.arrow_table(table, list(rows)), folder / table / "1.parquet")
     return str(folder / table)
 
 
@@ -35,9 +35,13 @@ def test_a_result_can_be_saved(spark, odd_dump, tmp_path):
     assert_matches_sql(saved, audits_sql.FLAIR_AUDIT, odd_dump)
 
 
-def test_the_job_tells_what_it_wrote(odd_dump, tmp_path, capsys):
+def test_the_job_tells_what_it_wrote_and_feeds_queries(odd_dump, tmp_path, capsys):
     cli.main(["job", odd_dump, str(tmp_path)])
     assert capsys.readouterr().out.count("written") == 7
+    cli.main(["query", "rolling_sentiment", str(tmp_path)])
+    assert "2016-08-" in capsys.readouterr().out
+    with pytest.raises(SystemExit, match="rolling_sentiment"):
+        cli.main(["query", "rolling_sentiment", str(tmp_path), "--output", "elsewhere"])
 
 
 def test_deliveries_can_start_from_nothing(spark, odd_dump, tmp_path, capsys):
@@ -72,7 +76,8 @@ def test_each_kind_of_stream_shows_what_arrived(odd_dump, tmp_path, capsys, name
     arriving = forum.comment("newcomer", link_id="t3_s1")
     forum.write_file(tmp_path / "lines/1.json", forum.lines(arriving))
     comments = filled_inbox(tmp_path, "forum_comments", arriving)
-    ratings = filled_inbox(tmp_path, "hand_labels", {"input_id": "newcomer", "labeldjt": "1"})
+    rated = [{"input_id": "newcomer", "labeldjt": "1"}, *forum.odd_tables()["hand_labels"]]
+    ratings = filled_inbox(tmp_path, "hand_labels", *rated)
     options = ["--dump", odd_dump, "--ratings-inbox", ratings]
     if name == "refreshed-scores":
         cli.main(["stream", "retrain", ratings, str(tmp_path / "trainer"), *options])

@@ -3,21 +3,15 @@
 import csv
 from pathlib import Path
 
-import pyarrow.parquet as pq
 import pytest
 
 from tests import forum
-from tests.compare import assert_matches_sql, assert_rows, files_in, sql_rows
-from threadmood.plans import charts, job_sql, reports, scoring
-from threadmood.plans.job import run_job
+from tests.compare import assert_matches_sql, assert_rows, files_in, plan_of, sql_rows
+from threadmood.plans import charts, evaluation, job_sql, reports, scoring, trends
+from threadmood.plans.job import run_job, sentiment_job_all_targets
 from threadmood.plans.shared_sql import steps
 from threadmood.sources import raw_sql
-
-_RAW_FILES = {
-    "comment_lines": "comments.json.bz2",
-    "submission_lines": "submissions.json.bz2",
-    "label_lines": "ratings.csv",
-}
+from threadmood.sources.folders import HalfWrittenError
 
 
 def read_report(folder: Path) -> list[list[str]]:
@@ -27,9 +21,7 @@ def read_report(folder: Path) -> list[list[str]]:
 
 
 def test_a_first_run_trains_from_raw_files_and_a_second_reuses_all(spark, sample_dump, tmp_path):
-    for table, name in _RAW_FILES.items():
-        lines = pq.read_table(f"{sample_dump}/{table}.parquet").to_pylist()
-        forum.write_file(tmp_path / "in" / name, lines)
+    forum.write_raw_files(tmp_path / "in", sample_dump)
     output = tmp_path / "out"
     groups = run_job(spark, str(tmp_path / "in"), str(output)).groups().collect()
 
@@ -48,11 +40,57 @@ def test_a_first_run_trains_from_raw_files_and_a_second_reuses_all(spark, sample
         assert flagged == pytest.approx([flagged[0]] * 3)
         assert 0.02 < flagged[0] / sum(row.comments for row in days) < 0.9
 
-    reused = [path for path in output.iterdir() if not path.name.startswith("top_")]
+    reused = [path for path in output.iterdir() if not path.name.startswith(("top_", "_", "."))]
     before = [files_in(path) for path in reused]
     assert_rows(run_job(spark, str(tmp_path / "gone"), str(output)).groups(), groups)
+
+    # Further queries need only the output folder, and clean no comment again.
+    rolling = trends.rolling_sentiment(spark, str(output))
+    assert "regexp" not in plan_of(rolling) and "Join" not in plan_of(rolling)
+    dated = [(row.item, *row[3:]) for row in days if row.item not in (None, "2018-12-31")]
+    assert_rows(rolling.selectExpr("string(date)", "comments", "positive", "negative"), dated)
+    areas = evaluation.saved_model_auc(spark, str(output)).collect()
+    assert len(areas) == 2 and all(row.auc > 0.75 for row in areas)
     assert [files_in(path) for path in reused] == before
 
+    for table in "hand_labels", "classifiers/djt/saved_models.parquet":
+        Path(output, table, "_SUCCESS").unlink()
+        with pytest.raises(HalfWrittenError, match=table):
+            evaluation.saved_model_auc(spark, str(output))
+
+
+@pytest.mark.parametrize("table", ["saved_models", "saved_weights", "forum_comments"])
+def test_half_written_input_is_refused(spark, tmp_path, table):
+    dump = forum.write_dump(tmp_path / "in", **forum.odd_tables())
+    Path(dump, f"{table}.parquet").unlink()
+    Path(dump, f"{table}.parquet/_temporary").mkdir(parents=True)
+    with pytest.raises(HalfWrittenError, match=table):
+        run_job(spark, dump, str(tmp_path / "out"))
+    assert not list(tmp_path.glob("out/**/_SUCCESS"))
+
+
+def test_reports_without_a_classifier_are_made_again_with_one(spark, odd_dump, tmp_path):
+    dump = forum.write_dump(tmp_path / "in", **forum.odd_tables() | {"saved_models": []})
+    assert run_job(spark, dump, str(tmp_path)).reports().isEmpty()
+    assert reports.sentiment_by_day(spark, dump, str(tmp_path)).isEmpty()
+    assert not list(tmp_path.glob("*.csv/_SUCCESS"))
+    rerun = run_job(spark, dump, str(tmp_path), classifier_dir=odd_dump)
+    assert_matches_sql(rerun.reports(), job_sql.SENTIMENT_JOB_RERUN, odd_dump)
+    assert len(list(tmp_path.glob("*.csv/_SUCCESS"))) == 6
+
+
+def test_all_targets_from_end_to_end(spark, sample_dump, tmp_path):
+    groups = sentiment_job_all_targets(spark, sample_dump, str(tmp_path)).collect()
+    assert len(list(tmp_path.glob("**/*.csv/_SUCCESS"))) == 18
+    for target in "djt", "dem", "gop":
+        rated = {row.item: row for row in groups if row[:2] == (target, "rating")}
+        assert rated["1"].positive >= rated["0"].positive + 0.2
+        assert rated["-1"].negative >= rated["0"].negative + 0.2
+    days = [(row.target, row.item, *row[4:]) for row in groups if row.report == "time_data"]
+    assert_rows(trends.sentiment_by_target_and_day(spark, str(tmp_path)), days)
+    saved = str(tmp_path / "classifiers")
+    assert_rows(trends.sentiment_by_target_and_day(spark, sample_dump, saved), days)
+
 
 def test_a_restart_keeps_finished_outputs_and_completes_the_rest(spark, odd_dump, tmp_path):
     run_job(spark, odd_dump, str(tmp_path))
@@ -80,7 +118,7 @@ def test_a_sampled_run_is_never_mistaken_for_a_full_one(spark, odd_dump, tmp_pat
     sampled = sum(row.comments for row in groups if row.report == "time_data")
     assert sampled == scoring.score_comment_sample(spark, odd_dump).count() > 0
     full = run_job(spark, odd_dump, str(tmp_path))
-    assert full.actions["final_data"] == "kept"
+    assert full.kept == {"djt": {"final_data"}}
     assert_matches_sql(full.reports(), job_sql.SENTIMENT_JOB_RERUN, odd_dump)
 
 

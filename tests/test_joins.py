@@ -4,10 +4,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_rows, plan_of
-from threadmood.operators import prefilter
+from threadmood import runtime
 from threadmood.operators.examples import parsed_examples, weighted_examples
-from threadmood.operators.fetches import newer_fetches
-from threadmood.operators.joins import balanced_join, hot_keys
+from threadmood.operators.joins import balanced_join, hot_keys, narrowed
 
 
 def skewed(spark, rows: int, hot_key: str, column: str):
@@ -52,25 +51,17 @@ def test_other_kinds_of_join_are_refused(spark):
         balanced_join(rows, rows, "key", "full")
 
 
-@pytest.mark.parametrize("words", [prefilter.FILTER_WORDS, 2], ids=["roomy", "saturated"])
-def test_the_prefilter_never_changes_a_result(spark, no_broadcast, monkeypatch, words):
-    monkeypatch.setattr(prefilter, "FILTER_WORDS", words)
-    rows, others = skewed(spark, 3000, "x", "a"), skewed(spark, 300, "y", "b")
-    candidates = prefilter.possible_matches(rows, others, "key")
-    assert_rows(candidates.join(others, "key"), rows.join(others, "key"))
-    assert_rows(prefilter.without_matches(rows, others, "key"), rows.join(others, "key", "anti"))
+def test_thousands_of_keys_can_be_hot(spark, configure):
+    configure("spark.sql.shuffle.partitions", 1000)
+    rows = spark.range(0, 3_000_000, 1, 2).selectExpr("string(id % 1200) AS key")
+    assert len(hot_keys(rows, "key")) == 1200
 
 
-def test_the_prefilter_holds_back_nearly_all_rows_without_a_partner(spark, no_broadcast):
-    rows, others = (spark.range(n).select(F.col("id").cast("string")) for n in (100_000, 5000))
-    assert 5000 <= prefilter.possible_matches(rows, others, "id").count() < 5100
-
-
-def test_the_prefilter_comes_before_the_shuffle_of_an_anti_join(spark, no_broadcast):
-    rows, others = skewed(spark, 3000, "x", "a"), skewed(spark, 300, "y", "b")
-    plan = plan_of(prefilter.without_matches(rows, others, "key"))
-    _, below_the_join = plan.split("SortMergeJoin")
-    assert "BroadcastHashJoin" in below_the_join
+def test_without_size_estimates_every_table_counts_as_large(spark, monkeypatch):
+    monkeypatch.setattr(runtime, "_estimated_bytes", lambda plan: plan.noSuchMethod())
+    left, right = skewed(spark, 300, "2", "a"), skewed(spark, 30, "4", "b")
+    assert not runtime.fits_broadcast(right) and runtime.use_all_cores(left) is left
+    assert_rows(balanced_join(left, right, "key"), left.join(right, "key"))
 
 
 def test_copies_of_a_comment_and_of_its_rating_make_one_weighted_example(spark, no_broadcast):
@@ -81,11 +72,10 @@ def test_copies_of_a_comment_and_of_its_rating_make_one_weighted_example(spark,
     assert_rows(examples, [("hello !", 1, 10**10)])
 
 
-def test_a_small_delivery_filters_the_store_before_any_shuffle(spark):
-    fetches = ["string(id) AS id", "id AS retrieved_on"]
-    stored, delivered = (spark.range(size).selectExpr(*fetches) for size in (10**9, 10))
-    _, below_the_join = plan_of(newer_fetches(delivered, stored)).split("SortMergeJoin")
-    assert "LeftSemi, BuildRight" in below_the_join
+def test_a_few_keys_narrow_a_large_table_without_a_shuffle(spark):
+    stored, wanted = (spark.range(size).selectExpr("string(id) AS id") for size in (10**9, 10))
+    assert "LeftSemi, BuildRight" in plan_of(narrowed(stored, wanted))
+    assert narrowed(stored, stored) is stored
 
 
 def test_the_examples_of_a_much_rated_comment_are_parsed_in_many_tasks(spark, configure):

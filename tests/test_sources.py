@@ -12,6 +12,7 @@ from tests.compare import assert_matches_sql, assert_rows, files_in
 from threadmood.runtime import small_table
 from threadmood.sources import folders, raw, raw_sql
 from threadmood.sources.csv_reports import read_csv, write_csv
+from threadmood.sources.partitioned import FOLDERS_PER_PARTITION, PartitionedTable, id_range
 
 _RATINGS_ALL_GOOD = f"SELECT *, NULL::VARCHAR AS bad_line FROM ({raw_sql.INGEST_LABELS})"
 
@@ -134,5 +135,38 @@ def test_a_half_written_table_is_set_aside_and_a_complete_one_kept(spark, tmp_pa
 
 def test_work_folders_lie_in_the_shared_checkpoint_folder(spark):
     first, second = (folders.work_folder(spark, "test") for _ in range(2))
-    shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    assert first != second and first.startswith(shared)
+    assert first != second and first.startswith(spark.conf.get("spark.checkpoint.dir"))
+
+
+@pytest.mark.parametrize(
+    ("files", "half_written"),
+    [
+        (["part-0000.parquet", "part-0001.parquet"], False),
+        (["part-00000-1f-c000.snappy.parquet", "_SUCCESS"], False),
+        (["part-00000-1f-c000.snappy.parquet"], True),
+        (["part-0000.parquet", "_temporary"], True),
+        ([], True),
+    ],
+)
+def test_a_stopped_write_is_told_from_another_tools_folder(spark, tmp_path, files, half_written):
+    for name in files:
+        (tmp_path / name).touch()
+        assert not folders.is_half_written(spark, str(tmp_path / name))
+    assert folders.is_half_written(spark, str(tmp_path)) == half_written
+
+
+def test_many_appends_leave_each_range_in_few_folders(spark, tmp_path):
+    schema = "id string, batch int"
+    table, rows = PartitionedTable(spark, str(tmp_path), schema, id_range()), []
+    for batch in range(3 * FOLDERS_PER_PARTITION):
+        added = [(f"busy{batch:04}", batch), (f"{batch}0000", batch)]
+        for _ in range(2):
+            table.append(small_table(spark, added, schema), batch)
+        rows += added
+        assert max(map(len, table.layout().values())) <= FOLDERS_PER_PARTITION
+    assert_rows(table.read(), rows)
+    assert_rows(table.read(version=9), rows[:20])
+
+    # One junk id opens one more range, not everything between it and the others.
+    wanted = table.partitions_of(small_table(spark, [("50001", 0), ("~junk~", 0)], schema))
+    assert len(table.read(wanted).inputFiles()) == 1

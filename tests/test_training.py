@@ -8,11 +8,14 @@ import pytest
 
 from tests import forum
 from tests.compare import assert_rows, files_in, pairwise_auc, sql_rows
+from threadmood.functions import draws
+from threadmood.operators import fitting
 from threadmood.operators.classifiers import Classifiers
 from threadmood.operators.fitting import TrainingData, run_trials
 from threadmood.operators.training import final_trials, fold_trials, mean_fold_auc
 from threadmood.plans import experiments, features, scoring, training
 from threadmood.plans.shared_sql import IS_DATED, STEPS
+from threadmood.runtime import small_table
 from threadmood.sources.dump import Dump
 
 _EXAMPLES = f"""WITH {STEPS}
@@ -66,6 +69,19 @@ def examples(spark, odd_dump):
     return Examples(spark, odd_dump)
 
 
+@pytest.fixture
+def written(monkeypatch) -> list[str]:
+    """The purpose of each table that fitting has written during the test."""
+    purposes, materialize = [], fitting.materialize
+
+    def record(rows, purpose: str):
+        purposes.append(purpose)
+        return materialize(rows, purpose)
+
+    monkeypatch.setattr(fitting, "materialize", record)
+    return purposes
+
+
 def test_converged_weights_are_the_exact_minimum(spark, odd_dump, examples):
     rows = experiments.converged_model_weights(spark, odd_dump).collect()
     terms = [None, *examples.terms[examples.known(examples.everything)]]
@@ -101,8 +117,11 @@ def test_training_cross_validates_saves_and_is_then_skipped(spark, odd_dump, exa
     assert files_in(tmp_path) == saved
 
 
-def test_tuning_saves_the_strength_that_validates_best(spark, odd_dump, examples, tmp_path):
+def test_tuning_saves_the_strength_that_validates_best(
+    spark, odd_dump, examples, tmp_path, written
+):
     rows = training.tune_regularization(spark, odd_dump, str(tmp_path)).collect()
+    assert written.count("features") == 1
     saved = Classifiers.load(spark, str(tmp_path)).weights.orderBy("term").toPandas()
     best = {}
     for polarity in examples.labels:
@@ -130,8 +149,9 @@ def test_tuning_saves_the_strength_that_validates_best(spark, odd_dump, examples
         assert unlimited[polarity].weights == pytest.approx(weights[1:], abs=1e-3)
 
 
-def test_the_backtest_knows_only_the_past(spark, odd_dump, examples):
+def test_the_backtest_knows_only_the_past(spark, odd_dump, examples, written):
     rows = experiments.monthly_backtest(spark, odd_dump).collect()
+    assert written.count("features") == 1
     assert sorted(row.month for row in rows) == sorted(["2016-09", "2016-10", "2016-11"] * 2)
     for row in rows:
         past, present = examples.months < row.month, examples.months == row.month
@@ -145,25 +165,81 @@ def test_the_backtest_knows_only_the_past(spark, odd_dump, examples):
 def test_the_learning_curve_ends_at_the_whole_half(spark, odd_dump, examples):
     rows = sorted(experiments.learning_curve(spark, odd_dump).collect())
     half = examples.folds >= 0
+    ids = small_table(spark, [(name,) for name in examples.ids], "id string")
+    places = np.ravel(ids.selectExpr(draws.uniform("id", "learning curve")).collect())
     for polarity in examples.labels:
         quarter, middle, whole = (row for row in rows if row.polarity == polarity)
         assert 0 < quarter.train_rows < middle.train_rows < whole.train_rows == half.sum()
-        assert whole.test_auc == pytest.approx(examples.auc(polarity, half, ~half), abs=0.005)
+        for row in quarter, middle, whole:
+            subset = half & (100 * places < row.train_pct)
+            assert row.train_rows == subset.sum()
+            assert row.test_auc == pytest.approx(examples.auc(polarity, subset, ~half), abs=0.005)
 
 
-def test_a_score_that_gives_the_label_away_shows_as_a_gain(spark, tmp_path):
+@pytest.mark.parametrize("telling", ["comment", "submission"])
+def test_a_score_that_gives_the_label_away_shows_as_a_gain(spark, tmp_path, telling):
     stances = {str(number): [-1, 1][number % 2] for number in range(80)}
+    votes = {kind: 50 * (kind == telling) for kind in ("comment", "submission")}
+    # Only the latest fetch of a submission has the telling score.
+    fetches = [(sign, time) for sign in (-1, 1) for time in (1, 3, 2)]
     dump = forum.write_dump(
         tmp_path,
-        forum_comments=[forum.comment(name, score=50 * sign) for name, sign in stances.items()],
+        forum_comments=[
+            forum.comment(name, score=votes["comment"] * sign, link_id=f"t3_{sign}")
+            for name, sign in stances.items()
+        ],
+        submissions=[
+            forum.submission(
+                str(sign), score=votes["submission"] * sign * (at == 3), retrieved_on=at
+            )
+            for sign, at in fetches
+        ],
         hand_labels=[{"input_id": name, "labeldjt": str(sign)} for name, sign in stances.items()],
     )
-    areas = {"terms": 0.5, "terms_submission_score": 0.5, "terms_comment_score": 1.0}
+    areas = {"terms": 0.5} | {f"terms_{kind}_score": 1.0 if votes[kind] else 0.5 for kind in votes}
     trials = [(name, 80, auc, auc - 0.5) for name, auc in areas.items()]
     expected = [(polarity, *trial) for polarity in ("pos", "neg") for trial in trials]
     assert_rows(experiments.score_feature_trial(spark, dump), expected)
 
 
+def test_fresh_scores_follow_the_ratings_and_the_saved_flags(spark, sample_dump):
+    scored = training.train_and_score_comments(spark, sample_dump).toPandas()
+    labels = features.training_set(spark, sample_dump).drop("split_ngrams").toPandas()
+    rated = scored.merge(labels, left_on="id", right_on="comment_id")
+    changes = training.retrained_model_changes(spark, sample_dump).drop("month").toPandas()
+    for polarity, label in ("pos", "positive"), ("neg", "negative"):
+        probability = f"{polarity}_probability"
+        assert scored[probability].mean() == pytest.approx(labels[label].mean(), abs=0.08)
+        assert pairwise_auc(rated[probability].to_numpy(), rated[label].to_numpy()) >= 0.75
+        total = changes.groupby("polarity").sum().loc[polarity]
+        still_flagged = 1 - total.lost / total.old_flagged
+        assert still_flagged >= total.gained / (total.comments - total.old_flagged) + 0.2
+
+
+@pytest.mark.parametrize("old_is_perfect", [False, True])
+def test_new_classifiers_serve_only_if_both_do_better(spark, tmp_path, old_is_perfect):
+    stances = [("1", "great"), ("-1", "weak"), ("0", "today")]
+    stored = [(f"s{n}", *stances[n % 3]) for n in range(90)]
+    delivered = [(f"d{n}", *stances[n % 3]) for n in range(6)] + [("s0", "-1", "great")]
+    old = forum.saved_classifiers() | ({} if old_is_perfect else {"saved_weights": []})
+    dump = forum.write_dump(
+        tmp_path / "dump",
+        forum_comments=[forum.comment(name, body) for name, _, body in stored],
+        hand_labels=[{"input_id": name, "labeldjt": label} for name, label, _ in stored],
+        comment_lines=forum.lines(*(forum.comment(name, body) for name, _, body in delivered)),
+        label_lines=forum.lines(*(f"{name},,,{label}" for name, label, _ in delivered * 2)),
+        **old,
+    )
+    registry, old_auc = str(tmp_path / "registry"), 1.0 if old_is_perfect else 0.5
+    expected = [(each, 90, 12, 4, old_auc, 1.0, not old_is_perfect, 1.0) for each in ("pos", "neg")]
+    assert_rows(training.promote_retrained_models(spark, dump, registry), expected)
+    assert Classifiers.load(spark, registry, targets=None).targets == ["dem", "djt", "gop"]
+
+    Path(registry, "version=1/saved_models.parquet/_SUCCESS").unlink(missing_ok=old_is_perfect)
+    in_service, saved = (Classifiers.load(spark, folder) for folder in (registry, dump))
+    assert in_service.fingerprint == saved.fingerprint
+
+
 def test_flag_changes_add_up_to_both_scorings(spark, odd_dump):
     changes = training.retrained_model_changes(spark, odd_dump).collect()
     assert all(row.new_flagged == row.old_flagged + row.gained - row.lost for row in changes)
@@ -178,9 +254,11 @@ def test_flag_changes_add_up_to_both_scorings(spark, odd_dump):
             assert sum(row.comments for row in months) == len(scored)
 
 
-def test_all_targets_beat_chance_and_a_restart_trains_the_rest(spark, sample_dump, tmp_path):
+def test_all_targets_beat_chance_and_a_restart_trains_the_rest(
+    spark, sample_dump, tmp_path, written
+):
     first = training.train_all_targets(spark, sample_dump, str(tmp_path)).collect()
-    assert len(first) == 6
+    assert len(first) == 6 and written.count("features") == 1
     assert all((0.7 if row.target == "djt" else 0.58) < row.test_auc < 0.92 for row in first)
     Path(tmp_path, "dem/saved_models.parquet/_SUCCESS").unlink()
     finished = files_in(tmp_path / "djt"), files_in(tmp_path / "gop")

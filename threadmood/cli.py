@@ -9,11 +9,11 @@ from importlib import import_module
 from pyspark.sql import DataFrame, SparkSession
 
 from threadmood import plans
+from threadmood.functions.ratings import MAIN_TARGET, TARGETS
 from threadmood.operators.classifiers import Classifiers
-from threadmood.operators.current import CurrentTables
+from threadmood.plans.deliveries import run_delivery
 from threadmood.plans.job import run_job
 from threadmood.runtime import start_session
-from threadmood.sources import raw
 from threadmood.sources.dump import Dump
 from threadmood.streaming import learning, records, sentiment
 from threadmood.streaming.base import StreamJob, arriving_lines, arriving_rows
@@ -47,6 +47,8 @@ def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     """The queries of :mod:`threadmood.plans`: whatever needs only a session and a dump."""
     found = {}
     for entry in pkgutil.iter_modules(plans.__path__, f"{plans.__name__}."):
+        if entry.name.endswith("_sql"):
+            continue
         for name, function in inspect.getmembers(import_module(entry.name), inspect.isfunction):
             parameters = inspect.signature(function).parameters.values()
             needed = [each.name for each in parameters if each.default is each.empty]
@@ -62,8 +64,13 @@ def _list(_: argparse.Namespace) -> None:
 
 
 def _query(options: argparse.Namespace) -> None:
-    """Run one query over a dump, and show its first rows or store all of them."""
-    result = named_queries()[options.name](start_session(), options.dump)
+    """Run one query over a dump or a job's folder, and show its first rows or store all of them."""
+    query = named_queries()[options.name]
+    folders = {"output_dir": options.output, "classifier_dir": options.classifiers}
+    given = {name: folder for name, folder in folders.items() if folder}
+    if not given.keys() <= inspect.signature(query).parameters.keys():
+        raise SystemExit(f"The query {options.name} does not take these folders.")
+    result = query(start_session(), options.dump, **given)
     if options.save:
         result.write.parquet(options.save)
     else:
@@ -72,24 +79,27 @@ def _query(options: argparse.Namespace) -> None:
 
 def _job(options: argparse.Namespace) -> None:
     """Load, train, score and write the six reports, skipping the stages that are complete."""
-    run_job(start_session(), options.input, options.output, options.sample).outputs().show()
+    run = run_job(
+        start_session(),
+        options.input,
+        options.output,
+        options.sample,
+        targets=options.targets,
+        classifier_dir=options.classifiers,
+        train=options.train,
+    )
+    for target in options.targets:
+        print(target)
+        run.outputs(target).show()
 
 
 def _merge(options: argparse.Namespace) -> None:
-    """Merge a folder of raw comment and submission files into the current tables."""
-    spark = start_session()
-    sources = (raw.COMMENTS, raw.SUBMISSIONS)
-    delivered = [each for each in sources if raw.delivered_files(spark, each, options.delivery)]
-    if not delivered:
-        raise SystemExit(f"{options.delivery} holds no comment or submission files.")
-    tables = CurrentTables(spark, options.tables)
-    if options.dump:
-        tables.start_from({each: Dump(spark, options.dump).table(each.table) for each in sources})
-    tables.merge({each: raw.read_raw(spark, each, options.delivery) for each in delivered})
-    tables.refresh_final_data()
-    if options.classifiers:
-        days = tables.refresh_day_report(Classifiers.load(spark, options.classifiers))
-        days.orderBy("date", ascending=False).show(_SHOWN_ROWS)
+    """Merge raw comment and submission files into a job's folder, and update its reports."""
+    folders = options.delivery, options.job, options.dump, options.classifiers
+    reports = run_delivery(start_session(), *folders)
+    if reports is not None:
+        days = reports.where("report = 'time_data'").drop("report", "title")
+        days.orderBy("item", ascending=False).show(_SHOWN_ROWS)
 
 
 def _stream(options: argparse.Namespace) -> None:
@@ -137,19 +147,24 @@ def _parser() -> argparse.ArgumentParser:
     job.add_argument("input", help="folder with raw files or stored tables")
     job.add_argument("output", help="folder for Parquet copies, classifiers and reports")
     job.add_argument("--sample", type=float, help="score only this fraction of the comments")
+    job.add_argument("--targets", nargs="+", choices=TARGETS, default=[MAIN_TARGET])
+    job.add_argument("--classifiers", help="saved classifiers, if not those in the input")
+    job.add_argument("--train", action="store_true", help="ignore classifiers in the input")
 
     command("list", _list)
 
     query = command("query", _query)
     query.add_argument("name", choices=named_queries(), metavar="name", help="see the list command")
-    query.add_argument("dump", help="folder with stored tables")
+    query.add_argument("dump", help="folder with stored tables, or the output folder of a job")
+    query.add_argument("--output", help="folder for the reports or classifiers that it writes")
+    query.add_argument("--classifiers", help="for sentiment_by_target_and_day: saved classifiers")
     query.add_argument("--save", help="new folder for the result as Parquet")
 
     merge = command("merge", _merge)
     merge.add_argument("delivery", help="folder with raw files")
-    merge.add_argument("tables", help="folder of the current tables")
-    merge.add_argument("--dump", help="stored tables to start from, if there are no current ones")
-    merge.add_argument("--classifiers", help="saved classifiers, to keep a day report current too")
+    merge.add_argument("job", help="the output folder of a job, or a new folder")
+    merge.add_argument("--dump", help="stored tables to start from, if no job has run there")
+    merge.add_argument("--classifiers", help="saved classifiers, if not those of the job or dump")
 
     stream = command("stream", _stream)
     stream.add_argument("name", choices=_STREAM_NEEDS)

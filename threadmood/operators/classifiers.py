@@ -13,10 +13,14 @@ from functools import cached_property, reduce
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from threadmood.functions.ratings import MAIN_TARGET, POLARITIES
+from threadmood.functions.ratings import MAIN_TARGET, POLARITIES, TARGETS
 from threadmood.operators.term_weights import TermWeights
 from threadmood.sources.dump import Dump
-from threadmood.sources.folders import is_complete, set_aside, write_table
+from threadmood.sources.folders import HalfWrittenError, exists, is_complete, set_aside, write_table
+from threadmood.sources.versions import NO_VERSION, complete_versions, version_path
+
+# Where a job's folder holds the classifiers that it trained.
+TRAINED = "classifiers"
 
 # A comment is flagged when its probability is strictly above the polarity's threshold.
 THRESHOLDS = {"pos": 0.2, "neg": 0.25}
@@ -40,10 +44,40 @@ class Classifiers:
     def load(
         cls, spark: SparkSession, folder: str, targets: Sequence[str] | None = (MAIN_TARGET,)
     ) -> Classifiers:
-        """Those of the given targets that are saved in a folder. None stands for all targets."""
-        saved = Dump(spark, folder)
+        """Those of the given targets that :meth:`find` finds. None stands for all targets.
+
+        Half-written classifiers are refused.
+        """
+        found = [Dump(spark, each) for each in cls.find(spark, folder, targets) or [folder]]
         wanted = F.lit(True) if targets is None else F.col("target").isin(list(targets))
-        return cls(*(saved.table(name).where(wanted) for name in ("saved_models", "saved_weights")))
+
+        def table(name: str) -> DataFrame:
+            return reduce(DataFrame.union, [each.table(name) for each in found]).where(wanted)
+
+        for saved in found:
+            if saved.holds("saved_weights") and not saved.holds("saved_models"):
+                raise HalfWrittenError(saved.folder)
+        return cls(table("saved_models"), table("saved_weights"))
+
+    @classmethod
+    def find(
+        cls, spark: SparkSession, folder: str, targets: Sequence[str] | None = None
+    ) -> list[str]:
+        """The folders of the classifiers that a folder stands for.
+
+        It may hold them itself, be a registry of published versions, hold one folder per target, or
+        be the folder of a job.
+        """
+        own = Dump(spark, folder)
+        if own.holds("saved_models") or own.holds("saved_weights"):
+            return [folder]
+        if (version := cls.newest_published(spark, folder)) != NO_VERSION:
+            return [version_path(folder, version)]
+        for used in own.inputs().get("classifiers"), f"{folder}/{TRAINED}":
+            if used and exists(spark, used):
+                return cls.find(spark, used, targets)
+        by_target = [f"{folder}/{target}" for target in targets or TARGETS]
+        return [each for each in by_target if exists(spark, each)]
 
     @classmethod
     def side_by_side(cls, **pairs: Classifiers) -> Classifiers:
@@ -63,6 +97,24 @@ class Classifiers:
         """Whether :meth:`save` has finished in the folder."""
         return is_complete(spark, Dump(spark, folder).path("saved_models"))
 
+    @staticmethod
+    def newest_published(spark: SparkSession, registry: str) -> int:
+        """The last version in a registry that is saved completely: the one in service."""
+        return max(complete_versions(spark, registry, "*/saved_models.parquet"), default=NO_VERSION)
+
+    def publish(self, registry: str) -> None:
+        """Put these classifiers into service. Until all is written, the earlier ones stay so."""
+        in_service = self.newest_published(self.models.sparkSession, registry)
+        self.save(version_path(registry, in_service + 1))
+
+    def updated(self, newer: Classifiers) -> Classifiers:
+        """These classifiers, with newer ones in place of those for the same targets."""
+        stays = ~F.col("target").isin(newer.targets)
+        return Classifiers(
+            self.models.where(stays).unionByName(newer.models),
+            self.weights.where(stays).unionByName(newer.weights),
+        )
+
     def save(self, folder: str) -> None:
         """Write both tables in place of earlier ones.
 
@@ -73,6 +125,11 @@ class Classifiers:
         write_table(self.weights, saved.path("saved_weights"))
         write_table(self.models, saved.path("saved_models"))
 
+    @property
+    def targets(self) -> list[str]:
+        """The targets that have classifiers, in order."""
+        return [model.target for model in self._intercepts]
+
     @cached_property
     def fingerprint(self) -> str:
         """A short text that changes when any intercept, term or weight does."""
@@ -100,7 +157,7 @@ class Classifiers:
     @cached_property
     def _term_weights(self) -> TermWeights:
         """One column per target and polarity, so that a single lookup serves all classifiers."""
-        targets = [model.target for model in self._intercepts]
+        targets = self.targets
         numbered = self.weights.withColumn("n", F.array_position(F.lit(targets), F.col("target")))
         columns = {
             f"{each}_{number}": f"if(n = {number}, {each}_weight, 0)"

@@ -8,10 +8,12 @@ from __future__ import annotations
 import math
 from collections.abc import Hashable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
+from functools import cached_property
 
 import numpy as np
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.feature import ElementwiseProduct, VectorAssembler
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
@@ -33,10 +35,14 @@ _GRADIENTS_PER_MERGE = 16
 
 @dataclass(frozen=True)
 class TrainingData:
-    """Weighted examples, which should lie in a written table, and the vocabulary to use."""
+    """Weighted examples, which should lie in a written table, and the vocabulary to use.
+
+    ``teaching`` is an SQL condition for the examples that any trial may learn from.
+    """
 
     examples: DataFrame
     vocabulary: Lexicon
+    teaching: str = "half = 'train'"
 
     @classmethod
     def of(
@@ -52,6 +58,13 @@ class TrainingData:
         stored = materialize(examples.withColumns(split), "examples")
         return cls(stored, fit_vocabulary(count_terms(stored)))
 
+    @cached_property
+    def vectors(self) -> DataFrame:
+        """The teaching examples with their ``features``, written once for all trials."""
+        features = self.vocabulary.presence_vector(F.col("parsed"))
+        taught = self.examples.where(self.teaching).withColumn("features", features)
+        return materialize(taught.drop("parsed"), "features")
+
     def count(self, targets: Sequence[str] = (MAIN_TARGET,)) -> tuple[int, dict[tuple, int]]:
         """The number of examples, and of those with label 1 by target and polarity."""
         labels = [(target, each) for target in targets for each in POLARITIES]
@@ -69,7 +82,8 @@ class Trial:
 
     It minimises the mean log loss plus ``strength / 2`` times the sum of each squared weight times
     its feature's sample variance. The intercept is free. ``extra`` names a numeric column that
-    serves as one more feature, after the terms.
+    serves as one more feature, after the terms. ``term_mask`` says which terms of the vocabulary
+    it may use, if not all.
     """
 
     label: str
@@ -79,6 +93,7 @@ class Trial:
     max_iterations: int = 10
     tolerance: float = 1e-6
     extra: str | None = None
+    term_mask: np.ndarray | None = None
 
 
 @dataclass(frozen=True, eq=False)
@@ -97,10 +112,7 @@ class Fit:
 
 def run_trials(data: TrainingData, trials: Mapping[Hashable, Trial]) -> dict[Hashable, Fit]:
     """Fit the trials side by side with MLlib, and give each the ROC area of its judging rows."""
-    listed = list(trials.values())
-    features = data.vocabulary.presence_vector(F.col("parsed"))
-    needed = data.examples.where(_any_of(trial.learn_from for trial in listed))
-    vectors = materialize(needed.withColumn("features", features).drop("parsed"), "features")
+    listed, vectors = list(trials.values()), data.vectors
     sizes = _subset_sizes(vectors, listed)
     fits = run_concurrently(
         vectors.sparkSession,
@@ -133,6 +145,10 @@ def _fit(vectors: DataFrame, trial: Trial, size: Row | None, terms: int) -> Fit:
 
     tasks = 2 + size.rows // _ROWS_PER_TASK
     rows = vectors.where(trial.learn_from).coalesce(tasks)
+    if trial.term_mask is not None and not trial.term_mask.all():
+        mask = Vectors.dense(trial.term_mask.astype(float))
+        masking = ElementwiseProduct(scalingVec=mask, inputCol="unmasked", outputCol="features")
+        rows = masking.transform(rows.withColumnRenamed("features", "unmasked"))
     if trial.extra:
         assembler = VectorAssembler(inputCols=["terms", trial.extra], outputCol="features")
         rows = assembler.transform(rows.withColumnRenamed("features", "terms"))

@@ -5,11 +5,10 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from threadmood.operators.prefilter import possible_matches
 from threadmood.runtime import fits_broadcast, run_concurrently, small_table
 
-# Keys beyond this many are joined like any other key. Each holds under a thousandth of the rows.
-MAX_HOT_KEYS = 1000
+# A key is hot if it would fill more than one of so many equal parts of a shuffle partition.
+_PARTS_PER_PARTITION = 4
 
 _SAMPLE_FRACTION = 0.02
 _MIN_SAMPLED_ROWS = 10
@@ -21,7 +20,6 @@ def balanced_join(
     key: str,
     how: str = "inner",
     left_keys: DataFrame | None = None,
-    selective: bool = False,
 ) -> DataFrame:
     """An ``inner`` or ``left`` join on a text column that both sides have.
 
@@ -30,8 +28,7 @@ def balanced_join(
     finds the hot keys. It affects how the work is divided, never the result.
 
     ``left_keys`` is sampled in place of ``left``: a frame with much the same keys that is cheaper
-    to compute, such as the left table before its text is filtered. An inner join is ``selective``
-    if most left rows have no partner. Those are then dropped before the shuffle.
+    to compute, such as the left table before its text is filtered.
     """
     if how not in ("inner", "left"):
         raise ValueError(f"A balanced join is 'inner' or 'left', not {how!r}.")
@@ -42,16 +39,27 @@ def balanced_join(
     if how == "left":
         # Left rows must not be repeated, and null keys need spreading even if no other key is hot.
         return _salted_join(left, right, key, how, hot_keys(sampled_left, key), {})
-    if selective:
-        left, sampled_left = (possible_matches(side, right, key) for side in (left, sampled_left))
     sides = [sampled_left, right]
     hot = run_concurrently(left.sparkSession, lambda side: hot_keys(side, key), sides)
     return _salted_join(left, right, key, how, *hot) if any(hot) else left.join(right, key)
 
 
+def narrowed(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """Spare a large table most of a coming shuffle, if the keys wanted of it can be broadcast.
+
+    ``keys`` has just the key column. Rows with other keys may or may not be dropped.
+    """
+    if fits_broadcast(rows) or not fits_broadcast(keys):
+        return rows
+    return rows.join(keys, keys.columns, "left_semi")
+
+
 def hot_keys(rows: DataFrame, key: str) -> dict[str, int]:
-    """The keys that would fill over a quarter of a shuffle partition, and the parts each needs."""
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    """All keys that would fill over a quarter of a shuffle partition, and the parts each needs.
+
+    There cannot be more such keys than there are quarters.
+    """
+    parts = _PARTS_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     counts = (
         rows.select(key)
         .dropna()
@@ -60,10 +68,10 @@ def hot_keys(rows: DataFrame, key: str) -> dict[str, int]:
         .agg(F.count("*").alias("rows"))
         .where(F.col("rows") >= _MIN_SAMPLED_ROWS)
         .orderBy(F.desc("rows"))
-        .take(MAX_HOT_KEYS + 1)
+        .take(parts + 1)
     )
     sampled = dict(counts)
-    rows_per_part = max(sampled.pop(None, 0) / partitions / 4, _MIN_SAMPLED_ROWS)
+    rows_per_part = max(sampled.pop(None, 0) / parts, _MIN_SAMPLED_ROWS)
     return {hot: math.ceil(n / rows_per_part) for hot, n in sampled.items() if n > rows_per_part}
 
 

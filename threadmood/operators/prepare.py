@@ -4,14 +4,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from threadmood.functions import markers, ngrams, text
-from threadmood.operators.joins import balanced_join
-from threadmood.operators.prefilter import possible_matches
-from threadmood.runtime import fits_broadcast, use_all_cores
-
-FINAL_DATA_SCHEMA = (
-    "id string, created_utc bigint, author_flair_text string, comment_score int, "
-    "split_ngrams array<string>, submission_id string, title string, submission_score int"
-)
+from threadmood.operators.joins import balanced_join, narrowed
+from threadmood.runtime import use_all_cores
+
 COMMENT_COLUMNS = ("id", "created_utc", "author_flair_text", "comment_score")
 SUBMISSION_COLUMNS = ("submission_id", "title", "submission_score")
 
@@ -65,9 +60,7 @@ def submission_copies(submissions: DataFrame, *fields: str) -> DataFrame:
 
 def submissions_for(rows: DataFrame, submissions: DataFrame) -> DataFrame:
     """The submissions that a small batch of rows may link to, so that not all are shuffled."""
-    if fits_broadcast(submissions):
-        return submissions
-    return possible_matches(submissions, rows.selectExpr("submission_id AS id"), "id")
+    return narrowed(submissions, rows.selectExpr("submission_id AS id"))
 
 
 def join_by_submission(
@@ -82,11 +75,17 @@ def join_by_submission(
 
 
 def build_final_data(comments: DataFrame, submissions: DataFrame) -> DataFrame:
-    """One row per kept comment and stored fetch of its submission, with the comment's terms.
+    """One row per kept comment and stored fetch of its submission, with the comment's terms."""
+    return with_terms(matched_comments(comments, submissions))
 
-    Terms take six times the space of the text, so they are made after the shuffle.
-    """
+
+def matched_comments(comments: DataFrame, submissions: DataFrame) -> DataFrame:
+    """The rows of :func:`build_final_data`, with the ``parsed`` text in place of its terms."""
     rows = scorable(comments).select(*COMMENT_COLUMNS, "parsed", "submission_id")
-    return join_by_submission(rows, submission_fields(submissions), comments).select(
-        *COMMENT_COLUMNS, ngrams.terms(F.col("parsed")).alias("split_ngrams"), *SUBMISSION_COLUMNS
-    )
+    return join_by_submission(rows, submission_fields(submissions), comments)
+
+
+def with_terms(matched: DataFrame) -> DataFrame:
+    """Spell out the terms. They are six times the size of the text, so do it after shuffles."""
+    terms = ngrams.terms(F.col("parsed")).alias("split_ngrams")
+    return matched.select(*COMMENT_COLUMNS, terms, *SUBMISSION_COLUMNS)

@@ -31,7 +31,7 @@ def reply_depths(comments: DataFrame) -> DataFrame:
     finished, climbing, go_on = _store_pass(_climb_among_neighbours(_parent_pointers(comments)))
     while go_on:
         ancestors = finished.union(climbing).toDF("ancestor", "next_ancestor", "next_hops")
-        jumped = balanced_join(ancestors, climbing, "ancestor", selective=True).selectExpr(
+        jumped = balanced_join(ancestors, climbing, "ancestor").selectExpr(
             "id", "next_ancestor AS ancestor", "hops + next_hops AS hops"
         )
         arrived, climbing, go_on = _store_pass(jumped.hint("rebalance"))

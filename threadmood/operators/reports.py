@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from threadmood.functions.days import utc_day_text
 from threadmood.functions.ratings import each_polarity
 from threadmood.functions.states import exact_state
 from threadmood.operators.ranks import top_per_group
-from threadmood.operators.scoring import shares
+from threadmood.operators.scoring import COUNTS_SCHEMA, count_flags, shares
 from threadmood.sources.csv_reports import read_csv, write_csv
 from threadmood.sources.folders import is_complete
 
@@ -18,6 +19,8 @@ from threadmood.sources.folders import is_complete
 TOO_FEW_COMMENTS = 10
 TOP_LIST_SIZE = 10
 
+_BY_SUBMISSION = "submission"
+
 
 def discussed_submissions(tally: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """The groups of a tally by submission and title that have enough comments, with shares."""
@@ -29,6 +32,11 @@ def discussed_submissions(tally: DataFrame, keys: Sequence[str] = ()) -> DataFra
 def rank_submissions(tally: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Both top lists of each group, with ``polarity``, ``rank`` and the ``share`` ranked by."""
     listed = discussed_submissions(tally, keys).select("*", each_polarity(share="{polarity}_pct"))
+    return top_shares(listed, keys)
+
+
+def top_shares(listed: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """The second half of :func:`rank_submissions`, which can also merge several top lists."""
     order = "share DESC, submission_id, title"
     return top_per_group(listed, [*keys, "polarity"], order, TOP_LIST_SIZE)
 
@@ -43,11 +51,11 @@ class TopList:
     def path(self, output_dir: str) -> str:
         return f"{output_dir}/{self.name}.csv"
 
-    def write(self, tally: DataFrame, output_dir: str) -> None:
+    def write(self, tally: DataFrame, output_dir: str, complete: bool = True) -> None:
         """Write the list, highest first, from a tally by submission and title."""
         listed = discussed_submissions(tally).drop("comments")
         ranked = listed.orderBy(F.desc(f"{self.polarity}_pct"), "submission_id", "title")
-        write_csv(ranked.limit(TOP_LIST_SIZE), self.path(output_dir))
+        write_csv(ranked.limit(TOP_LIST_SIZE), self.path(output_dir), complete)
 
     def read(self, spark: SparkSession, output_dir: str) -> DataFrame:
         schema = "submission_id string, title string, pos_pct double, neg_pct double"
@@ -78,10 +86,11 @@ class Breakdown:
         """Those of some keyed rows that the report is about."""
         return rows if self.has_null_group else rows.dropna(subset=self.key)
 
-    def write(self, tally: DataFrame, output_dir: str) -> None:
+    def write(self, tally: DataFrame, output_dir: str, complete: bool = True) -> None:
         """Write a tally by the key as one file. It has a line per day, state or distinct score."""
         report = self.covered(tally).select(self.key, *shares("Positive", "Negative"))
-        write_csv(report.repartition(1).sortWithinPartitions(self.key), self.path(output_dir))
+        in_order = report.repartition(1).sortWithinPartitions(self.key)
+        write_csv(in_order, self.path(output_dir), complete)
 
     def read(self, spark: SparkSession, output_dir: str) -> DataFrame:
         """The written report. None of its values needs quotes."""
@@ -98,3 +107,49 @@ BY_COMMENT_SCORE = Breakdown("comment_score", "comment_score", "int")
 
 TOP_LISTS = (TOP_POSITIVE, TOP_NEGATIVE)
 BREAKDOWNS = (BY_DAY, BY_STATE, BY_SUBMISSION_SCORE, BY_COMMENT_SCORE)
+REPORTS = (*TOP_LISTS, *BREAKDOWNS)
+
+Report = TopList | Breakdown
+
+_TALLY_KEY_TYPES = dict.fromkeys(["report", "submission_id", "title"], "string") | {
+    report.key: report.key_type for report in BREAKDOWNS
+}
+TALLY_KEYS = tuple(_TALLY_KEY_TYPES)
+TALLIES_SCHEMA = ", ".join([*map(" ".join, _TALLY_KEY_TYPES.items()), COUNTS_SCHEMA])
+
+
+def tally_for_all_reports(scored: DataFrame, within: str) -> DataFrame:
+    """The tallies behind all reports, for each value of the column ``within``, in one pass."""
+    groupings = {_BY_SUBMISSION: ["submission_id", "title"]}
+    for report in BREAKDOWNS:
+        scored = report.with_key(scored)
+        groupings[report.name] = [report.key]
+    cases = [f"WHEN grouping({keys[0]}) = 0 THEN '{name}'" for name, keys in groupings.items()]
+    sets = [[within, *keys] for keys in groupings.values()]
+    return scored.groupingSets(sets, within, *TALLY_KEYS[1:]).agg(
+        F.expr(f"CASE {' '.join(cases)} END AS report"), *count_flags()
+    )
+
+
+def tally_of(tallies: DataFrame, report: Report) -> DataFrame:
+    """One report's rows among the tallies for all."""
+    name = _BY_SUBMISSION if isinstance(report, TopList) else report.name
+    return tallies.where(F.col("report") == name)
+
+
+def read_reports(spark: SparkSession, folder: str) -> DataFrame:
+    """The rows of all six written reports: report, item, title, positive and negative."""
+    parts = {
+        top_list.name: top_list.read(spark, folder).toDF("item", "title", "positive", "negative")
+        for top_list in TOP_LISTS
+    }
+    for report in BREAKDOWNS:
+        item = F.expr(f"string({report.key}) AS item")
+        parts[report.name] = report.read(spark, folder).select(item, "positive", "negative")
+    return stack("report", parts)
+
+
+def stack(column: str, parts: dict[str, DataFrame]) -> DataFrame:
+    """The parts below each other, each named in a first column. Columns a part lacks are null."""
+    named = [part.select(F.lit(name).alias(column), "*") for name, part in parts.items()]
+    return reduce(lambda top, rest: top.unionByName(rest, allowMissingColumns=True), named)

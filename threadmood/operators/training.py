@@ -1,16 +1,17 @@
 """From rated comments to saved classifiers."""
 
 from collections.abc import Hashable, Mapping, Sequence
+from itertools import product
 from statistics import fmean
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from threadmood.functions.draws import FOLDS
 from threadmood.functions.ratings import MAIN_TARGET, POLARITIES, label_name
 from threadmood.operators.classifiers import Classifiers
 from threadmood.operators.fitting import Fit, TrainingData, Trial, run_trials
-from threadmood.runtime import small_table
+from threadmood.runtime import run_concurrently, small_table
 from threadmood.sources.dump import SCHEMAS
 from threadmood.sources.folders import is_complete, write_table
 
@@ -18,6 +19,10 @@ SUMMARY_SCHEMA = (
     "polarity string, examples bigint, positives bigint, terms bigint, train_rows bigint, "
     "cv_auc double"
 )
+TEST_SUMMARY_SCHEMA = (
+    "target string, polarity string, examples bigint, positives bigint, terms bigint, "
+    "test_auc double"
+)
 
 
 def holdout_trial(polarity: str, target: str = MAIN_TARGET, **settings) -> Trial:
@@ -26,19 +31,24 @@ def holdout_trial(polarity: str, target: str = MAIN_TARGET, **settings) -> Trial
     return Trial(label_name(target, polarity), **(halves | settings))
 
 
-def final_trials(strengths: Mapping[str, float] | None = None) -> dict[str, Trial]:
-    """The main target's classifier of each polarity, to be fitted on the whole training half."""
+def final_trials(
+    strengths: Mapping[str, float] | None = None, target: str = MAIN_TARGET
+) -> dict[str, Trial]:
+    """A target's classifier of each polarity, to be fitted on the whole training half."""
     strengths = strengths or dict.fromkeys(POLARITIES, Trial.strength)
     return {
-        each: holdout_trial(each, judge_on=None, strength=strengths[each]) for each in POLARITIES
+        each: holdout_trial(each, target, judge_on=None, strength=strengths[each])
+        for each in POLARITIES
     }
 
 
-def fold_trials(strengths: Sequence[float] = (Trial.strength,)) -> dict[tuple, Trial]:
+def fold_trials(
+    strengths: Sequence[float] = (Trial.strength,), target: str = MAIN_TARGET
+) -> dict[tuple, Trial]:
     """Cross-validation within the training half: a trial per polarity, strength and fold."""
     splits = [(f"fold != {k}", f"fold = {k}") for k in range(FOLDS)]
     return {
-        (each, strength, k): Trial(label_name(MAIN_TARGET, each), *splits[k], strength)
+        (each, strength, k): Trial(label_name(target, each), *splits[k], strength)
         for each in POLARITIES
         for strength in strengths
         for k in range(FOLDS)
@@ -73,22 +83,24 @@ def train(comments: DataFrame, ratings: DataFrame) -> Classifiers:
     return as_classifiers(data, run_trials(data, final_trials()))
 
 
-def train_once(comments: DataFrame, ratings: DataFrame, folder: str) -> DataFrame:
-    """Cross-validate, fit and save the main target's classifiers, unless the folder has them.
+def train_once(
+    comments: DataFrame, ratings: DataFrame, folder: str, target: str = MAIN_TARGET
+) -> DataFrame:
+    """Cross-validate, fit and save one target's classifiers, unless the folder has them.
 
     Returns the summary that is saved with them, one row per polarity. It has no rows for
     classifiers that came into the folder in another way.
     """
     spark, summary_path = comments.sparkSession, f"{folder}/training_summary.parquet"
     if not Classifiers.are_saved(spark, folder):
-        data = TrainingData.of(comments, ratings)
-        examples, positives = data.count()
-        fits = run_trials(data, final_trials() | fold_trials())
+        data = TrainingData.of(comments, ratings, [target])
+        examples, positives = data.count([target])
+        fits = run_trials(data, final_trials(target=target) | fold_trials(target=target))
         summary = [
             (
                 each,
                 examples,
-                positives[MAIN_TARGET, each],
+                positives[target, each],
                 len(data.vocabulary),
                 fits[each].train_rows,
                 mean_fold_auc(fits, each),
@@ -96,7 +108,40 @@ def train_once(comments: DataFrame, ratings: DataFrame, folder: str) -> DataFram
             for each in POLARITIES
         ]
         write_table(small_table(spark, summary, SUMMARY_SCHEMA), summary_path)
-        as_classifiers(data, fits).save(folder)
+        as_classifiers(data, fits, target).save(folder)
     if not is_complete(spark, summary_path):
         return small_table(spark, [], SUMMARY_SCHEMA)
     return spark.read.schema(SUMMARY_SCHEMA).parquet(summary_path)
+
+
+def unsaved_targets(spark: SparkSession, folder: str, targets: Sequence[str]) -> list[str]:
+    """Those of some targets whose classifiers are not complete in ``<folder>/<target>``."""
+    return [each for each in targets if not Classifiers.are_saved(spark, f"{folder}/{each}")]
+
+
+def train_targets(
+    comments: DataFrame, ratings: DataFrame, folder: str, targets: Sequence[str]
+) -> DataFrame:
+    """Fit, test and save the classifiers of each unsaved target in ``<folder>/<target>``.
+
+    All share one table of examples and one of features. Returns the saved test summaries.
+    """
+    spark = comments.sparkSession
+    summaries = {target: f"{folder}/{target}/test_summary.parquet" for target in targets}
+
+    def save(target: str) -> None:
+        pair = {each: fits[target, each] for each in POLARITIES}
+        summary = [
+            (target, each, examples, positives[target, each], len(data.vocabulary), fit.auc)
+            for each, fit in pair.items()
+        ]
+        write_table(small_table(spark, summary, TEST_SUMMARY_SCHEMA), summaries[target])
+        as_classifiers(data, pair, target).save(f"{folder}/{target}")
+
+    if missing := unsaved_targets(spark, folder, targets):
+        data = TrainingData.of(comments, ratings, missing)
+        examples, positives = data.count(missing)
+        trials = {(t, each): holdout_trial(each, t) for t, each in product(missing, POLARITIES)}
+        fits = run_trials(data, trials)
+        run_concurrently(spark, save, missing)
+    return spark.read.schema(TEST_SUMMARY_SCHEMA).parquet(*summaries.values())

@@ -8,9 +8,13 @@ from threadmood.functions.ratings import TARGETS, VALID_RATINGS, rating
 from threadmood.functions.states import nearest_state
 from threadmood.operators import prepare
 from threadmood.operators.classifiers import Classifiers
-from threadmood.operators.prefilter import possible_matches
+from threadmood.operators.joins import narrowed
 from threadmood.runtime import small_table, use_all_cores
 from threadmood.sources.dump import Dump
+from threadmood.sources.folders import materialize
+
+# Up to so many bytes of ids of missing submissions are sent to the tasks that read the comments.
+MAX_SHIPPED_ID_BYTES = 16 << 20
 
 
 def stage_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,15 +81,29 @@ def words_lost_to_urls(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unmatched_comments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The submissions that comments link to but the dump lacks, and the comments lost with them."""
+    """The submissions that comments link to but the dump lacks, and the comments lost with them.
+
+    The missing threads are found first, so that only their comments' ids are shuffled.
+    """
     dump = Dump(spark, data_dir)
-    threads = dump.comments.groupBy(prepare.linked_submission()).agg(
-        F.count("*").alias("comment_rows"),
-        F.count_distinct("id").alias("comment_ids"),
-        F.min("created_utc").alias("first_created_utc"),
-        F.max("created_utc").alias("last_created_utc"),
+    links = dump.comments.select(prepare.linked_submission(), "id", "created_utc")
+    threads, known = links.select("submission_id").distinct(), dump.submissions.select("id")
+    missing = materialize(threads.join(known, F.expr("submission_id = id"), "anti"), "missing")
+    id_bytes = missing.agg(_total(F.octet_length("submission_id"))).first()[0]
+    if id_bytes <= MAX_SHIPPED_ID_BYTES:
+        lost = links.join(F.broadcast(missing), "submission_id")
+    else:
+        lost = prepare.join_by_submission(links, missing)
+    return (
+        lost.unionByName(links.where("submission_id IS NULL"))
+        .groupBy("submission_id")
+        .agg(
+            F.count("*").alias("comment_rows"),
+            F.count_distinct("id").alias("comment_ids"),
+            F.min("created_utc").alias("first_created_utc"),
+            F.max("created_utc").alias("last_created_utc"),
+        )
     )
-    return threads.join(prepare.submission_copies(dump.submissions), "submission_id", "left_anti")
 
 
 def flair_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,8 +125,8 @@ def flair_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def label_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each value that raters gave per target: its share, validity and use for training."""
     dump = Dump(spark, data_dir)
-    rated = possible_matches(dump.comments, dump.ratings.selectExpr("input_id AS id"), "id")
-    readable = prepare.with_body(rated).select("id").distinct()
+    readable = prepare.with_body(dump.comments).select("id")
+    readable = narrowed(readable, dump.ratings.selectExpr("input_id AS id")).distinct()
     values = (
         _by_target(dump.ratings)
         .groupBy("input_id", *TARGETS)
@@ -164,9 +182,40 @@ def label_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     return targets.join(figures, "target", "left").fillna(0, counts)
 
 
-def _by_target(ratings: DataFrame) -> DataFrame:
+def rater_disagreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each rater differs from others on the same comment, and in which direction.
+
+    ``lean`` is the mean of the rater's rating minus the other's. Pairs are worked out from a
+    comment's number of ratings per value less the rater's own, never listed.
+    """
+    log = _by_target(Dump(spark, data_dir).table("rating_log"), "rater_id")
+    values = {"pro": "1", "neither": "0", "con": "-1"}
+    own = (
+        log.dropna(subset=["input_id", "rater_id"])
+        .unpivot(["input_id", "rater_id"], list(TARGETS), "target", "label")
+        .where(F.col("label").isin(*VALID_RATINGS))
+        .groupBy("input_id", "rater_id", "target")
+        .agg(*(F.count_if(F.col("label") == label).alias(name) for name, label in values.items()))
+    )
+    # However often a comment is rated, it has no more rows here than there are raters.
+    compared = own.selectExpr(
+        "*", *(f"sum({n}) OVER (PARTITION BY input_id, target) - {n} AS other_{n}" for n in values)
+    )
+    given, others = "(pro + neither + con)", "(other_pro + other_neither + other_con)"
+    agreeing = " + ".join(f"{name} * other_{name}" for name in values)
+    difference = f"(pro - con) * {others} - (other_pro - other_con) * {given}"
+    return compared.groupBy("rater_id", "target").agg(
+        F.expr(f"sum({given}) AS ratings"),
+        F.expr(f"sum({given} * {others}) AS pairs"),
+        F.expr(f"pairs - sum({agreeing}) AS disagreeing_pairs"),
+        F.expr("try_divide(disagreeing_pairs, pairs) AS disagreement"),
+        F.expr(f"try_divide(sum({difference}), pairs) AS lean"),
+    )
+
+
+def _by_target(ratings: DataFrame, *more: str) -> DataFrame:
     """The ratings with each target's column named after it."""
-    return ratings.select("input_id", *map(rating, TARGETS)).toDF("input_id", *TARGETS)
+    return ratings.select("input_id", *more, *(F.col(rating(t)).alias(t) for t in TARGETS))
 
 
 def _total(count: Column) -> Column:

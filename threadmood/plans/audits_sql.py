@@ -69,3 +69,18 @@ SELECT target, count(DISTINCT input_id) AS comments,
         AS chance_agreement
 FROM (SELECT unnest(['dem', 'gop', 'djt']) AS target) targets LEFT JOIN votes USING (target)
 GROUP BY target"""
+
+RATER_DISAGREEMENT = """
+WITH given AS (
+    SELECT rating_id, rater_id, input_id, target, label::INT AS label
+    FROM (
+        SELECT *, unnest(['dem', 'gop', 'djt']) AS target,
+            unnest([labeldem, labelgop, labeldjt]) AS label
+        FROM rating_log)
+    WHERE rater_id IS NOT NULL AND input_id IS NOT NULL AND label IN ('1', '0', '-1'))
+SELECT a.rater_id, a.target, count(DISTINCT a.rating_id) AS ratings, count(b.label) AS pairs,
+    count(*) FILTER (a.label <> b.label) AS disagreeing_pairs,
+    avg((a.label <> b.label)::INT) AS disagreement, avg(a.label - b.label) AS lean
+FROM given a
+LEFT JOIN given b ON a.input_id = b.input_id AND a.target = b.target AND a.rater_id <> b.rater_id
+GROUP BY a.rater_id, a.target"""

@@ -1,5 +1,7 @@
 """What the queries of :mod:`threadmood.plans.deliveries` return, in DuckDB SQL."""
 
+from threadmood.plans.job_sql import SIX_REPORTS
+from threadmood.plans.reports_sql import REPORT_STEPS
 from threadmood.plans.shared_sql import SHARES, steps
 from threadmood.sources.raw_sql import NUMBERED_COMMENT_LINES, NUMBERED_SUBMISSION_LINES
 
@@ -28,3 +30,5 @@ FROM prepared"""
 
 UPDATE_DAY_REPORT = f"""WITH {_CURRENT_STEPS}
 SELECT day::VARCHAR AS date, count(*) AS comments, {SHARES} FROM scored GROUP BY day"""
+
+REPORTS_AFTER_DELIVERY = f"WITH {_CURRENT_STEPS},{REPORT_STEPS} {SIX_REPORTS}"

@@ -1,12 +1,17 @@
 """Experiments with the training recipe. They fit classifiers to measure them and save none."""
 
+from collections.abc import Iterator, Mapping
+from dataclasses import replace
 from itertools import accumulate
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from threadmood.functions import draws
 from threadmood.functions.days import is_dated, utc_month
+from threadmood.functions.lexicon import MAX_LEXICON_TERMS, Lexicon
 from threadmood.functions.ratings import MAIN_TARGET, POLARITIES, each_polarity, label_name
 from threadmood.operators import prepare
 from threadmood.operators.examples import main_labels, parsed_examples, weighted_examples
@@ -50,7 +55,7 @@ def converged_model_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     The null term stands for the intercept. A polarity with a single class has no rows.
     """
     dump = Dump(spark, data_dir)
-    data = TrainingData.of(dump.comments, dump.ratings)
+    data = replace(TrainingData.of(dump.comments, dump.ratings), teaching="true")
     unlimited = {"max_iterations": 2**31 - 1, "tolerance": _FINEST_TOLERANCE}
     labels = {each: label_name(MAIN_TARGET, each) for each in POLARITIES}
     trials = {each: Trial(label, learn_from="true", **unlimited) for each, label in labels.items()}
@@ -112,7 +117,10 @@ def score_feature_trial(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def monthly_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How classifiers do on each month when they and their vocabulary know earlier months only."""
+    """How classifiers do on each month when they and their vocabulary know earlier months only.
+
+    The examples are vectorised once, and each month's classifiers see only their own terms.
+    """
     dump = Dump(spark, data_dir)
     dated, keep = dump.comments.where(is_dated()), [utc_month().alias("month")]
     examples = materialize(weighted_examples(dated, dump.ratings, keep=keep), "examples")
@@ -120,22 +128,47 @@ def monthly_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     sizes = dict(sorted(examples.groupBy("month").agg(F.sum("weight")).collect()))
     earlier_sizes = dict(zip(list(sizes)[1:], accumulate(sizes.values())))
 
-    def backtest(month: str) -> list[tuple]:
-        past, present = f"month < '{month}'", f"month = '{month}'"
-        data = TrainingData(examples, fit_vocabulary(add_up(monthly_counts.where(past))))
-        trials = {each: Trial(label_name(MAIN_TARGET, each), past, present) for each in POLARITIES}
-        rows_and_terms = earlier_sizes[month], sizes[month], len(data.vocabulary)
-        return [
-            (each, month, *rows_and_terms, fit.auc if fit.saw_both_classes else None)
-            for each, fit in run_trials(data, trials).items()
-        ]
-
-    results = run_concurrently(spark, backtest, earlier_sizes)
+    def terms_before(month: str) -> pa.Array:
+        return fit_vocabulary(add_up(monthly_counts.where(F.col("month") < month))).terms
+
+    known = dict(zip(earlier_sizes, run_concurrently(spark, terms_before, earlier_sizes)))
+    fits = {}
+    for months, terms in _shared_vocabularies(known):
+        trials = {
+            (each, month): Trial(
+                label_name(MAIN_TARGET, each),
+                learn_from=f"month < '{month}'",
+                judge_on=f"month = '{month}'",
+                term_mask=pc.is_in(terms, known[month]).to_numpy(zero_copy_only=False),
+            )
+            for each in POLARITIES
+            for month in months
+        }
+        data = TrainingData(examples, Lexicon(terms), teaching=f"month < '{months[-1]}'")
+        fits |= run_trials(data, trials)
+    areas = {point: fit.auc if fit.saw_both_classes else None for point, fit in fits.items()}
+    rows = [
+        (each, month, earlier_sizes[month], sizes[month], len(known[month]), area)
+        for (each, month), area in areas.items()
+    ]
     schema = (
         "polarity string, month string, train_rows bigint, test_rows bigint, terms bigint, "
         "auc double"
     )
-    return small_table(spark, [row for rows in results for row in rows], schema)
+    return small_table(spark, rows, schema)
+
+
+def _shared_vocabularies(known: Mapping[str, pa.Array]) -> Iterator[tuple[list[str], pa.Array]]:
+    """The months with the union of their terms. They are split only if no lexicon can hold it."""
+    months, terms = [], pa.array([], pa.string())
+    for month, own in known.items():
+        joined = pa.concat_arrays([terms, own]).unique()
+        if len(joined) > MAX_LEXICON_TERMS:
+            yield months, terms
+            months, joined = [], own
+        months, terms = [*months, month], joined
+    if months:
+        yield months, terms
 
 
 def _signed_log(value: Column) -> Column:

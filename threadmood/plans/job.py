@@ -4,67 +4,66 @@ Every stage leaves its result in the output folder and is skipped while that res
 the one entry point serves a first run, a later run and a restart after a stop::
 
     forum_comments/, submissions/, hand_labels/     Parquet copies of raw files
-    classifiers/                                    the trained pair with its vocabulary
+    classifiers/<target>/                           each trained pair with its vocabulary
     final_data.parquet                              the prepared comments
     top_pos_subs.csv, top_neg_subs.csv              written on every run
     time_data.csv, state_data.csv, submission_score.csv, comment_score.csv
+    reports-<target>/                               the six reports of each further target
+
+Every query takes that folder in place of a dump.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadmood.functions.draws import in_sample
-from threadmood.operators.classifiers import Classifiers
+from threadmood.functions.ratings import MAIN_TARGET, TARGETS, VALID_RATINGS, rating
+from threadmood.operators import reports, training
+from threadmood.operators.classifiers import TRAINED, Classifiers
+from threadmood.operators.joins import balanced_join
 from threadmood.operators.prepare import build_final_data
-from threadmood.operators.reports import BREAKDOWNS, TOP_LISTS, Breakdown, discussed_submissions
-from threadmood.operators.scoring import count_flags, shares
-from threadmood.operators.training import train_once
+from threadmood.operators.reports import BREAKDOWNS, TOP_LISTS, Breakdown, Report, stack, tally_of
+from threadmood.operators.scoring import shares
 from threadmood.runtime import run_concurrently, small_table
 from threadmood.sources import raw
-from threadmood.sources.dump import Dump
-from threadmood.sources.folders import is_complete, materialize, work_folder, write_once
-
-_BY_SUBMISSION = "submission"
+from threadmood.sources.dump import SCHEMAS, Dump
+from threadmood.sources.folders import materialize, work_folder, write_table
 
 
 @dataclass(frozen=True)
 class JobRun:
-    """A finished run. ``actions`` tells for each output whether it was ``kept`` or ``written``."""
+    """A finished run. ``kept`` names, for each target, the outputs that were complete before it."""
 
-    report_dir: str
-    actions: dict[str, str]
+    report_dirs: dict[str, str]
+    kept: dict[str, set[str]]
     final_data: DataFrame
-    tallies: dict[str, DataFrame]
+    classifiers: Classifiers
+    tallies: DataFrame
 
-    def groups(self) -> DataFrame:
+    def tally(self, report: Report, target: str = MAIN_TARGET) -> DataFrame:
+        return tally_of(self.tallies.where(F.col("target") == target), report)
+
+    def groups(self, target: str = MAIN_TARGET) -> DataFrame:
         """Every group behind the reports with its size: all discussed submissions, not just ten."""
-        threads = discussed_submissions(self.tallies[_BY_SUBMISSION])
-        parts = {_BY_SUBMISSION: threads.toDF("item", "title", "comments", "positive", "negative")}
+        threads = reports.discussed_submissions(self.tally(reports.TOP_POSITIVE, target))
+        parts = {"submission": threads.toDF("item", "title", "comments", "positive", "negative")}
         for report in BREAKDOWNS:
             item = F.expr(f"string({report.key}) AS item")
-            tally = report.covered(self.tallies[report.name])
+            tally = report.covered(self.tally(report, target))
             parts[report.name] = tally.select(item, "comments", *shares())
-        return _stack("report", parts)
+        return stack("report", parts)
 
-    def reports(self) -> DataFrame:
+    def reports(self, target: str = MAIN_TARGET) -> DataFrame:
         """The rows of all six reports, as read back from their files."""
-        spark, parts = self.final_data.sparkSession, {}
-        for top_list in TOP_LISTS:
-            written = top_list.read(spark, self.report_dir)
-            parts[top_list.name] = written.toDF("item", "title", "positive", "negative")
-        for report in BREAKDOWNS:
-            item = F.expr(f"string({report.key}) AS item")
-            written = report.read(spark, self.report_dir)
-            parts[report.name] = written.select(item, "positive", "negative")
-        return _stack("report", parts)
+        return reports.read_reports(self.final_data.sparkSession, self.report_dirs[target])
 
-    def outputs(self) -> DataFrame:
-        """What the run did with each output, with the rows and control sums it now holds."""
-        rows = self.reports().withColumnRenamed("report", "output")
+    def outputs(self, target: str = MAIN_TARGET) -> DataFrame:
+        """Whether each output was ``kept`` or ``written``, with the rows and sums it now holds."""
+        rows = self.reports(target).withColumnRenamed("report", "output")
         prepared = self.final_data.select(F.lit("final_data").alias("output"))
         figures = (
             rows.unionByName(prepared, allowMissingColumns=True)
@@ -75,9 +74,10 @@ class JobRun:
                 F.sum("negative").alias("negative_sum"),
             )
         )
-        schema = "output string, action string"
-        actions = small_table(rows.sparkSession, self.actions.items(), schema)
-        return actions.join(figures, "output", "left").fillna(0, "row_count")
+        names = ["final_data", *(report.name for report in reports.REPORTS)]
+        actions = [(name, "kept" if name in self.kept[target] else "written") for name in names]
+        listed = small_table(rows.sparkSession, actions, "output string, action string")
+        return listed.join(figures, "output", "left").fillna(0, "row_count")
 
 
 def run_job(
@@ -86,46 +86,52 @@ def run_job(
     output_dir: str,
     sample_fraction: float | None = None,
     breakdowns: Sequence[Breakdown] = BREAKDOWNS,
+    targets: Sequence[str] = (MAIN_TARGET,),
+    classifier_dir: str | None = None,
+    train: bool = False,
 ) -> JobRun:
-    """Run the stages that are not complete yet.
-
-    ``input_dir`` holds each source as a stored table or as raw files. If it holds saved classifiers
-    too, they are used and nothing is trained. With a ``sample_fraction``, the reports rest on that
-    part of the comments and go to ``sample-<fraction>``, where no full run takes them for its own.
-    ``breakdowns`` are the reports wanted besides the two top lists.
-    """
-    stored = Dump(spark, input_dir)
-    final_data_dir = f"{output_dir}/final_data.parquet"
-    report_dir = output_dir if sample_fraction is None else f"{output_dir}/sample-{sample_fraction}"
-    classifier_dir = input_dir if stored.has("saved_models") else f"{output_dir}/classifiers"
-    must_train = classifier_dir != input_dir and not Classifiers.are_saved(spark, classifier_dir)
-    kept = {report.name for report in breakdowns if report.is_complete(spark, report_dir)}
-    if is_complete(spark, final_data_dir):
-        kept.add("final_data")
+    """Run the stages that are not complete yet. Half-written input is refused.
 
-    def load(source: raw.Source) -> DataFrame:
-        if stored.has(source.table):
-            return stored.table(source.table)
-        return raw.good_rows(raw.ingest(spark, source, input_dir, output_dir))
+    ``input_dir`` holds each source as a stored table or as raw files. Saved classifiers come from
+    ``classifier_dir`` or, unless the job is told to ``train``, from the input. Without any, it
+    trains its own. A target that the saved ones lack gets empty reports, which are not marked
+    complete.
 
-    sources = [raw.COMMENTS, raw.SUBMISSIONS, *([raw.RATINGS] if must_train else [])]
-    comments, submissions, *ratings = run_concurrently(spark, load, sources)
-    prepare = partial(build_final_data, comments, submissions)
-    stages = [partial(write_once, spark, final_data_dir, prepare)]
-    if must_train:
-        stages.append(partial(train_once, comments, *ratings, classifier_dir))
-    final_data, *_ = run_concurrently(spark, lambda stage: stage(), stages)
+    With a ``sample_fraction``, the reports rest on that part of the comments and go to
+    ``sample-<fraction>``, where no full run takes them for its own. ``breakdowns`` are the reports
+    wanted besides the two top lists.
+    """
+    stored, output = Dump(spark, input_dir), Dump(spark, output_dir)
+    if not classifier_dir and not train and stored.holds("saved_models"):
+        classifier_dir = input_dir
+    given = Classifiers.load(spark, classifier_dir, targets) if classifier_dir else None
+    trained_dir = f"{output_dir}/{TRAINED}"
+    untrained = [] if given else training.unsaved_targets(spark, trained_dir, targets)
+    final_data = _prepare_and_train(stored, output, untrained, cross_validate=len(targets) == 1)
+    classifiers = given or Classifiers.load(spark, trained_dir, targets)
+    tables_dir = input_dir if any(map(stored.holds, SCHEMAS)) else None
+    output.record_inputs(tables=tables_dir, classifiers=classifier_dir or trained_dir)
 
     chosen = F.lit(True) if sample_fraction is None else in_sample("id", sample_fraction)
-    scored = Classifiers.load(spark, classifier_dir).score(final_data.where(chosen), "split_ngrams")
-    tallies = _tally_for_all_reports(scored)
-    due = {top_list: tallies[_BY_SUBMISSION] for top_list in TOP_LISTS}
-    due |= {report: tallies[report.name] for report in breakdowns if report.name not in kept}
-    run_concurrently(spark, lambda report: report.write(due[report], report_dir), due)
-
-    outputs = ["final_data", *(report.name for report in (*TOP_LISTS, *breakdowns))]
-    actions = {name: "kept" if name in kept else "written" for name in outputs}
-    return JobRun(report_dir, actions, final_data, tallies)
+    scored = classifiers.score(final_data.where(chosen), "split_ngrams")
+    tallies = materialize(reports.tally_for_all_reports(scored, "target"), "tallies")
+
+    base = output_dir if sample_fraction is None else f"{output_dir}/sample-{sample_fraction}"
+    report_dirs = {t: base if t == MAIN_TARGET else f"{base}/reports-{t}" for t in targets}
+    kept = {
+        target: {report.name for report in breakdowns if report.is_complete(spark, folder)}
+        | ({"final_data"} if final_data is output.final_data else set())
+        for target, folder in report_dirs.items()
+    }
+    run = JobRun(report_dirs, kept, final_data, classifiers, tallies)
+    writes = [
+        partial(report.write, run.tally(report, target), folder, target in classifiers.targets)
+        for target, folder in report_dirs.items()
+        for report in (*TOP_LISTS, *breakdowns)
+        if report.name not in kept[target]
+    ]
+    run_concurrently(spark, lambda write: write(), writes)
+    return run
 
 
 def sentiment_job_rerun(
@@ -135,22 +141,60 @@ def sentiment_job_rerun(
     return run_job(spark, data_dir, output_dir or work_folder(spark, "job")).reports()
 
 
-def _tally_for_all_reports(scored: DataFrame) -> dict[str, DataFrame]:
-    """The tally behind each report. One pass scores the comments and fills all of them."""
-    groupings = {_BY_SUBMISSION: ["submission_id", "title"]}
-    for report in BREAKDOWNS:
-        scored = report.with_key(scored)
-        groupings[report.name] = [report.key]
-    all_keys = [key for keys in groupings.values() for key in keys]
-    cases = [f"WHEN grouping({keys[0]}) = 0 THEN '{name}'" for name, keys in groupings.items()]
-    tallies = scored.groupingSets(list(groupings.values()), *all_keys).agg(
-        F.expr(f"CASE {' '.join(cases)} END AS report"), *count_flags()
-    )
-    stored = materialize(tallies, "tallies")
-    return {name: stored.where(f"report = '{name}'") for name in groupings}
+def sentiment_job_all_targets(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Train for all rated targets, write each one's reports, and return the groups behind them.
+
+    A further report, ``rating``, shows how often comments of each hand rating are flagged.
+    """
+    output_dir = output_dir or work_folder(spark, "job")
+    run = run_job(spark, data_dir, output_dir, targets=TARGETS, train=True)
+    groups = stack("target", {target: run.groups(target) for target in TARGETS})
+    by_rating = _shares_by_rating(run, Dump(spark, data_dir).ratings)
+    return groups.unionByName(stack("report", {"rating": by_rating}), allowMissingColumns=True)
 
 
-def _stack(column: str, parts: dict[str, DataFrame]) -> DataFrame:
-    """The parts below each other, each named in a first column. Columns a part lacks are null."""
-    named = [part.select(F.lit(name).alias(column), "*") for name, part in parts.items()]
-    return reduce(lambda top, rest: top.unionByName(rest, allowMissingColumns=True), named)
+def _prepare_and_train(
+    stored: Dump, output: Dump, untrained: Sequence[str], cross_validate: bool
+) -> DataFrame:
+    """Load the sources, then write the prepared comments while training. Returns those comments."""
+    spark, trained_dir = stored.spark, f"{output.folder}/{TRAINED}"
+
+    def load(source: raw.Source) -> DataFrame:
+        if stored.holds(source.table):
+            return stored.table(source.table)
+        return raw.good_rows(raw.ingest(spark, source, stored.folder, output.folder))
+
+    def prepare() -> DataFrame:
+        if output.final_data is not None:
+            return output.final_data
+        return write_table(build_final_data(comments, submissions), output.path("final_data"))
+
+    def train() -> None:
+        if cross_validate:
+            training.train_once(comments, *ratings, f"{trained_dir}/{untrained[0]}", untrained[0])
+        else:
+            training.train_targets(comments, *ratings, trained_dir, untrained)
+
+    sources = [raw.COMMENTS, raw.SUBMISSIONS, *([raw.RATINGS] if untrained else [])]
+    comments, submissions, *ratings = run_concurrently(spark, load, sources)
+    stages = [prepare, train] if untrained else [prepare]
+    return run_concurrently(spark, lambda stage: stage(), stages)[0]
+
+
+def _shares_by_rating(run: JobRun, ratings: DataFrame) -> DataFrame:
+    verdicts = ratings.groupBy(F.col("input_id").alias("id"), *map(rating, TARGETS)).count()
+    scores = run.classifiers.add_scores(run.final_data, "split_ngrams").select("id", "scores")
+    pairs = balanced_join(scores, verdicts, "id", left_keys=run.final_data)
+    item = F.coalesce(*(F.when(F.col("target") == each, F.col(rating(each))) for each in TARGETS))
+    return (
+        pairs.select("*", F.inline_outer("scores"))
+        .where(item.isin(*VALID_RATINGS))
+        .groupBy("target", item.alias("item"))
+        .agg(
+            F.expr("sum(count) AS comments"),
+            F.expr("sum(count * pos) / sum(count) AS positive"),
+            F.expr("sum(count * neg) / sum(count) AS negative"),
+        )
+    )

@@ -2,7 +2,7 @@
 
 from threadmood.plans.reports_sql import REPORTS
 
-SENTIMENT_JOB_RERUN = f"""WITH {REPORTS}
+SIX_REPORTS = """
 SELECT 'top_pos_subs' AS report, submission_id AS item, title, pos_pct AS positive,
     neg_pct AS negative
 FROM top_positive
@@ -13,3 +13,5 @@ UNION ALL SELECT 'submission_score', submission_score::VARCHAR, NULL, positive,
     FROM by_submission_score
 UNION ALL SELECT 'comment_score', comment_score::VARCHAR, NULL, positive, negative
     FROM by_comment_score"""
+
+SENTIMENT_JOB_RERUN = f"WITH {REPORTS} {SIX_REPORTS}"

@@ -4,9 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from threadmood.operators import reports
 from threadmood.operators.classifiers import Classifiers
-from threadmood.operators.scoring import flag_comments, tally
 from threadmood.plans.saved import tally_by
-from threadmood.sources.dump import Dump
 from threadmood.sources.folders import work_folder
 
 
@@ -61,7 +59,9 @@ def _top_list(
     spark: SparkSession, data_dir: str, output_dir: str | None, top_list: reports.TopList
 ) -> DataFrame:
     output_dir = output_dir or work_folder(spark, top_list.name)
-    top_list.write(tally_by(spark, data_dir, "submission_id", "title"), output_dir)
+    classifiers = Classifiers.load(spark, data_dir)
+    tally = tally_by(spark, data_dir, "submission_id", "title", classifiers=classifiers)
+    top_list.write(tally, output_dir, complete=bool(classifiers.targets))
     return top_list.read(spark, output_dir)
 
 
@@ -70,8 +70,12 @@ def _breakdown(
 ) -> DataFrame:
     output_dir = output_dir or work_folder(spark, report.name)
     if not report.is_complete(spark, output_dir):
-        dump = Dump(spark, data_dir)
-        comments = report.covered(report.with_key(dump.comments))
-        flagged = flag_comments(comments, Classifiers.load(spark, data_dir))
-        report.write(tally(flagged, dump.submissions, [report.key]), output_dir)
+        classifiers = Classifiers.load(spark, data_dir)
+        derived = {report.key: report.derive_key()} if report.derive_key else {}
+        stored = [] if derived else [report.key]
+        covered = None if report.has_null_group else derived[report.key].isNotNull()
+        tally = tally_by(
+            spark, data_dir, *stored, where=covered, classifiers=classifiers, **derived
+        )
+        report.write(tally, output_dir, complete=bool(classifiers.targets))
     return report.read(spark, output_dir)

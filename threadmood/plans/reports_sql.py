@@ -3,7 +3,7 @@
 from threadmood.functions.states import STATE_LIST
 from threadmood.plans.shared_sql import SHARES, STEPS
 
-REPORTS = f"""{STEPS},
+REPORT_STEPS = f"""
 by_submission AS (
     SELECT submission_id, title, count(*) AS comments, avg(pos) AS pos_pct, avg(neg) AS neg_pct
     FROM scored GROUP BY ALL HAVING count(*) > 10),
@@ -19,6 +19,7 @@ by_state AS (
     WHERE author_flair_text IN ({STATE_LIST}) GROUP BY ALL),
 by_submission_score AS (SELECT submission_score, {SHARES} FROM scored GROUP BY ALL),
 by_comment_score AS (SELECT comment_score, {SHARES} FROM scored GROUP BY ALL)"""
+REPORTS = f"{STEPS},{REPORT_STEPS}"
 
 SENTIMENT_BY_SUBMISSION = f"WITH {REPORTS} SELECT * FROM by_submission"
 TOP_POSITIVE_SUBMISSIONS = f"WITH {REPORTS} SELECT * FROM top_positive"

@@ -1,20 +1,31 @@
 """The step that most queries start with: tallying a dump with the classifiers saved in it."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from threadmood.operators.classifiers import Classifiers
-from threadmood.operators.scoring import flag_comments, tally
+from threadmood.operators.scoring import count_flags, flag_comments, tally
 from threadmood.sources.dump import Dump
 
 
 def tally_by(
-    spark: SparkSession, data_dir: str, *keys: str, where: Column | None = None, **derived: Column
+    spark: SparkSession,
+    data_dir: str,
+    *keys: str,
+    where: Column | None = None,
+    classifiers: Classifiers | None = None,
+    **derived: Column,
 ) -> DataFrame:
     """Scored and flagged comments by existing ``keys`` and by keys ``derived`` from the comment.
 
-    ``where`` picks stored comments before any text is looked at.
+    ``where`` picks comments before any text is looked at. Both it and the derived keys may use the
+    comment's id, time and flair. If a job has left its prepared comments in the folder, those are
+    scored, and no text is cleaned or joined again.
     """
-    dump = Dump(spark, data_dir)
-    comments = dump.comments if where is None else dump.comments.where(where)
-    flagged = flag_comments(comments, Classifiers.load(spark, data_dir))
+    dump, chosen = Dump(spark, data_dir), F.lit(True) if where is None else where
+    classifiers = classifiers or Classifiers.load(spark, data_dir)
+    if dump.final_data is not None:
+        scored = classifiers.score(dump.final_data.where(chosen), "split_ngrams")
+        return scored.withColumns(derived).groupBy(*keys, *derived).agg(*count_flags())
+    flagged = flag_comments(dump.comments.where(chosen), classifiers)
     return tally(flagged.withColumns(derived), dump.submissions, [*keys, *derived])

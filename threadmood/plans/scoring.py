@@ -1,6 +1,6 @@
 """Preparing comments and flagging them with the saved classifiers, in full or by sample."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadmood.functions.days import utc_month
@@ -16,21 +16,20 @@ from threadmood.sources.folders import work_folder, write_once
 def final_data(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """All comments ready for scoring, with their submission and terms, stored once as Parquet."""
     dump = Dump(spark, data_dir)
+    if dump.final_data is not None and not output_dir:
+        return dump.final_data
     folder = f"{output_dir or work_folder(spark, 'final-data')}/final_data.parquet"
     return write_once(spark, folder, lambda: build_final_data(dump.comments, dump.submissions))
 
 
 def score_comments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every prepared comment with probabilities, flagged positive, negative, both or neither."""
-    dump = Dump(spark, data_dir)
-    return score_rows(dump.comments, dump.submissions, Classifiers.load(spark, data_dir))
+    return _scored(spark, data_dir, F.lit(True))
 
 
 def score_comment_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """A repeatable 2 percent of the scored comments. Only the drawn ones are parsed."""
-    dump = Dump(spark, data_dir)
-    drawn = dump.comments.where(in_sample("id"))
-    return score_rows(drawn, dump.submissions, Classifiers.load(spark, data_dir))
+    return _scored(spark, data_dir, in_sample("id"))
 
 
 def sampled_sentiment_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,3 +48,11 @@ def sampled_sentiment_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
         "negative",
         (3 / F.sqrt("drawn")).alias("margin"),
     )
+
+
+def _scored(spark: SparkSession, data_dir: str, chosen: Column) -> DataFrame:
+    dump, classifiers = Dump(spark, data_dir), Classifiers.load(spark, data_dir)
+    if dump.final_data is None:
+        return score_rows(dump.comments.where(chosen), dump.submissions, classifiers)
+    scored = classifiers.score(dump.final_data.where(chosen), "split_ngrams")
+    return scored.drop("split_ngrams", "target")

@@ -4,26 +4,37 @@ Folders written here have the layout that :class:`~threadmood.operators.classifi
 loads. Without an ``output_dir`` they go to a fresh folder below ``spark.checkpoint.dir``.
 """
 
+from collections import defaultdict
 from itertools import product
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 
 from threadmood.functions.days import utc_month
-from threadmood.functions.ratings import POLARITIES, TARGETS, each_polarity
+from threadmood.functions.ratings import (
+    MAIN_TARGET,
+    POLARITIES,
+    TARGETS,
+    each_polarity,
+    label_name,
+)
 from threadmood.operators import training
 from threadmood.operators.classifiers import Classifiers
+from threadmood.operators.examples import weighted_examples
 from threadmood.operators.fitting import TrainingData, run_trials
 from threadmood.operators.prepare import scorable
+from threadmood.operators.ranks import area_under_roc
 from threadmood.operators.scoring import SCORE_COLUMNS, score_rows, tally
-from threadmood.runtime import run_concurrently, small_table
+from threadmood.runtime import small_table, use_all_cores
+from threadmood.sources import raw
 from threadmood.sources.dump import Dump
-from threadmood.sources.folders import work_folder, write_table
+from threadmood.sources.folders import materialize, work_folder
+from threadmood.sources.versions import NO_VERSION
 
 STRENGTHS = (0.01, 0.1, 1.0, 10.0)
 
-_TEST_SUMMARY_SCHEMA = (
-    "target string, polarity string, examples bigint, positives bigint, terms bigint, "
-    "test_auc double"
+_PROMOTION_SCHEMA = (
+    "polarity string, examples bigint, test_rows bigint, test_positives bigint, old_auc double, "
+    "new_auc double, promoted boolean, live_auc double"
 )
 
 
@@ -96,26 +107,60 @@ def train_all_targets(
 
     Targets that are saved already are not trained again.
     """
-    dump = Dump(spark, data_dir)
-    output_dir = output_dir or work_folder(spark, "classifiers")
-    summaries = {target: f"{output_dir}/{target}/test_summary.parquet" for target in TARGETS}
-    missing = [t for t in TARGETS if not Classifiers.are_saved(spark, f"{output_dir}/{t}")]
-    if missing:
-        data = TrainingData.of(dump.comments, dump.ratings, missing)
-        examples, positives = data.count(missing)
-
-        def train(target: str) -> None:
-            trials = {each: training.holdout_trial(each, target) for each in POLARITIES}
-            fits = run_trials(data, trials)
-            summary = [
-                (target, each, examples, positives[target, each], len(data.vocabulary), fit.auc)
-                for each, fit in fits.items()
-            ]
-            write_table(small_table(spark, summary, _TEST_SUMMARY_SCHEMA), summaries[target])
-            training.as_classifiers(data, fits, target).save(f"{output_dir}/{target}")
-
-        run_concurrently(spark, train, missing)
-    return spark.read.schema(_TEST_SUMMARY_SCHEMA).parquet(*summaries.values())
+    dump, folder = Dump(spark, data_dir), output_dir or work_folder(spark, "classifiers")
+    return training.train_targets(dump.comments, dump.ratings, folder, TARGETS)
+
+
+def promote_retrained_models(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Retrain, and put the new classifiers into service only if both do better on newer ratings.
+
+    ``output_dir`` is a registry that scoring jobs can be pointed to. It starts with the dump's
+    saved classifiers. The judges are the delivery's rated comments that training has not seen.
+    """
+    dump, registry = Dump(spark, data_dir), output_dir or work_folder(spark, "registry")
+    if Classifiers.newest_published(spark, registry) == NO_VERSION:
+        Classifiers.load(spark, data_dir, targets=None).publish(registry)
+    old = Classifiers.load(spark, registry)
+    if not old.targets:
+        return small_table(spark, [], _PROMOTION_SCHEMA)
+    data = TrainingData.of(dump.comments, dump.ratings)
+    fitted = training.as_classifiers(data, run_trials(data, training.final_trials()))
+    fitted.save(f"{registry}/candidate")
+    new, judges = Classifiers.load(spark, f"{registry}/candidate"), _unseen_examples(dump, data)
+
+    areas = _areas(judges, Classifiers.side_by_side(old=old, new=new))
+    pairs = [(areas["old", each].auc, areas["new", each].auc) for each in POLARITIES]
+    promoted = all(None not in pair and pair[1] > pair[0] for pair in pairs)
+    if promoted:
+        Classifiers.load(spark, registry, targets=None).updated(new).publish(registry)
+    live, (examples, _) = _areas(judges, Classifiers.load(spark, registry)), data.count()
+    rows = [
+        (each, examples, served.examples, served.positives, *pair, promoted, served.auc)
+        for each, pair in zip(POLARITIES, pairs)
+        for served in [live[MAIN_TARGET, each]]
+    ]
+    return small_table(spark, rows, _PROMOTION_SCHEMA)
+
+
+def _unseen_examples(dump: Dump, data: TrainingData) -> DataFrame:
+    """The weighted examples of the dump's delivery whose comments are in no training example."""
+    comment_lines, rating_lines = (dump.table(name) for name in ("comment_lines", "label_lines"))
+    comments = raw.good_rows(raw.parse_json_lines(use_all_cores(comment_lines), raw.COMMENTS))
+    ratings = raw.good_rows(raw.parse_csv_lines(rating_lines, raw.RATINGS))
+    delivered = weighted_examples(materialize(comments.select("id", "body"), "delivered"), ratings)
+    return materialize(delivered.join(data.examples, "comment_id", "left_anti"), "judges")
+
+
+def _areas(examples: DataFrame, classifiers: Classifiers) -> dict[tuple[str, str], Row]:
+    """The ROC area of each named pair and polarity against the main target's labels."""
+    label = label_name(MAIN_TARGET, "{polarity}")
+    verdicts = each_polarity(probability="{polarity}_probability", label=label)
+    predictions = classifiers.score(examples).select("target", "weight", verdicts)
+    found = area_under_roc(predictions, ["target", "polarity"]).collect()
+    unjudged = Row(examples=0, positives=0, auc=None)
+    return defaultdict(lambda: unjudged, {(row.target, row.polarity): row for row in found})
 
 
 def _fresh_classifiers(dump: Dump, output_dir: str | None) -> Classifiers:

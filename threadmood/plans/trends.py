@@ -13,14 +13,7 @@ from threadmood.operators.joins import balanced_join
 from threadmood.operators.ranks import flag_correlations
 from threadmood.operators.replies import reply_depths
 from threadmood.operators.reports import rank_submissions
-from threadmood.operators.scoring import (
-    COUNTS,
-    add_counts,
-    flag_comments,
-    score_rows,
-    shares,
-    tally,
-)
+from threadmood.operators.scoring import COUNTS, add_counts, flag_comments, shares, tally
 from threadmood.plans.saved import tally_by
 from threadmood.runtime import small_table
 from threadmood.sources.dump import DELETED_AUTHOR, Dump
@@ -28,12 +21,15 @@ from threadmood.sources.dump import DELETED_AUTHOR, Dump
 PERCENTILES = (5, 25, 50, 75, 95, 99)
 
 
-def sentiment_by_target_and_day(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily sentiment toward every saved target. Each comment is parsed once for all of them."""
-    dump = Dump(spark, data_dir)
-    comments = dump.comments.withColumn("date", utc_day_text())
-    flagged = flag_comments(comments, Classifiers.load(spark, data_dir, targets=None))
-    days = tally(flagged, dump.submissions, ["target", "date"])
+def sentiment_by_target_and_day(
+    spark: SparkSession, data_dir: str, classifier_dir: str | None = None
+) -> DataFrame:
+    """Daily sentiment toward every saved target. Each comment is parsed once for all of them.
+
+    The classifiers are the dump's, or those that training has saved in ``classifier_dir``.
+    """
+    classifiers = Classifiers.load(spark, classifier_dir or data_dir, targets=None)
+    days = tally_by(spark, data_dir, "target", classifiers=classifiers, date=utc_day_text())
     return days.select("target", "date", "comments", *shares())
 
 
@@ -111,17 +107,20 @@ def sentiment_by_reply_depth(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_score_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Percentiles of the votes on positive, negative, mixed and unflagged comments."""
-    dump = Dump(spark, data_dir)
-    voted = dump.comments.where(F.col("score").isNotNull())
-    scored = score_rows(voted, dump.submissions, Classifiers.load(spark, data_dir))
-    quantiles = F.percentile_approx("comment_score", [each / 100 for each in PERCENTILES], 10_000)
-    groups = scored.groupBy("pos", "neg").agg(
-        F.count("*").alias("comments"),
-        F.map_from_arrays(F.lit(list(PERCENTILES)), quantiles).alias("scores"),
+    """Percentiles of the votes on positive, negative, mixed and unflagged comments.
+
+    They are read off a tally with one row per score, and so happen to be exact.
+    """
+    histogram = tally_by(spark, data_dir, "pos", "neg", "comment_score").dropna()
+    group = Window.partitionBy("pos", "neg")
+    reached = F.sum("comments").over(group.orderBy("comment_score"))
+    return (
+        histogram.withColumns({"reached": reached, "total": F.sum("comments").over(group)})
+        .withColumn("percentile", F.explode(F.lit(list(PERCENTILES))))
+        .where("100 * reached >= percentile * total")
+        .groupBy("pos", "neg", "percentile", F.col("total").alias("comments"))
+        .agg(F.min("comment_score").alias("score"))
     )
-    points = groups.select("*", F.explode("scores").alias("percentile", "score"))
-    return points.select("pos", "neg", "percentile", "comments", "score")
 
 
 def approx_authors_by_state(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,9 +2,10 @@
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 
 import pyarrow as pa
+from py4j.protocol import Py4JError
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -17,6 +18,9 @@ MAX_CONCURRENT_ACTIONS = 12
 _SMALLEST_FILE_SPLIT = 4 << 20
 _SMALLEST_TEXT_TASK = 256 << 10
 
+# Spark has no public call for size estimates. Without the private ones, all tables count as large.
+_NO_ESTIMATE = (AttributeError, Py4JError)
+
 
 def start_session(name: str = "threadmood") -> SparkSession:
     """A session for the command line. Master and resources are left to ``spark-submit``."""
@@ -33,18 +37,23 @@ def start_session(name: str = "threadmood") -> SparkSession:
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether Spark estimates the frame to be within ``spark.sql.autoBroadcastJoinThreshold``."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return _estimated_bytes(rows._jdf.queryExecution().optimizedPlan()) <= limit
+    with suppress(*_NO_ESTIMATE):
+        limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+        return _estimated_bytes(rows._jdf.queryExecution().optimizedPlan()) <= limit
+    return False
 
 
 def use_all_cores(rows: DataFrame) -> DataFrame:
     """Spread rows whose files are so small that most cores would idle. Larger inputs stay put."""
     if rows.isStreaming:
         return rows
-    inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
-    size = sum(_estimated_bytes(inputs.apply(index)) for index in range(inputs.size()))
-    tasks = min(rows.sparkSession.sparkContext.defaultParallelism, size // _SMALLEST_TEXT_TASK)
-    return rows.repartition(tasks) if tasks >= 2 * (size // _SMALLEST_FILE_SPLIT + 1) else rows
+    with suppress(*_NO_ESTIMATE):
+        inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
+        size = sum(_estimated_bytes(inputs.apply(index)) for index in range(inputs.size()))
+        tasks = min(rows.sparkSession.sparkContext.defaultParallelism, size // _SMALLEST_TEXT_TASK)
+        if tasks >= 2 * (size // _SMALLEST_FILE_SPLIT + 1):
+            return rows.repartition(tasks)
+    return rows
 
 
 def deal_evenly(rows: DataFrame) -> DataFrame:

@@ -10,10 +10,10 @@ _DIALECT = {"header": True, "escape": '"', "lineSep": "\n"}
 _UNUSED_TEXT = "\uffff"
 
 
-def write_csv(report: DataFrame, folder: str) -> None:
+def write_csv(report: DataFrame, folder: str, complete: bool = True) -> None:
     """Write a report with one file per partition, replacing an earlier one. Text stays as it is."""
     untrimmed = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
-    write_output(report, folder, "csv", **_DIALECT, **untrimmed)
+    write_output(report, folder, "csv", complete, **_DIALECT, **untrimmed)
 
 
 def read_csv(spark: SparkSession, folder: str, schema: str, quoted: bool = True) -> DataFrame:

@@ -1,11 +1,17 @@
-"""The stored dump of a forum: a folder of Parquet tables, each called ``<name>.parquet``."""
+"""The stored tables of a forum: a dump of ``<name>.parquet`` tables, or the folder of a job."""
 
+import json
 from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from threadmood.sources.folders import exists
+from threadmood.sources import folders
+from threadmood.sources.partitioned import PartitionedTable, id_range
+from threadmood.sources.versions import NO_VERSION
+
+# Where a job's folder holds the tables that deliveries keep current, and what the job was given.
+CURRENT, _INPUTS = "current", "_INPUTS"
 
 # What the forum shows in place of the name of a closed account.
 DELETED_AUTHOR = "[deleted]"
@@ -19,6 +25,10 @@ SCHEMAS = {
     ),
     "submissions": "id string, title string, score int, created_utc bigint, retrieved_on bigint",
     "hand_labels": "input_id string, labeldem string, labelgop string, labeldjt string",
+    "rating_log": (
+        "rating_id bigint, rater_id bigint, rated_utc bigint, "
+        "input_id string, labeldem string, labelgop string, labeldjt string"
+    ),
     "comment_lines": _LINES,
     "submission_lines": _LINES,
     "label_lines": _LINES,
@@ -28,10 +38,23 @@ SCHEMAS = {
     "contractions": "plain string, restored string",
 }
 
+FINAL_DATA_SCHEMA = (
+    "id string, created_utc bigint, author_flair_text string, comment_score int, "
+    "split_ngrams array<string>, submission_id string, title string, submission_score int"
+)
+_CURRENT_SCHEMAS = {
+    name: f"{SCHEMAS[name]}, added_in int, changed_in int"
+    for name in ("forum_comments", "submissions")
+} | {"final_data": FINAL_DATA_SCHEMA}
+
 
 @dataclass(frozen=True)
 class Dump:
-    """Reads the tables of one folder by their declared schemas. Only those in use need exist."""
+    """Reads the tables of one folder by their declared schemas. Only those in use need exist.
+
+    A table is the first of these that there is: the one that deliveries keep current,
+    ``<name>.parquet``, the job's copy of raw files, and the table that the job was given.
+    """
 
     spark: SparkSession
     folder: str
@@ -39,11 +62,54 @@ class Dump:
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"
 
+    def holds(self, name: str) -> bool:
+        """Whether ``<name>.parquet`` lies in this very folder."""
+        return folders.exists(self.spark, self.path(name))
+
     def has(self, name: str) -> bool:
-        return exists(self.spark, self.path(name))
+        """Whether :meth:`table` finds a table."""
+        return name in self._versions or folders.exists(self.spark, self._locate(name))
 
     def table(self, name: str) -> DataFrame:
-        return self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
+        """A table's rows. One that is half written is refused."""
+        if name in self._versions:
+            return self.current(name).read().drop("added_in", "changed_in")
+        path = self._locate(name)
+        is_copy = not path.endswith(".parquet")
+        if folders.is_half_written(self.spark, path) or (
+            is_copy and not folders.is_complete(self.spark, path)
+        ):
+            raise folders.HalfWrittenError(path)
+        if is_copy:
+            lines = self.spark.read.schema(f"{SCHEMAS[name]}, status string").parquet(path)
+            return lines.where("status = 'good'").drop("status")
+        return self.spark.read.schema(SCHEMAS[name]).parquet(path)
+
+    def current(self, name: str) -> PartitionedTable:
+        """The comments, submissions or final data that deliveries keep current."""
+        folder = f"{self.folder}/{CURRENT}/{name}"
+        return PartitionedTable(self.spark, folder, _CURRENT_SCHEMAS[name], id_range())
+
+    def inputs(self) -> dict[str, str]:
+        """The folders from which the job in this one took its ``tables`` and ``classifiers``."""
+        return json.loads(folders.read_note(self.spark, f"{self.folder}/{_INPUTS}") or "{}")
+
+    def record_inputs(self, **given: str | None) -> None:
+        """Note more such folders."""
+        paths = {kind: folders.full_path(self.spark, path) for kind, path in given.items() if path}
+        folders.write_note(
+            self.spark, f"{self.folder}/{_INPUTS}", json.dumps(self.inputs() | paths)
+        )
+
+    @cached_property
+    def final_data(self) -> DataFrame | None:
+        """The comments as a job has prepared them, if they are complete and up to date."""
+        if self._versions:
+            up_to_date = self._versions.get("final_data") == max(self._versions.values())
+            return self.current("final_data").read() if up_to_date else None
+        if folders.is_complete(self.spark, self.path("final_data")):
+            return self.spark.read.schema(FINAL_DATA_SCHEMA).parquet(self.path("final_data"))
+        return None
 
     @cached_property
     def comments(self) -> DataFrame:
@@ -59,3 +125,17 @@ class Dump:
     def ratings(self) -> DataFrame:
         """One row per hand rating of a comment."""
         return self.table("hand_labels")
+
+    @cached_property
+    def _versions(self) -> dict[str, int]:
+        """The version of each table that deliveries keep current."""
+        if not folders.exists(self.spark, f"{self.folder}/{CURRENT}"):
+            return {}
+        versions = {name: self.current(name).version for name in _CURRENT_SCHEMAS}
+        return {name: version for name, version in versions.items() if version != NO_VERSION}
+
+    def _locate(self, name: str) -> str:
+        for path in self.path(name), f"{self.folder}/{name}":
+            if folders.exists(self.spark, path):
+                return path
+        return Dump(self.spark, self.inputs().get("tables", self.folder)).path(name)

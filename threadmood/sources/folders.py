@@ -8,25 +8,34 @@ import re
 import tempfile
 import uuid
 from collections.abc import Callable
+from contextlib import closing
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
 SUCCESS_MARKER = "_SUCCESS"
 SUPERSEDED = "_superseded"
 
-_MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+_MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+
+
+class HalfWrittenError(OSError):
+    """A table that is needed as input was left behind by a write that did not finish."""
+
+    def __init__(self, path: str):
+        super().__init__(f"{path} is half written. Run the step that writes it again.")
 
 
 def work_folder(spark: SparkSession, purpose: str) -> str:
-    """A fresh path below ``spark.checkpoint.dir``, the folder that all executors share."""
+    """A fresh path below ``spark.checkpoint.dir``, the folder that all executors share.
+
+    Only a session that runs in a single process may leave that setting unset.
+    """
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not root:
-        if not context.master.startswith("local"):
-            raise ValueError("Set spark.checkpoint.dir to a folder that all executors can reach.")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="threadmood-"))
-        root = context.getCheckpointDir()
-    return f"{root.rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
+    if not root and not re.fullmatch(r"local(\[.*\])?", context.master):
+        raise ValueError("Set spark.checkpoint.dir to a folder that all executors can reach.")
+    return f"{(root or _local_work_root()).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -40,12 +49,34 @@ def is_complete(spark: SparkSession, folder: str) -> bool:
     return exists(spark, f"{folder}/{SUCCESS_MARKER}")
 
 
+def is_half_written(spark: SparkSession, path: str) -> bool:
+    """Whether a table from any writer shows signs of a stopped write.
+
+    Single files, and the folders of most other tools, have no marker even when they are complete.
+    A folder without one is suspect if it is empty or holds files that Spark names.
+    """
+    location = _location(spark, path)
+    if not _file_system(spark, location).isDirectory(location) or is_complete(spark, path):
+        return False
+    by_spark = exists(spark, f"{path}/_temporary") or find_files(spark, path, "part-*-*[-.]c[0-9]*")
+    return bool(by_spark) or not _matches(spark, path, "[^_.]*")
+
+
 def find_files(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The files below a folder that match a glob pattern, in name order."""
-    literal_folder = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", folder)
-    location = _location(spark, f"{literal_folder}/{pattern}")
-    matches = _file_system(spark, location).globStatus(location) or []
-    return sorted(match.getPath().toString() for match in matches if match.isFile())
+    return sorted(m.getPath().toString() for m in _matches(spark, folder, pattern) if m.isFile())
+
+
+def find_folders(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The folders below a folder that match a glob pattern, in name order."""
+    matches = _matches(spark, folder, pattern)
+    return sorted(match.getPath().toString() for match in matches if match.isDirectory())
+
+
+def full_path(spark: SparkSession, path: str) -> str:
+    """The path in a form that means the same from any working directory."""
+    location = _location(spark, path)
+    return _file_system(spark, location).makeQualified(location).toString()
 
 
 def make_folder(spark: SparkSession, folder: str) -> None:
@@ -69,10 +100,33 @@ def set_aside(spark: SparkSession, folder: str) -> None:
         move(spark, folder, f"{parent}{slash}{SUPERSEDED}/{name}-{uuid.uuid4().hex}")
 
 
-def write_output(rows: DataFrame, folder: str, file_format: str, **options) -> None:
-    """Write rows in place of whatever the folder held, and mark the result when it is complete."""
+def read_note(spark: SparkSession, path: str) -> str | None:
+    """The text of a small file, or None if there is none."""
+    if not exists(spark, path):
+        return None
+    location = _location(spark, path)
+    with closing(_file_system(spark, location).open(location)) as stream:
+        return stream.readAllBytes().decode()
+
+
+def write_note(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small file, unless it holds this text already. It appears whole or not at all."""
+    if read_note(spark, path) == text:
+        return
+    draft = f"{path.rpartition('/')[0]}/_draft-{uuid.uuid4().hex}"
+    location = _location(spark, draft)
+    with closing(_file_system(spark, location).create(location)) as stream:
+        stream.write(text.encode())
+    set_aside(spark, path)
+    move(spark, draft, path)
+
+
+def write_output(
+    rows: DataFrame, folder: str, file_format: str, complete: bool = True, **options
+) -> None:
+    """Write rows in place of whatever the folder held, and mark the result if ``complete``."""
     set_aside(rows.sparkSession, folder)
-    rows.write.options(**_MARK_SUCCESS).save(folder, file_format, **options)
+    rows.write.option(_MARK_SUCCESS, complete).save(folder, file_format, **options)
 
 
 def write_table(rows: DataFrame, folder: str) -> DataFrame:
@@ -93,6 +147,17 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     return write_table(rows, work_folder(rows.sparkSession, purpose))
 
 
+@cache
+def _local_work_root() -> str:
+    return tempfile.mkdtemp(prefix="threadmood-")
+
+
+def _matches(spark: SparkSession, folder: str, pattern: str):
+    literal_folder = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", folder)
+    location = _location(spark, f"{literal_folder}/{pattern}")
+    return _file_system(spark, location).globStatus(location) or []
+
+
 def _location(spark: SparkSession, path: str):
     return getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
 

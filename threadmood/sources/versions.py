@@ -10,7 +10,10 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 
 from threadmood.runtime import small_table
-from threadmood.sources.folders import SUCCESS_MARKER, find_files, write_table
+from threadmood.sources.folders import SUCCESS_MARKER, find_files, is_complete, write_table
+
+# Versions are numbered from 0. This is the version of a table that was never written.
+NO_VERSION = -1
 
 
 class Versions:
@@ -24,9 +27,13 @@ class Versions:
         found = complete_versions(self.spark, self.folder)
         return [number for number in found if until is None or number <= until]
 
+    def has(self, number: int) -> bool:
+        """Whether a version is complete."""
+        return is_complete(self.spark, version_path(self.folder, number))
+
     def write(self, rows: DataFrame, number: int) -> DataFrame:
         """Store a version unless it is complete already, and return it as stored."""
-        if complete_versions(self.spark, self.folder, str(number)):
+        if self.has(number):
             return self.read([number])
         return write_table(rows, version_path(self.folder, number))
 
@@ -43,7 +50,8 @@ class Versions:
 
     def read_latest(self, until: int | None = None) -> DataFrame:
         """The table, if each version replaces the one before."""
-        return self.read(self.numbers(until)[-1:])
+        newest = newest_version(self.spark, self.folder, until)
+        return self.read([] if newest == NO_VERSION else [newest])
 
 
 def version_path(folder: str, number: int) -> str:
@@ -51,6 +59,14 @@ def version_path(folder: str, number: int) -> str:
     return f"{folder}/version={number}"
 
 
+def newest_version(spark: SparkSession, folder: str, until: int | None = None) -> int:
+    """The last complete version up to ``until``. If that is the one, no others are listed."""
+    if until == NO_VERSION or until is not None and is_complete(spark, version_path(folder, until)):
+        return until
+    earlier = (n for n in complete_versions(spark, folder) if until is None or n <= until)
+    return max(earlier, default=NO_VERSION)
+
+
 def complete_versions(spark: SparkSession, folder: str, pattern: str = "*") -> list[int]:
     """The numbers of the versions with a success marker in ``version=<pattern>``, oldest first."""
     markers = find_files(spark, folder, f"version={pattern}/{SUCCESS_MARKER}")

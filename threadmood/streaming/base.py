@@ -3,7 +3,6 @@
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from threadmood.sources.dump import SCHEMAS
@@ -11,6 +10,10 @@ from threadmood.sources.raw import as_lines
 
 FILES_PER_BATCH = 1000
 
+# By default Spark silently skips a file that is dated a week before the newest one it has seen, as
+# a late delivery may be. With this age none expires, and a stream remembers the name of every file.
+_MAX_FILE_AGE = "36500d"
+
 
 def arriving_rows(
     spark: SparkSession, folder: str, table: str, files_per_batch: int = FILES_PER_BATCH
@@ -34,14 +37,12 @@ class StreamJob(ABC):
     or doubled.
     """
 
-    output_mode = "append"
-
     def __init__(self, spark: SparkSession, folder: str):
         self.spark, self.folder = spark, folder
 
     def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
         """Work through what has arrived and stop, or keep looking ``every`` so often."""
-        writer = self.plan(*streams).writeStream.outputMode(self.output_mode)
+        writer = self.plan(*streams).writeStream
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return (
             writer.foreachBatch(self.write_batch)
@@ -63,14 +64,7 @@ class StreamJob(ABC):
         """The stored result as of the last complete batch."""
 
 
-def within_range(stored: DataFrame, column: str, wanted: DataFrame) -> DataFrame:
-    """The stored rows whose column is null or within the range of the one column of ``wanted``.
-
-    Ids and fetch times rise as records arrive, so Parquet can skip most old files by this filter.
-    """
-    low, high = wanted.agg(F.min(wanted[0]), F.max(wanted[0])).first()
-    return stored.where(F.col(column).between(low, high) | F.col(column).isNull())
-
-
 def _reader(spark: SparkSession, files_per_batch: int) -> DataStreamReader:
-    return spark.readStream.options(maxFilesPerTrigger=files_per_batch, recursiveFileLookup=True)
+    return spark.readStream.options(
+        maxFilesPerTrigger=files_per_batch, maxFileAge=_MAX_FILE_AGE, recursiveFileLookup=True
+    )

@@ -3,15 +3,22 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from threadmood.functions.ratings import MAIN_TARGET, POLARITIES, label_name
 from threadmood.operators.classifiers import Classifiers
-from threadmood.operators.examples import TRAINING_SET_SCHEMA, build_training_set
+from threadmood.operators.examples import TRAINING_SET_SCHEMA, build_training_set, weighted_examples
+from threadmood.operators.fitting import TrainingData, run_trials
 from threadmood.operators.prepare import linked_submission, submissions_for
 from threadmood.operators.scoring import SCORED_SCHEMA, score_rows
-from threadmood.operators.training import train
-from threadmood.runtime import cached
+from threadmood.operators.training import as_classifiers, final_trials
+from threadmood.runtime import cached, small_table
 from threadmood.sources.dump import SCHEMAS
-from threadmood.sources.versions import Versions, complete_versions, version_path
-from threadmood.streaming.base import StreamJob, within_range
+from threadmood.sources.folders import make_folder, materialize, write_note
+from threadmood.sources.partitioned import PartitionedTable, id_range
+from threadmood.sources.versions import NO_VERSION, Versions, version_path
+from threadmood.streaming.base import StreamJob, arriving_lines
+
+# A registry has a file here for each published version, which wakes the streams that score.
+_ANNOUNCEMENTS = "announcements"
 
 
 class TrainingExamples(StreamJob):
@@ -19,13 +26,15 @@ class TrainingExamples(StreamJob):
 
     Either may be any time ahead of the other. A stream-stream join would hold every comment ever
     seen in executors' state, and all fetches of one id in one task, so both sides go to tables.
+    A batch reads only the id ranges that it touches.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.comments = Versions(spark, f"{folder}/comments", "id string, body string")
-        self.ratings = Versions(spark, f"{folder}/ratings", "input_id string, labeldjt string")
-        self.examples = Versions(spark, f"{folder}/examples", TRAINING_SET_SCHEMA)
+        self.comments = _by_first_column(spark, f"{folder}/comments", "id string, body string")
+        ratings_schema = "input_id string, labeldjt string"
+        self.ratings = _by_first_column(spark, f"{folder}/ratings", ratings_schema)
+        self.examples = _by_first_column(spark, f"{folder}/examples", TRAINING_SET_SCHEMA)
 
     def plan(self, comments: DataFrame, ratings: DataFrame) -> DataFrame:
         return comments.select("id", "body").unionByName(
@@ -34,74 +43,95 @@ class TrainingExamples(StreamJob):
 
     def write_batch(self, batch: DataFrame, number: int) -> None:
         with cached(batch):
-            new_comments = self.comments.write(batch.select("id", "body").dropna(), number)
-            rated = batch.select("input_id", "labeldjt").dropna(subset="input_id")
-            new_ratings = self.ratings.write(rated, number)
-        ratings, comments = self.ratings.read_all(number), self.comments.read_all(number - 1)
-        of_new_comments = build_training_set(
-            new_comments, within_range(ratings, "input_id", new_comments.select("id"))
-        )
-        of_earlier_comments = build_training_set(
-            within_range(comments, "id", new_ratings.select("input_id")), new_ratings
-        )
-        self.examples.write(of_new_comments.union(of_earlier_comments), number)
+            comments = batch.select("id", "body").dropna()
+            ratings = batch.select("input_id", "labeldjt").dropna(subset="input_id")
+            self.comments.append(comments, number)
+            self.ratings.append(ratings, number)
+            all_ratings = self.ratings.read(self.comments.partitions_of(comments), number)
+            earlier = self.comments.read(self.ratings.partitions_of(ratings), number - 1)
+            found = build_training_set(comments, all_ratings), build_training_set(earlier, ratings)
+            self.examples.append(DataFrame.union(*found), number)
 
     def result(self) -> DataFrame:
-        return self.examples.read_all()
+        return self.examples.read()
 
 
 class Retrainer(StreamJob):
     """From a stream of ratings of stored comments, publishes new classifiers after each batch.
 
-    Version N, in ``<folder>/classifiers``, has learned from all ratings up to batch N.
+    Version N, in ``<folder>/classifiers``, has learned from all ratings up to batch N. A batch
+    parses only its own examples and adds them to a table. Nothing is published while either
+    classifier has seen just one class.
     """
 
     def __init__(self, folder: str, comments: DataFrame):
         super().__init__(comments.sparkSession, folder)
-        self.comments = comments
-        self.ratings = Versions(self.spark, f"{folder}/ratings", SCHEMAS["hand_labels"])
-        self.registry = f"{folder}/classifiers"
+        self.comments, self.registry = comments, f"{folder}/classifiers"
+        labels = ", ".join(f"{label_name(MAIN_TARGET, each)} int" for each in POLARITIES)
+        schema = f"comment_id string, parsed string, {labels}, weight bigint"
+        self.examples = _by_first_column(self.spark, f"{folder}/examples", schema)
 
     def write_batch(self, batch: DataFrame, number: int) -> None:
-        self.ratings.write(batch, number)
+        ratings = materialize(batch, "ratings")
+        self.examples.append(weighted_examples(self.comments, ratings), number)
         folder = version_path(self.registry, number)
         if not Classifiers.are_saved(self.spark, folder):
-            train(self.comments, self.ratings.read_all(number)).save(folder)
+            stored = self.examples.read(version=number)
+            alike = stored.groupBy(stored.drop("weight").columns)
+            data = TrainingData.store(alike.agg(F.sum("weight").alias("weight")))
+            fits = run_trials(data, final_trials())
+            if not all(fit.saw_both_classes for fit in fits.values()):
+                return
+            as_classifiers(data, fits).save(folder)
+        write_note(self.spark, f"{self.registry}/{_ANNOUNCEMENTS}/{number}", str(number))
 
     def result(self) -> DataFrame:
-        """The weights of the newest classifiers."""
-        newest = version_path(self.registry, newest_version(self.spark, self.registry))
-        return Classifiers.load(self.spark, newest).weights
+        """The weights of the newest classifiers; none before the first are published."""
+        if Classifiers.newest_published(self.spark, self.registry) == NO_VERSION:
+            return small_table(self.spark, [], SCHEMAS["saved_weights"])
+        return Classifiers.load(self.spark, self.registry).weights
 
 
 class RefreshedScores(StreamJob):
     """Appends scored comments, taking up the newest published classifiers at every batch.
 
     Each row records its ``model_version``. Training is a query of its own and holds up nothing.
+    Comments that come before the first classifiers wait in a table, and are scored as soon as those
+    are announced, even if no further comment arrives.
     """
 
     def __init__(self, folder: str, submissions: DataFrame, registry: str):
         super().__init__(submissions.sparkSession, folder)
         self.submissions, self.registry = submissions, registry
-        self.table = Versions(self.spark, f"{folder}/table", f"{SCORED_SCHEMA}, model_version int")
+        schema = f"{SCORED_SCHEMA}, model_version int"
+        self.table = _by_first_column(self.spark, f"{folder}/table", schema)
+        self.waiting = Versions(self.spark, f"{folder}/waiting", SCHEMAS["forum_comments"])
         self._loaded: dict[int, Classifiers] = {}
 
+    def plan(self, stream: DataFrame) -> DataFrame:
+        make_folder(self.spark, f"{self.registry}/{_ANNOUNCEMENTS}")
+        announcements = arriving_lines(self.spark, f"{self.registry}/{_ANNOUNCEMENTS}")
+        return stream.unionByName(announcements, allowMissingColumns=True)
+
     def write_batch(self, batch: DataFrame, number: int) -> None:
-        version = newest_version(self.spark, self.registry)
+        comments = batch.where("line IS NULL").drop("line")
+        version = Classifiers.newest_published(self.spark, self.registry)
+        if version == NO_VERSION or self.waiting.has(number):
+            self.waiting.write(comments, number)
+            return
+        if self.waiting.has(number - 1):
+            comments = comments.unionByName(self.waiting.read_all())
         if version not in self._loaded:
             folder = version_path(self.registry, version)
             self._loaded = {version: Classifiers.load(self.spark, folder)}
-        submissions = submissions_for(batch.select(linked_submission()), self.submissions)
-        scored = score_rows(batch, submissions, self._loaded[version])
-        self.table.write(scored.withColumn("model_version", F.lit(version)), number)
+        submissions = submissions_for(comments.select(linked_submission()), self.submissions)
+        scored = score_rows(comments, submissions, self._loaded[version])
+        self.table.append(scored.withColumn("model_version", F.lit(version)), number)
 
     def result(self) -> DataFrame:
-        return self.table.read_all()
+        return self.table.read()
 
 
-def newest_version(spark: SparkSession, registry: str) -> int:
-    """The number of the last classifiers that a :class:`Retrainer` has saved completely."""
-    published = complete_versions(spark, registry, "*/saved_models.parquet")
-    if not published:
-        raise FileNotFoundError(f"No classifiers have been published in {registry} yet.")
-    return published[-1]
+def _by_first_column(spark: SparkSession, folder: str, schema: str) -> PartitionedTable:
+    """A table that is partitioned by the range of the comment id in its first column."""
+    return PartitionedTable(spark, folder, schema, id_range(schema.split()[0]))

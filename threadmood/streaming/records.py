@@ -3,28 +3,27 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from threadmood.operators.fetches import latest_fetches, newer_fetches
-from threadmood.operators.keyed_table import KeyedTable
-from threadmood.operators.prefilter import late_anti_join, possible_matches
+from threadmood.operators.fetches import merge_fetches
 from threadmood.runtime import cached
 from threadmood.sources import raw
-from threadmood.sources.dump import SCHEMAS
+from threadmood.sources.dump import SCHEMAS, Dump
+from threadmood.sources.partitioned import PartitionedTable, id_range
 from threadmood.sources.versions import Versions
-from threadmood.streaming.base import StreamJob, within_range
+from threadmood.streaming.base import StreamJob
 
 
 class DistinctRecords(StreamJob):
     """From a stream of JSON lines, appends each record once and quarantines the bad lines.
 
     Records are equal if all their columns are, however the lines spell them and however far apart
-    they arrive. They are compared by a stored digest, so old text is never read again.
+    they arrive. They are compared by a stored digest, within the id ranges that a batch touches.
     """
 
     def __init__(self, spark: SparkSession, folder: str, source: raw.Source = raw.COMMENTS):
         super().__init__(spark, folder)
         self.source = source
         schema = f"digest binary, {SCHEMAS[source.table]}"
-        self.records = Versions(spark, f"{folder}/records", schema)
+        self.records = PartitionedTable(spark, f"{folder}/records", schema, id_range())
         self.quarantine = Versions(spark, f"{folder}/quarantine", "bad_line string")
 
     def plan(self, stream: DataFrame) -> DataFrame:
@@ -34,13 +33,15 @@ class DistinctRecords(StreamJob):
     def write_batch(self, batch: DataFrame, number: int) -> None:
         with cached(batch):
             self.quarantine.write(raw.bad_lines(batch), number)
-            records, stored = raw.good_rows(batch), self.records.read_all(number - 1)
-            recent = within_range(stored, "retrieved_on", records.select("retrieved_on"))
-            seen = possible_matches(recent, records, "digest")
-            self.records.write(late_anti_join(records.distinct(), seen, "digest"), number)
+            records = raw.good_rows(batch)
+            seen = self.records.read(self.records.partitions_of(records), number - 1)
+            # Copies are dropped first. An anti join would be moved below that step.
+            marks = seen.select("digest", F.lit(True).alias("seen"))
+            marked = records.distinct().join(marks, "digest", "left")
+            self.records.append(marked.where("seen IS NULL").drop("seen"), number)
 
     def result(self) -> DataFrame:
-        return self.records.read_all().drop("digest")
+        return self.records.read().drop("digest")
 
 
 class LatestRecords(StreamJob):
@@ -48,15 +49,11 @@ class LatestRecords(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str, source: raw.Source = raw.COMMENTS):
         super().__init__(spark, folder)
-        self.table = KeyedTable(spark, f"{folder}/latest", SCHEMAS[source.table])
+        self.table = Dump(spark, folder).current(source.table)
 
     def write_batch(self, batch: DataFrame, number: int) -> None:
-        if number == 0:
-            self.table.create(latest_fetches(batch), 1)
-            return
         with cached(batch):
-            stored = within_range(self.table.read(number), "id", batch.select("id"))
-            self.table.update(newer_fetches(batch, stored), number + 1)
+            merge_fetches(self.table, batch, number)
 
     def result(self) -> DataFrame:
-        return self.table.read()
+        return self.table.read().drop("added_in", "changed_in")

@@ -12,8 +12,9 @@ from threadmood.functions.states import exact_state
 from threadmood.operators import scoring
 from threadmood.operators.classifiers import Classifiers
 from threadmood.operators.prepare import submissions_for
-from threadmood.operators.reports import rank_submissions
+from threadmood.operators.reports import rank_submissions, top_shares
 from threadmood.runtime import cached
+from threadmood.sources.partitioned import PartitionedTable, id_range
 from threadmood.sources.versions import Versions
 from threadmood.streaming.base import StreamJob
 
@@ -28,7 +29,10 @@ class _ScoringJob(StreamJob):
     def __init__(self, folder: str, submissions: DataFrame, classifiers: Classifiers):
         super().__init__(submissions.sparkSession, folder)
         self.submissions, self.classifiers = submissions, classifiers
-        self.table = Versions(self.spark, f"{folder}/table", self.schema)
+
+    @property
+    def table(self) -> Versions:
+        return Versions(self.spark, f"{self.folder}/table", self.schema)
 
     def flag(self, comments: DataFrame) -> DataFrame:
         return scoring.flag_comments(comments, self.classifiers)
@@ -39,16 +43,20 @@ class ScoredComments(_ScoringJob):
 
     schema = scoring.SCORED_SCHEMA
 
+    @property
+    def table(self) -> PartitionedTable:
+        return PartitionedTable(self.spark, f"{self.folder}/table", self.schema, id_range())
+
     def plan(self, stream: DataFrame) -> DataFrame:
         return self.flag(stream).select(*scoring.FLAGGED_COLUMNS)
 
     def write_batch(self, batch: DataFrame, number: int) -> None:
         with cached(batch):
             submissions = submissions_for(batch, self.submissions)
-            self.table.write(scoring.add_submissions(batch, submissions), number)
+            self.table.append(scoring.add_submissions(batch, submissions), number)
 
     def result(self) -> DataFrame:
-        return self.table.read_all()
+        return self.table.read()
 
 
 class _RunningTally(_ScoringJob):
@@ -101,25 +109,39 @@ class StateWindows(_RunningTally):
 class TopSubmissions(_ScoringJob):
     """Keeps both top-ten lists current.
 
-    Any submission can rise to a list when another falls, so a streaming aggregation holds three
-    counts for each, and all are ranked after every batch.
+    Any submission can rise to a list when another falls, so the counts of all are stored, by id
+    range, and each range has top lists of its own. A batch adds to and ranks only the ranges that
+    it touches. The overall lists are the best of the ranges' lists.
     """
 
-    output_mode = "complete"
     schema = (
         "polarity string, rank int, submission_id string, title string, comments bigint, "
         "pos_pct double, neg_pct double"
     )
 
+    def __init__(self, folder: str, submissions: DataFrame, classifiers: Classifiers):
+        super().__init__(folder, submissions, classifiers)
+        totals = f"submission_id string, title string, {scoring.COUNTS_SCHEMA}"
+        leaders = f"id_range int, {self.schema}, share double"
+        by_range = id_range("submission_id")
+        self.totals = PartitionedTable(self.spark, f"{folder}/totals", totals, by_range)
+        self.leaders = Versions(self.spark, f"{folder}/leaders", leaders)
+
     def plan(self, stream: DataFrame) -> DataFrame:
-        return self.flag(stream).groupBy("submission_id").agg(*scoring.count_flags())
+        return self.flag(stream).select("submission_id", "pos", "neg")
 
     def write_batch(self, batch: DataFrame, number: int) -> None:
+        keys = ["submission_id", "title"]
         with cached(batch):
-            # The state store commits only what is read, also when the lists are written already.
-            batch.count()
-            threads = scoring.tally_threads(batch, self.submissions, ["submission_id", "title"])
-            self.table.write(rank_submissions(threads).drop("share"), number)
+            touched = self.totals.partitions_of(batch)
+            added = scoring.tally(batch, submissions_for(batch, self.submissions), keys)
+            counts = added.unionByName(self.totals.read(touched, number - 1))
+            self.totals.replace(touched, counts.groupBy(*keys).agg(*scoring.add_counts()), number)
+        changed = self.totals.read(touched, number).withColumn("id_range", self.totals.partition)
+        others = self.leaders.read_latest(number - 1).where(~F.col("id_range").isin(touched))
+        ranked = rank_submissions(changed, ["id_range"])
+        leaders = self.leaders.write(others.unionByName(ranked), number)
+        self.table.write(top_shares(leaders.drop("id_range", "rank")).drop("share"), number)
 
     def result(self) -> DataFrame:
         return self.table.read_latest()
