@@ -1,4 +1,8 @@
-"""How far the reports can be trusted: chance, heavy posters and the known flaws of cleaning."""
+"""How far the reports can be trusted: chance, heavy posters and the known flaws of cleaning.
+
+Stored copies of a comment or of its submission are no further evidence. So where these queries
+speak of chance or of authors, they count each comment once, in its latest fetch.
+"""
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -9,8 +13,15 @@ from threadmood.functions.ratings import each_polarity
 from threadmood.functions.states import exact_state
 from threadmood.operators import prepare
 from threadmood.operators.classifiers import Classifiers
-from threadmood.operators.scoring import COUNTS, add_counts, flag_comments, shares, tally
-from threadmood.plans.saved import tally_by
+from threadmood.operators.fetches import latest_fetches
+from threadmood.operators.scoring import (
+    COUNTS,
+    add_counts,
+    count_flags,
+    flag_comments,
+    shares,
+    tally,
+)
 from threadmood.runtime import use_all_cores
 from threadmood.sources.dump import DELETED_AUTHOR, Dump
 
@@ -23,8 +34,8 @@ BASELINE_DAYS = 28
 
 def state_sentiment_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each state's shares with 95 percent Wilson intervals, to tell differences from noise."""
-    state = exact_state()
-    states = tally_by(spark, data_dir, where=state.isNotNull(), state=state)
+    dump = Dump(spark, data_dir)
+    states = tally(_latest_flags(dump, "state", exact_state()), _each_submission(dump), ["state"])
     flagged = each_polarity(flagged="{polarity}_comments")
     comments, share = F.col("comments"), F.col("flagged") / F.col("comments")
     centre = F.col("flagged") + Z_95**2 / 2
@@ -46,7 +57,8 @@ def sentiment_shifts_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     the same for all comments compared.
     """
     flagged = each_polarity(flagged="{polarity}_comments")
-    days = tally_by(spark, data_dir, where=is_dated(), date=utc_day())
+    dump, date = Dump(spark, data_dir), F.when(is_dated(), utc_day())
+    days = tally(_latest_flags(dump, "date", date), _each_submission(dump), ["date"])
     weeks = Window.partitionBy("polarity").orderBy(F.unix_date("date"))
     hits, size = F.col("flagged"), F.col("comments")
     earlier_hits, earlier_size = (
@@ -72,17 +84,11 @@ def sentiment_by_author_activity(spark: SparkSession, data_dir: str) -> DataFram
     Comments of unknown authors are left out.
     """
     dump = Dump(spark, data_dir)
-    signed = dump.comments.where(F.col("author") != DELETED_AUTHOR)
-    flagged = flag_comments(signed, Classifiers.load(spark, data_dir))
+    signed = _latest_flags(dump, "author", F.nullif("author", F.lit(DELETED_AUTHOR)))
     # A busy thread has any number of authors, so it is joined by row and not as one tally.
-    matched = prepare.join_by_submission(
-        flagged.select("author", "submission_id", "pos", "neg"),
-        prepare.submission_copies(dump.submissions),
-        signed,
-    )
-    copies = F.col("copies")
-    counted = matched.select("author", copies, copies * F.col("pos"), copies * F.col("neg"))
-    authors = counted.toDF("author", *COUNTS).groupBy("author").agg(*add_counts())
+    threads = prepare.submission_copies(dump.submissions)
+    matched = prepare.join_by_submission(signed, threads, dump.comments)
+    authors = matched.groupBy("author").agg(*count_flags())
     power_of_two = F.expr("shiftleft(1L, length(bin(comments)) - 1)")
     return (
         authors.groupBy(power_of_two.alias("min_comments"))
@@ -122,3 +128,22 @@ def repaired_sentiment_by_month(spark: SparkSession, data_dir: str) -> DataFrame
         .agg(*add_counts())
         .select("month", "cleaning", "comments", *shares())
     )
+
+
+def _latest_flags(dump: Dump, name: str, key: Column) -> DataFrame:
+    """The flags of each comment whose latest fetch passes the filter and has a key.
+
+    Fetches are flagged where they are read, so no text is shuffled. Each also competes as a bare id
+    and time, so that a latest fetch which is filtered out hides the earlier ones.
+    """
+    keyed = dump.comments.withColumn(name, key).dropna(subset=name)
+    flagged = flag_comments(keyed, Classifiers.load(dump.spark, dump.folder)).selectExpr(
+        "id", "retrieved_on", "true AS flagged", "submission_id", name, "pos", "neg"
+    )
+    bare = dump.comments.selectExpr("id", "retrieved_on", "false AS flagged")
+    fetches = flagged.unionByName(bare, allowMissingColumns=True)
+    return latest_fetches(fetches, tie_breaker="flagged").dropna(subset=name)
+
+
+def _each_submission(dump: Dump) -> DataFrame:
+    return dump.submissions.dropDuplicates(["id"])

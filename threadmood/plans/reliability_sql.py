@@ -3,7 +3,12 @@
 from threadmood.functions.states import STATE_LIST
 from threadmood.plans.shared_sql import FLAGS, IS_DATED, IS_QUOTE, IS_SARCASM, SHARES, STEPS, steps
 
-STATE_SENTIMENT_INTERVALS = f"""WITH {STEPS},
+_LATEST_STEPS = steps(
+    "(SELECT DISTINCT ON (id) * FROM forum_comments ORDER BY retrieved_on DESC)",
+    "(SELECT DISTINCT ON (id) * FROM submissions)",
+)
+
+STATE_SENTIMENT_INTERVALS = f"""WITH {_LATEST_STEPS},
 states AS (
     SELECT author_flair_text AS state, polarity, count(*) AS comments, avg(flag) AS share,
         1.959964 ** 2 / count(*) AS t
@@ -13,7 +18,7 @@ SELECT * EXCLUDE (t),
     (share + t / 2 + sqrt(t * share * (1 - share) + t * t / 4)) / (1 + t) AS high
 FROM states"""
 
-SENTIMENT_SHIFTS_BY_DAY = f"""WITH {STEPS},
+SENTIMENT_SHIFTS_BY_DAY = f"""WITH {_LATEST_STEPS},
 spread AS (
     SELECT polarity, flag, age, day + age AS date
     FROM (SELECT *, unnest(range(29))::INT AS age FROM ({FLAGS}) WHERE {IS_DATED}))
@@ -24,7 +29,7 @@ SELECT date, polarity, count(*) FILTER (age = 0) AS comments, avg(flag) FILTER (
     ) AS z
 FROM spread GROUP BY date, polarity HAVING comments > 0"""
 
-SENTIMENT_BY_AUTHOR_ACTIVITY = f"""WITH {STEPS}
+SENTIMENT_BY_AUTHOR_ACTIVITY = f"""WITH {_LATEST_STEPS}
 SELECT (2 ** floor(log2(written)))::BIGINT AS min_comments, count(DISTINCT author) AS authors,
     count(*) AS comments, {SHARES}
 FROM (SELECT *, count(*) OVER (PARTITION BY author) AS written FROM scored)
