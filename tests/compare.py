@@ -63,6 +63,18 @@ def plan_of(result: DataFrame) -> str:
     return printed.getvalue()
 
 
+def shuffles(result: DataFrame) -> list[tuple[list[str], str]]:
+    """The columns that each shuffle of a plan carries, with the plan below it."""
+    found, steps = [], [result._jdf.queryExecution().executedPlan().initialPlan()]
+    while steps:
+        step = steps.pop()
+        steps += [step.children().apply(index) for index in range(step.children().size())]
+        if step.nodeName() == "Exchange":
+            found.append((list(step.schema().fieldNames()), step.child().toString()))
+    assert found
+    return found
+
+
 def files_in(folder: Path) -> dict[Path, int]:
     """Each file below a folder with the time it was written, to tell whether it was touched."""
     files = {path: path.stat().st_mtime_ns for path in folder.rglob("*") if path.is_file()}

@@ -59,6 +59,18 @@ def test_weights_count_once_per_text(spark, column, max_shipped):
     assert_rows(summed.select("parsed", "sums.w"), expected)
 
 
+@pytest.mark.parametrize("max_shipped", [9, 0], ids=["shipped", "joined"])
+def test_holders_are_counted_per_group(spark, texts, max_shipped):
+    listed = ["", "a", "a_b", "unseen"]
+    weights = TermWeights(small_table(spark, zip(listed), "term string"), max_shipped)
+    rows = [([None, "x"][n % 2], parsed) for n, parsed in enumerate(texts[:300])]
+    counted = weights.count_holders(small_table(spark, rows, "kind string, parsed string"), "kind")
+    pairs = counted.select("kind", F.inline(F.arrays_zip("items", "counts")).alias("key", "n"))
+    found = pairs.join(weights.with_keys(), "key").groupBy("kind", "term").sum("n")
+    held = Counter((kind, term) for kind, text in rows for term in {*terms_of(text)} & {*listed})
+    assert_rows(found, [(*key, count) for key, count in held.items()])
+
+
 def test_counts_follow_groups_and_weights(spark, texts):
     rows = [([None, "x", "y"][n % 3], parsed, 1 + n % 4) for n, parsed in enumerate(texts[:300])]
     uses, holders = Counter(), Counter()

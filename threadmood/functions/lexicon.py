@@ -36,17 +36,24 @@ class Lexicon:
     def __len__(self) -> int:
         return len(self.terms)
 
-    def known_terms(self, text: Column) -> Column:
-        """A struct of the ascending ``positions`` of a text's known terms, and those ``terms``."""
+    def positions(self, text: Column) -> Column:
+        """The ascending positions of the different terms that a text holds."""
 
-        @F.arrow_udf("struct<positions array<int>, terms array<string>>")
-        def known_terms(batch: pa.Array) -> pa.Array:
-            found = self.find(batch)
-            spelled = Items(found.rows, self.terms.take(found.values))
-            lists = [found.nest(batch), spelled.nest(batch)]
-            return pa.StructArray.from_arrays(lists, ["positions", "terms"])
+        @F.arrow_udf("array<int>")
+        def positions(batch: pa.Array) -> pa.Array:
+            return self.find(batch).nest(batch)
+
+        return positions(text)
+
+    def spell(self, positions: Column) -> Column:
+        """The terms at a list of positions."""
+
+        @F.arrow_udf("array<string>")
+        def spell(batch: pa.Array) -> pa.Array:
+            rows, places = Items.of(batch)
+            return Items(rows, self.terms.take(places)).nest(batch)
 
-        return known_terms(text)
+        return spell(positions)
 
     def weight_sums(self, text: Column, weights: Mapping[str, np.ndarray]) -> Column:
         """A struct with each named weight vector's sum over the different terms of a text."""

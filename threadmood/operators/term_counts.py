@@ -64,6 +64,35 @@ def partial_counts(
     return needed.mapInArrow(count_batches, ", ".join(schema))
 
 
+def count_as_lists(
+    rows: DataFrame, keys: Sequence[str], find: Callable[[pa.Array], Items], item_type: str
+) -> DataFrame:
+    """Per group and batch: the ``items`` found in ``parsed``, their ``counts`` and the ``rows``.
+
+    A group's counts travel through a join as one short row, and can be exploded after it.
+    """
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            numbered = pa.table({"row": np.arange(len(batch))} | {key: batch[key] for key in keys})
+            groups = numbered.group_by(keys, use_threads=False).aggregate([("row", "list")])
+            members = groups["row_list"].combine_chunks()
+            group_of = np.empty(len(batch), np.int64)
+            group_of[members.flatten().to_numpy()] = Items.of(members).rows
+
+            uses, values = find(batch["parsed"]).encoded()
+            cells = group_of[uses.rows] << 32 | uses.values.to_numpy()
+            cells, counts = np.unique(cells, return_counts=True)
+            columns = {key: groups[key].combine_chunks() for key in keys}
+            columns["items"] = Items(cells >> 32, values.take(cells.astype(np.int32))).nest(members)
+            columns["counts"] = Items(cells >> 32, pa.array(counts, pa.int32())).nest(members)
+            yield pa.record_batch(columns | {"rows": members.value_lengths()})
+
+    schema = [*map(" ".join, rows.select(*keys).dtypes), f"items array<{item_type}>"]
+    schema += ["counts array<int>", "rows int"]
+    return rows.select(*keys, "parsed").mapInArrow(count, ", ".join(schema))
+
+
 def add_up(counts: DataFrame, *keys: str, sums: Sequence[str] = ()) -> DataFrame:
     """Merge partial counts into one row per group and ``term``."""
     totals = [F.sum(name).alias(name) for name in ("occurrences", "comments", *sums)]

@@ -1,12 +1,15 @@
 """Adding up per-term weights over the terms that each comment holds."""
 
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from threadmood.functions import ngrams
+from threadmood.functions.batches import Items, Tokens
 from threadmood.functions.lexicon import MAX_LEXICON_TERMS, Lexicon
 from threadmood.operators.joins import balanced_join
+from threadmood.operators.term_counts import count_as_lists
 from threadmood.runtime import collect_if_small
 
 
@@ -34,11 +37,28 @@ class TermWeights:
         weights = {name: self._shipped[name].to_numpy() for name in self.names}
         return rows.withColumn("sums", self._lexicon.weight_sums(F.col(text), weights))
 
-    def candidates(self, parsed: Column) -> Column:
-        """Different terms of a parsed text, among them all that the table lists."""
+    def count_holders(self, rows: DataFrame, *groups: str) -> DataFrame:
+        """How many parsed rows of each group hold each term, as lists of short keys and counts.
+
+        Terms that the table does not list may be among them.
+        """
+
+        def all_terms(parsed: pa.Array) -> Items:
+            uses, terms = Tokens(parsed).terms().encoded()
+            holders, codes = uses.distinct()
+            return Items(holders, terms.take(codes))
+
+        if self._shipped is None:
+            return count_as_lists(rows, groups, all_terms, "string")
+        return count_as_lists(rows, groups, self._lexicon.find, "int")
+
+    def with_keys(self) -> DataFrame:
+        """The table with the ``key`` that :meth:`count_holders` gives each term."""
         if self._shipped is None:
-            return F.array_distinct(ngrams.terms(parsed))
-        return self._lexicon.known_terms(parsed)["terms"]
+            return self.table.withColumn("key", F.col("term"))
+        positions = pa.array(range(self._shipped.num_rows), pa.int32())
+        numbered = self._shipped.append_column("key", positions)
+        return self.table.sparkSession.createDataFrame(numbered)
 
     def _add_sums_by_join(self, rows: DataFrame, text: str) -> DataFrame:
         is_listed = isinstance(rows.schema[text].dataType, ArrayType)

@@ -35,17 +35,17 @@ def comment_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every prepared comment as the vocabulary terms it holds and their places in its vector."""
     dump = Dump(spark, data_dir)
     terms = fit_vocabulary(count_terms(_examples(spark, data_dir)))
-    rows = prepare.scorable(dump.comments).select(
-        "id", "submission_id", terms.known_terms(F.col("parsed")).alias("known")
-    )
+    # Positions are far shorter than terms, which are therefore spelled out after the join.
+    indices = terms.positions(F.col("parsed")).alias("feature_indices")
+    rows = prepare.scorable(dump.comments).select("id", "submission_id", indices)
     fields = prepare.submission_fields(dump.submissions).select("submission_id")
     return prepare.join_by_submission(rows, fields, dump.comments).select(
         "id",
         "submission_id",
-        F.col("known.terms").alias("present_terms"),
-        F.size("known.terms").alias("feature_count"),
+        terms.spell(F.col("feature_indices")).alias("present_terms"),
+        F.size("feature_indices").alias("feature_count"),
         F.lit(len(terms)).alias("dimension"),
-        F.col("known.positions").alias("feature_indices"),
+        "feature_indices",
     )
 
 

@@ -122,22 +122,26 @@ def vocabulary_coverage_by_month(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def sentiment_drivers_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The twenty terms that add most to each classifier's mean log odds in each month."""
+    """The twenty terms that add most to each classifier's mean log odds in each month.
+
+    Terms are looked up and counted per thread where the text is read. Only the counts are joined.
+    """
     dump, classifiers = Dump(spark, data_dir), Classifiers.load(spark, data_dir)
-    weights = classifiers.weights.join(classifiers.models, "target", "left_semi")
-    dated = dump.comments.where(is_dated())
-    rows = prepare.scorable(dated).select("submission_id", utc_month().alias("month"), "parsed")
-    matched = prepare.join_by_submission(rows, prepare.submission_copies(dump.submissions), dated)
+    listed = classifiers.weights.join(classifiers.models, "target", "left_semi")
+    weights = TermWeights(listed.drop("target"))
+    rows = prepare.scorable(dump.comments.where(is_dated())).withColumn("month", utc_month())
+    threads = weights.count_holders(rows, "submission_id", "month")
 
-    # Every comment also holds the null term, whose count is then the size of the month.
-    held = TermWeights(weights.select("term")).candidates(F.col("parsed"))
+    # Every comment also holds the null key, whose count is then the size of the month.
+    held = F.arrays_zip("items", F.array_append("counts", F.col("rows")))
     month_size = F.max("comments").over(Window.partitionBy("month"))
     counts = (
-        matched.select("month", "copies", F.explode(F.array_append(held, None)).alias("term"))
-        .groupBy("month", "term")
-        .agg(F.sum("copies").alias("comments"))
-        .join(weights, "term", "left")
-        .where(F.col("term").isNull() | F.col("target").isNotNull())
+        threads.join(prepare.submission_copies(dump.submissions), "submission_id")
+        .select("month", "copies", F.inline(held).alias("key", "holders"))
+        .groupBy("month", "key")
+        .agg(F.expr("sum(holders * copies) AS comments"))
+        .join(weights.with_keys(), "key", "left")
+        .where(F.col("key").isNull() | F.col("term").isNotNull())
         .withColumn("month_size", month_size)
     )
     contribution = each_polarity(contribution="{polarity}_weight * comments / month_size")
