@@ -19,7 +19,7 @@ table gives an empty mix.
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from threadmood.llm.columns import let, row_key, spare_name, whole_text, words
@@ -175,8 +175,8 @@ def _with_targets(sources: DataFrame, volume: float, max_epochs: float) -> DataF
     # Sources fill up in this order. Capping the right number of them leaves the highest rate.
     filling = Window.orderBy(F.try_divide(cap, weight), "stream")
     wanted = F.sum("source_size").over(everything) * float(volume)
-    still_open = filling.rowsBetween(Window.currentRow, Window.unboundedFollowing)
-    open_weight = F.sum(F.when(usable, weight)).over(still_open)
+    own_weight = F.when(usable, weight)
+    open_weight = F.sum(own_weight).over(everything) - _sum_before(own_weight, filling)
     rate = F.try_divide(wanted - _sum_before(cap, filling), open_weight)
     target = F.when(usable, F.least(cap, weight * F.max("rate").over(everything))).otherwise(0.0)
     return sources.withColumn("rate", rate).withColumn("target", target).drop("rate")
@@ -276,7 +276,7 @@ def _words_of(span: Column, all_words: Column) -> Column:
     return F.slice(all_words, span["start"].cast("int") + 1, span["length"].cast("int"))
 
 
-def _sum_before(value: Column, order) -> Column:
+def _sum_before(value: Column, order: WindowSpec) -> Column:
     return F.nvl(F.sum(value).over(order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
 
 

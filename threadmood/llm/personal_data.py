@@ -54,10 +54,11 @@ class SpanClassifier:
 def fit_span_classifier(documents: DataFrame) -> SpanClassifier:
     """Learn from all candidates of all texts. Copies of a candidate in its context count once."""
     candidate, texts = F.col("candidate"), use_all_cores(documents.select("text"))
-    found = texts.select(F.inline(labelers.candidates(whole_text())))
-    found = found.select(F.struct("kind", "value", "before", "after").alias("candidate")).distinct()
+    found = texts.select(F.explode(labelers.candidates(whole_text())).alias("candidate"))
     combination = F.array_prepend(_evidence(candidate), _kind_number(candidate["kind"]))
-    tally = sorted(found.select(combination.alias("seen")).groupBy("seen").count().collect())
+    identity = F.xxhash64(candidate.dropFields("start", "end"))
+    judged = found.select(combination.cast("array<tinyint>"), identity).toDF("seen", "identity")
+    tally = sorted(judged.distinct().groupBy("seen").count().collect())
 
     names, n_traits = list(labelers.votes(candidate)), len(labelers.traits(candidate))
     seen = np.array([row.seen for row in tally], int).reshape(-1, 1 + len(names) + n_traits)
