@@ -95,11 +95,11 @@ class Dump:
         return json.loads(folders.read_note(self.spark, f"{self.folder}/{_INPUTS}") or "{}")
 
     def record_inputs(self, **given: str | None) -> None:
-        """Note more such folders."""
+        """Note more such folders. This folder itself is none."""
         paths = {kind: folders.full_path(self.spark, path) for kind, path in given.items() if path}
-        folders.write_note(
-            self.spark, f"{self.folder}/{_INPUTS}", json.dumps(self.inputs() | paths)
-        )
+        own = folders.full_path(self.spark, self.folder)
+        noted = self.inputs() | {kind: path for kind, path in paths.items() if path != own}
+        folders.write_note(self.spark, f"{self.folder}/{_INPUTS}", json.dumps(noted))
 
     @cached_property
     def final_data(self) -> DataFrame | None:

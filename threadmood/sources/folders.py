@@ -23,7 +23,8 @@ class HalfWrittenError(OSError):
     """A table that is needed as input was left behind by a write that did not finish."""
 
     def __init__(self, path: str):
-        super().__init__(f"{path} is half written. Run the step that writes it again.")
+        advice = f"Write it again, or add an empty {SUCCESS_MARKER} if it is known to be complete."
+        super().__init__(f"{path} is half written. {advice}")
 
 
 def work_folder(spark: SparkSession, purpose: str) -> str:
