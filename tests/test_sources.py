@@ -8,11 +8,16 @@ import random
 import pytest
 
 from tests import forum
-from tests.compare import assert_matches_sql, assert_rows, files_in
+from tests.compare import assert_matches_sql, assert_rows, files_in, plan_of
 from threadmood.runtime import small_table
 from threadmood.sources import folders, raw, raw_sql
 from threadmood.sources.csv_reports import read_csv, write_csv
-from threadmood.sources.partitioned import FOLDERS_PER_PARTITION, PartitionedTable, id_range
+from threadmood.sources.partitioned import (
+    FOLDERS_PER_PARTITION,
+    PartitionedTable,
+    id_range,
+    in_ranges_of,
+)
 
 _RATINGS_ALL_GOOD = f"SELECT *, NULL::VARCHAR AS bad_line FROM ({raw_sql.INGEST_LABELS})"
 
@@ -170,3 +175,11 @@ def test_many_appends_leave_each_range_in_few_folders(spark, tmp_path):
     # One junk id opens one more range, not everything between it and the others.
     wanted = table.partitions_of(small_table(spark, [("50001", 0), ("~junk~", 0)], schema))
     assert len(table.read(wanted).inputFiles()) == 1
+
+
+def test_wanted_id_ranges_reach_the_parquet_scan(spark, tmp_path):
+    ids = small_table(spark, zip(["a0001", "b0001", "b0002", "c0001"]), "id string")
+    wanted = small_table(spark, zip(["b0009", "~junk~", None]), "input_id string")
+    found = in_ranges_of(folders.write_table(ids, str(tmp_path / "ids")), wanted, "input_id")
+    assert "StringStartsWith(id,b)" in plan_of(found)
+    assert_rows(found, zip(["b0001", "b0002"]))

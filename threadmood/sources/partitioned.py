@@ -7,11 +7,13 @@ lies. So a write that stops half way changes nothing, and a read opens only the
 
 import json
 from collections.abc import Callable, Collection
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from threadmood.runtime import small_table
+from threadmood.runtime import collect_if_small, small_table
 from threadmood.sources import folders
 from threadmood.sources.versions import NO_VERSION, newest_version, version_path
 
@@ -19,6 +21,8 @@ MAX_ID_RANGES = 1024
 # Appending leaves a partition in at most so many folders. Then they are rewritten as one.
 FOLDERS_PER_PARTITION = 8
 
+_MAX_PUSHED_RANGES = 128
+
 
 def id_range(column: str = "id") -> Column:
     """A partition for ids that agree in all but their last four base-36 digits.
@@ -26,7 +30,19 @@ def id_range(column: str = "id") -> Column:
     Ids rise over time, so a delivery touches few ranges. Ranges are hashed into a fixed number of
     partitions, so that junk ids cannot make one each.
     """
-    return F.expr(f"int(pmod(xxhash64(left({column}, length({column}) - 4)), {MAX_ID_RANGES}))")
+    return F.pmod(F.xxhash64(_id_prefix(column)), F.lit(MAX_ID_RANGES)).cast("int")
+
+
+def in_ranges_of(stored: DataFrame, wanted: DataFrame, column: str) -> DataFrame:
+    """Narrow a table that is not partitioned to the id ranges of some wanted ids, if those are few.
+
+    Parquet skips the row groups that hold none of these ranges, and a junk id opens no others.
+    """
+    prefixes = wanted.select(_id_prefix(column)).dropna().distinct()
+    few = collect_if_small(prefixes, _MAX_PUSHED_RANGES)
+    if few is None:
+        return stored
+    return stored.where(reduce(or_, map(F.col("id").startswith, few[0].to_pylist()), F.lit(False)))
 
 
 class PartitionedTable:
@@ -104,3 +120,7 @@ class PartitionedTable:
 
     def _marker(self, version: int) -> str:
         return f"{version_path(self.folder, version)}/{folders.SUCCESS_MARKER}"
+
+
+def _id_prefix(column: str) -> Column:
+    return F.left(column, F.length(column) - 4)

@@ -13,7 +13,7 @@ from threadmood.operators.training import as_classifiers, final_trials
 from threadmood.runtime import cached, small_table
 from threadmood.sources.dump import SCHEMAS
 from threadmood.sources.folders import make_folder, materialize, write_note
-from threadmood.sources.partitioned import PartitionedTable, id_range
+from threadmood.sources.partitioned import PartitionedTable, id_range, in_ranges_of
 from threadmood.sources.versions import NO_VERSION, Versions, version_path
 from threadmood.streaming.base import StreamJob, arriving_lines
 
@@ -73,7 +73,8 @@ class Retrainer(StreamJob):
 
     def write_batch(self, batch: DataFrame, number: int) -> None:
         ratings = materialize(batch, "ratings")
-        self.examples.append(weighted_examples(self.comments, ratings), number)
+        rated = in_ranges_of(self.comments, ratings, "input_id")
+        self.examples.append(weighted_examples(rated, ratings), number)
         folder = version_path(self.registry, number)
         if not Classifiers.are_saved(self.spark, folder):
             stored = self.examples.read(version=number)
