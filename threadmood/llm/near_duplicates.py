@@ -109,7 +109,8 @@ def _link(texts: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataFra
 
     components = connected_components(overlaps.confirm(_leader_pairs(suspects), sets, percent))
     unsettled = materialize(_in_divided_buckets(with_roots(suspects, components)), "unsettled")
-    entries = materialize(overlaps.prefixes(sets.join(unsettled, "node"), percent), "prefixes")
+    open_sets = sets.join(broadcast_if_small(unsettled, unsettled.count()), "node")
+    entries = materialize(overlaps.prefixes(open_sets, percent), "prefixes")
     if entries.isEmpty():
         return components
     components = extend(components, overlaps.likeliest_pairs(entries))

@@ -11,16 +11,25 @@ never formed, so a large group of near copies costs no more than its members.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from threadmood.llm.columns import join_totals
+from threadmood.llm.columns import broadcast_if_small, join_totals
+from threadmood.sources.folders import materialize
 
 
 def confirm(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs of ``node`` and ``partner`` whose full sets reach this Jaccard similarity."""
-    partners = sets.select(F.col("node").alias("partner"), F.col("shingles").alias("theirs"))
-    common = F.size(F.array_intersect("shingles", "theirs")).cast("long")
-    both = F.size("shingles").cast("long") + F.size("theirs")
-    compared = pairs.join(sets.select("node", "shingles"), "node").join(partners, "partner")
-    return compared.where((100 + percent) * common >= percent * both).select("node", "partner")
+    pairs = materialize(pairs, "pairs")
+    ends = pairs.withColumn("end", F.explode(F.array("node", "partner")))
+    # Both sets of a pair come out of one join, so the table of sets is read or shuffled only once.
+    met = (
+        sets.withColumnRenamed("node", "end")
+        .join(broadcast_if_small(ends, 2 * pairs.count()), "end")
+        .groupBy("node", "partner")
+        .agg(F.collect_list("shingles").alias("sets"))
+    )
+    one, other = F.col("sets")[0], F.col("sets")[1]
+    common = F.size(F.array_intersect(one, other)).cast("long")
+    both = F.size(one).cast("long") + F.size(other)
+    return met.where((100 + percent) * common >= percent * both).select("node", "partner")
 
 
 def prefixes(sets: DataFrame, percent: int) -> DataFrame:
