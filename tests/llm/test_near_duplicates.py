@@ -7,9 +7,10 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.compare import assert_rows
+from tests.compare import assert_rows, plan_of
 from tests.llm import corpus
 from threadmood.llm import near_duplicates, overlaps, queries, queries_sql
+from threadmood.llm.columns import join_totals
 from threadmood.llm.components import connected_components
 from threadmood.llm.near_duplicates import Similarity, drop_near_duplicates, group_near_duplicates
 from threadmood.llm.shingles import sketch
@@ -118,3 +119,11 @@ def test_components_of_a_long_chain_a_hub_and_random_links(spark):
     roots = [(node, min(group)) for node, group in enumerate(groups_of(700, links))]
     found = connected_components(spark.createDataFrame(links, "a bigint, b bigint"))
     assert_rows(found, [(node, root) for node, root in roots if node != root])
+
+
+def test_a_hot_key_is_split_when_it_meets_its_own_total(spark, no_broadcast, configure):
+    configure("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
+    configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
+    rows = spark.range(0, 60_000, 1, 8).selectExpr("if(id % 4 > 0, 0, id) AS root", "hash(id) AS h")
+    joined = join_totals(rows, rows.groupBy("root").count(), "root")
+    assert len(joined.collect()) == 60_000 and "skew=true" in plan_of(joined)

@@ -6,8 +6,6 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from threadmood.sources.folders import materialize
-
 
 def whole_text(name: str = "text") -> Column:
     """A text column with null read as the empty text."""
@@ -79,10 +77,10 @@ def broadcast_if_small(table: DataFrame, size: int, limit: int = 1_000_000) -> D
     return F.broadcast(table) if size <= limit else table
 
 
-def join_totals(rows: DataFrame, totals: DataFrame, on, how: str = "inner") -> DataFrame:
+def join_totals(rows: DataFrame, totals: DataFrame, key: str, how: str = "inner") -> DataFrame:
     """Join rows with an aggregate over the same key, which may be hot.
 
     Adaptive execution splits a hot key over many tasks only if both sides come straight from a
-    shuffle. An aggregate does not, so it is written first.
+    shuffle. An aggregate would be joined where it lies, so a generator hides its partitioning.
     """
-    return rows.join(materialize(totals, "totals"), on, how)
+    return rows.join(totals.withColumn(key, F.explode(F.array(key))), key, how)

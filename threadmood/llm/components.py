@@ -32,7 +32,7 @@ def _large_star(edges: DataFrame) -> DataFrame:
     """Move the lower end of each edge to the lowest of its own neighbours."""
     lowest = edges.groupBy("node").agg(F.min("root")).toDF("root", "lowest")
     moved = join_totals(edges, lowest, "root", "left")
-    return materialize(moved.select("node", F.coalesce("lowest", "root").alias("root")), "edges")
+    return moved.select("node", F.coalesce("lowest", "root").alias("root"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
