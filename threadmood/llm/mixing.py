@@ -93,7 +93,8 @@ def mix_sources(
 
     blocks = _pack(sizes, sources, block_length, seed)
     counts = _draw_counts(sources, blocks_per_shard, seed)
-    slots = _fill_slots(counts, sources, block_length, seed)
+    # Slots grow out of a small table, so Spark would take them to be small enough to broadcast.
+    slots = _fill_slots(counts, sources, block_length, seed).hint("merge")
     source = F.col("stream.source").alias("source")
     length = F.least("length", F.col("block_words") - F.col("offset")).alias("length")
     spans = slots.join(blocks, ["stream", "block"]).where(F.col("offset") < F.col("block_words"))
