@@ -34,8 +34,8 @@ class Mix:
 
     ``documents`` has key, source, size, source_size and target. ``spans`` has one row for each
     piece of a document in a drawn block: shard, slot (of the block in its shard), offset (of the
-    piece in its block), key, source, epoch, start (the piece's first word in the document) and
-    length.
+    piece in its block), the document's key, source and size, epoch, start (the piece's first word
+    in the document) and length.
     """
 
     documents: DataFrame
@@ -100,7 +100,7 @@ def mix_sources(
     spans = slots.join(blocks, ["stream", "block"]).where(F.col("offset") < F.col("block_words"))
     return Mix(
         sizes.join(sources, "stream").select("key", source, "size", "source_size", "target"),
-        spans.select("shard", "slot", "offset", "key", source, "epoch", "start", length),
+        spans.select("shard", "slot", "offset", "key", source, "size", "epoch", "start", length),
     )
 
 
@@ -137,20 +137,22 @@ def mixed_documents(mix: Mix, documents: DataFrame) -> DataFrame:
     each with the white space that follows it.
     """
     key, epochs, spans = spare_name(), spare_name(), spare_name()
+    in_order = F.sort_array(F.collect_list(F.struct("start", "length")))
     taken = (
         mix.spans.groupBy(F.col("key").alias(key), "epoch")
-        .agg(F.sort_array(F.collect_list(F.struct("start", "length"))).alias("spans"))
+        .agg(F.when(F.sum("length") < F.max("size"), in_order).alias("parts"))
         .groupBy(key)
-        .agg(F.collect_list("spans").alias(epochs))
+        .agg(F.collect_list(F.struct("parts")).alias(epochs))
     )
     spaced_words = F.regexp_extract_all("text", F.lit(r"\s*+\S+\s*"), 0)
     kept = let(spaced_words, lambda found: F.transform(spans, lambda span: _words_of(span, found)))
+    cut_text = F.when(F.col(spans).isNotNull(), F.array_join(F.flatten(kept), ""))
     return (
         documents.withColumn(key, row_key("source"))
         .dropDuplicates([key])
         .join(taken, key)
-        .withColumn(spans, F.explode(epochs))
-        .withColumn("text", F.array_join(F.flatten(kept), ""))
+        .withColumn(spans, F.explode(F.col(epochs)["parts"]))
+        .withColumn("text", F.coalesce(cut_text, "text"))
         .drop(key, epochs, spans)
     )
 
@@ -193,7 +195,7 @@ def _with_quotas(sources: DataFrame, block_length: int) -> DataFrame:
 
 
 def _pack(sizes: DataFrame, sources: DataFrame, block_length: int, seed: int) -> DataFrame:
-    """One row per piece of a document in a block: stream, block, offset, key, start and length.
+    """One row per piece of a document in a block: stream, block, offset, key, size, start, length.
 
     A source of n documents is laid out in sqrt(n) stripes, so no running sum spans more rows.
     """
@@ -218,6 +220,7 @@ def _pack(sizes: DataFrame, sources: DataFrame, block_length: int, seed: int) ->
         "block",
         (piece_start - block_start).alias("offset"),
         "key",
+        "size",
         (piece_start - first).alias("start"),
         (F.least(end, block_start + block_length) - piece_start).alias("length"),
     )
