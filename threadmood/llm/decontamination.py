@@ -26,8 +26,9 @@ from threadmood.llm.columns import (
 from threadmood.runtime import use_all_cores
 from threadmood.sources.folders import materialize
 
-# Everything but ASCII controls, space and punctuation.
-_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+# ASCII controls, space and punctuation. Java tests a list of characters much faster than ranges.
+_SEPARATORS = "".join(rf"\x{code:02x}" for code in range(128) if not chr(code).isalnum())
+_WORD = f"[^{_SEPARATORS}]+"
 # A k-gram is one integer: its hash in the high bits, and its place in a block in these low ones.
 _PLACE_BITS = 0xFF
 # Spark interprets functions over arrays, but compiles expressions over columns. So documents are
