@@ -63,7 +63,10 @@ def with_findings(
 def keep_where(
     documents: DataFrame, annotate: Callable[[DataFrame], DataFrame], condition: Column
 ) -> DataFrame:
-    """The documents whose annotations meet a condition, with exactly the columns that they had."""
+    """The documents whose annotations meet a condition, with exactly the columns that they had.
+
+    ``annotate`` sees ``doc_id`` and ``text``. Other columns are out of its reach, whatever it adds.
+    """
     wrapped = documents.select("doc_id", "text", F.struct("*").dropFields("text").alias("rest"))
     restored = [
         F.col("text") if name == "text" else F.col("rest")[name].alias(name)
