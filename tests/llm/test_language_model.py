@@ -32,11 +32,15 @@ class PlainKatz:
         self.discounts = []
         for length in range(order):
             tables = [each for context, each in self.followers.items() if len(context) == length]
-            self.discounts.append(good_turing_discounts(Counter(n for t in tables for n in t.values())))
+            self.discounts.append(
+                good_turing_discounts(Counter(n for t in tables for n in t.values()))
+            )
         self.min_count, self.words = min_count, self.followers[()]
         self.listed, self.backoff = cache(self.listed), cache(self.backoff)
         self.unseen_mass = 1 - sum(self.listed(()).values())
-        self.unseen_words = math.ceil(round(self.unseen_mass * self.total(()) / self.discounts[0][1], 6))
+        self.unseen_words = math.ceil(
+            round(self.unseen_mass * self.total(()) / self.discounts[0][1], 6)
+        )
 
     def masses(self, context: tuple) -> dict[str, float]:
         factors, least = self.discounts[len(context)], self.min_count if context else 1
@@ -80,14 +84,21 @@ def test_discounts_free_exactly_the_mass_of_singletons():
     types = {1: 1000, 2: 300, 3: 140, 4: 80, 5: 52, 6: 36, 40: 7}
     factors = good_turing_discounts(types)
     assert factors[1] == pytest.approx((600 / 1000 - 216 / 1000) / (1 - 216 / 1000))
-    assert sum((1 - factors[count]) * count * types[count] for count in range(1, 7)) == pytest.approx(1000)
+    freed = sum((1 - factors[count]) * count * types[count] for count in range(1, 7))
+    assert freed == pytest.approx(1000)
     assert good_turing_discounts({}) == good_turing_discounts({1: 2, 6: 9}) == [1.0] * 7
 
 
-def test_parcels_keep_every_bit():
-    matrix = np.array([[0, 1, -1, 2**63 - 1, -(2**63)], [7, 7, 7, 300, 70_000]])
-    for part in matrix, matrix[:, ::2], matrix[:, :0], matrix[:0]:
-        assert np.array_equal(parcels.unpack(parcels.pack(part)), part)
+@pytest.mark.parametrize("ordered", [False, True])
+@pytest.mark.parametrize("sizes", [[], [1], [2, 1, 3], [5000, 1, 999]])
+def test_parcels_keep_every_bit(sizes, ordered):
+    # The first column spells the four bytes that open a compressed parcel.
+    columns = [[40, 6069, 253], [0, 127, 128], [-1, 2**63 - 1, -(2**63)], [2**63 - 1, 0, 70_000]]
+    matrix = np.array(columns * 1500)[: sum(sizes)].T
+    packed = parcels.pack(matrix, np.array(sizes, int), ordered)
+    unpacked, found_sizes = parcels.unpack(packed, 3, ordered)
+    assert np.array_equal(unpacked, matrix) and found_sizes.tolist() == sizes
+    assert np.array_equal(parcels.unpack(packed[1:], 3, ordered)[0], matrix[:, sum(sizes[:1]) :])
 
 
 def test_the_sample_corpus(spark, sample_dump):
@@ -104,7 +115,9 @@ def test_the_sample_corpus(spark, sample_dump):
 
 
 @pytest.mark.parametrize(("order", "min_count"), [(2, 1), (3, 2), (4, 1)])
-def test_odd_rows_in_many_partitions_beyond_the_codebook(spark, tmp_path, monkeypatch, order, min_count):
+def test_odd_rows_in_many_partitions_beyond_the_codebook(
+    spark, tmp_path, monkeypatch, order, min_count
+):
     monkeypatch.setattr(language_model, "CODEBOOK_WORDS", 40)
     for module in ngram_counts, language_scores:
         monkeypatch.setattr(module, "CHUNK_TOKENS", 9000)
@@ -115,7 +128,7 @@ def test_odd_rows_in_many_partitions_beyond_the_codebook(spark, tmp_path, monkey
     fit_language_model(corpus.table(spark, training), str(tmp_path), order, min_count)
 
     plain = PlainKatz([row[1] for row in training], order, min_count)
-    for context in (), (START,), ("the",), ("only",), ("of", "the"), (START, "only", "ever"), ("?",):
+    for context in (), (START,), ("the",), ("only",), ("of", "the"), (START, "only", "?"):
         context = context[-(order - 1) :]
         known = sum(plain.probability(context, word) for word in plain.words)
         assert known + plain.unseen_words * plain.probability(context, UNSEEN) == pytest.approx(1)

@@ -9,6 +9,8 @@ import pyarrow.compute as pc
 
 # Working arrays are some tens of times the size of a slice, whatever the size of the batch.
 SLICE_BYTES = 1 << 20
+# So many integers stay in the processor's cache over several passes.
+_CACHED_VALUES = 1 << 14
 
 # The increment and the multipliers of the SplitMix64 generator.
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
@@ -19,11 +21,13 @@ _FIRST_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
 def scramble(values: np.ndarray) -> np.ndarray:
     """A bijection of 64-bit integers that makes every bit depend on every other."""
-    values = values.astype(np.uint64)
-    for shift, multiplier in zip((30, 27), _MULTIPLIERS):
-        values ^= values >> np.uint64(shift)
-        values *= multiplier
-    values ^= values >> np.uint64(31)
+    values = values.astype(np.uint64, order="C")
+    for start in range(0, values.size, _CACHED_VALUES):
+        block = values.reshape(-1)[start : start + _CACHED_VALUES]
+        for shift, multiplier in zip((30, 27), _MULTIPLIERS):
+            block ^= block >> np.uint64(shift)
+            block *= multiplier
+        block ^= block >> np.uint64(31)
     return values
 
 

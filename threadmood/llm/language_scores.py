@@ -21,7 +21,7 @@ from threadmood.llm.ngram_counts import CHUNK_TOKENS, Chunk, chunks, word_column
 from threadmood.runtime import use_all_cores
 from threadmood.sources.folders import materialize
 
-# An n-gram's entry. The weight travels as its 64 bits, and an unlisted n-gram has three zeros.
+# An n-gram's entry. The weight travels as its 64 bits, and an unlisted n-gram has zeros.
 _ENTRY = ["count", "extra_count", "log_backoff"]
 
 _MAIL = "chunk bigint, n bigint, partition bigint, parcel binary"
@@ -42,16 +42,15 @@ def score_documents(documents: DataFrame, model: KatzModel) -> DataFrame:
     spark = documents.sparkSession
     head = model.table(1).where("word1 > 0").toArrow().sort_by("word1")
     codebook = spark.sparkContext.broadcast(head["hash"].to_numpy())
-    head_entries = spark.sparkContext.broadcast(_matrix(head, _ENTRY))
+    head_entries = spark.sparkContext.broadcast(np.pad(_matrix(head, _ENTRY), [(0, 0), (1, 0)]))
     order, discounts = model.order, np.array(model.discounts)
     add_one_total = model.n_tokens + model.n_types + 1
     word_total, unseen_probability = model.word_total, model.unseen_probability
 
     def evaluate(own: pa.Table, answers: pa.Table) -> pa.Table:
-        chunk = Chunk(parcels.unpack(own["tokens"][0].as_py())[0])
-        entries = _entries(chunk, 1, answers, partitions)
-        in_codebook = chunk.tokens > 0
-        entries[:, in_codebook] = head_entries.value[:, chunk.tokens[in_codebook] - 1]
+        chunk = _unpacked(own["tokens"].combine_chunks())
+        entries = _entries(chunk, 1, order, answers, partitions)
+        entries += head_entries.value.take(chunk.tokens.clip(0), axis=1)
         lengths = chunk.lengths()
         n_known = sum_runs(np.sign(entries[0]), lengths)
         add_one = sum_runs(np.log10((entries[0] + 1) / add_one_total), lengths)
@@ -59,10 +58,12 @@ def score_documents(documents: DataFrame, model: KatzModel) -> DataFrame:
         seen = _discounted(entries[0], discounts[0]) / word_total
         scores = np.log10(np.where(seen > 0, seen, unseen_probability))
         for n in range(2, order + 1):
-            contexts, entries = np.roll(entries, 1, axis=1), _entries(chunk, n, answers, partitions)
-            listed = entries[0] > 0
-            seen = _discounted(entries[0, listed], discounts[n - 1]) / contexts[:2, listed].sum(0)
-            scores += contexts[2].view(np.float64)
+            shorter, entries = entries, _entries(chunk, n, order, answers, partitions)
+            # A token's context is the shorter n-gram that ends just before it.
+            listed = np.flatnonzero(entries[0])
+            context_counts = shorter[0, listed - 1] + shorter[1, listed - 1]
+            scores += np.roll(shorter[2].view(np.float64), 1)
+            seen = _discounted(entries[0, listed], discounts[n - 1]) / context_counts
             scores[listed] = np.log10(seen)
         columns = [own["doc_ids"][0].values, lengths, n_known, add_one, sum_runs(scores, lengths)]
         return pa.table(columns, ["doc_id", "n_tokens", "n_known", "add_one_score", "score"])
@@ -74,9 +75,10 @@ def score_documents(documents: DataFrame, model: KatzModel) -> DataFrame:
     mail = _questions(chunked, order, partitions)
     for n in range(1, order + 1):
         table = model.table(n).where("word1 <= 0") if n == 1 else model.table(n)
-        mail = mail.union(_table_parcels(table, n, partitions))
-    answers = mail.groupBy("n", "partition").applyInArrow(_answer, _MAIL)
-    return chunked.groupBy("chunk").cogroup(answers.groupBy("chunk")).applyInArrow(evaluate, _SCORES)
+        mail = mail.union(_table_parcels(table, n, order, partitions))
+    answers = mail.groupBy("n", "partition").applyInArrow(lambda got: _answer(got, order), _MAIL)
+    together = chunked.groupBy("chunk").cogroup(answers.groupBy("chunk"))
+    return together.applyInArrow(evaluate, _SCORES)
 
 
 def _chunked(documents: DataFrame, codebook: Broadcast) -> DataFrame:
@@ -85,36 +87,40 @@ def _chunked(documents: DataFrame, codebook: Broadcast) -> DataFrame:
         for batch in batches:
             for rows, (tokens,) in chunks(batch["text"], known):
                 ids = pa.ListArray.from_arrays([0, rows.stop - rows.start], batch["doc_id"][rows])
-                packed = parcels.pack(tokens[None])
-                yield pa.record_batch({"doc_ids": ids, "size": [len(tokens)], "tokens": [packed]})
+                packed = parcels.pack(tokens[None], np.array([len(tokens)]))
+                yield pa.record_batch({"doc_ids": ids, "size": [len(tokens)], "tokens": packed})
 
     rows = use_all_cores(documents.select(F.col("doc_id").cast("long"), "text"))
     chunked = rows.mapInArrow(cut, "doc_ids array<bigint>, size bigint, tokens binary")
     return chunked.withColumn("chunk", F.monotonically_increasing_id())
 
 
-def _wanted(chunk: Chunk, n: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The distinct n-grams to look up, the tokens at which they end, and which one ends at each."""
-    grams, ends = chunk.ngrams(n)
+def _unpacked(tokens: pa.Array) -> Chunk:
+    return Chunk(parcels.unpack(tokens, rows=1)[0][0])
+
+
+def _wanted(chunk: Chunk, n: int) -> tuple[np.ndarray, np.ndarray, np.ndarray | slice]:
+    """The distinct n-grams to look up, which one ends at each of some tokens, and those tokens."""
     if n == 1:
-        grams, ends = grams[:, chunk.tokens <= 0], ends[chunk.tokens <= 0]
-    grams, places = parcels.distinct(grams)
-    return grams, ends, places
+        ends = np.flatnonzero(chunk.tokens <= 0)
+        return *parcels.distinct(chunk.tokens[None, ends]), ends
+    grams, ends = chunk.ngrams(n)
+    return *parcels.distinct(grams), ends
 
 
 def _questions(chunked: DataFrame, order: int, partitions: int) -> DataFrame:
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for number, packed in zip(batch["chunk"].to_pylist(), batch["tokens"]):
-                chunk = Chunk(parcels.unpack(packed.as_py())[0])
+            for row, number in enumerate(batch["chunk"].to_pylist()):
+                chunk = _unpacked(batch["tokens"].slice(row, 1))
                 for n in range(1, order + 1):
-                    yield _addressed(number, n, _wanted(chunk, n)[0], partitions)
+                    yield _mail(number, n, _wanted(chunk, n)[0], partitions)
 
     return chunked.select("chunk", "tokens").mapInArrow(ask, _MAIL)
 
 
-def _table_parcels(table: DataFrame, n: int, partitions: int) -> DataFrame:
-    names = [*word_columns(n), *(name for name in _ENTRY if name in table.columns)]
+def _table_parcels(table: DataFrame, n: int, order: int, partitions: int) -> DataFrame:
+    names = [*word_columns(n), *_entry_columns(n, order)]
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pending, size = [], 0
@@ -122,56 +128,53 @@ def _table_parcels(table: DataFrame, n: int, partitions: int) -> DataFrame:
             pending.append(_matrix(batch, names))
             size += len(batch)
             if size >= CHUNK_TOKENS:
-                yield _addressed(_TABLE, n, np.hstack(pending), partitions)
+                yield _mail(_TABLE, n, np.hstack(pending), partitions)
                 pending, size = [], 0
         if pending:
-            yield _addressed(_TABLE, n, np.hstack(pending), partitions)
+            yield _mail(_TABLE, n, np.hstack(pending), partitions)
 
     return table.select(*names).mapInArrow(send, _MAIL)
 
 
-def _addressed(chunk: int, n: int, matrix: np.ndarray, partitions: int) -> pa.RecordBatch:
-    """Parcels of a matrix whose first n rows are words, one for each partition that gets any."""
-    sent = {
-        partition: parcels.pack(matrix[:, chosen])
-        for partition, chosen in parcels.by_partition(matrix[:n], partitions)
-    }
-    address = np.full(len(sent), chunk), np.full(len(sent), n), np.array(list(sent), np.int64)
-    contents = pa.array(sent.values(), pa.binary())
-    return pa.record_batch([*address, contents], ["chunk", "n", "partition", "parcel"])
+def _mail(chunk: int, n: int, matrix: np.ndarray, partitions: int) -> pa.RecordBatch:
+    sent = parcels.addressed(matrix, n, partitions)
+    size = len(sent["parcel"])
+    return pa.record_batch({"chunk": np.full(size, chunk), "n": np.full(size, n)} | sent)
 
 
-def _answer(mail: pa.Table) -> pa.Table:
-    """In one partition of one table, replace each parcel of n-grams by a parcel of their entries."""
+def _answer(mail: pa.Table, order: int) -> pa.Table:
+    """In one partition of one table, replace each parcel of n-grams by one of their entries."""
     n, is_table = mail["n"][0].as_py(), mail["chunk"].to_numpy() == _TABLE
-    stored = [parcels.unpack(each) for each in mail.filter(is_table)["parcel"].to_pylist()]
-    stored = np.hstack(stored or [np.zeros((n, 0), np.int64)])
-    questions = mail.filter(~is_table)
-    asked = [parcels.unpack(each) for each in questions["parcel"].to_pylist()]
-
-    grams, places = parcels.distinct(np.hstack([stored[:n], *asked]))
-    listed, *wanted = np.split(places, np.cumsum([each.shape[1] for each in [stored, *asked]])[:-1])
-    entries = np.zeros((len(stored) - n, grams.shape[1]), np.int64)
+    table, questions = mail.filter(is_table), mail.filter(~is_table)
+    width = len(_entry_columns(n, order))
+    stored, _ = parcels.unpack(table["parcel"].combine_chunks(), n + width, ordered=True)
+    asked, sizes = parcels.unpack(questions["parcel"].combine_chunks(), n, ordered=True)
+
+    grams, places = parcels.distinct(np.hstack([stored[:n], asked]))
+    listed, wanted = np.split(places, [stored.shape[1]])
+    entries = np.zeros((width, grams.shape[1]), np.int64)
     entries[:, listed] = stored[n:]
-    answers = pa.array([parcels.pack(entries[:, each]) for each in wanted], pa.binary())
+    answers = parcels.pack(entries.take(wanted, axis=1), sizes)
     return questions.drop_columns("parcel").append_column("parcel", answers)
 
 
-def _entries(chunk: Chunk, n: int, answers: pa.Table, partitions: int) -> np.ndarray:
-    """For each token, the entry of the n-gram that ends there."""
-    answers = answers.filter(answers["n"].to_numpy() == n)
-    received = dict(zip(answers["partition"].to_pylist(), answers["parcel"].to_pylist()))
-    grams, ends, places = _wanted(chunk, n)
-    found = np.zeros((len(_ENTRY), grams.shape[1]), np.int64)
-    for partition, chosen in parcels.by_partition(grams, partitions):
-        answer = parcels.unpack(received[partition])
-        found[: len(answer), chosen] = answer
-    entries = np.zeros((len(_ENTRY), len(chunk.tokens)), np.int64)
-    for per_token, per_gram in zip(entries, found):
-        per_token[ends] = per_gram[places]
+def _entries(chunk: Chunk, n: int, order: int, answers: pa.Table, partitions: int) -> np.ndarray:
+    """For each token, the entry that was sent for the n-gram that ends there."""
+    answers = answers.filter(answers["n"].to_numpy() == n).sort_by("partition")
+    found, _ = parcels.unpack(answers["parcel"].combine_chunks(), len(_entry_columns(n, order)))
+    grams, places, ends = _wanted(chunk, n)
+    answer_of = np.empty(grams.shape[1], np.int64)
+    answer_of[parcels.route(grams, partitions)[0]] = np.arange(found.shape[1])
+    entries = np.zeros((len(found), len(chunk.tokens)), np.int64)
+    entries[:, ends] = found.take(answer_of[places], axis=1)
     return entries
 
 
+def _entry_columns(n: int, order: int) -> list[str]:
+    """N-grams of the top order are the context of nothing, so they have only a count."""
+    return _ENTRY if n < order else _ENTRY[:1]
+
+
 def _discounted(counts: np.ndarray, discounts: np.ndarray) -> np.ndarray:
     return counts * discounts[np.minimum(counts, len(discounts) - 1)]
 

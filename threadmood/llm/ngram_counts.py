@@ -2,8 +2,8 @@
 
 Words are runs of characters other than ASCII white space, with A-Z lower-cased. One *boundary*
 token ends every text, and is also the context of its first word. A word is known by a negative
-64-bit hash, or by a small positive number if it is in the *codebook* of frequent words. The codebook
-only makes parcels small: words outside it are counted like all others.
+64-bit hash, or by a small positive number if it is in the *codebook* of frequent words. The
+codebook only makes parcels small: words outside it are counted like all others.
 """
 
 from collections.abc import Iterator
@@ -22,7 +22,7 @@ from threadmood.llm.batches import Words, ranks_in_runs, slices
 
 BOUNDARY = 0
 # A task works on about so many tokens at a time, and a partition of the counts has as many.
-CHUNK_TOKENS = 1_500_000
+CHUNK_TOKENS = 1_000_000
 
 
 class Chunk(NamedTuple):
@@ -34,11 +34,12 @@ class Chunk(NamedTuple):
         """The number of tokens of each text."""
         return np.diff(np.flatnonzero(self.tokens == BOUNDARY), prepend=-1)
 
-    def ngrams(self, n: int) -> tuple[np.ndarray, np.ndarray]:
+    def ngrams(self, n: int) -> tuple[np.ndarray, np.ndarray | slice]:
         """The n-grams that end at each token with enough context in its text, and those tokens."""
-        ends = np.flatnonzero(ranks_in_runs(self.lengths()) >= n - 2)
-        # Index -1 is the boundary that ends the chunk.
-        return np.stack([self.tokens[ends - back] for back in reversed(range(n))]), ends
+        # The boundary that ends the chunk rolls round to open its first text.
+        grams = np.stack([np.roll(self.tokens, back) for back in reversed(range(n))])
+        ends = slice(None) if n <= 2 else ranks_in_runs(self.lengths()) >= n - 2
+        return grams[:, ends], ends
 
 
 def word_columns(n: int) -> list[str]:
@@ -82,8 +83,8 @@ def count_ngrams(
     """The words and ``count`` of every n-gram, with ``types`` = 1.
 
     N-grams below ``min_count`` are counted too, but not listed: rows without words say how many
-    ``types`` have each such count. Chunks are counted before the shuffle, and partitions go by whole
-    n-grams, so neither a frequent n-gram nor a frequent context burdens one task.
+    ``types`` have each such count. Chunks are counted before the shuffle, and partitions go by
+    whole n-grams, so neither a frequent n-gram nor a frequent context burdens one task.
     """
     partitions = n_tokens // CHUNK_TOKENS + 1
     schema = pa.schema([(name, pa.int64()) for name in [*word_columns(n), "count", "types"]])
@@ -94,12 +95,10 @@ def count_ngrams(
             for _, chunk in chunks(batch["text"], known):
                 grams, places = parcels.distinct(chunk.ngrams(n)[0])
                 counted = np.vstack([grams, np.bincount(places)])
-                for partition, chosen in parcels.by_partition(grams, partitions):
-                    parcel = parcels.pack(counted[:, chosen])
-                    yield pa.record_batch({"partition": [partition], "parcel": [parcel]})
+                yield pa.record_batch(parcels.addressed(counted, n, partitions))
 
     def merge(received: pa.Table) -> pa.Table:
-        counted = np.hstack([parcels.unpack(parcel) for parcel in received["parcel"].to_pylist()])
+        counted, _ = parcels.unpack(received["parcel"].combine_chunks(), n + 1, ordered=True)
         grams, places = parcels.distinct(counted[:n])
         counts = np.bincount(places, counted[n]).astype(np.int64)
         listed = counts >= min_count

@@ -1,49 +1,107 @@
-"""N-grams of a chunk of text as compressed parcels, so that Spark shuffles a few bytes for each.
+"""N-grams bound for the same partition, packed into one binary value of a few bytes for each.
 
 N-grams are the columns of a matrix of 64-bit integers. As Spark rows they would be several times
-the size of the text that they come from.
+the size of the text that they come from. The work per n-gram does not depend on how many parcels
+there are.
 """
 
-from collections.abc import Iterator
-
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
+import zstandard
+
+from threadmood.llm.batches import offsets_of, scramble, sum_runs
 
-from threadmood.llm.batches import offsets_of, scramble
+_WORTH_COMPRESSING_BYTES = 2048
 
 
-def pack(matrix: np.ndarray) -> bytes:
-    """Compress a matrix. Bytes of equal significance go together, so small numbers cost little."""
-    planes = np.ascontiguousarray(matrix, "<i8").view(np.uint8).reshape(*matrix.shape, 8)
-    header = np.array(matrix.shape, "<u4").tobytes()
-    return header + pa.compress(planes.transpose(0, 2, 1).tobytes(), "zstd", asbytes=True)
+def pack(matrix: np.ndarray, sizes: np.ndarray, ordered: bool = False) -> pa.Array:
+    """One parcel per run of columns. A number takes a byte for every seven bits that it needs.
 
+    If the runs are ``ordered`` by the first row, that row is stored as differences.
+    """
+    values, bounds = np.array(matrix.T, np.int64, order="C"), offsets_of(sizes)
+    if ordered:
+        values[1:, 0] -= matrix[0, :-1]
+        values[bounds[:-1], 0] = matrix[0, bounds[:-1]]
+    values = values.ravel().view(np.uint64)
+    lengths = np.ones(len(values), np.uint8)
+    for bits in range(7, 64, 7):
+        lengths += values >= 1 << bits
+    offsets = offsets_of(lengths)
+    data, places = np.empty(offsets[-1], np.uint8), offsets[:-1]
+    while len(values):
+        goes_on = values > 127
+        data[places] = values.astype(np.uint8) | goes_on * np.uint8(128)
+        longer = np.flatnonzero(goes_on)
+        values, places = values[longer] >> np.uint64(7), places[longer] + 1
+    cuts = offsets[bounds * len(matrix)].astype(np.int32)
+    plain = pa.Array.from_buffers(pa.binary(), len(sizes), [None, *map(pa.py_buffer, (cuts, data))])
+    large = pc.or_(np.diff(cuts) >= _WORTH_COMPRESSING_BYTES, _looks_compressed(plain))
+    return _convert(plain, large, lambda parcel: zstandard.compress(parcel, 1))
 
-def unpack(parcel: bytes) -> np.ndarray:
-    rows, columns = np.frombuffer(parcel, "<u4", 2).tolist()
-    planes = np.frombuffer(pa.decompress(parcel[8:], rows * columns * 8, "zstd"), np.uint8)
-    values = planes.reshape(rows, 8, columns).transpose(0, 2, 1).tobytes()
-    return np.frombuffer(values, "<i8").reshape(rows, columns)
+
+def unpack(parcels: pa.Array, rows: int, ordered: bool = False) -> tuple[np.ndarray, np.ndarray]:
+    """The columns of all parcels as one matrix, and how many each parcel holds."""
+    plain = _convert(parcels, _looks_compressed(parcels), zstandard.decompress)
+    joined = pc.binary_join(pa.ListArray.from_arrays([0, len(plain)], plain), b"")[0]
+    data = np.frombuffer(joined.as_py(), np.uint8)
+    starts = np.concatenate([[0], np.flatnonzero(data < 128) + 1])
+    values = (data[starts[:-1]] & 127).astype(np.int64)
+    longer, byte = np.flatnonzero(data[starts[:-1]] > 127), 1
+    while len(longer):
+        following = data[starts[longer] + byte]
+        values[longer] |= (following & 127).astype(np.int64) << 7 * byte
+        longer, byte = longer[np.flatnonzero(following > 127)], byte + 1
+    bounds = np.searchsorted(starts, offsets_of(pc.binary_length(plain).to_numpy())) // rows
+    matrix, sizes = np.ascontiguousarray(values.reshape(-1, rows).T), np.diff(bounds)
+    if ordered:
+        matrix[0, bounds[1:-1]] -= sum_runs(matrix[0], sizes)[:-1]
+        matrix[0] = np.cumsum(matrix[0])
+    return matrix, sizes
 
 
 def distinct(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The different n-grams in sorted order, and for each given one its place among them."""
-    places, found = pd.factorize(grams[0], sort=True)
-    for words in grams[1:]:
-        ranks, vocabulary = pd.factorize(words, sort=True)
-        found, places = np.unique(places * len(vocabulary) + ranks, return_inverse=True)
+    """The different n-grams, and for each given one its place among them."""
+    places, found = pd.factorize(_hashes(grams, seed=1))
     example = np.empty(len(found), np.int64)
     example[places] = np.arange(len(places))
-    return grams[:, example], places
+    return grams.take(example, axis=1), places
+
+
+def route(grams: np.ndarray, partitions: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """An order of the n-grams by partition and first word; the partitions used; and their sizes."""
+    by_word = _stable_order(grams[0].clip(0))
+    targets = (_hashes(grams, seed=2) % np.uint64(partitions)).astype(np.int64)
+    order = by_word[_stable_order(targets[by_word])]
+    firsts = np.flatnonzero(np.diff(targets[order], prepend=-1))
+    return order, targets[order[firsts]], np.diff(firsts, append=len(order))
+
+
+def addressed(matrix: np.ndarray, n: int, partitions: int) -> dict[str, pa.Array]:
+    """The ``parcel`` for each ``partition``, of a matrix whose first n rows are words."""
+    order, used, sizes = route(matrix[:n], partitions)
+    parcels = pack(matrix.take(order, axis=1), sizes, ordered=True)
+    return {"partition": pa.array(used), "parcel": parcels}
 
 
-def by_partition(grams: np.ndarray, partitions: int) -> Iterator[tuple[int, np.ndarray]]:
-    """Each partition that gets n-grams, in order, with their places. It is a hash of all words."""
-    hashes = np.zeros(grams.shape[1], np.uint64)
+def _hashes(grams: np.ndarray, seed: int) -> np.ndarray:
+    hashes = np.uint64(seed)
     for words in grams:
         hashes = scramble(hashes + words.view(np.uint64))
-    targets = (hashes % np.uint64(partitions)).astype(np.min_scalar_type(partitions))
-    order = np.argsort(targets, kind="stable")
-    present, sizes = np.unique(targets, return_counts=True)
-    return zip(present.tolist(), np.split(order, offsets_of(sizes)[1:-1]))
+    return hashes
+
+
+def _stable_order(small_numbers: np.ndarray) -> np.ndarray:
+    """A stable argsort by way of a plain sort, which is several times faster."""
+    return np.sort(small_numbers << 32 | np.arange(len(small_numbers))) & 0xFFFFFFFF
+
+
+def _looks_compressed(parcels: pa.Array) -> pa.Array:
+    return pc.equal(pc.binary_slice(parcels, 0, 4), zstandard.FRAME_HEADER)
+
+
+def _convert(parcels: pa.Array, chosen: pa.Array, convert) -> pa.Array:
+    converted = pa.array(map(convert, parcels.filter(chosen).to_pylist()), pa.binary())
+    return pc.replace_with_mask(parcels.cast(pa.binary()), chosen, converted)
