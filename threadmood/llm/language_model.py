@@ -91,6 +91,8 @@ def fit_language_model(
     probability = (_discounted_count(discounts[0]) / word_total).alias("probability")
     shorter = words.select(_encoded("hash", codebook).alias("word1"), "hash", "count", probability)
     shorter = shorter.withColumn("hash", F.when(F.col("word1") > 0, F.col("hash")))
+    # In a join, Spark would encode the words twice and start a second Python worker for each task.
+    shorter = materialize(shorter, "words")
     for n in range(2, order + 1):
         counts = count_ngrams(texts, n, codebook, n_tokens, min_count)
         # The top order needs no backoff weights, so its counts are its finished table.

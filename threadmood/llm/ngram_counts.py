@@ -22,7 +22,7 @@ from threadmood.llm.batches import Words, ranks_in_runs, slices
 
 BOUNDARY = 0
 # A task works on about so many tokens at a time, and a partition of the counts has as many.
-CHUNK_TOKENS = 1_000_000
+CHUNK_TOKENS = 500_000
 
 
 class Chunk(NamedTuple):
