@@ -16,22 +16,39 @@ from threadmood.sources.folders import materialize
 
 
 def confirm(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs of ``node`` and ``partner`` whose full sets reach this Jaccard similarity."""
-    pairs = materialize(pairs, "pairs")
-    ends = pairs.withColumn("end", F.explode(F.array("node", "partner")))
-    # Both sets of a pair come out of one join, so the table of sets is read or shuffled only once.
-    met = (
-        sets.withColumnRenamed("node", "end")
-        .join(broadcast_if_small(ends, 2 * pairs.count()), "end")
-        .groupBy("node", "partner")
-        .agg(F.collect_list("shingles").alias("sets"))
-    )
-    one, other = F.col("sets")[0], F.col("sets")[1]
-    common = F.size(F.array_intersect(one, other)).cast("long")
-    both = F.size(one).cast("long") + F.size(other)
+    """The pairs of ``node`` and ``partner`` whose full sets reach this Jaccard similarity.
+
+    A pair may come back with its ends swapped.
+    """
+    pairs = materialize(in_parts(materialize(pairs, "pairs")), "pairs-in-parts")
+    size = 3 * pairs.count()
+    parts = pairs.select("partner", "part").distinct()
+    ones = sets.join(broadcast_if_small(pairs, size), "node")
+    others = sets.toDF("partner", "other").join(broadcast_if_small(parts, size), "partner")
+    met = ones.join(others, ["partner", "part"])
+    common = F.size(F.array_intersect("shingles", "other")).cast("long")
+    both = F.size("shingles").cast("long") + F.size("other")
     return met.where((100 + percent) * common >= percent * both).select("node", "partner")
 
 
+def in_parts(pairs: DataFrame) -> DataFrame:
+    """Make the busier end of each pair its ``partner``, and salt it with a ``part``.
+
+    A set with n pairs gets sqrt(n) parts. The task that reads it copies it once per part, and each
+    part compares about sqrt(n) sets, so even the leader of a third of the corpus burdens no task.
+    """
+    uses = pairs.select(F.explode(F.array("node", "partner")).alias("end")).groupBy("end").count()
+    for end in ("node", "partner"):
+        pairs = join_totals(pairs, uses.toDF(end, f"{end}_uses"), end)
+    ends = [
+        F.struct(F.col(f"{end}_uses").alias("uses"), F.col(end).alias("end"))
+        for end in ("node", "partner")
+    ]
+    quiet, busy = F.least(*ends), F.greatest(*ends)
+    part = F.pmod(F.xxhash64(quiet["end"]), F.floor(F.sqrt(busy["uses"])))
+    return pairs.select(quiet["end"], busy["end"], part).toDF("node", "partner", "part")
+
+
 def prefixes(sets: DataFrame, percent: int) -> DataFrame:
     """The shingles at which a set could first meet a similar one with another root.
 
