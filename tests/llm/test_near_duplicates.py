@@ -1,6 +1,7 @@
 """Near-duplicate groups equal those from comparing all pairs, at far less work."""
 
 import random
+from collections import Counter
 from itertools import combinations
 
 import numpy as np
@@ -127,3 +128,13 @@ def test_a_hot_key_is_split_when_it_meets_its_own_total(spark, no_broadcast, con
     rows = spark.range(0, 60_000, 1, 8).selectExpr("if(id % 4 > 0, 0, id) AS root", "hash(id) AS h")
     joined = join_totals(rows, rows.groupBy("root").count(), "root")
     assert len(joined.collect()) == 60_000 and "skew=true" in plan_of(joined)
+
+
+def test_a_set_with_many_pairs_is_salted_at_either_end(spark):
+    hub = 5000
+    pairs = [(hub, n) if n % 2 else (n, hub) for n in range(2500)] + [(6000, 6001)]
+    parted = overlaps.in_parts(spark.createDataFrame(pairs, ["node", "partner"])).collect()
+    assert sorted(sorted(row[:2]) for row in parted) == sorted(map(sorted, pairs))
+    assert hub not in {row.node for row in parted}
+    sizes = Counter((row.partner, row.part) for row in parted)
+    assert len(sizes) == 50 + 1 and max(sizes.values()) < 100
