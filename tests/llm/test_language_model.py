@@ -136,6 +136,19 @@ def test_odd_rows_in_many_partitions_beyond_the_codebook(
     assert_rows(scored, [plain.row(*row[:2]) for row in documents.collect()])
 
 
+def test_partitions_may_arrive_in_many_batches(spark, tmp_path, monkeypatch, configure):
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", 3)
+    monkeypatch.setattr(language_model, "CODEBOOK_WORDS", 10)
+    for module in ngram_counts, language_scores:
+        monkeypatch.setattr(module, "CHUNK_TOKENS", 150)
+    draw = random.Random(5)
+    rows = [(n, f"of the {corpus.prose(draw, 12)}") for n in range(90)]
+    model = fit_language_model(corpus.table(spark, rows[10:]), str(tmp_path), min_count=1)
+    plain = PlainKatz([text for _, text in rows[10:]], 2, 1)
+    scored = score_documents(corpus.table(spark, rows), model)
+    assert_rows(scored, [plain.row(*row) for row in rows])
+
+
 def test_empty_tables(spark, tmp_path):
     empty = corpus.table(spark, [])
     model = fit_language_model(empty, str(tmp_path))

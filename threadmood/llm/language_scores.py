@@ -76,8 +76,7 @@ def score_documents(documents: DataFrame, model: KatzModel) -> DataFrame:
     for n in range(1, order + 1):
         table = model.table(n).where("word1 <= 0") if n == 1 else model.table(n)
         mail = mail.union(_table_parcels(table, n, order, partitions))
-    answers = mail.groupBy("n", "partition").applyInArrow(lambda got: _answer(got, order), _MAIL)
-    together = chunked.groupBy("chunk").cogroup(answers.groupBy("chunk"))
+    together = chunked.groupBy("chunk").cogroup(_answers(mail, order).groupBy("chunk"))
     return together.applyInArrow(evaluate, _SCORES)
 
 
@@ -123,15 +122,9 @@ def _table_parcels(table: DataFrame, n: int, order: int, partitions: int) -> Dat
     names = [*word_columns(n), *_entry_columns(n, order)]
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pending, size = [], 0
-        for batch in batches:
-            pending.append(_matrix(batch, names))
-            size += len(batch)
-            if size >= CHUNK_TOKENS:
-                yield _mail(_TABLE, n, np.hstack(pending), partitions)
-                pending, size = [], 0
-        if pending:
-            yield _mail(_TABLE, n, np.hstack(pending), partitions)
+        matrices = (_matrix(batch, names) for batch in batches)
+        for matrix in parcels.gathered(matrices, CHUNK_TOKENS):
+            yield _mail(_TABLE, n, matrix, partitions)
 
     return table.select(*names).mapInArrow(send, _MAIL)
 
@@ -142,20 +135,34 @@ def _mail(chunk: int, n: int, matrix: np.ndarray, partitions: int) -> pa.RecordB
     return pa.record_batch({"chunk": np.full(size, chunk), "n": np.full(size, n)} | sent)
 
 
-def _answer(mail: pa.Table, order: int) -> pa.Table:
-    """In one partition of one table, replace each parcel of n-grams by one of their entries."""
-    n, is_table = mail["n"][0].as_py(), mail["chunk"].to_numpy() == _TABLE
-    table, questions = mail.filter(is_table), mail.filter(~is_table)
-    width = len(_entry_columns(n, order))
-    stored, _ = parcels.unpack(table["parcel"].combine_chunks(), n + width, ordered=True)
-    asked, sizes = parcels.unpack(questions["parcel"].combine_chunks(), n, ordered=True)
-
-    grams, places = parcels.distinct(np.hstack([stored[:n], asked]))
-    listed, wanted = np.split(places, [stored.shape[1]])
-    entries = np.zeros((width, grams.shape[1]), np.int64)
-    entries[:, listed] = stored[n:]
-    answers = parcels.pack(entries.take(wanted, axis=1), sizes)
-    return questions.drop_columns("parcel").append_column("parcel", answers)
+def _answers(mail: DataFrame, order: int) -> DataFrame:
+    """Replace each parcel of n-grams by one of their entries.
+
+    A task holds one partition of one table, which is sorted to arrive first. The questions stream
+    past it, because every chunk of the corpus may ask for the same frequent n-gram.
+    """
+
+    def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table, entries_of = [], None
+        for batch in batches:
+            n, is_table = batch["n"][0].as_py(), batch["chunk"].to_numpy() == _TABLE
+            if entries_of is None:
+                table.append(batch["parcel"].filter(is_table))
+                if is_table.all():
+                    continue
+                rows = n + len(_entry_columns(n, order))
+                stored, _ = parcels.unpack(pa.concat_arrays(table), rows, ordered=True)
+                entries_of = parcels.lookup(stored[:n], stored[n:])
+            elif is_table.any():
+                raise RuntimeError("A part of an n-gram table arrived after questions about it.")
+            questions = batch.filter(~is_table)
+            asked, sizes = parcels.unpack(questions["parcel"], n, ordered=True)
+            answers = parcels.pack(entries_of(asked), sizes)
+            yield questions.drop_columns("parcel").append_column("parcel", answers)
+
+    address = ["n", "partition"]
+    table_first = mail.repartition(*address).sortWithinPartitions(*address, "chunk")
+    return table_first.groupBy(*address).applyInArrow(answer, _MAIL)
 
 
 def _entries(chunk: Chunk, n: int, order: int, answers: pa.Table, partitions: int) -> np.ndarray:

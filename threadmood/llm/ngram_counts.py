@@ -84,7 +84,8 @@ def count_ngrams(
 
     N-grams below ``min_count`` are counted too, but not listed: rows without words say how many
     ``types`` have each such count. Chunks are counted before the shuffle, and partitions go by
-    whole n-grams, so neither a frequent n-gram nor a frequent context burdens one task.
+    whole n-grams, so neither a frequent n-gram nor a frequent context burdens one task. Parcels
+    are added up as they arrive, so a task's memory does not grow with the number of chunks.
     """
     partitions = n_tokens // CHUNK_TOKENS + 1
     schema = pa.schema([(name, pa.int64()) for name in [*word_columns(n), "count", "types"]])
@@ -97,15 +98,18 @@ def count_ngrams(
                 counted = np.vstack([grams, np.bincount(places)])
                 yield pa.record_batch(parcels.addressed(counted, n, partitions))
 
-    def merge(received: pa.Table) -> pa.Table:
-        counted, _ = parcels.unpack(received["parcel"].combine_chunks(), n + 1, ordered=True)
-        grams, places = parcels.distinct(counted[:n])
-        counts = np.bincount(places, counted[n]).astype(np.int64)
+    def merge(received: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        grams, counts = np.empty((n, 0), np.int64), np.empty(0, np.int64)
+        opened = (parcels.unpack(batch["parcel"], n + 1, ordered=True)[0] for batch in received)
+        for counted in parcels.gathered(opened, CHUNK_TOKENS):
+            grams, places = parcels.distinct(np.hstack([grams, counted[:n]]))
+            counts = np.bincount(places, np.append(counts, counted[n])).astype(np.int64)
         listed = counts >= min_count
         rare_counts, rare_types = np.unique(counts[~listed], return_counts=True)
         rare = [*[pa.nulls(len(rare_counts), pa.int64())] * n, rare_counts, rare_types]
         frequent = [*grams[:, listed], counts[listed], np.ones(listed.sum(), np.int64)]
-        return pa.concat_tables(pa.table(columns, schema=schema) for columns in (frequent, rare))
+        for columns in (frequent, rare):
+            yield pa.record_batch(columns, schema=schema)
 
     sent = texts.mapInArrow(send, "partition bigint, parcel binary")
     columns = ", ".join(f"{name} bigint" for name in schema.names)

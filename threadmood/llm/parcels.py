@@ -5,6 +5,8 @@ the size of the text that they come from. The work per n-gram does not depend on
 there are.
 """
 
+from collections.abc import Callable, Iterable, Iterator
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
@@ -70,6 +72,28 @@ def distinct(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return grams.take(example, axis=1), places
 
 
+def lookup(grams: np.ndarray, values: np.ndarray) -> Callable[[np.ndarray], np.ndarray]:
+    """A function that gives the values of any n-grams, and zeros for those that are not listed."""
+    hashes = pd.Index(_hashes(grams, seed=1))
+    first = ~hashes.duplicated()
+    # An unlisted n-gram has the place -1, which is the column of zeros.
+    listed, padded = hashes[first], np.pad(values[:, first], [(0, 0), (0, 1)])
+    return lambda wanted: padded.take(listed.get_indexer(_hashes(wanted, seed=1)), axis=1)
+
+
+def gathered(matrices: Iterable[np.ndarray], size: int) -> Iterator[np.ndarray]:
+    """The same columns, joined into matrices of at least this size, except for the last."""
+    pending, held = [], 0
+    for matrix in matrices:
+        pending.append(matrix)
+        held += matrix.shape[1]
+        if held >= size:
+            yield np.hstack(pending)
+            pending, held = [], 0
+    if pending:
+        yield np.hstack(pending)
+
+
 def route(grams: np.ndarray, partitions: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """An order of the n-grams by partition and first word; the partitions used; and their sizes."""
     by_word = _stable_order(grams[0].clip(0))
