@@ -2,7 +2,8 @@
 
 Each stage takes the session, the documents that the stage before it kept, and the corpus folder,
 which holds the labels and the benchmark. All but the last return the columns that they were given.
-Results are written to the shared folder between stages, so a lost executor repeats little.
+Results are written to the shared folder between stages, so a lost executor repeats little. With
+``--stages FOLDER`` they are kept there, and a job that is started again goes on where it stopped.
 
 Null and empty texts pass the filters unless the classifier rejects them, and the mix then takes
 nothing of them. Repeated rows leave the second stage as one. Other columns may be null, extra ones
@@ -10,17 +11,25 @@ pass through whatever their names, and an empty table stays empty.
 """
 
 import argparse
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadmood.llm import queries, sharding
-from threadmood.llm.columns import keep_where
+from threadmood.llm.columns import keep_where, whole_text
 from threadmood.llm.decontamination import mark_contamination
 from threadmood.llm.mixing import mixed_documents
 from threadmood.llm.near_duplicates import drop_near_duplicates
 from threadmood.runtime import start_session
-from threadmood.sources.folders import materialize
+from threadmood.sources.folders import (
+    full_path,
+    read_note,
+    work_folder,
+    write_note,
+    write_once,
+    write_table,
+)
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -63,20 +72,52 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The documents of a corpus after all stages: filtered, mixed and placed in shards."""
+def run(spark: SparkSession, sf_dir: str, stage_folder: str | None = None) -> DataFrame:
+    """The documents of a corpus after all stages: filtered, mixed and placed in shards.
+
+    Stages whose results are complete in ``stage_folder`` are not run again. The folder belongs to
+    the corpus that first used it; take a new one when that corpus changes.
+    """
+    folder = stage_folder or work_folder(spark, "stages")
+    corpus, note = full_path(spark, sf_dir), f"{folder}/_corpus"
+    if read_note(spark, note) not in (None, corpus):
+        raise ValueError(f"{folder} holds the stages of another corpus.")
+    write_note(spark, note, corpus)
+
     docs = queries.read_table(spark, sf_dir, "documents")
     for name, stage in STAGES[:-1]:
-        docs = materialize(stage(spark, docs, sf_dir), name)
+        docs = write_once(spark, f"{folder}/{name}", partial(stage, spark, docs, sf_dir))
     return STAGES[-1][1](spark, docs, sf_dir)
 
 
+def stage_yields(spark: SparkSession, sf_dir: str, stage_folder: str) -> DataFrame:
+    """What a finished run left of each source, step by step: its documents and their bytes."""
+    tables = {"input": queries.read_table(spark, sf_dir, "documents")}
+    tables |= {name: spark.read.parquet(f"{stage_folder}/{name}") for name, _ in STAGES[:-1]}
+    sizes = [
+        docs.select(F.lit(step), F.lit(name), "source", F.octet_length(whole_text()))
+        for step, (name, docs) in enumerate(tables.items())
+    ]
+    return (
+        reduce(DataFrame.union, sizes)
+        .toDF("step", "stage", "source", "bytes")
+        .groupBy("source", "step", "stage")
+        .agg(F.count("*").alias("documents"), F.sum("bytes").alias("bytes"))
+    )
+
+
 def main(arguments: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(description="Turn a corpus into sharded training data.")
     parser.add_argument("corpus", help="folder of documents, labels and benchmark tables")
     parser.add_argument("output", help="folder for the shards")
+    parser.add_argument("--stages", help="folder that keeps each stage's result for a restart")
+    parser.add_argument("--yields", help="folder for a table of what each stage left per source")
     options = parser.parse_args(arguments)
-    sharding.write_shards(run(start_session("corpus"), options.corpus), options.output)
+    spark = start_session("corpus")
+    stages = options.stages or work_folder(spark, "stages")
+    sharding.write_shards(run(spark, options.corpus, stages), options.output)
+    if options.yields:
+        write_table(stage_yields(spark, options.corpus, stages), options.yields)
 
 
 if __name__ == "__main__":
