@@ -4,9 +4,10 @@ import random
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
-from tests.compare import assert_rows
+from tests.compare import assert_rows, files_in
 from tests.llm import corpus
 from threadmood.sources.folders import materialize
 
@@ -58,6 +59,33 @@ def test_every_stage_takes_effect(spark, planted, tmp_path, monkeypatch):
     assert_rows(spark.read.parquet(str(tmp_path / "shards")), results["sharding"])
 
 
+def test_a_stopped_job_goes_on_and_reports_its_yields(spark, planted, tmp_path, monkeypatch):
+    def stop_while_writing(spark, docs, sf_dir):
+        return docs.withColumn("text", F.raise_error(F.lit("stopped")).cast("string"))
+
+    stages, shards, yields = (tmp_path / name for name in ("stages", "shards", "yields"))
+    arguments = [planted, str(shards), "--stages", str(stages), "--yields", str(yields)]
+    monkeypatch.setattr(corpus_pipeline, "start_session", lambda name: spark)
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped"):
+        broken = dict(corpus_pipeline.STAGES) | {"decontamination": stop_while_writing}
+        patch.setattr(corpus_pipeline, "STAGES", list(broken.items()))
+        corpus_pipeline.main(arguments)
+    finished = files_in(stages / "near_duplicates")
+    corpus_pipeline.main(arguments)
+
+    assert finished and files_in(stages / "near_duplicates") == finished
+    left = dict(spark.read.parquet(str(yields)).groupBy("stage").sum("documents").collect())
+    assert left == {
+        "input": 205,
+        "quality_classifier": 145,
+        "near_duplicates": 125,
+        "decontamination": 120,
+        "mixing": spark.read.parquet(str(shards)).count(),
+    }
+    with pytest.raises(ValueError, match="another corpus"):
+        corpus_pipeline.run(spark, corpus.write_corpus(tmp_path / "other"), str(stages))
+
+
 def test_odd_rows_and_clashing_columns_pass_through(spark, planted):
     documents = corpus.with_clashing_columns(corpus.table(spark, corpus.odd_rows()))
     results = through_all_stages(spark, documents, planted)
