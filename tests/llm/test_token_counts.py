@@ -1,10 +1,13 @@
 """Token counts against the tokenizer's own encoder."""
 
+import base64
 import os
+import random
 from pathlib import Path
 
 import pyarrow as pa
 import pytest
+import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
@@ -78,3 +81,26 @@ def test_odd_rows(spark, model, encoded_length, rows):
     counted = count_tokens(corpus.with_clashing_columns(corpus.table(spark, rows)), str(model))
     expected = [(row[0], encoded_length(row[1]), "mine") for row in rows]
     assert_rows(counted.select("doc_id", "n_tokens", "key"), expected)
+
+
+@pytest.mark.parametrize("name", ["byte_bpe_50k.tiktoken", "byte_bpe_multi_50k.tiktoken"])
+def test_byte_level_ranks_give_their_encoders_counts(spark, sample_dump, model, name):
+    path, draw = model.with_name(name), random.Random(3)
+    lines = map(bytes.split, path.read_bytes().splitlines())
+    ranks = {base64.b64decode(piece): int(rank) for piece, rank in lines}
+    encode = tiktoken.Encoding(
+        name, pat_str=token_counts.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
+    ).encode_ordinary
+    rows = corpus.odd_rows() + corpus.sql_rows("SELECT doc_id, text FROM documents", sample_dump)
+    pieces = [*PIECES, "'s", "\x1c", "\x85", "\xa0", "<|endoftext|>"]
+    rows += [(-n, "".join(draw.choices(pieces, k=n % 30))) for n in range(500)]
+    counted = count_tokens(corpus.table(spark, rows), str(path))
+    expected = [(row[0], len(encode(row[1] or ""))) for row in rows]
+    assert_rows(counted.select("doc_id", "n_tokens"), expected)
+
+
+def test_ranks_without_all_bytes_are_refused(spark, tmp_path):
+    path = tmp_path / "two.tiktoken"
+    path.write_text("YQ== 0\nYg== 1\n")
+    with pytest.raises(ValueError, match="single bytes"):
+        count_tokens(corpus.table(spark, []), str(path))

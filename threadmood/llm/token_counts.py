@@ -1,20 +1,26 @@
-"""Counting the tokens of a SentencePiece byte-pair model without producing them.
+"""Counting the tokens of a byte-pair model without producing them.
 
-A text starts as a linked list of characters. A heap holds the adjacent pairs that spell a piece,
-and the pair of lowest rank, the leftmost among equals, is merged until none is left. The count is
-the number of initial symbols minus the merges.
+A text starts as a linked list of symbols: characters for a SentencePiece model, bytes for a file of
+byte-level ranks. A heap holds the adjacent pairs that spell a piece, and the pair of lowest rank,
+the leftmost among equals, is merged until none is left. The count is the number of initial symbols
+minus the merges.
 
-No merge can join two characters that stand side by side in no piece. Texts are therefore cut at
-such places first, which changes no count, and each distinct segment is merged only once.
+Texts are first cut into segments that no merge reaches across, and each distinct segment is merged
+only once. A byte-level model has a pattern for that. For SentencePiece, the cuts lie between
+characters that stand side by side in no piece, which changes no count.
 """
 
+import base64
 import heapq
 from collections.abc import Iterator
+from functools import partial
 from pathlib import Path
+from typing import AnyStr
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
@@ -25,29 +31,39 @@ from threadmood.runtime import use_all_cores
 # A Python worker remembers the counts of so many segments of up to so many characters.
 _REMEMBERED_SEGMENTS, _REMEMBERED_LENGTH = 1_000_000, 32
 
+# Where byte-level models of the GPT-2 family cut a text before merging.
+SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
-def count_tokens(documents: DataFrame, model_path: str) -> DataFrame:
+
+def count_tokens(
+    documents: DataFrame, model_path: str, split_pattern: str = SPLIT_PATTERN
+) -> DataFrame:
     """Add ``n_tokens``, as the model's own encoder counts without begin and end marks. No shuffle.
 
-    The model file is read where the job is submitted. Null and empty texts have no tokens, special
-    strings such as ``<s>`` are ordinary text, and nothing is truncated. Each row is counted on its
-    own, repeated or not.
+    The model is a SentencePiece file, or a ``.tiktoken`` file of ranks with its ``split_pattern``.
+    It is read where the job is submitted. Null and empty texts have no tokens, special strings such
+    as ``<s>`` are ordinary text, and nothing is truncated. Each row is counted on its own, repeated
+    or not, and an empty table stays empty.
     """
     model = Path(model_path).read_bytes()
-    TokenCounter(model).check()
+    if model_path.endswith(".tiktoken"):
+        new_counter = partial(ByteTokenCounter, split_pattern=split_pattern)
+    else:
+        new_counter = TokenCounter
+    new_counter(model).check()
     # Workers keep a broadcast value between tasks, and with it the counts that they remember.
     shared = documents.sparkSession.sparkContext.broadcast((model, {}))
 
     @F.arrow_udf("bigint")
     def n_tokens(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        counter = TokenCounter(*shared.value)
+        counter = new_counter(*shared.value)
         for texts in batches:
             yield pa.array(counter.count(texts))
 
     return use_all_cores(documents).withColumn("n_tokens", n_tokens("text"))
 
 
-def count_merges(segment: str, ranks: dict[str, int]) -> int:
+def count_merges(segment: AnyStr, ranks: dict[AnyStr, int]) -> int:
     """How often byte-pair encoding joins two neighbours in a segment."""
     size, rank_of = len(segment), ranks.get
     # A symbol is known by its first character. One that was merged away has no follower.
@@ -74,7 +90,7 @@ def count_merges(segment: str, ranks: dict[str, int]) -> int:
 
 
 class TokenCounter:
-    """Counts the tokens of batches of texts for one serialised model."""
+    """Counts the tokens of batches of texts for one serialised SentencePiece model."""
 
     def __init__(self, model: bytes, remembered: dict[str, int] | None = None):
         self._library = library = SentencePieceProcessor(model_proto=model)
@@ -132,9 +148,45 @@ class TokenCounter:
     def _merge(self, segment: str) -> int:
         # A character outside the vocabulary stands alone, and its symbols are its bytes.
         symbols = len(segment) if segment[0] in self._characters else len(segment.encode())
-        count = symbols - count_merges(segment, self._ranks)
-        if len(self._remembered) >= _REMEMBERED_SEGMENTS:
-            self._remembered.clear()
-        if len(segment) <= _REMEMBERED_LENGTH:
-            self._remembered[segment] = count
-        return count
+        return _remember(self._remembered, segment, symbols - count_merges(segment, self._ranks))
+
+
+class ByteTokenCounter:
+    """Counts the tokens of batches of texts for lines of a Base64 piece and its rank."""
+
+    def __init__(
+        self,
+        model: bytes,
+        remembered: dict[str, int] | None = None,
+        split_pattern: str = SPLIT_PATTERN,
+    ):
+        fields = model.split()
+        pieces, ranks = map(base64.b64decode, fields[0::2]), map(int, fields[1::2])
+        self._ranks = dict(zip(pieces, ranks, strict=True))
+        self._remembered = {} if remembered is None else remembered
+        self._pattern = regex.compile(split_pattern)
+
+    def count(self, texts: pa.Array) -> np.ndarray:
+        return np.array([self._count_text(text.as_py() or "") for text in texts], np.int64)
+
+    def check(self) -> None:
+        """Refuse ranks that cannot spell every text."""
+        if not all(bytes([byte]) in self._ranks for byte in range(256)):
+            raise ValueError("The ranks lack some of the 256 single bytes.")
+
+    def _count_text(self, text: str) -> int:
+        known, segments = self._remembered.get, self._pattern.finditer(text)
+        return sum(known(each[0]) or self._merge(each[0]) for each in segments)
+
+    def _merge(self, segment: str) -> int:
+        symbols = segment.encode()
+        count = 1 if symbols in self._ranks else len(symbols) - count_merges(symbols, self._ranks)
+        return _remember(self._remembered, segment, count)
+
+
+def _remember(remembered: dict[str, int], segment: str, count: int) -> int:
+    if len(remembered) >= _REMEMBERED_SEGMENTS:
+        remembered.clear()
+    if len(segment) <= _REMEMBERED_LENGTH:
+        remembered[segment] = count
+    return count
