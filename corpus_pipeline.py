@@ -78,12 +78,13 @@ def run(spark: SparkSession, sf_dir: str, stage_folder: str | None = None) -> Da
     Stages whose results are complete in ``stage_folder`` are not run again. The folder belongs to
     the corpus that first used it; take a new one when that corpus changes.
     """
-    folder = stage_folder or work_folder(spark, "stages")
-    corpus, note = full_path(spark, sf_dir), f"{folder}/_corpus"
-    if read_note(spark, note) not in (None, corpus):
-        raise ValueError(f"{folder} holds the stages of another corpus.")
-    write_note(spark, note, corpus)
+    if stage_folder:
+        corpus, note = full_path(spark, sf_dir), f"{stage_folder}/_corpus"
+        if read_note(spark, note) not in (None, corpus):
+            raise ValueError(f"{stage_folder} holds the stages of another corpus.")
+        write_note(spark, note, corpus)
 
+    folder = stage_folder or work_folder(spark, "stages")
     docs = queries.read_table(spark, sf_dir, "documents")
     for name, stage in STAGES[:-1]:
         docs = write_once(spark, f"{folder}/{name}", partial(stage, spark, docs, sf_dir))
