@@ -6,6 +6,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pytest
 
 from tests.compare import assert_rows
 from tests.llm import corpus
@@ -97,5 +98,43 @@ def test_copies_of_junk_in_half_the_rows_do_not_become_the_language(spark):
     assert_rows(kept.select("doc_id"), [(n,) for n in range(60)])
 
 
+def test_rows_of_another_language_change_no_verdict(spark):
+    draw = random.Random(7)
+    rows = [(n, corpus.prose(draw, 200), "aa") for n in range(30)]
+    # The shouted junk is made up for the test.
+    shouted = corpus.prose(draw, 200).upper()
+    rows += [(n, shouted, "aa") for n in range(100, 160)]
+    others = [(n, f"ein wort {n}", "cc") for n in range(1000, 61_000)]
+
+    def verdicts(all_rows: list[tuple]) -> list:
+        references = learn_references(corpus.table(spark, all_rows))
+        judged = apply_rules(corpus.table(spark, rows), references)
+        return judged.select("doc_id", "character_distance", "word_distance", "kept").collect()
+
+    alone = verdicts(rows)
+    assert {row.doc_id for row in alone if row.kept} == set(range(30))
+    assert_rows(verdicts(rows + others), alone)
+
+
+@pytest.mark.parametrize("ids", [(1, 2, 3), (1, 1, 1), (None, None, None), (None, 1, 1)])
+def test_copies_count_once_whatever_their_ids(spark, ids):
+    rows = [(doc_id, "the the\téléphant\nétés", "aa") for doc_id in ids]
+    rows += [(ids[0], "of the 😀😀😀 naïve", "aa"), (ids[0], "of the 😀😀😀 naïve", None)]
+    unknown, known = learn_references(corpus.table(spark, rows), min_words=1)
+    assert known.common_words == ["the", "naïve", "of", "étés"]
+    assert known.word_shares == [3 / 8, 1 / 8, 1 / 8, 1 / 8, 2 / 8]
+    assert (unknown.lang, unknown.word_shares) == (None, [1 / 4] * 4)
+
+
+def test_the_chance_allowance_ignores_the_word_lists_of_other_languages(spark):
+    own = Reference("own", [1.0, 0.0, 0.0, 0.0, 0.0], ["the"], [0.2, 0.8])
+    other = Reference("other", own.character_shares, list("abcdefghijklmnop"), [1 / 17] * 17)
+    text = " ".join(f"w{letter}{last}" for letter in "abcdefgh" for last in "stuvwxyz")
+    documents = corpus.table(spark, [(1, text, "own")])
+    for references in [own], [own, other]:
+        judged = apply_rules(documents, references)
+        assert_rows(judged.select("base_failed", "kept"), [(False, False)])
+
+
 def test_an_empty_corpus(spark, tmp_path):
     assert queries.rule_verdicts(spark, corpus.write_corpus(tmp_path)).isEmpty()

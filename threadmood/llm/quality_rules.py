@@ -1,6 +1,6 @@
 """Quality rules: counts of words, symbols and repeats, and distance from a language's usual text.
 
-A language's *reference* is two histograms over all its documents: of character classes, and of its
+A language's *reference* is two histograms over its distinct texts: of character classes, and of its
 most common words against all others. A document is kept if its own histograms lie within a
 Jensen-Shannon distance of these. Short samples are noisy, so each test needs a minimum length and
 allows for the divergence that chance alone gives at the document's length.
@@ -21,8 +21,6 @@ from threadmood.sources.folders import materialize
 
 # References become constants of the query plan, so their number is checked.
 MAX_LANGUAGES = 512
-# A text that fills more than this share of the rows counts once. There are at most 1 / share.
-DOMINANT_SHARE = 0.001
 # Function words are short. A frequent long word tells of the corpus's topics, not of its language.
 MAX_COMMON_WORD_LENGTH = 5
 
@@ -71,18 +69,15 @@ def learn_references(
     """The reference of every ``lang`` that has at least ``min_words`` words, null included.
 
     Character shares are medians over the language's distinct texts, which junk hardly moves. Common
-    words are short and consist of letters. A repeated text adds its words each time, unless it is
-    so frequent that it would pass for the language itself.
+    words are short and consist of letters. Copies of a text count once in a language, whatever
+    their ids, so they cannot pass for the language itself.
     """
     # A struct equals itself in joins even where the language is null.
     language, content = F.struct("lang").alias("language"), F.xxhash64("lang", "text")
-    rows = use_all_cores(documents.select("doc_id", language, "text", content.alias("content")))
-    texts = materialize(_distinct_texts(rows), "character-counts")
-    dominant = texts.where(F.col("copies") > max(1, DOMINANT_SHARE * documents.count()))
-    marked = rows.join(F.broadcast(dominant.select("content", "first_id")), "content", "left")
-    counted = marked.where(F.col("first_id").isNull() | (F.col("doc_id") == F.col("first_id")))
+    rows = use_all_cores(documents.select(language, "text", content.alias("content")))
+    texts = materialize(_distinct_texts(rows), "distinct-texts")
 
-    by_words = _word_histograms(counted, n_common_words).where(F.col("n_words") >= min_words)
+    by_words = _word_histograms(texts, n_common_words).where(F.col("n_words") >= min_words)
     both = by_words.join(_median_character_shares(texts), "language")
     learned = both.orderBy("language").limit(MAX_LANGUAGES + 1).collect()
     if len(learned) > MAX_LANGUAGES:
@@ -120,15 +115,16 @@ def apply_rules(
             ),
         )
 
-    def too_far(distance: str, limit: float, free_bins: int, sample: Column) -> Column:
-        by_chance = F.try_divide(F.lit(free_bins / (8 * math.log(2))), sample)
+    def too_far(distance: str, limit: float, free_bins: Column, sample: Column) -> Column:
+        by_chance = F.try_divide(free_bins / (8 * math.log(2)), sample)
         exceeds = F.col(distance) ** 2 > limit**2 + rules.chance_allowance * by_chance
         return F.coalesce(exceeds, F.lit(False))
 
-    n_words, word_bins = F.col("n_words"), max((len(r.common_words) for r in references), default=0)
+    list_sizes = F.transform(_applicable(references), lambda each: F.size(each["common_words"]))
+    n_words, word_bins = F.col("n_words"), F.array_max(list_sizes)
     repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * n_words
     base_failed = (n_words < rules.min_words) | repetitive
-    class_bins, n_chars = len(CHARACTER_CLASSES), F.col("word_chars")
+    class_bins, n_chars = F.lit(len(CHARACTER_CLASSES)), F.col("word_chars")
     odd_characters = too_far(
         "character_distance", rules.max_character_distance, class_bins, n_chars
     )
@@ -154,10 +150,11 @@ def jensen_shannon_distance(counts: Column, shares: Column) -> Column:
 
 
 def _distinct_texts(rows: DataFrame) -> DataFrame:
+    """Long words only add to a total, so each is shuffled as a dash, which is no common word."""
     characters = _character_counts(whole_text()).alias("characters")
-    return rows.groupBy("content", "language", characters).agg(
-        F.count("*").alias("copies"), F.min("doc_id").alias("first_id")
-    )
+    long_word = rf"\S{{{MAX_COMMON_WORD_LENGTH + 1},}}"
+    abridged = F.regexp_replace(whole_text(), long_word, "-").alias("abridged")
+    return rows.select("content", "language", characters, abridged).distinct().drop("content")
 
 
 def _median_character_shares(texts: DataFrame) -> DataFrame:
@@ -168,10 +165,9 @@ def _median_character_shares(texts: DataFrame) -> DataFrame:
     return texts.where(_total(counts) > 0).groupBy("language").agg(medians)
 
 
-def _word_histograms(rows: DataFrame, n_common_words: int) -> DataFrame:
-    occurrences = rows.select("language.lang", F.explode(words(whole_text())).alias("word"))
-    short_word = F.when(F.length("word") <= MAX_COMMON_WORD_LENGTH, F.col("word")).alias("word")
-    counts = materialize(occurrences.groupBy("lang", short_word).count(), "word-counts")
+def _word_histograms(texts: DataFrame, n_common_words: int) -> DataFrame:
+    occurrences = texts.select("language.lang", F.explode(words(F.col("abridged"))).alias("word"))
+    counts = materialize(occurrences.groupBy("lang", "word").count(), "word-counts")
     language = F.struct("lang").alias("language")
     # Spark keeps each task's best words before the shuffle, so a hot language is no burden.
     rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("count"), "word"))
@@ -197,13 +193,18 @@ def _reference(row: Row) -> Reference:
     )
 
 
-def _distances(
-    found: Column, characters: Column, references: list[Reference], rules: Rules
-) -> list[Column]:
+def _applicable(references: list[Reference]) -> Column:
+    """The reference of a row's language, or all of them if it has none."""
     constants = [F.struct(*map(F.lit, astuple(each))).cast(_REFERENCE) for each in references]
     everything = F.array(*constants).cast(f"array<{_REFERENCE}>")
     own = F.filter(everything, lambda reference: reference["lang"] == F.col("lang"))
-    applicable = F.when(F.size(own) > 0, own).otherwise(everything)
+    return F.when(F.size(own) > 0, own).otherwise(everything)
+
+
+def _distances(
+    found: Column, characters: Column, references: list[Reference], rules: Rules
+) -> list[Column]:
+    applicable = _applicable(references)
 
     def by_characters(reference: Column) -> Column:
         return jensen_shannon_distance(characters, reference["character_shares"])
