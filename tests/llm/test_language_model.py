@@ -6,12 +6,11 @@ import zlib
 from collections import Counter, defaultdict
 from functools import cache, cached_property
 
-import numpy as np
 import pytest
 
 from tests.compare import assert_rows
 from tests.llm import corpus
-from threadmood.llm import language_model, language_scores, ngram_counts, parcels, queries
+from threadmood.llm import language_model, ngram_counts, queries
 from threadmood.llm.language_model import KatzModel, fit_language_model, good_turing_discounts
 from threadmood.llm.language_scores import score_documents
 
@@ -89,16 +88,13 @@ def test_discounts_free_exactly_the_mass_of_singletons():
     assert good_turing_discounts({}) == good_turing_discounts({1: 2, 6: 9}) == [1.0] * 7
 
 
-@pytest.mark.parametrize("ordered", [False, True])
-@pytest.mark.parametrize("sizes", [[], [1], [2, 1, 3], [5000, 1, 999]])
-def test_parcels_keep_every_bit(sizes, ordered):
-    # The first column spells the four bytes that open a compressed parcel.
-    columns = [[40, 6069, 253], [0, 127, 128], [-1, 2**63 - 1, -(2**63)], [2**63 - 1, 0, 70_000]]
-    matrix = np.array(columns * 1500)[: sum(sizes)].T
-    packed = parcels.pack(matrix, np.array(sizes, int), ordered)
-    unpacked, found_sizes = parcels.unpack(packed, 3, ordered)
-    assert np.array_equal(unpacked, matrix) and found_sizes.tolist() == sizes
-    assert np.array_equal(parcels.unpack(packed[1:], 3, ordered)[0], matrix[:, sum(sizes[:1]) :])
+def test_stored_tokens_are_scored_by_spark_joins_alone(spark, tmp_path):
+    rows = [(1, "a b a b c"), (2, "b c"), (2, "c a b"), (None, "new words")]
+    model = fit_language_model(corpus.table(spark, rows[:2]), str(tmp_path), 2, 1)
+    scored = score_documents(corpus.table(spark, rows), model)
+    assert not corpus.runs_python(scored)
+    plain = PlainKatz([text for _, text in rows[:2]], 2, 1)
+    assert_rows(scored, [plain.row(*row) for row in rows])
 
 
 def test_the_sample_corpus(spark, sample_dump):
@@ -119,8 +115,7 @@ def test_odd_rows_in_many_partitions_beyond_the_codebook(
     spark, tmp_path, monkeypatch, order, min_count
 ):
     monkeypatch.setattr(language_model, "CODEBOOK_WORDS", 40)
-    for module in ngram_counts, language_scores:
-        monkeypatch.setattr(module, "CHUNK_TOKENS", 9000)
+    monkeypatch.setattr(ngram_counts, "CHUNK_TOKENS", 9000)
     draw = random.Random(order)
     rows = [(n, corpus.prose(draw, draw.randrange(30))) for n in range(600)] + corpus.odd_rows()
     training = rows[100:] + [(1, "only ever this")] * 9
@@ -139,8 +134,7 @@ def test_odd_rows_in_many_partitions_beyond_the_codebook(
 def test_partitions_may_arrive_in_many_batches(spark, tmp_path, monkeypatch, configure):
     configure("spark.sql.execution.arrow.maxRecordsPerBatch", 3)
     monkeypatch.setattr(language_model, "CODEBOOK_WORDS", 10)
-    for module in ngram_counts, language_scores:
-        monkeypatch.setattr(module, "CHUNK_TOKENS", 150)
+    monkeypatch.setattr(ngram_counts, "CHUNK_TOKENS", 150)
     draw = random.Random(5)
     rows = [(n, f"of the {corpus.prose(draw, 12)}") for n in range(90)]
     model = fit_language_model(corpus.table(spark, rows[10:]), str(tmp_path), min_count=1)

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from threadmood.llm.ngram_counts import BOUNDARY, count_ngrams, count_words, encode, word_columns
 from threadmood.runtime import small_table, use_all_cores
-from threadmood.sources.folders import materialize, set_aside, work_folder, write_table
+from threadmood.sources.folders import materialize, set_aside, write_table
 
 # Counts above this are taken as reliable and are not discounted.
 MAX_DISCOUNTED_COUNT = 5
@@ -56,11 +56,12 @@ class KatzModel:
         return len(self.discounts)
 
     def table(self, n: int) -> DataFrame:
-        """The words and ``count`` of the listed n-grams.
+        """The words, ``count`` and ``log_gain`` of the listed n-grams.
 
+        The gain is an n-gram's probability over the one that it would have if it were not listed.
         Below the top order they also have, as contexts, ``extra_count`` and ``log_backoff``.
         """
-        return self.spark.read.parquet(f"{self.folder}/order={n}").where("word1 IS NOT NULL")
+        return self.spark.read.parquet(f"{self.folder}/order={n}")
 
 
 def fit_language_model(
@@ -91,20 +92,21 @@ def fit_language_model(
     probability = (_discounted_count(discounts[0]) / word_total).alias("probability")
     shorter = words.select(_encoded("hash", codebook).alias("word1"), "hash", "count", probability)
     shorter = shorter.withColumn("hash", F.when(F.col("word1") > 0, F.col("hash")))
+    shorter = shorter.withColumn("log_gain", F.log10(F.col("probability") / unseen_probability))
     # In a join, Spark would encode the words twice and start a second Python worker for each task.
     shorter = materialize(shorter, "words")
     for n in range(2, order + 1):
-        counts = count_ngrams(texts, n, codebook, n_tokens, min_count)
-        # The top order needs no backoff weights, so its counts are its finished table.
-        place = f"{folder}/order={n}" if n == order else work_folder(spark, "counts")
-        counts = write_table(counts, place)
+        counts = materialize(count_ngrams(texts, n, codebook), "counts")
         small = counts.where(F.col("count") <= MAX_DISCOUNTED_COUNT + 1).groupBy("count")
-        discounts.append(good_turing_discounts(dict(small.agg(F.sum("types")).collect())))
-        grams = counts.where("word1 IS NOT NULL").drop("types")
+        discounts.append(good_turing_discounts(dict(small.agg(F.count("*")).collect())))
+        grams = counts.where(F.col("count") >= min_count)
         grams = grams.withColumn("mass", _discounted_count(discounts[-1]))
-        contexts = _with_backoff_weights(shorter, grams, n, min_count)
-        contexts = write_table(contexts, f"{folder}/order={n - 1}")
+        grams = _with_suffix_probabilities(grams, shorter, n)
+        contexts = write_table(_with_backoff_weights(shorter, grams, n), f"{folder}/order={n - 1}")
         shorter = _with_probabilities(grams, contexts, n)
+        if n < order:
+            shorter = materialize(shorter, "probabilities")
+    write_table(shorter.drop("probability"), f"{folder}/order={order}")
 
     summary = n_tokens, sum(types_by_count.values()), word_total, unseen_probability, discounts
     write_table(small_table(spark, [summary], _SUMMARY), f"{folder}/summary")
@@ -127,6 +129,15 @@ def good_turing_discounts(types_by_count: Mapping[int, int]) -> list[float]:
     return factors
 
 
+def look_up(grams: DataFrame, table: DataFrame, words: list[str]) -> DataFrame:
+    """An inner join on words. The codebook's single words, which are the hot keys, are broadcast."""
+    if len(words) > 1:
+        return grams.join(table, words)
+    frequent = F.col(words[0]) >= BOUNDARY
+    local = grams.where(frequent).join(F.broadcast(table.where(frequent)), words)
+    return local.union(grams.where(~frequent).join(table.where(~frequent), words))
+
+
 def _codebook(words: DataFrame, types_by_count: Mapping[int, int]) -> np.ndarray:
     """The hashes of as many of the most frequent words as fit, the most frequent first."""
     counts = sorted(types_by_count, reverse=True)
@@ -150,33 +161,35 @@ def _discounted_count(discounts: Sequence[float]) -> Column:
     return factor * F.col("count")
 
 
-def _with_backoff_weights(
-    shorter: DataFrame, grams: DataFrame, n: int, min_count: int
-) -> DataFrame:
+def _with_suffix_probabilities(grams: DataFrame, shorter: DataFrame, n: int) -> DataFrame:
+    suffix = word_columns(n)[1:]
+    suffixes = shorter.select(*word_columns(n - 1), "probability")
+    joined = look_up(grams, suffixes.toDF(*suffix, "suffix_probability"), suffix)
+    # The result is read twice, and only single words are cheap to look up again.
+    return joined if n == 2 else materialize(joined, "suffixes")
+
+
+def _with_backoff_weights(shorter: DataFrame, grams: DataFrame, n: int) -> DataFrame:
     """Complete the (n-1)-grams with what they need as the contexts of the listed n-grams."""
-    context, suffix = word_columns(n)[:-1], word_columns(n)[1:]
-    # An n-gram is no more frequent than its context or its suffix.
-    extensible = shorter.where(F.col("count") >= min_count)
-    suffixes = extensible.select(*context, "probability").toDF(*suffix, "probability")
-    listed = (
-        grams.join(suffixes, suffix)
-        .groupBy(*context)
-        .agg(F.sum("mass").alias("mass"), F.sum("probability").alias("covered"))
+    context = word_columns(n - 1)
+    listed = grams.groupBy(*context).agg(
+        F.sum("mass").alias("mass"), F.sum("suffix_probability").alias("covered")
     )
     left = F.col("count") - F.col("mass")
     extra = (left <= 0).cast("long")
     backoff = F.log10((left + extra) / (F.col("count") + extra) / (1 - F.col("covered")))
     return (
-        extensible.join(listed, context, "left")
+        shorter.join(listed, context, "left")
         .withColumns({"extra_count": extra, "log_backoff": backoff})
-        .unionByName(shorter.where(F.col("count") < min_count), allowMissingColumns=True)
         .fillna({"extra_count": 0, "log_backoff": 0.0})
         .drop("mass", "covered", "probability")
     )
 
 
 def _with_probabilities(grams: DataFrame, contexts: DataFrame, n: int) -> DataFrame:
-    context = word_columns(n - 1)
-    totals = contexts.select(*context, (F.col("count") + F.col("extra_count")).alias("total"))
-    probability = (F.col("mass") / F.col("total")).alias("probability")
-    return grams.join(totals, context).select(*word_columns(n), "count", probability)
+    context, total = word_columns(n - 1), (F.col("count") + F.col("extra_count")).alias("total")
+    probability = F.col("mass") / F.col("total")
+    gain = F.log10(probability / F.col("suffix_probability")) - F.col("log_backoff")
+    return look_up(grams, contexts.select(*context, total, "log_backoff"), context).select(
+        *word_columns(n), "count", probability.alias("probability"), gain.alias("log_gain")
+    )

@@ -1,34 +1,25 @@
 """Scoring texts with a Katz model whose tables are too large to broadcast.
 
-Texts are tokenised into chunks. Each chunk sends its distinct n-grams to the partitions of the
-tables, gets their entries back, and evaluates the backoff recursion for every token. A frequent
-n-gram is thus asked for once per chunk, and the words of the codebook not at all.
+In logarithms the backoff recursion unrolls into a sum. Every token starts as an unseen word. Each
+listed n-gram of the text adds its gain, and its backoff weight as the context of the next token. So
+each order is one join of the texts' n-grams with its table, whose hot keys adaptive execution splits.
 """
 
+import math
 from collections.abc import Iterator
 
-import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from threadmood.llm import parcels
-from threadmood.llm.batches import sum_runs
-from threadmood.llm.language_model import KatzModel
-from threadmood.llm.ngram_counts import CHUNK_TOKENS, Chunk, chunks, word_columns
+from threadmood.llm.batches import as_lists
+from threadmood.llm.language_model import KatzModel, look_up
+from threadmood.llm.ngram_counts import BOUNDARY, chunks, word_columns
 from threadmood.runtime import use_all_cores
 from threadmood.sources.folders import materialize
 
-# An n-gram's entry. The weight travels as its 64 bits, and an unlisted n-gram has zeros.
-_ENTRY = ["count", "extra_count", "log_backoff"]
-
-_MAIL = "chunk bigint, n bigint, partition bigint, parcel binary"
-_SCORES = "doc_id bigint, n_tokens bigint, n_known bigint, add_one_score double, score double"
-# The chunk number of parcels that hold a part of a table.
-_TABLE = -1
-
 
 def score_documents(documents: DataFrame, model: KatzModel) -> DataFrame:
     """One row per input row, with these columns.
@@ -39,152 +30,62 @@ def score_documents(documents: DataFrame, model: KatzModel) -> DataFrame:
     - ``add_one_score``: the text's log10 probability by add-one word frequencies, as a baseline;
     - ``score``: its log10 probability by the model, which is always finite.
     """
-    spark = documents.sparkSession
-    head = model.table(1).where("word1 > 0").toArrow().sort_by("word1")
-    codebook = spark.sparkContext.broadcast(head["hash"].to_numpy())
-    head_entries = spark.sparkContext.broadcast(np.pad(_matrix(head, _ENTRY), [(0, 0), (1, 0)]))
-    order, discounts = model.order, np.array(model.discounts)
-    add_one_total = model.n_tokens + model.n_types + 1
-    word_total, unseen_probability = model.word_total, model.unseen_probability
-
-    def evaluate(own: pa.Table, answers: pa.Table) -> pa.Table:
-        chunk = _unpacked(own["tokens"].combine_chunks())
-        entries = _entries(chunk, 1, order, answers, partitions)
-        entries += head_entries.value.take(chunk.tokens.clip(0), axis=1)
-        lengths = chunk.lengths()
-        n_known = sum_runs(np.sign(entries[0]), lengths)
-        add_one = sum_runs(np.log10((entries[0] + 1) / add_one_total), lengths)
-
-        seen = _discounted(entries[0], discounts[0]) / word_total
-        scores = np.log10(np.where(seen > 0, seen, unseen_probability))
-        for n in range(2, order + 1):
-            shorter, entries = entries, _entries(chunk, n, order, answers, partitions)
-            # A token's context is the shorter n-gram that ends just before it.
-            listed = np.flatnonzero(entries[0])
-            context_counts = shorter[0, listed - 1] + shorter[1, listed - 1]
-            scores += np.roll(shorter[2].view(np.float64), 1)
-            seen = _discounted(entries[0, listed], discounts[n - 1]) / context_counts
-            scores[listed] = np.log10(seen)
-        columns = [own["doc_ids"][0].values, lengths, n_known, add_one, sum_runs(scores, lengths)]
-        return pa.table(columns, ["doc_id", "n_tokens", "n_known", "add_one_score", "score"])
-
-    chunked = materialize(_chunked(documents, codebook), "chunks")
-    largest_table = max(model.table(n).count() for n in range(1, order + 1))
-    n_tokens = chunked.agg(F.sum("size")).first()[0] or 0
-    partitions = (n_tokens + largest_table) // CHUNK_TOKENS + 1
-    mail = _questions(chunked, order, partitions)
-    for n in range(1, order + 1):
-        table = model.table(n).where("word1 <= 0") if n == 1 else model.table(n)
-        mail = mail.union(_table_parcels(table, n, order, partitions))
-    together = chunked.groupBy("chunk").cogroup(_answers(mail, order).groupBy("chunk"))
-    return together.applyInArrow(evaluate, _SCORES)
-
-
-def _chunked(documents: DataFrame, codebook: Broadcast) -> DataFrame:
+    head = model.table(1).where("word1 > 0").select("word1", "hash").toArrow().sort_by("word1")
+    codebook = documents.sparkSession.sparkContext.broadcast(head["hash"].to_numpy())
+    texts = materialize(_tokenised(documents, codebook), "tokens")
+
+    found = _listed_ngrams(texts, model, 1)
+    for n in range(2, model.order + 1):
+        longer = _listed_ngrams(texts, model, n).drop("count")
+        found = found.unionByName(longer, allowMissingColumns=True)
+    sums = found.groupBy("row").agg(
+        F.count("count").alias("n_known"),
+        F.sum(F.log10(F.col("count") + 1)).alias("log_counts"),
+        F.sum("weight").alias("weight"),
+    )
+    n_tokens, add_one_total = F.col("n_tokens"), model.n_tokens + model.n_types + 1
+    summed = texts.join(sums, "row", "left").fillna(0, ["n_known", "log_counts", "weight"])
+    return summed.select(
+        "doc_id",
+        "n_tokens",
+        "n_known",
+        (F.col("log_counts") - n_tokens * math.log10(add_one_total)).alias("add_one_score"),
+        (F.col("weight") + n_tokens * math.log10(model.unseen_probability)).alias("score"),
+    )
+
+
+def _tokenised(documents: DataFrame, codebook: Broadcast) -> DataFrame:
+    """Each text's tokens, and a ``row`` number that tells null and repeated ids apart."""
+
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = pd.Index(codebook.value)
         for batch in batches:
-            for rows, (tokens,) in chunks(batch["text"], known):
-                ids = pa.ListArray.from_arrays([0, rows.stop - rows.start], batch["doc_id"][rows])
-                packed = parcels.pack(tokens[None], np.array([len(tokens)]))
-                yield pa.record_batch({"doc_ids": ids, "size": [len(tokens)], "tokens": packed})
+            for rows, chunk in chunks(batch["text"], known):
+                lengths = chunk.lengths()
+                columns = [batch["doc_id"][rows], lengths, as_lists(chunk.tokens, lengths)]
+                yield pa.record_batch(columns, ["doc_id", "n_tokens", "tokens"])
 
     rows = use_all_cores(documents.select(F.col("doc_id").cast("long"), "text"))
-    chunked = rows.mapInArrow(cut, "doc_ids array<bigint>, size bigint, tokens binary")
-    return chunked.withColumn("chunk", F.monotonically_increasing_id())
-
-
-def _unpacked(tokens: pa.Array) -> Chunk:
-    return Chunk(parcels.unpack(tokens, rows=1)[0][0])
-
-
-def _wanted(chunk: Chunk, n: int) -> tuple[np.ndarray, np.ndarray, np.ndarray | slice]:
-    """The distinct n-grams to look up, which one ends at each of some tokens, and those tokens."""
-    if n == 1:
-        ends = np.flatnonzero(chunk.tokens <= 0)
-        return *parcels.distinct(chunk.tokens[None, ends]), ends
-    grams, ends = chunk.ngrams(n)
-    return *parcels.distinct(grams), ends
-
-
-def _questions(chunked: DataFrame, order: int, partitions: int) -> DataFrame:
-    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row, number in enumerate(batch["chunk"].to_pylist()):
-                chunk = _unpacked(batch["tokens"].slice(row, 1))
-                for n in range(1, order + 1):
-                    yield _mail(number, n, _wanted(chunk, n)[0], partitions)
+    tokenised = rows.mapInArrow(cut, "doc_id bigint, n_tokens bigint, tokens array<bigint>")
+    return tokenised.withColumn("row", F.monotonically_increasing_id())
 
-    return chunked.select("chunk", "tokens").mapInArrow(ask, _MAIL)
 
+def _listed_ngrams(texts: DataFrame, model: KatzModel, n: int) -> DataFrame:
+    """The ``row``, ``count`` and ``weight`` of every occurrence of an n-gram that the model lists.
 
-def _table_parcels(table: DataFrame, n: int, order: int, partitions: int) -> DataFrame:
-    names = [*word_columns(n), *_entry_columns(n, order)]
-
-    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        matrices = (_matrix(batch, names) for batch in batches)
-        for matrix in parcels.gathered(matrices, CHUNK_TOKENS):
-            yield _mail(_TABLE, n, matrix, partitions)
-
-    return table.select(*names).mapInArrow(send, _MAIL)
-
-
-def _mail(chunk: int, n: int, matrix: np.ndarray, partitions: int) -> pa.RecordBatch:
-    sent = parcels.addressed(matrix, n, partitions)
-    size = len(sent["parcel"])
-    return pa.record_batch({"chunk": np.full(size, chunk), "n": np.full(size, n)} | sent)
-
-
-def _answers(mail: DataFrame, order: int) -> DataFrame:
-    """Replace each parcel of n-grams by one of their entries.
-
-    A task holds one partition of one table, which is sorted to arrive first. The questions stream
-    past it, because every chunk of the corpus may ask for the same frequent n-gram.
+    A text's end stands in for its start, which is the same token. Longer n-grams that close a text
+    are the context of nothing, so their backoff weight is 1.
     """
+    words = word_columns(n)
+    weight = F.col("log_gain") + (F.col("log_backoff") if n < model.order else 0)
+    table = model.table(n).select(*words, "count", weight.alias("weight"))
+    return look_up(texts.select("row", _ngrams(n)), table, words).select("row", "count", "weight")
 
-    def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table, entries_of = [], None
-        for batch in batches:
-            n, is_table = batch["n"][0].as_py(), batch["chunk"].to_numpy() == _TABLE
-            if entries_of is None:
-                table.append(batch["parcel"].filter(is_table))
-                if is_table.all():
-                    continue
-                rows = n + len(_entry_columns(n, order))
-                stored, _ = parcels.unpack(pa.concat_arrays(table), rows, ordered=True)
-                entries_of = parcels.lookup(stored[:n], stored[n:])
-            elif is_table.any():
-                raise RuntimeError("A part of an n-gram table arrived after questions about it.")
-            questions = batch.filter(~is_table)
-            asked, sizes = parcels.unpack(questions["parcel"], n, ordered=True)
-            answers = parcels.pack(entries_of(asked), sizes)
-            yield questions.drop_columns("parcel").append_column("parcel", answers)
-
-    address = ["n", "partition"]
-    table_first = mail.repartition(*address).sortWithinPartitions(*address, "chunk")
-    return table_first.groupBy(*address).applyInArrow(answer, _MAIL)
-
-
-def _entries(chunk: Chunk, n: int, order: int, answers: pa.Table, partitions: int) -> np.ndarray:
-    """For each token, the entry that was sent for the n-gram that ends there."""
-    answers = answers.filter(answers["n"].to_numpy() == n).sort_by("partition")
-    found, _ = parcels.unpack(answers["parcel"].combine_chunks(), len(_entry_columns(n, order)))
-    grams, places, ends = _wanted(chunk, n)
-    answer_of = np.empty(grams.shape[1], np.int64)
-    answer_of[parcels.route(grams, partitions)[0]] = np.arange(found.shape[1])
-    entries = np.zeros((len(found), len(chunk.tokens)), np.int64)
-    entries[:, ends] = found.take(answer_of[places], axis=1)
-    return entries
-
-
-def _entry_columns(n: int, order: int) -> list[str]:
-    """N-grams of the top order are the context of nothing, so they have only a count."""
-    return _ENTRY if n < order else _ENTRY[:1]
-
-
-def _discounted(counts: np.ndarray, discounts: np.ndarray) -> np.ndarray:
-    return counts * discounts[np.minimum(counts, len(discounts) - 1)]
-
-
-def _matrix(table: pa.Table | pa.RecordBatch, names: list[str]) -> np.ndarray:
-    return np.stack([table[name].to_numpy().view(np.int64) for name in names])
+
+def _ngrams(n: int) -> Column:
+    if n == 1:
+        return F.explode("tokens").alias("word1")
+    opened = F.concat(F.array(F.lit(BOUNDARY).cast("long")), "tokens")
+    count = F.greatest(F.size("tokens") - (n - 2), F.lit(0))
+    places = enumerate(word_columns(n), 1)
+    return F.inline(F.arrays_zip(*(F.slice(opened, at, count).alias(word) for at, word in places)))

@@ -3,7 +3,7 @@
 Words are runs of characters other than ASCII white space, with A-Z lower-cased. One *boundary*
 token ends every text, and is also the context of its first word. A word is known by a negative
 64-bit hash, or by a small positive number if it is in the *codebook* of frequent words. The
-codebook only makes parcels small: words outside it are counted like all others.
+codebook only makes rows compress and lookups local: words outside it are counted like all others.
 """
 
 from collections.abc import Iterator
@@ -17,11 +17,10 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from threadmood.llm import parcels
 from threadmood.llm.batches import Words, ranks_in_runs, slices
 
 BOUNDARY = 0
-# A task works on about so many tokens at a time, and a partition of the counts has as many.
+# A task works on about so many tokens at a time.
 CHUNK_TOKENS = 500_000
 
 
@@ -34,12 +33,11 @@ class Chunk(NamedTuple):
         """The number of tokens of each text."""
         return np.diff(np.flatnonzero(self.tokens == BOUNDARY), prepend=-1)
 
-    def ngrams(self, n: int) -> tuple[np.ndarray, np.ndarray | slice]:
-        """The n-grams that end at each token with enough context in its text, and those tokens."""
+    def ngrams(self, n: int) -> np.ndarray:
+        """The n-grams that end at each token with enough context in its text, as columns."""
         # The boundary that ends the chunk rolls round to open its first text.
         grams = np.stack([np.roll(self.tokens, back) for back in reversed(range(n))])
-        ends = slice(None) if n <= 2 else ranks_in_runs(self.lengths()) >= n - 2
-        return grams[:, ends], ends
+        return grams if n <= 2 else grams[:, ranks_in_runs(self.lengths()) >= n - 2]
 
 
 def word_columns(n: int) -> list[str]:
@@ -77,40 +75,21 @@ def count_words(texts: DataFrame) -> DataFrame:
     return partial.groupBy("hash").agg(F.sum("n").alias("count"))
 
 
-def count_ngrams(
-    texts: DataFrame, n: int, codebook: Broadcast, n_tokens: int, min_count: int
-) -> DataFrame:
-    """The words and ``count`` of every n-gram, with ``types`` = 1.
+def count_ngrams(texts: DataFrame, n: int, codebook: Broadcast) -> DataFrame:
+    """The words and ``count`` of every n-gram.
 
-    N-grams below ``min_count`` are counted too, but not listed: rows without words say how many
-    ``types`` have each such count. Chunks are counted before the shuffle, and partitions go by
-    whole n-grams, so neither a frequent n-gram nor a frequent context burdens one task. Parcels
-    are added up as they arrive, so a task's memory does not grow with the number of chunks.
+    Chunks are counted before the shuffle, and partitions go by whole n-grams, so neither a frequent
+    n-gram nor a frequent context burdens one task.
     """
-    partitions = n_tokens // CHUNK_TOKENS + 1
-    schema = pa.schema([(name, pa.int64()) for name in [*word_columns(n), "count", "types"]])
+    words = word_columns(n)
 
-    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = pd.Index(codebook.value)
         for batch in batches:
             for _, chunk in chunks(batch["text"], known):
-                grams, places = parcels.distinct(chunk.ngrams(n)[0])
-                counted = np.vstack([grams, np.bincount(places)])
-                yield pa.record_batch(parcels.addressed(counted, n, partitions))
-
-    def merge(received: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        grams, counts = np.empty((n, 0), np.int64), np.empty(0, np.int64)
-        opened = (parcels.unpack(batch["parcel"], n + 1, ordered=True)[0] for batch in received)
-        for counted in parcels.gathered(opened, CHUNK_TOKENS):
-            grams, places = parcels.distinct(np.hstack([grams, counted[:n]]))
-            counts = np.bincount(places, np.append(counts, counted[n])).astype(np.int64)
-        listed = counts >= min_count
-        rare_counts, rare_types = np.unique(counts[~listed], return_counts=True)
-        rare = [*[pa.nulls(len(rare_counts), pa.int64())] * n, rare_counts, rare_types]
-        frequent = [*grams[:, listed], counts[listed], np.ones(listed.sum(), np.int64)]
-        for columns in (frequent, rare):
-            yield pa.record_batch(columns, schema=schema)
-
-    sent = texts.mapInArrow(send, "partition bigint, parcel binary")
-    columns = ", ".join(f"{name} bigint" for name in schema.names)
-    return sent.groupBy("partition").applyInArrow(merge, columns)
+                grams = pa.table([*chunk.ngrams(n)], words).group_by(words, use_threads=False)
+                counted = grams.aggregate([([], "count_all")])
+                yield from counted.select([*words, "count_all"]).to_batches()
+
+    partial = texts.mapInArrow(count, ", ".join(f"{name} bigint" for name in [*words, "count_all"]))
+    return partial.groupBy(*words).agg(F.sum("count_all").alias("count"))
