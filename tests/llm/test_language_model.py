@@ -101,7 +101,7 @@ def test_the_sample_corpus(spark, sample_dump):
     texts = dict(corpus.sql_rows("SELECT doc_id, text FROM documents", sample_dump))
     held_out = {doc_id for doc_id in texts if zlib.crc32(str(doc_id).encode()) % 7 == 2}
     training = [text for doc_id, text in texts.items() if doc_id not in held_out]
-    plain = PlainKatz(training, queries.MODEL_ORDER, 2)
+    plain = PlainKatz(training, order=3, min_count=1)
     rows = queries.language_model_scores(spark, sample_dump).collect()
     found = [(row.doc_id, row.n_tokens, row.n_known, row.base_score, row.score) for row in rows]
     assert_rows(found, [plain.row(*item) for item in texts.items()])

@@ -65,13 +65,13 @@ class KatzModel:
 
 
 def fit_language_model(
-    documents: DataFrame, folder: str, order: int = 2, min_count: int = 2
+    documents: DataFrame, folder: str, order: int = 2, min_count: int = 1
 ) -> KatzModel:
     """Count all tokens of all texts and store the model in a folder.
 
-    Every word is listed. Longer n-grams are listed from ``min_count`` on; rarer ones shape the
-    discounts and leave their mass to the backoff, as Katz proposes for those seen once. A null text
-    is empty and repeated rows count each time. A model of no text gives every token probability 1.
+    Every word is listed, and by default every longer n-gram. Those below a higher ``min_count``
+    only shape the discounts and leave their mass to the backoff. A null text is empty and repeated
+    rows count each time. A model of no text gives every token probability 1.
     """
     if order < 2 or min_count < 1:
         raise ValueError("The order must be at least 2, and the least count at least 1.")

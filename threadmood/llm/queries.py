@@ -24,7 +24,7 @@ from threadmood.sources.folders import work_folder
 SOURCE_WEIGHTS, MIX_VOLUME, MAX_EPOCHS = (5, 2, 1), 1.5, 2
 SHARDS = range(64)
 MIN_QUALITY = 0.7
-MODEL_ORDER = 2
+MODEL_ORDER = 3
 TOKENIZER_FILE, CONTEXT_TOKENS = "piece_bpe_32k.model", 4096
 
 
