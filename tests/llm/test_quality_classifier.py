@@ -103,6 +103,18 @@ def test_without_both_classes_all_scores_are_alike(spark, labels, score):
     assert score_quality(documents.limit(0), classifier).isEmpty()
 
 
+def test_a_larger_vocabulary_gives_rare_words_their_own_vectors(spark):
+    common = " ".join(f"w{n}" for n in range(2048))
+    documents = corpus.table(spark, [(1, f"{common} {common}"), (2, "uno dos"), (3, "sol mar")])
+    labels = corpus.table(spark, [(1, 1), (2, 1), (3, 0)], "labels")
+    usual = fit_quality_classifier(documents, labels).word_vectors
+    larger = fit_quality_classifier(documents, labels, vocabulary_size=3000).word_vectors
+    assert (len(usual.vocabulary), len(larger.vocabulary)) == (2048, 2052)
+    same_shapes = pa.array(["uno dos", "sol mar"])
+    assert np.allclose(*usual.pool(same_shapes)[0])
+    assert not np.allclose(*larger.pool(same_shapes)[0])
+
+
 def test_one_text_with_both_labels_is_undecided(spark):
     documents, labels = corpus.table(spark, [(1, ""), (2, "")]), [(1, 0), (2, 1)]
     classifier = fit_quality_classifier(documents, corpus.table(spark, labels, "labels"))

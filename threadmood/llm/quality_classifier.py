@@ -15,7 +15,12 @@ from pyspark.sql import functions as F
 from threadmood.llm.batches import as_lists
 from threadmood.llm.columns import broadcast_if_small
 from threadmood.llm.network import Network, fit_network, fit_temperature, sigmoid
-from threadmood.llm.word_vectors import HALF_DIMENSIONS, WordVectors, learn_word_vectors
+from threadmood.llm.word_vectors import (
+    HALF_DIMENSIONS,
+    VOCABULARY_SIZE,
+    WordVectors,
+    learn_word_vectors,
+)
 from threadmood.runtime import use_all_cores
 from threadmood.sources.folders import materialize
 
@@ -67,12 +72,17 @@ def fit_quality_classifier(
     max_examples: int = 20_000,
     hidden_units: int = 32,
     seed: int = 0,
+    vocabulary_size: int = VOCABULARY_SIZE,
 ) -> QualityClassifier | ConstantClassifier:
     """Learn from ``labels``, a table of ``doc_id`` and ``quality``, which is 0 or 1.
 
     Beyond ``max_examples`` labels, a hash of the id chooses that many. Null ids and other qualities
     are ignored. Copies of an example count once, and a null text is empty. If no example is
     labelled 0, every text scores 1; if all n are, 1 / (n + 1).
+
+    The ``vocabulary_size`` most frequent words of the examples, over all languages together, get a
+    vector of their own. Any other word has the vector of its spelling shape, so raise the size if
+    rare languages matter. The time and memory of pooling grow in proportion.
     """
     usable = labels.where(F.col("doc_id").isNotNull() & F.col("quality").isin(0, 1))
     at_random = F.xxhash64("doc_id", F.lit(seed)), "doc_id", "quality"
@@ -84,7 +94,7 @@ def fit_quality_classifier(
         .agg(F.max("text").alias("text"))
     )
     examples = use_all_cores(materialize(examples.select("text", "quality").distinct(), "examples"))
-    word_vectors = learn_word_vectors(examples.select("text"))
+    word_vectors = learn_word_vectors(examples.select("text"), vocabulary_size)
     sums, n_words, marks = _pooled(examples, word_vectors)
     if marks.sum() in (0, len(marks)):
         return ConstantClassifier(float(marks.sum() + 1) / (len(marks) + 1))

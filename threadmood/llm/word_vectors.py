@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from threadmood.llm.batches import GOLDEN, Words, as_lists, random_words, ranks_in_runs, slices
 
 HALF_DIMENSIONS = 64
+VOCABULARY_SIZE = 2048
 _NONZERO_ENTRIES = 8
 
 # Small letters, capitals, digits, prose punctuation and non-ASCII bytes. Class 0 is the rest.
@@ -58,7 +59,7 @@ class WordVectors:
         return sums, n_words
 
 
-def learn_word_vectors(texts: DataFrame, vocabulary_size: int = 2048) -> WordVectors:
+def learn_word_vectors(texts: DataFrame, vocabulary_size: int = VOCABULARY_SIZE) -> WordVectors:
     """Find the most frequent words of the column ``text``, and add up each type's contexts."""
 
     def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
