@@ -2,17 +2,20 @@
 
 import math
 import random
+import re
 import zlib
 from collections import Counter, defaultdict
 from functools import cache, cached_property
+from itertools import product
 
 import pytest
 
-from tests.compare import assert_rows
+from tests.compare import assert_rows, plan_of
 from tests.llm import corpus
 from threadmood.llm import language_model, ngram_counts, queries
 from threadmood.llm.language_model import KatzModel, fit_language_model, good_turing_discounts
 from threadmood.llm.language_scores import score_documents
+from threadmood.runtime import small_table
 
 START, END, UNSEEN = " start", " end", " unseen"
 
@@ -97,6 +100,18 @@ def test_stored_tokens_are_scored_by_spark_joins_alone(spark, tmp_path):
     assert_rows(scored, [plain.row(*row) for row in rows])
 
 
+@pytest.mark.parametrize("n", [2, 3, 4])
+def test_ngrams_are_sorted_by_one_number_and_never_confused(spark, no_broadcast, n):
+    words, largest_digit = ngram_counts.word_columns(n), 2 ** (63 // n) - 1
+    values = 0, 1, largest_digit, largest_digit + 1, -1, -(2**63)
+    rows = [(*gram, number) for number, gram in enumerate(product(values, repeat=n))]
+    grams = small_table(spark, rows, ", ".join(f"{name} bigint" for name in [*words, "number"]))
+    table = grams.where("number % 5 > 0").withColumnRenamed("number", "found")
+    found = language_model.look_up(grams, table, words)
+    assert [sort.count(" ASC ") for sort in re.findall(r"Sort \[.*", plan_of(found))] == [1, 1]
+    assert_rows(found, [(*row, row[-1]) for row in rows if row[-1] % 5])
+
+
 def test_the_sample_corpus(spark, sample_dump):
     texts = dict(corpus.sql_rows("SELECT doc_id, text FROM documents", sample_dump))
     held_out = {doc_id for doc_id in texts if zlib.crc32(str(doc_id).encode()) % 7 == 2}

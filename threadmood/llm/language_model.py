@@ -20,7 +20,14 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from threadmood.llm.ngram_counts import BOUNDARY, count_ngrams, count_words, encode, word_columns
+from threadmood.llm.ngram_counts import (
+    BOUNDARY,
+    count_ngrams,
+    count_words,
+    encode,
+    ngram_key,
+    word_columns,
+)
 from threadmood.runtime import small_table, use_all_cores
 from threadmood.sources.folders import materialize, set_aside, write_table
 
@@ -132,12 +139,27 @@ def good_turing_discounts(types_by_count: Mapping[int, int]) -> list[float]:
 def look_up(grams: DataFrame, table: DataFrame, words: list[str]) -> DataFrame:
     """An inner join on words. The codebook's single words, which are the hot keys, are broadcast."""
     if len(words) > 1:
-        return grams.join(table, words)
+        return _join_by_key(grams, table, words)
     frequent = F.col(words[0]) >= BOUNDARY
     local = grams.where(frequent).join(F.broadcast(table.where(frequent)), words)
     return local.union(grams.where(~frequent).join(table.where(~frequent), words))
 
 
+def _join_by_key(
+    grams: DataFrame, table: DataFrame, words: list[str], how: str = "inner"
+) -> DataFrame:
+    """Join on several words. ``grams`` may hold their :func:`ngram_key` in place of the words.
+
+    Spark sorts by a single number without comparing rows, which is much faster than by several.
+    So the checks are compared in a form that does not make them a second join key.
+    """
+    keys = ngram_key(words)
+    key, check = map(F.col, keys) if "key" in grams.columns else keys.values()
+    listed = {f"listed_{name}": value for name, value in keys.items()}
+    same = (key == F.col("listed_key")) & (check.bitwiseXOR(F.col("listed_check")) == 0)
+    return grams.join(table.withColumns(listed).drop(*words), same, how).drop(*listed)
+
+
 def _codebook(words: DataFrame, types_by_count: Mapping[int, int]) -> np.ndarray:
     """The hashes of as many of the most frequent words as fit, the most frequent first."""
     counts = sorted(types_by_count, reverse=True)

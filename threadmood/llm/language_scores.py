@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from threadmood.llm.batches import as_lists
 from threadmood.llm.language_model import KatzModel, look_up
-from threadmood.llm.ngram_counts import BOUNDARY, chunks, word_columns
+from threadmood.llm.ngram_counts import BOUNDARY, chunks, ngram_key, word_columns
 from threadmood.runtime import use_all_cores
 from threadmood.sources.folders import materialize
 
@@ -79,7 +79,10 @@ def _listed_ngrams(texts: DataFrame, model: KatzModel, n: int) -> DataFrame:
     words = word_columns(n)
     weight = F.col("log_gain") + (F.col("log_backoff") if n < model.order else 0)
     table = model.table(n).select(*words, "count", weight.alias("weight"))
-    return look_up(texts.select("row", _ngrams(n)), table, words).select("row", "count", "weight")
+    grams = texts.select("row", _ngrams(n))
+    if n > 1:
+        grams = grams.withColumns(ngram_key(words)).drop(*words)
+    return look_up(grams, table, words).select("row", "count", "weight")
 
 
 def _ngrams(n: int) -> Column:

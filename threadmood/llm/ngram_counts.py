@@ -7,6 +7,7 @@ codebook only makes rows compress and lookups local: words outside it are counte
 """
 
 from collections.abc import Iterator
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -14,7 +15,7 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from threadmood.llm.batches import Words, ranks_in_runs, slices
@@ -44,6 +45,21 @@ def word_columns(n: int) -> list[str]:
     return [f"word{place}" for place in range(1, n + 1)]
 
 
+def ngram_key(words: list[str]) -> dict[str, Column]:
+    """Two numbers that stand for an n-gram: a ``key`` to sort by and a ``check`` to confirm it.
+
+    Words with short numbers are the digits of the key, and need no check. Other n-grams get two
+    hashes, which together are far less likely to collide than those of two words.
+    """
+    bits = 63 // len(words)
+    are_short = (F.least(*words) >= 0) & (F.greatest(*words) < 1 << bits)
+    digits = reduce(lambda key, word: F.shiftleft(key, bits).bitwiseOR(word), map(F.col, words))
+    return {
+        "key": F.when(are_short, digits).otherwise(F.xxhash64(*words)),
+        "check": F.when(are_short, 0).otherwise(F.xxhash64(F.lit("check"), *words)),
+    }
+
+
 def encode(hashes: np.ndarray, codebook: pd.Index) -> np.ndarray:
     """Give the words of the codebook their short numbers."""
     places = codebook.get_indexer(hashes)
