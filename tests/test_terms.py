@@ -1,6 +1,7 @@
 """Finding and counting terms, against plain counting in Python."""
 
 import random
+import tracemalloc
 from collections import Counter
 
 import pyarrow as pa
@@ -10,7 +11,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests.compare import assert_rows
-from threadmood.functions import ngrams
+from threadmood.functions import batches, ngrams
 from threadmood.functions.lexicon import Lexicon
 from threadmood.operators import term_counts, vocabulary
 from threadmood.operators.term_weights import TermWeights
@@ -48,6 +49,17 @@ def test_lexicon_finds_exactly_the_terms_that_a_text_holds(batch, listed):
         assert lexicon.find(column).nest(column).to_pylist() == expected
 
 
+def test_a_longer_batch_is_searched_in_the_same_memory(texts):
+    lexicon, peaks = Lexicon(pa.array(["w150"])), []
+    for batch in texts * 10, texts * 80:
+        tracemalloc.start()
+        found = lexicon.find(pa.array(batch))
+        peaks.append(tracemalloc.get_traced_memory()[1])
+        tracemalloc.stop()
+        assert found.rows.tolist() == [n for n, parsed in enumerate(batch) if "w150" in parsed]
+    assert peaks[1] < 2 * peaks[0]
+
+
 @pytest.mark.parametrize("column", ["parsed", "terms"])
 @pytest.mark.parametrize("max_shipped", [10, 2], ids=["shipped", "joined"])
 def test_weights_count_once_per_text(spark, column, max_shipped):
@@ -112,3 +124,22 @@ def test_a_full_vocabulary_keeps_the_most_used_terms_and_breaks_ties_by_spelling
     table = small_table(spark, counts, "term string, occurrences bigint, comments bigint")
     chosen = vocabulary.number_terms(vocabulary.choose_terms(table, max_terms=2))
     assert_rows(chosen.select("term", "term_index"), [("", 0), ("b", 1)])
+
+
+def test_terms_are_spelled_out_piece_by_piece(spark, texts, monkeypatch):
+    monkeypatch.setattr(batches, "PIECE_BYTES", 50)
+    parsed = [None, "", "long " * 40, *texts[:300], None]
+    assert len(batches.pieces(pa.array(parsed))) > 100
+    rows = small_table(spark, zip(parsed), "parsed string")
+    expected = [(each, None if each is None else terms_of(each)) for each in parsed]
+    assert_rows(rows.select("parsed", ngrams.terms(F.col("parsed"))), expected)
+
+
+def test_a_vocabulary_is_counted_piece_by_piece(spark, texts, monkeypatch):
+    monkeypatch.setattr(batches, "PIECE_BYTES", 500)
+    rows = small_table(spark, zip(texts), "parsed string")
+    partial = term_counts.partial_counts(rows, in_pieces=True)
+    assert partial.agg(F.max("comments")).first()[0] < 30
+    occurrences = Counter(term for parsed in texts for term in terms_of(parsed))
+    holders = Counter(term for parsed in texts for term in set(terms_of(parsed)))
+    assert_rows(vocabulary.count_terms(rows), [(t, n, holders[t]) for t, n in occurrences.items()])

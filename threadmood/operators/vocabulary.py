@@ -19,7 +19,10 @@ def count_terms(
     examples: DataFrame, keys: Sequence[str] = (), sums: Sequence[str] = (), min_share: float = 0.0
 ) -> DataFrame:
     """Each term's ``occurrences``, and the ``comments`` that hold it, per group of parsed rows."""
-    counts = partial_counts(examples, keys, lambda tokens: [tokens.terms()], min_share, sums)
+    # A share can tell rare terms from frequent ones only in a whole batch.
+    counts = partial_counts(
+        examples, keys, lambda tokens: [tokens.terms()], min_share, sums, in_pieces=not min_share
+    )
     return add_up(counts, *keys, sums=sums)
 
 
