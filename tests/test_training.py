@@ -162,6 +162,19 @@ def test_the_backtest_knows_only_the_past(spark, odd_dump, examples, written):
         assert row.auc == pytest.approx(exact, abs=0.005)
 
 
+def test_each_month_is_fitted_on_vectors_of_its_own_terms(spark, odd_dump, monkeypatch):
+    sizes, fit = set(), fitting.LogisticRegression.fit
+
+    def record(estimator, rows):
+        model = fit(estimator, rows)
+        sizes.add(model.numFeatures)
+        return model
+
+    monkeypatch.setattr(fitting.LogisticRegression, "fit", record)
+    terms = {row.terms for row in experiments.monthly_backtest(spark, odd_dump).collect()}
+    assert len(terms) > 1 and sizes == terms
+
+
 def test_the_learning_curve_ends_at_the_whole_half(spark, odd_dump, examples):
     rows = sorted(experiments.learning_curve(spark, odd_dump).collect())
     half = examples.folds >= 0

@@ -12,13 +12,12 @@ from functools import cached_property
 
 import numpy as np
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import ElementwiseProduct, VectorAssembler
-from pyspark.ml.linalg import Vectors
+from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from threadmood.functions import draws
-from threadmood.functions.lexicon import Lexicon
+from threadmood.functions.lexicon import Lexicon, only_terms
 from threadmood.functions.ratings import MAIN_TARGET, POLARITIES, label_name
 from threadmood.operators.classifiers import probability_of
 from threadmood.operators.examples import weighted_examples
@@ -145,10 +144,10 @@ def _fit(vectors: DataFrame, trial: Trial, size: Row | None, terms: int) -> Fit:
 
     tasks = 2 + size.rows // _ROWS_PER_TASK
     rows = vectors.where(trial.learn_from).coalesce(tasks)
-    if trial.term_mask is not None and not trial.term_mask.all():
-        mask = Vectors.dense(trial.term_mask.astype(float))
-        masking = ElementwiseProduct(scalingVec=mask, inputCol="unmasked", outputCol="features")
-        rows = masking.transform(rows.withColumnRenamed("features", "unmasked"))
+    used = np.arange(terms) if trial.term_mask is None else np.flatnonzero(trial.term_mask)
+    if len(used) < terms:
+        # Terms that were only set to 0 would still travel to the driver in every gradient.
+        rows = rows.withColumn("features", only_terms(F.col("features"), trial.term_mask))
     if trial.extra:
         assembler = VectorAssembler(inputCols=["terms", trial.extra], outputCol="features")
         rows = assembler.transform(rows.withColumnRenamed("features", "terms"))
@@ -164,7 +163,11 @@ def _fit(vectors: DataFrame, trial: Trial, size: Row | None, terms: int) -> Fit:
         tol=trial.tolerance,
         aggregationDepth=max(2, math.ceil(math.log(tasks, _GRADIENTS_PER_MERGE))),
     ).fit(rows)
-    return Fit(model.intercept, model.coefficients.toArray(), size.examples)
+    weights, learned = no_weights.copy(), model.coefficients.toArray()
+    weights[used] = learned[: len(used)]
+    if trial.extra:
+        weights[-1] = learned[-1]
+    return Fit(model.intercept, weights, size.examples)
 
 
 def _judge(data: TrainingData, trials: list[Trial], fits: list[Fit]) -> dict[int, float | None]:
