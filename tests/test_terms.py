@@ -1,9 +1,11 @@
 """Finding and counting terms, against plain counting in Python."""
 
+import pickle
 import random
 import tracemalloc
 from collections import Counter
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
@@ -143,3 +145,23 @@ def test_a_vocabulary_is_counted_piece_by_piece(spark, texts, monkeypatch):
     occurrences = Counter(term for parsed in texts for term in terms_of(parsed))
     holders = Counter(term for parsed in texts for term in set(terms_of(parsed)))
     assert_rows(vocabulary.count_terms(rows), [(t, n, holders[t]) for t, n in occurrences.items()])
+
+
+def test_searches_send_workers_one_index_and_not_the_terms(spark, monkeypatch):
+    sizes, broadcast = [], spark.sparkContext.broadcast
+
+    def record(value):
+        sizes.append(len(pickle.dumps(value)))
+        return broadcast(value)
+
+    monkeypatch.setattr(spark.sparkContext, "broadcast", record)
+    terms = pa.array([f"word{a}_and_word{b}" for a in range(300) for b in range(300)])
+    lexicon, text = Lexicon(terms), F.col("parsed")
+    rows = small_table(spark, [("word0 and word7",)], "parsed string").select(
+        lexicon.positions(text),
+        lexicon.presence_vector(text),
+        lexicon.weight_sums(text, {"w": np.arange(len(terms), dtype=float)})["w"],
+    )
+    positions, vector, total = rows.first()
+    assert (positions, vector.indices.tolist(), total) == ([7], [7], 7.0)
+    assert len(sizes) == 2 and sum(sizes) < terms.nbytes
