@@ -147,6 +147,18 @@ def test_a_vocabulary_is_counted_piece_by_piece(spark, texts, monkeypatch):
     assert_rows(vocabulary.count_terms(rows), [(t, n, holders[t]) for t, n in occurrences.items()])
 
 
+def test_longer_batches_of_term_lists_are_searched_in_the_same_memory(texts):
+    lexicon, lists, peaks = Lexicon(pa.array(["w150"])), [*map(terms_of, texts), [None]], []
+    for batch in lists * 3, lists * 24:
+        column = pa.array(batch)
+        tracemalloc.start()
+        found = lexicon.find(column)
+        peaks.append(tracemalloc.get_traced_memory()[1])
+        tracemalloc.stop()
+        assert found.rows.tolist() == [n for n, terms in enumerate(batch) if "w150" in terms]
+    assert peaks[1] < 2 * peaks[0]
+
+
 def test_searches_send_workers_one_index_and_not_the_terms(spark, monkeypatch):
     sizes, broadcast = [], spark.sparkContext.broadcast
 
