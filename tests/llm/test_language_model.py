@@ -7,12 +7,13 @@ import zlib
 from collections import Counter, defaultdict
 from functools import cache, cached_property
 from itertools import product
+from pathlib import Path
 
 import pytest
 
 from tests.compare import assert_rows, plan_of
 from tests.llm import corpus
-from threadmood.llm import language_model, ngram_counts, queries
+from threadmood.llm import language_model, ngram_counts, ngram_shards, queries
 from threadmood.llm.language_model import KatzModel, fit_language_model, good_turing_discounts
 from threadmood.llm.language_scores import score_documents
 from threadmood.runtime import small_table
@@ -158,6 +159,41 @@ def test_partitions_may_arrive_in_many_batches(spark, tmp_path, monkeypatch, con
     assert_rows(scored, [plain.row(*row) for row in rows])
 
 
+@pytest.mark.parametrize(("order", "min_count"), [(2, 1), (3, 1), (4, 2)])
+def test_frequent_words_are_split_over_shards(spark, tmp_path, monkeypatch, order, min_count):
+    monkeypatch.setattr(language_model, "CODEBOOK_WORDS", 40)
+    monkeypatch.setattr(ngram_counts, "CHUNK_TOKENS", 700)
+    monkeypatch.setattr(ngram_shards, "SHARD_WINDOWS", 1000)
+    draw = random.Random(order)
+    rows = [(n, " of the ".join(corpus.prose(draw, 3) for _ in range(n % 7))) for n in range(500)]
+    fit_language_model(corpus.table(spark, rows[80:]), str(tmp_path), order, min_count)
+    model = KatzModel.load(spark, str(tmp_path))
+    pivots = model.windows().where(f"array_contains(word{order - 1}, 1)")
+    assert pivots.select("shard").distinct().count() > 1
+
+    plain = PlainKatz([text for _, text in rows[80:]], order, min_count)
+    scored = score_documents(corpus.table(spark, rows), model)
+    assert_rows(scored, [plain.row(*row) for row in rows])
+    for n in range(2, order + 1):
+        tables = [each for context, each in plain.followers.items() if len(context) == n - 1]
+        counts = [(count,) for each in tables for count in each.values() if count >= min_count]
+        assert_rows(model.table(n).select("count"), counts)
+
+
+def test_fitting_and_scoring_leave_few_bytes_per_token_on_disk(spark, tmp_path):
+    blocks = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager().localDirsString()
+    folders = [tmp_path, *map(Path, [spark.conf.get("spark.checkpoint.dir"), *blocks])]
+
+    def files() -> set[Path]:
+        return {path for folder in folders for path in folder.rglob("*") if path.is_file()}
+
+    draw, earlier = random.Random(1), files()
+    rows = [(n, " ".join(f"w{draw.randrange(3000)}" for _ in range(499))) for n in range(400)]
+    model = fit_language_model(corpus.table(spark, rows), str(tmp_path), 3)
+    assert len(score_documents(corpus.table(spark, rows), model).collect()) == len(rows)
+    assert sum(path.stat().st_size for path in files() - earlier) < 15 * model.n_tokens
+
+
 def test_empty_tables(spark, tmp_path):
     empty = corpus.table(spark, [])
     model = fit_language_model(empty, str(tmp_path))

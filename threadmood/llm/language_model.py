@@ -1,4 +1,4 @@
-"""A Katz backoff language model (Katz, 1987), stored as one Parquet table per order.
+"""A Katz backoff language model (Katz, 1987), stored as Parquet tables of words and of windows.
 
 An n-gram that the tables list has its Good-Turing discounted count over the count of its context.
 Any other has the probability of its shorter suffix, times the context's backoff weight. That weight
@@ -7,6 +7,9 @@ A context whose n-grams would leave nothing counts once more than it occurred.
 
 What the discounts take from single words goes to words never seen, in equal parts, and to as many
 of them as it takes for none to be likelier than a word seen once.
+
+Only single words are stored with their weights. Those of longer n-grams follow from the counts in
+their shard, and would take several times the space of those counts.
 """
 
 import math
@@ -20,6 +23,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from threadmood.llm import ngram_shards
 from threadmood.llm.ngram_counts import (
     BOUNDARY,
     count_ngrams,
@@ -28,17 +32,23 @@ from threadmood.llm.ngram_counts import (
     ngram_key,
     word_columns,
 )
-from threadmood.runtime import small_table, use_all_cores
-from threadmood.sources.folders import materialize, set_aside, write_table
+from threadmood.llm.ngram_shards import NO_WORD, PORTIONS, ROWS_PER_PIECE, Shards, as_matrix
+from threadmood.runtime import short_lived_shuffles, small_table, use_all_cores
+from threadmood.sources.folders import set_aside, work_folder, write_output, write_table
 
 # Counts above this are taken as reliable and are not discounted.
 MAX_DISCOUNTED_COUNT = 5
 # The codebook is broadcast, so it has at most so many words.
 CODEBOOK_WORDS = 1 << 20
 
+_PARQUET_EXTRAS = (
+    "parquet.enable.dictionary",
+    "parquet.column.statistics.enabled",
+    "parquet.size.statistics.enabled",
+)
 _SUMMARY = (
     "n_tokens bigint, n_types bigint, word_total bigint, unseen_probability double, "
-    "discounts array<array<double>>"
+    "discounts array<array<double>>, min_count bigint, shard_windows bigint"
 )
 
 
@@ -53,6 +63,8 @@ class KatzModel:
     word_total: int
     unseen_probability: float
     discounts: list[list[float]]
+    min_count: int
+    shard_windows: int
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "KatzModel":
@@ -63,12 +75,22 @@ class KatzModel:
         return len(self.discounts)
 
     def table(self, n: int) -> DataFrame:
-        """The words, ``count`` and ``log_gain`` of the listed n-grams.
+        """The words and ``count`` of the listed n-grams, a row for each, as for :func:`look_up`.
 
-        The gain is an n-gram's probability over the one that it would have if it were not listed.
-        Below the top order they also have, as contexts, ``extra_count`` and ``log_backoff``.
+        Single words also have ``log_gain``, their probability over that of an unseen word, and as
+        contexts ``extra_count`` and ``log_backoff``.
         """
-        return self.spark.read.parquet(f"{self.folder}/order={n}")
+        if n == 1:
+            return self.spark.read.parquet(f"{self.folder}/order=1")
+        words = word_columns(self.order)[-n:]
+        rows = self.windows().select(F.inline(F.arrays_zip(*words, "count", "pair_count")))
+        count = F.max("pair_count") if n == 2 else F.sum("count")
+        grams = rows.where(F.col(words[0]) != NO_WORD).groupBy(*words).agg(count)
+        return grams.toDF(*word_columns(n), "count").where(F.col("count") >= self.min_count)
+
+    def windows(self) -> DataFrame:
+        """The rows of :func:`count_ngrams`, partitioned by the ``portion`` of their shard."""
+        return self.spark.read.parquet(f"{self.folder}/windows")
 
 
 def fit_language_model(
@@ -86,7 +108,7 @@ def fit_language_model(
     # The summary is written last, so a model that is half replaced cannot be loaded.
     set_aside(spark, f"{folder}/summary")
 
-    words = materialize(count_words(texts), "word-counts")
+    words = store(count_words(texts), work_folder(spark, "word-counts"))
     # There are fewer different counts than the square root of twice the number of tokens.
     types_by_count = dict(words.groupBy("count").agg(F.count("*")).collect())
     n_tokens = sum(count * types for count, types in types_by_count.items())
@@ -95,31 +117,45 @@ def fit_language_model(
     word_total, unseen_mass = (n_tokens, freed) if freed > 0 else (n_tokens + 1, 1)
     unseen_probability = unseen_mass / math.ceil(unseen_mass / discounts[0][1]) / word_total
 
-    codebook = spark.sparkContext.broadcast(_codebook(words, types_by_count))
+    hashes, counts = _codebook(words, types_by_count)
+    codebook, shard_windows = spark.sparkContext.broadcast(hashes), ngram_shards.SHARD_WINDOWS
+    shards = Shards(counts, n_tokens, shard_windows)
+    windows = count_ngrams(texts, order, codebook, shards, MAX_DISCOUNTED_COUNT + 1)
+    windows = windows.withColumn("portion", F.col("shard") % PORTIONS)
+    # A partitioned table without rows would have no file to tell its columns.
+    windows = store(windows, f"{folder}/windows", partitionBy="portion" if n_tokens else None)
+    discounts += map(good_turing_discounts, _types_by_count(windows, order))
+
     probability = (_discounted_count(discounts[0]) / word_total).alias("probability")
-    shorter = words.select(_encoded("hash", codebook).alias("word1"), "hash", "count", probability)
-    shorter = shorter.withColumn("hash", F.when(F.col("word1") > 0, F.col("hash")))
-    shorter = shorter.withColumn("log_gain", F.log10(F.col("probability") / unseen_probability))
+    words = words.select(_encoded("hash", codebook).alias("word1"), "hash", "count", probability)
+    words = words.withColumn("hash", F.when(F.col("word1") > 0, F.col("hash")))
     # In a join, Spark would encode the words twice and start a second Python worker for each task.
-    shorter = materialize(shorter, "words")
-    for n in range(2, order + 1):
-        counts = materialize(count_ngrams(texts, n, codebook), "counts")
-        small = counts.where(F.col("count") <= MAX_DISCOUNTED_COUNT + 1).groupBy("count")
-        discounts.append(good_turing_discounts(dict(small.agg(F.count("*")).collect())))
-        grams = counts.where(F.col("count") >= min_count)
-        grams = grams.withColumn("mass", _discounted_count(discounts[-1]))
-        grams = _with_suffix_probabilities(grams, shorter, n)
-        contexts = write_table(_with_backoff_weights(shorter, grams, n), f"{folder}/order={n - 1}")
-        shorter = _with_probabilities(grams, contexts, n)
-        if n < order:
-            shorter = materialize(shorter, "probabilities")
-    write_table(shorter.drop("probability"), f"{folder}/order={order}")
+    words = store(words, work_folder(spark, "words"))
+    frequent = spark.sparkContext.broadcast(discounted(counts, discounts[0]) / word_total)
+    followers = _followers(windows, order, discounts[1], min_count, frequent)
+    words = words.withColumn("log_gain", F.log10(F.col("probability") / unseen_probability))
+    store(_with_backoff_weights(words, followers), f"{folder}/order=1")
 
     summary = n_tokens, sum(types_by_count.values()), word_total, unseen_probability, discounts
+    summary += min_count, shard_windows
     write_table(small_table(spark, [summary], _SUMMARY), f"{folder}/summary")
     return KatzModel(spark, folder, *summary)
 
 
+def store(rows: DataFrame, folder: str, **options) -> DataFrame:
+    """Write a compact table of numbers and read it back. Its shuffle files are given up at once."""
+    # Words are too diverse for Parquet's dictionaries and statistics to pay.
+    options |= dict.fromkeys(_PARQUET_EXTRAS, False) | {"compression": "zstd"}
+    with short_lived_shuffles(rows.sparkSession):
+        write_output(rows, folder, "parquet", **options)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
+def discounted(counts: np.ndarray, discounts: Sequence[float], min_count: int = 1) -> np.ndarray:
+    """The mass that each count keeps, which is none if it is too small to be listed."""
+    return np.take(discounts, counts, mode="clip") * counts * (counts >= min_count)
+
+
 def good_turing_discounts(types_by_count: Mapping[int, int]) -> list[float]:
     """Katz's factor for each count from 0 to one above the largest that is discounted.
 
@@ -160,13 +196,16 @@ def _join_by_key(
     return grams.join(table.withColumns(listed).drop(*words), same, how).drop(*listed)
 
 
-def _codebook(words: DataFrame, types_by_count: Mapping[int, int]) -> np.ndarray:
-    """The hashes of as many of the most frequent words as fit, the most frequent first."""
+def _codebook(words: DataFrame, types_by_count: Mapping[int, int]) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of as many of the most frequent words as fit, and the counts by short number."""
     counts = sorted(types_by_count, reverse=True)
     fitting = np.cumsum([types_by_count[count] for count in counts]) <= CODEBOOK_WORDS
     too_rare = max((count for count, fits in zip(counts, fitting) if not fits), default=0)
-    frequent = words.where((F.col("count") > too_rare) & (F.col("hash") != BOUNDARY)).toArrow()
-    return frequent.sort_by([("count", "descending"), ("hash", "ascending")])["hash"].to_numpy()
+    frequent = words.where((F.col("count") > too_rare) | (F.col("hash") == BOUNDARY)).toArrow()
+    frequent = frequent.sort_by([("count", "descending"), ("hash", "ascending")])
+    hashes, counts = frequent["hash"].to_numpy(), frequent["count"].to_numpy()
+    is_word = hashes != BOUNDARY
+    return hashes[is_word], np.append(counts[~is_word].sum(), counts[is_word])
 
 
 def _encoded(hashes: str, codebook: Broadcast) -> Column:
@@ -183,35 +222,58 @@ def _discounted_count(discounts: Sequence[float]) -> Column:
     return factor * F.col("count")
 
 
-def _with_suffix_probabilities(grams: DataFrame, shorter: DataFrame, n: int) -> DataFrame:
-    suffix = word_columns(n)[1:]
-    suffixes = shorter.select(*word_columns(n - 1), "probability")
-    joined = look_up(grams, suffixes.toDF(*suffix, "suffix_probability"), suffix)
-    # The result is read twice, and only single words are cheap to look up again.
-    return joined if n == 2 else materialize(joined, "suffixes")
+def _types_by_count(windows: DataFrame, order: int) -> list[dict[int, int]]:
+    """For each order from 2, how many n-grams have each small count."""
+    by_order = windows.select(F.posexplode("types").alias("place", "types"))
+    by_count = by_order.select("place", F.posexplode("types").alias("count", "types"))
+    sums = by_count.groupBy("place", "count").agg(F.sum("types")).collect()
+    return [{count: types for at, count, types in sums if at == n} for n in range(order - 1)]
 
 
-def _with_backoff_weights(shorter: DataFrame, grams: DataFrame, n: int) -> DataFrame:
-    """Complete the (n-1)-grams with what they need as the contexts of the listed n-grams."""
-    context = word_columns(n - 1)
-    listed = grams.groupBy(*context).agg(
-        F.sum("mass").alias("mass"), F.sum("suffix_probability").alias("covered")
-    )
+def _followers(
+    windows: DataFrame, order: int, discounts: Sequence[float], min_count: int, frequent: Broadcast
+) -> DataFrame:
+    """Partial sums over the listed pairs of each ``word1``: their ``mass`` and what is ``covered``.
+
+    That is the probability of the second word, if ``frequent`` has it. Else that word is ``rare``.
+    """
+    names = [*word_columns(order)[-2:], "pair_count", "owns_pair"]
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, len(batch), ROWS_PER_PIECE):
+                pairs = as_matrix([batch.slice(start, ROWS_PER_PIECE)], names)
+                first, second, counts, _ = pairs[:, pairs[2] * pairs[3] >= min_count]
+                columns = {
+                    "word1": first,
+                    "rare": np.minimum(second, BOUNDARY),
+                    "mass": discounted(counts, discounts),
+                    "covered": frequent.value.take(second, mode="clip") * (second >= BOUNDARY),
+                }
+                groups = pa.table(columns).group_by(["word1", "rare"], use_threads=False)
+                sums = groups.aggregate([("mass", "sum"), ("covered", "sum")])
+                sums = sums.select(["word1", "rare", "mass_sum", "covered_sum"])
+                yield from sums.rename_columns(list(columns)).to_batches()
+
+    schema = "word1 bigint, rare bigint, mass double, covered double"
+    return windows.select(*names).mapInArrow(add_up, schema)
+
+
+def _with_backoff_weights(words: DataFrame, followers: DataFrame) -> DataFrame:
+    """Complete the words with what they need as the contexts of the listed pairs."""
+    rare = words.where(F.col("word1") < BOUNDARY).select(F.col("word1").alias("key"), "probability")
+    # Rows without a rare word are spread by their first word, or they would meet in one task.
+    has_rare = F.col("rare") < BOUNDARY
+    keyed = followers.withColumn("key", F.when(has_rare, F.col("rare")).otherwise(F.col("word1")))
+    covered = F.when(has_rare, F.col("probability")).otherwise(F.col("covered"))
+    by_word = keyed.join(rare, "key", "left").groupBy("word1")
+    listed = by_word.agg(F.sum("mass").alias("mass"), F.sum(covered).alias("covered"))
     left = F.col("count") - F.col("mass")
     extra = (left <= 0).cast("long")
     backoff = F.log10((left + extra) / (F.col("count") + extra) / (1 - F.col("covered")))
     return (
-        shorter.join(listed, context, "left")
+        words.join(listed, "word1", "left")
         .withColumns({"extra_count": extra, "log_backoff": backoff})
         .fillna({"extra_count": 0, "log_backoff": 0.0})
         .drop("mass", "covered", "probability")
     )
-
-
-def _with_probabilities(grams: DataFrame, contexts: DataFrame, n: int) -> DataFrame:
-    context, total = word_columns(n - 1), (F.col("count") + F.col("extra_count")).alias("total")
-    probability = F.col("mass") / F.col("total")
-    gain = F.log10(probability / F.col("suffix_probability")) - F.col("log_backoff")
-    return look_up(grams, contexts.select(*context, total, "log_backoff"), context).select(
-        *word_columns(n), "count", probability.alias("probability"), gain.alias("log_gain")
-    )

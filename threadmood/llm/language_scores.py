@@ -1,24 +1,52 @@
 """Scoring texts with a Katz model whose tables are too large to broadcast.
 
-In logarithms the backoff recursion unrolls into a sum. Every token starts as an unseen word. Each
-listed n-gram of the text adds its gain, and its backoff weight as the context of the next token. So
-each order is one join of the texts' n-grams with its table, whose hot keys adaptive execution splits.
+In logarithms the backoff recursion unrolls into a sum. A token starts with its probability after
+one word. Each longer context then adds the gain of its n-gram if that is listed, and else its
+backoff weight. The texts' windows meet the model's in their shard, where one pass serves all
+orders. Single words are broadcast if they are in the codebook, and joined if not.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from functools import partial, reduce
+from typing import NamedTuple
 
+import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from threadmood.llm.batches import as_lists
-from threadmood.llm.language_model import KatzModel, look_up
-from threadmood.llm.ngram_counts import BOUNDARY, chunks, ngram_key, word_columns
+from threadmood.llm import ngram_counts
+from threadmood.llm.batches import as_lists, offsets_of, sum_runs
+from threadmood.llm.language_model import KatzModel, discounted, look_up, store
+from threadmood.llm.ngram_counts import BOUNDARY, Chunk, chunks, number_grams, word_columns
+from threadmood.llm.ngram_shards import (
+    NO_WORD,
+    PORTIONS,
+    Shards,
+    as_matrix,
+    as_rows,
+    each_shard,
+    run_lengths,
+    with_bare_pairs,
+)
 from threadmood.runtime import use_all_cores
-from threadmood.sources.folders import materialize
+from threadmood.sources.folders import work_folder
+
+# A task adds up at most about so many parts of scores.
+_PARTS_PER_TASK = 1_500_000
+_PART_TYPES = {"row": "bigint", "word1": "bigint", "as_context": "boolean", "weight": "double"}
+
+
+class _FrequentWords(NamedTuple):
+    """Columns of the table of words by short number. A last 0 stands for all other words."""
+
+    count: np.ndarray
+    extra_count: np.ndarray
+    log_gain: np.ndarray
+    log_backoff: np.ndarray
 
 
 def score_documents(documents: DataFrame, model: KatzModel) -> DataFrame:
@@ -30,65 +58,215 @@ def score_documents(documents: DataFrame, model: KatzModel) -> DataFrame:
     - ``add_one_score``: the text's log10 probability by add-one word frequencies, as a baseline;
     - ``score``: its log10 probability by the model, which is always finite.
     """
-    head = model.table(1).where("word1 > 0").select("word1", "hash").toArrow().sort_by("word1")
-    codebook = documents.sparkSession.sparkContext.broadcast(head["hash"].to_numpy())
-    texts = materialize(_tokenised(documents, codebook), "tokens")
-
-    found = _listed_ngrams(texts, model, 1)
-    for n in range(2, model.order + 1):
-        longer = _listed_ngrams(texts, model, n).drop("count")
-        found = found.unionByName(longer, allowMissingColumns=True)
-    sums = found.groupBy("row").agg(
-        F.count("count").alias("n_known"),
-        F.sum(F.log10(F.col("count") + 1)).alias("log_counts"),
-        F.sum("weight").alias("weight"),
-    )
+    spark, words = documents.sparkSession, model.table(1)
+    head = words.where(F.col("word1") >= BOUNDARY).toArrow().sort_by("word1")
+    known = _FrequentWords(*(np.append(head[name], 0) for name in _FrequentWords._fields))
+    codebook, frequent = map(spark.sparkContext.broadcast, (head["hash"][1:].to_numpy(), known))
+    texts = store(_tokenised(documents, codebook, frequent), work_folder(spark, "tokens"))
+
+    shards = Shards(known.count, model.n_tokens, model.shard_windows)
+    n_windows = texts.agg(F.sum("n_tokens")).first()[0] or 1
+    row_shards = math.ceil(n_windows / PORTIONS / _PARTS_PER_TASK)
+    score = partial(_score_portion, texts, model, shards, row_shards, frequent)
+    portions = map(score, range(min(PORTIONS, shards.count)))
+    stored = [store(portion, work_folder(spark, "scores")) for portion in portions]
+    scores = reduce(DataFrame.union, stored)
+    parts = [
+        texts.select("row", "n_known", "log_counts"),
+        scores.where(F.col("word1") == BOUNDARY).select("row", "weight"),
+        _rare_words(texts, scores, words),
+    ]
+    found = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+    totals = [F.sum(name).alias(name) for name in ("n_known", "log_counts", "weight")]
+    sums = found.groupBy("row").agg(*totals)
     n_tokens, add_one_total = F.col("n_tokens"), model.n_tokens + model.n_types + 1
-    summed = texts.join(sums, "row", "left").fillna(0, ["n_known", "log_counts", "weight"])
+    summed = texts.select("row", "doc_id", "n_tokens").join(sums, "row")
     return summed.select(
         "doc_id",
         "n_tokens",
         "n_known",
         (F.col("log_counts") - n_tokens * math.log10(add_one_total)).alias("add_one_score"),
-        (F.col("weight") + n_tokens * math.log10(model.unseen_probability)).alias("score"),
+        F.col("weight").alias("score"),
     )
 
 
-def _tokenised(documents: DataFrame, codebook: Broadcast) -> DataFrame:
-    """Each text's tokens, and a ``row`` number that tells null and repeated ids apart."""
+def _tokenised(documents: DataFrame, codebook: Broadcast, frequent: Broadcast) -> DataFrame:
+    """Each text's tokens, and a ``row`` number that tells null and repeated ids apart.
+
+    ``n_known`` and ``log_counts`` are sums over the tokens that have short numbers.
+    """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = pd.Index(codebook.value)
         for batch in batches:
             for rows, chunk in chunks(batch["text"], known):
                 lengths = chunk.lengths()
-                columns = [batch["doc_id"][rows], lengths, as_lists(chunk.tokens, lengths)]
-                yield pa.record_batch(columns, ["doc_id", "n_tokens", "tokens"])
+                counts = frequent.value.count[np.maximum(chunk.tokens, -1)]
+                columns = {
+                    "doc_id": batch["doc_id"][rows],
+                    "n_tokens": lengths,
+                    "tokens": as_lists(chunk.tokens, lengths),
+                    "n_known": sum_runs(np.sign(counts), lengths),
+                    "log_counts": sum_runs(np.log10(counts + 1), lengths),
+                }
+                yield pa.record_batch(columns)
 
     rows = use_all_cores(documents.select(F.col("doc_id").cast("long"), "text"))
-    tokenised = rows.mapInArrow(cut, "doc_id bigint, n_tokens bigint, tokens array<bigint>")
+    schema = "doc_id bigint, n_tokens bigint, tokens array<bigint>"
+    tokenised = rows.mapInArrow(cut, f"{schema}, n_known bigint, log_counts double")
     return tokenised.withColumn("row", F.monotonically_increasing_id())
 
 
-def _listed_ngrams(texts: DataFrame, model: KatzModel, n: int) -> DataFrame:
-    """The ``row``, ``count`` and ``weight`` of every occurrence of an n-gram that the model lists.
+def _rare_words(texts: DataFrame, scores: DataFrame, words: DataFrame) -> DataFrame:
+    """What the model's words outside the codebook add to the sums of each ``row``."""
+    tokens = texts.select("row", F.explode("tokens").alias("word1"), F.lit(1).alias("n_known"))
+    uses = tokens.unionByName(scores, allowMissingColumns=True)
+    is_rare = F.col("word1") < BOUNDARY
+    return look_up(uses.where(is_rare), words.where(is_rare), ["word1"]).select(
+        "row",
+        "n_known",
+        F.expr("n_known * log10(count + 1) AS log_counts"),
+        F.expr("weight * if(as_context, log_backoff, log_gain) AS weight"),
+    )
+
+
+def _windows(texts: DataFrame, order: int, shards: Shards, portion: int) -> DataFrame:
+    """The texts' windows that fall into one portion of the shards, each with its ``row``."""
+    words, chunk_tokens = word_columns(order), ngram_counts.CHUNK_TOKENS
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sizes = run_lengths(np.cumsum(batch["n_tokens"].to_numpy()) // chunk_tokens)
+            for part in map(batch.slice, offsets_of(sizes), sizes):
+                chunk = Chunk(part["tokens"].flatten().to_numpy())
+                at = np.flatnonzero(np.roll(shards.may_be_in(portion, chunk.tokens), 1))
+                windows = chunk.windows(order, at)
+                rows = np.repeat(part["row"].to_numpy(), part["n_tokens"].to_numpy())[at]
+                apart = np.flatnonzero(shards.lies_apart(windows))
+                windows, rows = with_bare_pairs(windows, apart), np.append(rows, rows[apart])
+                places = shards.by_context(windows)
+                due = np.flatnonzero(places % PORTIONS == portion)
+                columns = dict(zip(words, windows.take(due, 1)), row=rows[due])
+                yield as_rows(places[due], columns)
 
-    A text's end stands in for its start, which is the same token. Longer n-grams that close a text
-    are the context of nothing, so their backoff weight is 1.
+    schema = "shard bigint, " + ", ".join(f"{name} array<bigint>" for name in [*words, "row"])
+    return texts.select("row", "n_tokens", "tokens").mapInArrow(cut, schema)
+
+
+def _score_portion(
+    texts: DataFrame,
+    model: KatzModel,
+    shards: Shards,
+    row_shards: int,
+    frequent: Broadcast,
+    portion: int,
+) -> DataFrame:
+    """What one portion of the shards adds to the score of each ``row``.
+
+    Where ``word1`` is the boundary, that is ``weight``. Other rows name a word outside the
+    codebook, whose gain, or ``as_context`` its backoff weight, is to be added ``weight`` times.
     """
-    words = word_columns(n)
-    weight = F.col("log_gain") + (F.col("log_backoff") if n < model.order else 0)
-    table = model.table(n).select(*words, "count", weight.alias("weight"))
-    grams = texts.select("row", _ngrams(n))
-    if n > 1:
-        grams = grams.withColumns(ngram_key(words)).drop(*words)
-    return look_up(grams, table, words).select("row", "count", "weight")
-
-
-def _ngrams(n: int) -> Column:
-    if n == 1:
-        return F.explode("tokens").alias("word1")
-    opened = F.concat(F.array(F.lit(BOUNDARY).cast("long")), "tokens")
-    count = F.greatest(F.size("tokens") - (n - 2), F.lit(0))
-    places = enumerate(word_columns(n), 1)
-    return F.inline(F.arrays_zip(*(F.slice(opened, at, count).alias(word) for at, word in places)))
+    words, chunk_tokens = word_columns(model.order), ngram_counts.CHUNK_TOKENS
+    recipe = model.discounts, model.min_count, math.log10(model.unseen_probability)
+    tasks = math.ceil(shards.tasks / PORTIONS)
+
+    def score(listed: list[pa.RecordBatch], asked: list[pa.RecordBatch]) -> pa.RecordBatch:
+        counted = as_matrix(listed, [*words, "count", "pair_count"])
+        found = _score(counted, as_matrix(asked, [*words, "row"]), shards, frequent.value, *recipe)
+        return as_rows(found["row"] % row_shards, found)
+
+    def score_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # The model's rows come first, so the texts' rows can pass by in pieces, however many.
+        for shard in each_shard(batches):
+            listed, asked, waiting = [], [], 0
+            for part in shard:
+                if of_model := part["row"].null_count:
+                    listed.append(part[:of_model])
+                asked.append(part[of_model:])
+                waiting += len(part["row"].flatten())
+                if waiting >= chunk_tokens:
+                    yield score(listed, asked)
+                    asked, waiting = [], 0
+            if waiting:
+                yield score(listed, asked)
+
+    stored = model.windows().where(F.col("portion") == portion)
+    both = stored.select("shard", *words, "count", "pair_count").unionByName(
+        _windows(texts, model.order, shards, portion), allowMissingColumns=True
+    )
+    met = both.repartition(tasks, "shard").sortWithinPartitions("shard", F.col("row").isNotNull())
+    # A text has a part in nearly as many shards as it has tokens, so parts travel as arrays too.
+    arrays = ", ".join(f"{name} array<{kind}>" for name, kind in _PART_TYPES.items())
+    parts = met.mapInArrow(score_shards, f"shard bigint, {arrays}").repartition(row_shards, "shard")
+    return parts.mapInArrow(_add_up_parts, ", ".join(map(" ".join, _PART_TYPES.items())))
+
+
+def _add_up_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    names = list(_PART_TYPES)
+    for batch in batches:
+        parts = pa.table([batch[name].flatten() for name in names], names)
+        groups = parts.group_by(names[:-1], use_threads=False)
+        sums = groups.aggregate([("weight", "sum")]).select([*names[:-1], "weight_sum"])
+        yield from sums.rename_columns(names).to_batches()
+
+
+def _score(
+    counted: np.ndarray,
+    asked: np.ndarray,
+    shards: Shards,
+    frequent: _FrequentWords,
+    discounts: Sequence[Sequence[float]],
+    min_count: int,
+    log_unseen: float,
+) -> dict[str, np.ndarray]:
+    """Back off through all orders, for windows of texts and the counted ones of their shard."""
+    windows, size = np.hstack([counted[:-2], asked[:-1]]), counted.shape[1]
+    tokens, contexts = number_grams(windows[-1]), None
+    for n, earliest in enumerate(windows[-2::-1], 2):
+        contexts = number_grams(earliest, contexts)
+        grams = number_grams(contexts * len(tokens) + tokens)
+        # One window for each distinct n-gram.
+        sample = np.empty(grams.max() + 1, np.int64)
+        sample[grams] = np.arange(len(grams))
+        context, counts = contexts[sample], np.zeros_like(sample)
+        if n == 2:
+            counts[grams[:size]] = counted[-1]
+        else:
+            np.add.at(counts, grams[:size], counted[-2] * (earliest[:size] != NO_WORD))
+        mass, seen = discounted(counts, discounts[n - 1], min_count), np.bincount(context, counts)
+        left = seen - np.bincount(context, mass)
+        total = seen + (left <= 0)
+        if n == 2:
+            # A shard has only some of the pairs of a split pivot.
+            split = sample[shards.is_split(earliest[sample])]
+            pivots = earliest[split]
+            total[contexts[split]] = frequent.count[pivots] + frequent.extra_count[pivots]
+            probability = (mass / total[context])[grams]
+            is_due, is_listed = ~shards.lies_apart(asked[:-1]), probability[size:] > 0
+            weights = np.log10(np.where(is_due & is_listed, probability[size:], 1))
+            unlisted = np.flatnonzero(is_due & ~is_listed)
+        else:
+            shorter, probability = probability, (mass / total[context])[grams]
+            covered = np.bincount(context, shorter[sample] * (mass > 0))
+            factors = ((left + (left <= 0)) / total / (1 - covered))[contexts[size:]]
+            np.divide(probability[size:], shorter[size:], factors, where=probability[size:] > 0)
+            weights += np.log10(factors)
+
+    pairs = asked[-3:-1, unlisted]
+    first, second = np.maximum(pairs, -1)
+    weights[unlisted] += frequent.log_backoff[first] + frequent.log_gain[second] + log_unseen
+    return _by_row(asked[-1], weights, asked[-1, unlisted], pairs)
+
+
+def _by_row(
+    rows: np.ndarray, weights: np.ndarray, pair_rows: np.ndarray, unlisted_pairs: np.ndarray
+) -> dict[str, np.ndarray]:
+    """The sum of each row's weights, and then the rare words of the pairs that are not listed."""
+    numbers, rows = pd.factorize(rows)
+    place, pair = np.nonzero(unlisted_pairs < BOUNDARY)
+    return {
+        "row": np.append(rows, pair_rows[pair]),
+        "word1": np.append(np.full_like(rows, BOUNDARY), unlisted_pairs[place, pair]),
+        "as_context": np.append(np.zeros(len(rows), bool), place == 0),
+        "weight": np.append(np.bincount(numbers, weights), np.ones(len(pair))),
+    }

@@ -18,7 +18,16 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from threadmood.llm.batches import Words, ranks_in_runs, slices
+from threadmood.llm.batches import Words, ranks_in_runs, slices, sum_runs
+from threadmood.llm.ngram_shards import (
+    NO_WORD,
+    Shards,
+    as_matrix,
+    as_rows,
+    each_shard,
+    run_lengths,
+    with_bare_pairs,
+)
 
 BOUNDARY = 0
 # A task works on about so many tokens at a time.
@@ -34,11 +43,14 @@ class Chunk(NamedTuple):
         """The number of tokens of each text."""
         return np.diff(np.flatnonzero(self.tokens == BOUNDARY), prepend=-1)
 
-    def ngrams(self, n: int) -> np.ndarray:
-        """The n-grams that end at each token with enough context in its text, as columns."""
+    def windows(self, n: int, at: np.ndarray | slice = slice(None)) -> np.ndarray:
+        """Tokens with the n - 1 before them, as far as their text has those, as columns."""
         # The boundary that ends the chunk rolls round to open its first text.
-        grams = np.stack([np.roll(self.tokens, back) for back in reversed(range(n))])
-        return grams if n <= 2 else grams[:, ranks_in_runs(self.lengths()) >= n - 2]
+        windows = np.stack([np.roll(self.tokens, back)[at] for back in reversed(range(n))])
+        for place in reversed(range(n - 2)):
+            following = windows[place + 1]
+            windows[place, (following == BOUNDARY) | (following == NO_WORD)] = NO_WORD
+        return windows
 
 
 def word_columns(n: int) -> list[str]:
@@ -91,21 +103,82 @@ def count_words(texts: DataFrame) -> DataFrame:
     return partial.groupBy("hash").agg(F.sum("n").alias("count"))
 
 
-def count_ngrams(texts: DataFrame, n: int, codebook: Broadcast) -> DataFrame:
-    """The words and ``count`` of every n-gram.
+def number_grams(words: np.ndarray, rest: np.ndarray | None = None) -> np.ndarray:
+    """Number the distinct words from 0, or the n-grams that they make with numbered ones."""
+    numbers = pd.factorize(words)[0]
+    return numbers if rest is None else pd.factorize(rest * len(words) + numbers)[0]
 
-    Chunks are counted before the shuffle, and partitions go by whole n-grams, so neither a frequent
-    n-gram nor a frequent context burdens one task.
+
+def count_ngrams(
+    texts: DataFrame, order: int, codebook: Broadcast, shards: Shards, max_count: int
+) -> DataFrame:
+    """The distinct windows, which hold the n-grams of all orders, by the shard of their context.
+
+    Beside the words, the arrays are ``count``, ``pair_count`` for the last two words, and
+    ``owns_pair``, which is 1 for one window of each pair. Rows without windows have ``types``: per
+    order from 2, how many n-grams have each count up to ``max_count``.
+
+    Chunks are counted before the shuffle and shards as they arrive, so a task holds little more
+    than the distinct windows of one shard, however often they occur.
     """
-    words = word_columns(n)
+    names = [*word_columns(order), "count"]
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = pd.Index(codebook.value)
         for batch in batches:
             for _, chunk in chunks(batch["text"], known):
-                grams = pa.table([*chunk.ngrams(n)], words).group_by(words, use_threads=False)
-                counted = grams.aggregate([([], "count_all")])
-                yield from counted.select([*words, "count_all"]).to_batches()
-
-    partial = texts.mapInArrow(count, ", ".join(f"{name} bigint" for name in [*words, "count_all"]))
-    return partial.groupBy(*words).agg(F.sum("count_all").alias("count"))
+                counted = _add_up(np.vstack([chunk.windows(order), np.ones_like(chunk.tokens)]))
+                yield as_rows(shards.by_pair(counted[:-1]), dict(zip(names, counted)))
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for shard in each_shard(batches):
+            pending, room = [], 2 * CHUNK_TOKENS
+            for part in shard:
+                pending.append(as_matrix([part], names))
+                if sum(each.shape[1] for each in pending) > room:
+                    pending = [_add_up(np.hstack(pending))]
+                    room = max(room, 2 * pending[0].shape[1])
+            counted = _add_up(np.hstack(pending))
+            rows, types = _describe(counted[:-1], counted[-1], shards, max_count)
+            tables = [pa.table(rows), pa.table({"shard": rows["shard"][:1], "types": [types]})]
+            yield from pa.concat_tables(tables, promote_options="default").to_batches()
+
+    schema = "shard bigint, " + ", ".join(f"{name} array<bigint>" for name in names)
+    more = "pair_count array<bigint>, owns_pair array<tinyint>, types array<array<bigint>>"
+    partial = texts.mapInArrow(count, schema).repartition(shards.tasks, "shard")
+    return partial.sortWithinPartitions("shard").mapInArrow(merge, f"{schema}, {more}")
+
+
+def _add_up(counted: np.ndarray) -> np.ndarray:
+    """Merge equal windows. The last line holds their counts."""
+    words = word_columns(len(counted) - 1)
+    windows = pa.table([*counted], [*words, "count"]).group_by(words, use_threads=False)
+    sums = windows.aggregate([("count", "sum")])
+    return np.stack([sums[name].to_numpy() for name in [*words, "count_sum"]])
+
+
+def _describe(
+    windows: np.ndarray, counts: np.ndarray, shards: Shards, max_count: int
+) -> tuple[pa.RecordBatch, list[list[int]]]:
+    """The rows and the ``types`` of :func:`count_ngrams`, from all windows of some pairs."""
+    pairs = number_grams(windows[-2]) * len(counts) + number_grams(windows[-1])
+    order = np.argsort(pairs)
+    windows, counts, lengths = windows.take(order, 1), counts[order], run_lengths(pairs[order])
+    by_order, grams = [sum_runs(counts, lengths)], np.repeat(np.arange(len(lengths)), lengths)
+    pair_counts, is_first = by_order[0][grams], ranks_in_runs(lengths) == 0
+    for earlier in windows[-3:0:-1]:
+        grams = number_grams(earlier, grams)
+        by_order.append(np.bincount(grams, counts * (earlier != NO_WORD)).astype(np.int64))
+    if len(windows) > 2:
+        by_order.append(counts[windows[0] != NO_WORD])
+    small = (each[(each > 0) & (each <= max_count)] for each in by_order)
+    types = [np.bincount(each, minlength=max_count + 1).tolist() for each in small]
+
+    bare = is_first & shards.lies_apart(windows)
+    windows = with_bare_pairs(windows, bare)
+    columns = dict(zip(word_columns(len(windows)), windows)) | {
+        "count": np.append(counts, pair_counts[bare]),
+        "pair_count": np.append(pair_counts, pair_counts[bare]),
+        "owns_pair": np.append(is_first & ~bare, is_first[bare]).astype(np.int8),
+    }
+    return as_rows(shards.by_context(windows), columns), types
