@@ -9,7 +9,7 @@ import pytest
 from tests import forum
 from tests.compare import assert_rows, files_in, pairwise_auc, sql_rows
 from threadmood.functions import draws
-from threadmood.operators import fitting
+from threadmood.operators import fitting, joint_fitting
 from threadmood.operators.classifiers import Classifiers
 from threadmood.operators.fitting import TrainingData, run_trials
 from threadmood.operators.training import final_trials, fold_trials, mean_fold_auc
@@ -149,6 +149,27 @@ def test_tuning_saves_the_strength_that_validates_best(
         assert unlimited[polarity].weights == pytest.approx(weights[1:], abs=1e-3)
 
 
+def test_a_large_grid_gets_the_same_fits_without_collecting_gradients(spark, odd_dump, monkeypatch):
+    dump = Dump(spark, odd_dump)
+    data = TrainingData.of(dump.comments, dump.ratings)
+    grid = fold_trials(training.STRENGTHS)
+    trials = {key: trial for key, trial in grid.items() if key[::2] in (("pos", 0), ("neg", 3))}
+    mask = np.arange(len(data.vocabulary)) % 3 > 0
+    trials["masked"] = replace(grid["pos", 0.1, 1], term_mask=mask)
+    trials["untaught"] = replace(grid["pos", 0.1, 1], learn_from="false")
+    separate = run_trials(data, trials)
+
+    monkeypatch.setattr(fitting, "_MAX_SEPARATE_WEIGHTS", len(data.vocabulary))
+    monkeypatch.setattr(fitting, "LogisticRegression", None)
+    monkeypatch.setattr(joint_fitting, "_ROWS_PER_TASK", data.vectors.count() - 1)
+    monkeypatch.setattr(joint_fitting, "_ROWS_PER_PIECE", 25)
+    for key, fit in run_trials(data, trials).items():
+        assert fit.weights == pytest.approx(separate[key].weights, abs=1e-9)
+        assert fit.intercept == pytest.approx(separate[key].intercept, abs=1e-9)
+        assert fit.train_rows == separate[key].train_rows
+        assert fit.auc == pytest.approx(separate[key].auc, abs=1e-9)
+
+
 def test_the_backtest_knows_only_the_past(spark, odd_dump, examples, written):
     rows = experiments.monthly_backtest(spark, odd_dump).collect()
     assert written.count("features") == 1

@@ -16,13 +16,14 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from threadmood.functions import draws
+from threadmood.functions import descent, draws
 from threadmood.functions.lexicon import Lexicon, only_terms
 from threadmood.functions.ratings import MAIN_TARGET, POLARITIES, label_name
 from threadmood.operators.classifiers import probability_of
 from threadmood.operators.examples import weighted_examples
+from threadmood.operators.joint_fitting import Regression, fit_jointly
 from threadmood.operators.ranks import area_under_roc
-from threadmood.operators.vocabulary import count_terms, fit_vocabulary
+from threadmood.operators.vocabulary import MAX_TERMS, count_terms, fit_vocabulary
 from threadmood.runtime import run_concurrently
 from threadmood.sources.folders import materialize
 
@@ -30,6 +31,9 @@ from threadmood.sources.folders import materialize
 # and the tree that adds the gradients up should be narrow.
 _ROWS_PER_TASK = 50_000
 _GRADIENTS_PER_MERGE = 16
+# MLlib collects about 128 bytes per weight in ten iterations. More weights than those of one
+# cross-validated pair of classifiers are fitted jointly, where only the result is collected.
+_MAX_SEPARATE_WEIGHTS = 12 * MAX_TERMS
 
 
 @dataclass(frozen=True)
@@ -110,12 +114,13 @@ class Fit:
 
 
 def run_trials(data: TrainingData, trials: Mapping[Hashable, Trial]) -> dict[Hashable, Fit]:
-    """Fit the trials side by side with MLlib, and give each the ROC area of its judging rows."""
-    listed, vectors = list(trials.values()), data.vectors
+    """Fit the trials side by side, and give each the ROC area of its judging rows."""
+    listed, vectors, terms = list(trials.values()), data.vectors, len(data.vocabulary)
     sizes = _subset_sizes(vectors, listed)
+    joint = _joint_fits(vectors, listed, sizes, terms)
     fits = run_concurrently(
         vectors.sparkSession,
-        lambda index: _fit(vectors, listed[index], sizes.get(index), len(data.vocabulary)),
+        lambda index: joint.get(index) or _fit(vectors, listed[index], sizes.get(index), terms),
         range(len(listed)),
     )
     areas = _judge(data, listed, fits)
@@ -135,6 +140,38 @@ def _subset_sizes(examples: DataFrame, trials: list[Trial]) -> dict[int, Row]:
     return {size.trial: size for size in sizes.collect()}
 
 
+def _joint_fits(
+    vectors: DataFrame, trials: list[Trial], sizes: Mapping[int, Row], terms: int
+) -> dict[int, Fit]:
+    """The short fits on terms alone, if they have too many weights to be left to MLlib."""
+    regressions, weights = {}, 0
+    for index, size in sizes.items():
+        trial, has_one_class = trials[index], size.positives in (0, size.examples)
+        if has_one_class or trial.extra or trial.max_iterations > descent.MAX_ITERATIONS:
+            continue
+        weights += terms if trial.term_mask is None else np.count_nonzero(trial.term_mask)
+        regressions[index] = Regression(
+            f"if({trial.learn_from}, weight * (2 * {trial.label} - 1), 0)",
+            size.examples,
+            size.positives,
+            *_divisor_and_strength(trial, size),
+            trial.max_iterations,
+            trial.tolerance,
+            trial.term_mask,
+        )
+    if weights <= _MAX_SEPARATE_WEIGHTS:
+        return {}
+    learned = fit_jointly(vectors, regressions, terms).items()
+    return {at: Fit(float(each[-1]), each[:-1], sizes[at].examples) for at, each in learned}
+
+
+def _divisor_and_strength(trial: Trial, size: Row) -> tuple[float, float]:
+    # MLlib takes weights for reliabilities and divides variances accordingly. Ours count repeats,
+    # whose divisor is n - 1. The ratio is the same for all features, so the strength can carry it.
+    divisor = size.examples - size.squared_weights / size.examples
+    return divisor, trial.strength * (divisor / (size.examples - 1))
+
+
 def _fit(vectors: DataFrame, trial: Trial, size: Row | None, terms: int) -> Fit:
     no_weights = np.zeros(terms + bool(trial.extra))
     if size is None:
@@ -152,13 +189,11 @@ def _fit(vectors: DataFrame, trial: Trial, size: Row | None, terms: int) -> Fit:
         assembler = VectorAssembler(inputCols=["terms", trial.extra], outputCol="features")
         rows = assembler.transform(rows.withColumnRenamed("features", "terms"))
 
-    # MLlib takes weights for reliabilities and divides variances accordingly. Ours count repeats,
-    # whose divisor is n - 1. The ratio is the same for all features, so the strength can carry it.
-    divisor_ratio = (size.examples - size.squared_weights / size.examples) / (size.examples - 1)
+    _, strength = _divisor_and_strength(trial, size)
     model = LogisticRegression(
         labelCol=trial.label,
         weightCol="weight",
-        regParam=trial.strength * divisor_ratio,
+        regParam=strength,
         maxIter=trial.max_iterations,
         tol=trial.tolerance,
         aggregationDepth=max(2, math.ceil(math.log(tasks, _GRADIENTS_PER_MERGE))),
