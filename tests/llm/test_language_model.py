@@ -9,6 +9,8 @@ from functools import cache, cached_property
 from itertools import product
 from pathlib import Path
 
+import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
 from tests.compare import assert_rows, plan_of
@@ -194,6 +196,39 @@ def test_fitting_and_scoring_leave_few_bytes_per_token_on_disk(spark, tmp_path):
     assert sum(path.stat().st_size for path in files() - earlier) < 15 * model.n_tokens
 
 
+def test_spark_handles_fewer_stored_values_than_there_are_tokens(spark, tmp_path):
+    folders = tmp_path, Path(spark.conf.get("spark.checkpoint.dir"))
+
+    def tables() -> set[Path]:
+        return {path for folder in folders for path in folder.rglob("part-*.parquet")}
+
+    draw, earlier = random.Random(2), tables()
+    rows = [(n, " ".join(f"w{draw.randrange(300)}" for _ in range(499))) for n in range(100)]
+    model = fit_language_model(corpus.table(spark, rows), str(tmp_path), 3)
+    assert len(score_documents(corpus.table(spark, rows), model).collect()) == len(rows)
+    files = [pq.read_metadata(path).to_dict() for path in tables() - earlier]
+    columns = [each for file in files for group in file["row_groups"] for each in group["columns"]]
+    assert 0 < sum(column["num_values"] for column in columns) < model.n_tokens / 2
+
+
+def test_counts_beyond_sixteen_bits_stay_exact(spark, tmp_path):
+    training = [(1, "a " * 65_537), (2, "b " * 70_000 + "a c"), (3, "c a b"), (4, "c c d")]
+    rows = [(1, "a a a b b b a c"), (2, "c a a d new"), (3, None)]
+    model = fit_language_model(corpus.table(spark, training), str(tmp_path), 3)
+    assert_rows(model.table(3).where("count > 1").select("count"), [(65_535,), (69_998,)])
+    plain = PlainKatz([text for _, text in training], 3, 1)
+    scored = score_documents(corpus.table(spark, rows), model)
+    assert_rows(scored, [plain.row(*row) for row in rows])
+
+
+@pytest.mark.parametrize("bits", [3, 21, 22, 53, 54, 63])
+def test_numbers_of_any_size_are_sorted_stably(bits):
+    numbers = np.random.default_rng(bits).choice([0, 5, 2 ** (bits - 1), 2**bits - 1], 1000)
+    order, starts = ngram_shards.sorted_runs(numbers)
+    assert order.tolist() == sorted(range(1000), key=numbers.__getitem__)
+    assert starts.tolist() == np.unique(numbers[order], return_index=True)[1].tolist()
+
+
 def test_empty_tables(spark, tmp_path):
     empty = corpus.table(spark, [])
     model = fit_language_model(empty, str(tmp_path))

@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadmood.llm import ngram_shards
+from threadmood.llm.batches import as_lists
 from threadmood.llm.ngram_counts import (
     BOUNDARY,
     count_ngrams,
@@ -32,20 +33,32 @@ from threadmood.llm.ngram_counts import (
     ngram_key,
     word_columns,
 )
-from threadmood.llm.ngram_shards import NO_WORD, PORTIONS, ROWS_PER_PIECE, Shards, as_matrix
+from threadmood.llm.ngram_shards import (
+    COUNT,
+    NO_WORD,
+    PORTIONS,
+    WORD,
+    Shards,
+    as_matrix,
+    from_bytes,
+    pieces,
+    run_starts,
+    windows_per_row,
+)
 from threadmood.runtime import short_lived_shuffles, small_table, use_all_cores
 from threadmood.sources.folders import set_aside, work_folder, write_output, write_table
 
 # Counts above this are taken as reliable and are not discounted.
 MAX_DISCOUNTED_COUNT = 5
 # The codebook is broadcast, so it has at most so many words.
-CODEBOOK_WORDS = 1 << 20
+CODEBOOK_WORDS = NO_WORD - 1
 
 _PARQUET_EXTRAS = (
     "parquet.enable.dictionary",
     "parquet.column.statistics.enabled",
     "parquet.size.statistics.enabled",
 )
+_FAST_COMPRESSION = {"compression": "zstd", "parquet.compression.codec.zstd.level": 1}
 _SUMMARY = (
     "n_tokens bigint, n_types bigint, word_total bigint, unseen_probability double, "
     "discounts array<array<double>>, min_count bigint, shard_windows bigint"
@@ -89,8 +102,24 @@ class KatzModel:
         return grams.toDF(*word_columns(n), "count").where(F.col("count") >= self.min_count)
 
     def windows(self) -> DataFrame:
-        """The rows of :func:`count_ngrams`, partitioned by the ``portion`` of their shard."""
-        return self.spark.read.parquet(f"{self.folder}/windows")
+        """Each ``shard``'s windows and their counts as array columns, for use in Spark SQL."""
+        words, counts = word_columns(self.order), ["count", "pair_count"]
+        names = [*words, *counts, "owns_pair"]
+
+        def as_arrays(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for part in pieces(batches):
+                lines = [*as_matrix([part], words, WORD), *as_matrix([part], counts, COUNT)]
+                lines.append(from_bytes(part["owns_pair"], np.int8))
+                arrays = [as_lists(line, windows_per_row(part)) for line in lines]
+                yield pa.record_batch([part["shard"], *arrays], ["shard", *names])
+
+        columns = ", ".join(f"{name} array<bigint>" for name in words + counts)
+        schema = f"shard bigint, {columns}, owns_pair array<tinyint>"
+        return self.stored_windows().select("shard", *names).mapInArrow(as_arrays, schema)
+
+    def stored_windows(self) -> DataFrame:
+        """The windows of :func:`count_ngrams`, partitioned by the ``portion`` of their shard."""
+        return self.spark.read.parquet(f"{self.folder}/windows").where(F.col("types").isNull())
 
 
 def fit_language_model(
@@ -118,12 +147,15 @@ def fit_language_model(
     unseen_probability = unseen_mass / math.ceil(unseen_mass / discounts[0][1]) / word_total
 
     hashes, counts = _codebook(words, types_by_count)
-    codebook, shard_windows = spark.sparkContext.broadcast(hashes), ngram_shards.SHARD_WINDOWS
+    codebook = spark.sparkContext.broadcast(pd.Index(hashes))
+    shard_windows = ngram_shards.SHARD_WINDOWS
     shards = Shards(counts, n_tokens, shard_windows)
     windows = count_ngrams(texts, order, codebook, shards, MAX_DISCOUNTED_COUNT + 1)
     windows = windows.withColumn("portion", F.col("shard") % PORTIONS)
     # A partitioned table without rows would have no file to tell its columns.
     windows = store(windows, f"{folder}/windows", partitionBy="portion" if n_tokens else None)
+    # Its files are small, and starting a task for every few of them costs more than their work.
+    windows = windows.coalesce(max(spark.sparkContext.defaultParallelism, shards.tasks // PORTIONS))
     discounts += map(good_turing_discounts, _types_by_count(windows, order))
 
     probability = (_discounted_count(discounts[0]) / word_total).alias("probability")
@@ -145,7 +177,7 @@ def fit_language_model(
 def store(rows: DataFrame, folder: str, **options) -> DataFrame:
     """Write a compact table of numbers and read it back. Its shuffle files are given up at once."""
     # Words are too diverse for Parquet's dictionaries and statistics to pay.
-    options |= dict.fromkeys(_PARQUET_EXTRAS, False) | {"compression": "zstd"}
+    options |= dict.fromkeys(_PARQUET_EXTRAS, False) | _FAST_COMPRESSION
     with short_lived_shuffles(rows.sparkSession):
         write_output(rows, folder, "parquet", **options)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
@@ -211,8 +243,7 @@ def _codebook(words: DataFrame, types_by_count: Mapping[int, int]) -> tuple[np.n
 def _encoded(hashes: str, codebook: Broadcast) -> Column:
     @F.arrow_udf("bigint")
     def encoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        known = pd.Index(codebook.value)
-        return (pa.array(encode(batch.to_numpy(), known)) for batch in batches)
+        return (pa.array(encode(batch.to_numpy(), codebook.value)) for batch in batches)
 
     return encoded(hashes)
 
@@ -237,26 +268,28 @@ def _followers(
 
     That is the probability of the second word, if ``frequent`` has it. Else that word is ``rare``.
     """
-    names = [*word_columns(order)[-2:], "pair_count", "owns_pair"]
+    pair = word_columns(order)[-2:]
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for start in range(0, len(batch), ROWS_PER_PIECE):
-                pairs = as_matrix([batch.slice(start, ROWS_PER_PIECE)], names)
-                first, second, counts, _ = pairs[:, pairs[2] * pairs[3] >= min_count]
-                columns = {
-                    "word1": first,
-                    "rare": np.minimum(second, BOUNDARY),
-                    "mass": discounted(counts, discounts),
-                    "covered": frequent.value.take(second, mode="clip") * (second >= BOUNDARY),
-                }
-                groups = pa.table(columns).group_by(["word1", "rare"], use_threads=False)
-                sums = groups.aggregate([("mass", "sum"), ("covered", "sum")])
-                sums = sums.select(["word1", "rare", "mass_sum", "covered_sum"])
-                yield from sums.rename_columns(list(columns)).to_batches()
+        for part in pieces(batches):
+            (counts,) = as_matrix([part], ["pair_count"], COUNT)
+            listed = np.flatnonzero(from_bytes(part["owns_pair"], np.bool_) & (counts >= min_count))
+            first, second = as_matrix([part], pair, WORD).take(listed, 1)
+            covered = frequent.value.take(second, mode="clip") * (second >= BOUNDARY)
+            rare = np.minimum(second, BOUNDARY)
+            # The pairs of a word are stored next to each other, those with rare words last.
+            starts = run_starts(first, rare)
+            columns = {
+                "word1": first[starts],
+                "rare": rare[starts],
+                "mass": np.add.reduceat(discounted(counts[listed], discounts), starts),
+                "covered": np.add.reduceat(covered, starts),
+            }
+            yield pa.record_batch(columns)
 
     schema = "word1 bigint, rare bigint, mass double, covered double"
-    return windows.select(*names).mapInArrow(add_up, schema)
+    rows = windows.where(F.col("types").isNull()).select(*pair, "pair_count", "owns_pair")
+    return rows.mapInArrow(add_up, schema)
 
 
 def _with_backoff_weights(words: DataFrame, followers: DataFrame) -> DataFrame:

@@ -19,25 +19,43 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from threadmood.llm import ngram_counts
-from threadmood.llm.batches import as_lists, offsets_of, sum_runs
+from threadmood.llm.batches import offsets_of, sum_runs
 from threadmood.llm.language_model import KatzModel, discounted, look_up, store
-from threadmood.llm.ngram_counts import BOUNDARY, Chunk, chunks, number_grams, word_columns
+from threadmood.llm.ngram_counts import (
+    BOUNDARY,
+    Chunk,
+    chunks,
+    number_words,
+    restore_words,
+    word_columns,
+)
 from threadmood.llm.ngram_shards import (
+    COUNT,
+    INTEGERS,
     NO_WORD,
     PORTIONS,
+    WORD,
     Shards,
+    as_bytes,
+    as_integers,
     as_matrix,
     as_rows,
     each_shard,
+    from_bytes,
+    in_portion,
+    integer_columns,
     run_lengths,
-    with_bare_pairs,
+    run_numbers,
+    run_starts,
+    sorted_runs,
+    windows_per_row,
 )
 from threadmood.runtime import use_all_cores
 from threadmood.sources.folders import work_folder
 
 # A task adds up at most about so many parts of scores.
 _PARTS_PER_TASK = 1_500_000
-_PART_TYPES = {"row": "bigint", "word1": "bigint", "as_context": "boolean", "weight": "double"}
+_PART_TYPES = {"row": np.int64, "word1": np.int64, "as_context": np.bool_, "weight": np.float64}
 
 
 class _FrequentWords(NamedTuple):
@@ -61,10 +79,12 @@ def score_documents(documents: DataFrame, model: KatzModel) -> DataFrame:
     spark, words = documents.sparkSession, model.table(1)
     head = words.where(F.col("word1") >= BOUNDARY).toArrow().sort_by("word1")
     known = _FrequentWords(*(np.append(head[name], 0) for name in _FrequentWords._fields))
-    codebook, frequent = map(spark.sparkContext.broadcast, (head["hash"][1:].to_numpy(), known))
-    texts = store(_tokenised(documents, codebook, frequent), work_folder(spark, "tokens"))
-
+    hashes = pd.Index(head["hash"][1:].to_numpy())
+    codebook, frequent = map(spark.sparkContext.broadcast, (hashes, known))
     shards = Shards(known.count, model.n_tokens, model.shard_windows)
+    texts = _tokenised(documents, codebook, frequent, model.order, shards)
+    texts = store(texts, work_folder(spark, "tokens"))
+
     n_windows = texts.agg(F.sum("n_tokens")).first()[0] or 1
     row_shards = math.ceil(n_windows / PORTIONS / _PARTS_PER_TASK)
     score = partial(_score_portion, texts, model, shards, row_shards, frequent)
@@ -90,36 +110,40 @@ def score_documents(documents: DataFrame, model: KatzModel) -> DataFrame:
     )
 
 
-def _tokenised(documents: DataFrame, codebook: Broadcast, frequent: Broadcast) -> DataFrame:
+def _tokenised(
+    documents: DataFrame, codebook: Broadcast, frequent: Broadcast, order: int, shards: Shards
+) -> DataFrame:
     """Each text's tokens, and a ``row`` number that tells null and repeated ids apart.
 
     ``n_known`` and ``log_counts`` are sums over the tokens that have short numbers.
+    ``portions`` tells when each token is scored, so that no portion cuts the windows of another.
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = pd.Index(codebook.value)
         for batch in batches:
-            for rows, chunk in chunks(batch["text"], known):
+            for rows, chunk in chunks(batch["text"], codebook.value):
                 lengths = chunk.lengths()
                 counts = frequent.value.count[np.maximum(chunk.tokens, -1)]
                 columns = {
                     "doc_id": batch["doc_id"][rows],
                     "n_tokens": lengths,
-                    "tokens": as_lists(chunk.tokens, lengths),
+                    "tokens": as_integers(chunk.tokens, lengths, WORD),
+                    "portions": as_bytes(shards.portions(chunk.windows(order)), lengths),
                     "n_known": sum_runs(np.sign(counts), lengths),
                     "log_counts": sum_runs(np.log10(counts + 1), lengths),
                 }
                 yield pa.record_batch(columns)
 
     rows = use_all_cores(documents.select(F.col("doc_id").cast("long"), "text"))
-    schema = "doc_id bigint, n_tokens bigint, tokens array<bigint>"
+    schema = f"doc_id bigint, n_tokens bigint, tokens {INTEGERS}, portions binary"
     tokenised = rows.mapInArrow(cut, f"{schema}, n_known bigint, log_counts double")
     return tokenised.withColumn("row", F.monotonically_increasing_id())
 
 
 def _rare_words(texts: DataFrame, scores: DataFrame, words: DataFrame) -> DataFrame:
     """What the model's words outside the codebook add to the sums of each ``row``."""
-    tokens = texts.select("row", F.explode("tokens").alias("word1"), F.lit(1).alias("n_known"))
+    hashes = F.explode("tokens.wide").alias("word1")
+    tokens = texts.select("row", hashes, F.lit(1).alias("n_known"))
     uses = tokens.unionByName(scores, allowMissingColumns=True)
     is_rare = F.col("word1") < BOUNDARY
     return look_up(uses.where(is_rare), words.where(is_rare), ["word1"]).select(
@@ -131,26 +155,27 @@ def _rare_words(texts: DataFrame, scores: DataFrame, words: DataFrame) -> DataFr
 
 
 def _windows(texts: DataFrame, order: int, shards: Shards, portion: int) -> DataFrame:
-    """The texts' windows that fall into one portion of the shards, each with its ``row``."""
+    """The texts' windows that fall into one portion of the shards.
+
+    A window belongs to the text whose number is ``row`` plus its ``offset``.
+    """
     words, chunk_tokens = word_columns(order), ngram_counts.CHUNK_TOKENS
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sizes = run_lengths(np.cumsum(batch["n_tokens"].to_numpy()) // chunk_tokens)
             for part in map(batch.slice, offsets_of(sizes), sizes):
-                chunk = Chunk(part["tokens"].flatten().to_numpy())
-                at = np.flatnonzero(np.roll(shards.may_be_in(portion, chunk.tokens), 1))
-                windows = chunk.windows(order, at)
-                rows = np.repeat(part["row"].to_numpy(), part["n_tokens"].to_numpy())[at]
-                apart = np.flatnonzero(shards.lies_apart(windows))
-                windows, rows = with_bare_pairs(windows, apart), np.append(rows, rows[apart])
-                places = shards.by_context(windows)
-                due = np.flatnonzero(places % PORTIONS == portion)
-                columns = dict(zip(words, windows.take(due, 1)), row=rows[due])
-                yield as_rows(places[due], columns)
+                at, bare = in_portion(from_bytes(part["portions"], np.uint8), portion)
+                windows = Chunk(*as_matrix([part], ["tokens"], WORD)).windows(order, at)
+                windows[:-2, bare] = NO_WORD
+                rows = part["row"].to_numpy()
+                per_text = np.diff(np.searchsorted(at, offsets_of(part["n_tokens"].to_numpy())))
+                offsets = {"offset": np.repeat(rows - rows[0], per_text)}
+                due = as_rows(shards.by_context(windows), dict(zip(words, windows)), offsets)
+                yield due.append_column("row", pa.repeat(rows[0], len(due)))
 
-    schema = "shard bigint, " + ", ".join(f"{name} array<bigint>" for name in [*words, "row"])
-    return texts.select("row", "n_tokens", "tokens").mapInArrow(cut, schema)
+    schema = f"shard bigint, {integer_columns([*words, 'offset'])}, row bigint"
+    return texts.select("row", "n_tokens", "tokens", "portions").mapInArrow(cut, schema)
 
 
 def _score_portion(
@@ -171,9 +196,12 @@ def _score_portion(
     tasks = math.ceil(shards.tasks / PORTIONS)
 
     def score(listed: list[pa.RecordBatch], asked: list[pa.RecordBatch]) -> pa.RecordBatch:
-        counted = as_matrix(listed, [*words, "count", "pair_count"])
-        found = _score(counted, as_matrix(asked, [*words, "row"]), shards, frequent.value, *recipe)
-        return as_rows(found["row"] % row_shards, found)
+        windows = as_matrix(listed + asked, words, WORD)
+        counted = as_matrix(listed, ["count", "pair_count"], COUNT)
+        (rows,) = as_matrix(asked, ["offset"], COUNT)
+        rows += np.concatenate([np.repeat(part["row"], windows_per_row(part)) for part in asked])
+        found = _score(windows, counted, rows, shards, frequent.value, *recipe)
+        return as_rows(found["row"] % row_shards, {}, {}, **found)
 
     def score_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # The model's rows come first, so the texts' rows can pass by in pieces, however many.
@@ -183,90 +211,121 @@ def _score_portion(
                 if of_model := part["row"].null_count:
                     listed.append(part[:of_model])
                 asked.append(part[of_model:])
-                waiting += len(part["row"].flatten())
-                if waiting >= chunk_tokens:
+                waiting += windows_per_row(asked[-1]).sum()
+                if waiting >= 2 * chunk_tokens:
                     yield score(listed, asked)
                     asked, waiting = [], 0
             if waiting:
                 yield score(listed, asked)
 
-    stored = model.windows().where(F.col("portion") == portion)
+    stored = model.stored_windows().where(F.col("portion") == portion)
     both = stored.select("shard", *words, "count", "pair_count").unionByName(
         _windows(texts, model.order, shards, portion), allowMissingColumns=True
     )
     met = both.repartition(tasks, "shard").sortWithinPartitions("shard", F.col("row").isNotNull())
-    # A text has a part in nearly as many shards as it has tokens, so parts travel as arrays too.
-    arrays = ", ".join(f"{name} array<{kind}>" for name, kind in _PART_TYPES.items())
-    parts = met.mapInArrow(score_shards, f"shard bigint, {arrays}").repartition(row_shards, "shard")
-    return parts.mapInArrow(_add_up_parts, ", ".join(map(" ".join, _PART_TYPES.items())))
+    # A text has a part in nearly as many shards as it has tokens, so parts share rows too.
+    columns = ", ".join(f"{name} binary" for name in _PART_TYPES)
+    parts = met.mapInArrow(score_shards, f"shard bigint, {columns}")
+    schema = "row bigint, word1 bigint, as_context boolean, weight double"
+    return parts.repartition(row_shards, "shard").mapInArrow(_add_up_parts, schema)
 
 
 def _add_up_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     names = list(_PART_TYPES)
     for batch in batches:
-        parts = pa.table([batch[name].flatten() for name in names], names)
+        parts = pa.table([from_bytes(batch[name], _PART_TYPES[name]) for name in names], names)
         groups = parts.group_by(names[:-1], use_threads=False)
         sums = groups.aggregate([("weight", "sum")]).select([*names[:-1], "weight_sum"])
         yield from sums.rename_columns(names).to_batches()
 
 
 def _score(
+    windows: np.ndarray,
     counted: np.ndarray,
-    asked: np.ndarray,
+    rows: np.ndarray,
     shards: Shards,
     frequent: _FrequentWords,
     discounts: Sequence[Sequence[float]],
     min_count: int,
     log_unseen: float,
 ) -> dict[str, np.ndarray]:
-    """Back off through all orders, for windows of texts and the counted ones of their shard."""
-    windows, size = np.hstack([counted[:-2], asked[:-1]]), counted.shape[1]
-    tokens, contexts = number_grams(windows[-1]), None
-    for n, earliest in enumerate(windows[-2::-1], 2):
-        contexts = number_grams(earliest, contexts)
-        grams = number_grams(contexts * len(tokens) + tokens)
-        # One window for each distinct n-gram.
-        sample = np.empty(grams.max() + 1, np.int64)
-        sample[grams] = np.arange(len(grams))
-        context, counts = contexts[sample], np.zeros_like(sample)
-        if n == 2:
-            counts[grams[:size]] = counted[-1]
-        else:
-            np.add.at(counts, grams[:size], counted[-2] * (earliest[:size] != NO_WORD))
-        mass, seen = discounted(counts, discounts[n - 1], min_count), np.bincount(context, counts)
-        left = seen - np.bincount(context, mass)
-        total = seen + (left <= 0)
-        if n == 2:
-            # A shard has only some of the pairs of a split pivot.
-            split = sample[shards.is_split(earliest[sample])]
-            pivots = earliest[split]
-            total[contexts[split]] = frequent.count[pivots] + frequent.extra_count[pivots]
-            probability = (mass / total[context])[grams]
-            is_due, is_listed = ~shards.lies_apart(asked[:-1]), probability[size:] > 0
-            weights = np.log10(np.where(is_due & is_listed, probability[size:], 1))
-            unlisted = np.flatnonzero(is_due & ~is_listed)
-        else:
-            shorter, probability = probability, (mass / total[context])[grams]
-            covered = np.bincount(context, shorter[sample] * (mass > 0))
-            factors = ((left + (left <= 0)) / total / (1 - covered))[contexts[size:]]
-            np.divide(probability[size:], shorter[size:], factors, where=probability[size:] > 0)
-            weights += np.log10(factors)
-
-    pairs = asked[-3:-1, unlisted]
+    """Back off through all orders. A shard's ``counted`` windows precede those of the ``rows``."""
+    size, asked = counted.shape[1], windows[:, counted.shape[1] :]
+    hashes = number_words(windows)
+    base = NO_WORD + 1 + len(hashes)
+    # A last 0 is the count of all windows of the texts.
+    window_counts, pair_counts = np.pad(counted, [(0, 0), (0, 1)])
+
+    # ``order`` keeps the windows of each distinct n-gram together, and a counted one first.
+    order, starts = sorted_runs(windows[-2] * base + windows[-1])
+    sample = order[starts]
+    pivots, counts = windows[-2][sample], pair_counts.take(sample, mode="clip")
+    firsts = run_starts(pivots)
+    pivots, context = pivots[firsts], run_numbers(firsts, len(starts))
+    mass = discounted(counts, discounts[1], min_count)
+    _, total = _left_and_total(context, counts, mass)
+    # A shard has only some of the pairs of a split pivot.
+    split = np.flatnonzero(shards.is_split(pivots))
+    total[split] = frequent.count[pivots[split]] + frequent.extra_count[pivots[split]]
+    of_pair = probability = mass / total[context]
+    gains = np.zeros(len(starts))
+
+    for earliest, factors in zip(windows[:-2][::-1], discounts[2:]):
+        grams, earliest = run_numbers(starts, len(order)), earliest[order]
+        within, starts = sorted_runs(grams * base + earliest)
+        order, sample = order[within], within[starts]
+        suffix, earliest = grams[sample], earliest[sample]
+        sums = offsets_of(window_counts.take(order, mode="clip"))
+        counts = np.diff(sums[starts], append=sums[-1]) * (earliest != NO_WORD)
+        context = _renumbered(context[suffix] * base + earliest)
+        mass = discounted(counts, factors, min_count)
+        left, total = _left_and_total(context, counts, mass)
+        shorter, probability = probability[suffix], mass / total[context]
+        covered = np.bincount(context, shorter * (mass > 0))
+        gain = (left / total / (1 - covered))[context]
+        np.divide(probability, shorter, gain, where=probability > 0)
+        gains, of_pair = gains[suffix] + np.log10(gain), of_pair[suffix]
+
+    grams = np.empty_like(order)
+    grams[order] = run_numbers(starts, len(order))
+    of_pair = np.where(shards.lies_apart(asked), 1, of_pair[grams[size:]])
+    unlisted = np.flatnonzero(of_pair == 0)
+    of_pair[unlisted] = 1
+    weights = np.log10(of_pair) + gains[grams[size:]]
+
+    pairs = asked[-2:, unlisted]
+    restore_words(pairs, hashes)
     first, second = np.maximum(pairs, -1)
     weights[unlisted] += frequent.log_backoff[first] + frequent.log_gain[second] + log_unseen
-    return _by_row(asked[-1], weights, asked[-1, unlisted], pairs)
+    return _by_row(rows, weights, rows[unlisted], pairs)
+
+
+def _left_and_total(
+    context: np.ndarray, counts: np.ndarray, mass: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The mass that each context leaves to its backoff, and its count."""
+    seen = np.bincount(context, counts)
+    left = seen - np.bincount(context, mass)
+    return left + (left <= 0), seen + (left <= 0)
+
+
+def _renumbered(keys: np.ndarray) -> np.ndarray:
+    """Number the distinct keys from 0."""
+    order, starts = sorted_runs(keys)
+    numbers = np.empty_like(order)
+    numbers[order] = run_numbers(starts, len(order))
+    return numbers
 
 
 def _by_row(
     rows: np.ndarray, weights: np.ndarray, pair_rows: np.ndarray, unlisted_pairs: np.ndarray
 ) -> dict[str, np.ndarray]:
-    """The sum of each row's weights, and then the rare words of the pairs that are not listed."""
-    numbers, rows = pd.factorize(rows)
+    """The weight of each run of a row, and then the rare words of the pairs that are not listed."""
+    starts = run_starts(rows)
     place, pair = np.nonzero(unlisted_pairs < BOUNDARY)
     return {
-        "row": np.append(rows, pair_rows[pair]),
-        "word1": np.append(np.full_like(rows, BOUNDARY), unlisted_pairs[place, pair]),
-        "as_context": np.append(np.zeros(len(rows), bool), place == 0),
-        "weight": np.append(np.bincount(numbers, weights), np.ones(len(pair))),
+        "row": np.append(rows[starts], pair_rows[pair]),
+        "word1": np.append(np.full_like(starts, BOUNDARY), unlisted_pairs[place, pair]),
+        "as_context": np.append(np.zeros(len(starts), bool), place == 0),
+        "weight": np.append(np.add.reduceat(weights, starts), np.ones(len(pair))),
     }

@@ -18,20 +18,25 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from threadmood.llm.batches import Words, ranks_in_runs, slices, sum_runs
+from threadmood.llm.batches import Words, as_lists, offsets_of, slices
 from threadmood.llm.ngram_shards import (
+    COUNT,
     NO_WORD,
+    WORD,
     Shards,
     as_matrix,
     as_rows,
     each_shard,
-    run_lengths,
+    integer_columns,
+    run_starts,
     with_bare_pairs,
 )
 
 BOUNDARY = 0
 # A task works on about so many tokens at a time.
 CHUNK_TOKENS = 500_000
+# Words travel to their sums in a row for each of so many ranges of hashes.
+_HASH_RANGES = 4096
 
 
 class Chunk(NamedTuple):
@@ -43,10 +48,13 @@ class Chunk(NamedTuple):
         """The number of tokens of each text."""
         return np.diff(np.flatnonzero(self.tokens == BOUNDARY), prepend=-1)
 
-    def windows(self, n: int, at: np.ndarray | slice = slice(None)) -> np.ndarray:
+    def windows(self, n: int, at: np.ndarray | None = None) -> np.ndarray:
         """Tokens with the n - 1 before them, as far as their text has those, as columns."""
-        # The boundary that ends the chunk rolls round to open its first text.
-        windows = np.stack([np.roll(self.tokens, back)[at] for back in reversed(range(n))])
+        at = np.arange(len(self.tokens)) if at is None else at
+        windows = np.empty((n, len(at)), np.int64)
+        for back, line in enumerate(windows[::-1]):
+            # The boundary that ends the chunk rolls round to open its first text.
+            self.tokens.take(at - back, out=line, mode="wrap")
         for place in reversed(range(n - 2)):
             following = windows[place + 1]
             windows[place, (following == BOUNDARY) | (following == NO_WORD)] = NO_WORD
@@ -97,16 +105,28 @@ def count_words(texts: DataFrame) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for _, chunk in chunks(batch["text"]):
-                yield pa.record_batch([*np.unique(chunk.tokens, return_counts=True)], ["hash", "n"])
+                hashes, counts = np.unique(chunk.tokens, return_counts=True)
+                ranges, lengths = np.unique(hashes // (2**63 // _HASH_RANGES), return_counts=True)
+                arrays = {"hash": as_lists(hashes, lengths), "n": as_lists(counts, lengths)}
+                yield pa.record_batch({"range": ranges} | arrays)
 
-    partial = texts.mapInArrow(count, "hash bigint, n bigint")
-    return partial.groupBy("hash").agg(F.sum("n").alias("count"))
+    partial = texts.mapInArrow(count, "range bigint, hash array<bigint>, n array<bigint>")
+    words = partial.repartition("range").select("range", F.inline(F.arrays_zip("hash", "n")))
+    return words.groupBy("range", "hash").agg(F.sum("n").alias("count")).drop("range")
 
 
-def number_grams(words: np.ndarray, rest: np.ndarray | None = None) -> np.ndarray:
-    """Number the distinct words from 0, or the n-grams that they make with numbered ones."""
-    numbers = pd.factorize(words)[0]
-    return numbers if rest is None else pd.factorize(rest * len(words) + numbers)[0]
+def number_words(windows: np.ndarray) -> np.ndarray:
+    """Replace the hashes of rare words by the numbers after ``NO_WORD``, and return the hashes."""
+    rare = np.flatnonzero(windows < BOUNDARY)
+    numbers, hashes = pd.factorize(windows.take(rare))
+    windows.put(rare, numbers + NO_WORD + 1)
+    return hashes
+
+
+def restore_words(windows: np.ndarray, hashes: np.ndarray) -> None:
+    """Undo :func:`number_words`."""
+    rare = np.flatnonzero(windows > NO_WORD)
+    windows.put(rare, hashes[windows.take(rare) - NO_WORD - 1])
 
 
 def count_ngrams(
@@ -114,71 +134,86 @@ def count_ngrams(
 ) -> DataFrame:
     """The distinct windows, which hold the n-grams of all orders, by the shard of their context.
 
-    Beside the words, the arrays are ``count``, ``pair_count`` for the last two words, and
-    ``owns_pair``, which is 1 for one window of each pair. Rows without windows have ``types``: per
-    order from 2, how many n-grams have each count up to ``max_count``.
+    Beside the words, the columns are ``count``, ``pair_count`` for the last two words, and
+    ``owns_pair``, which is true for one window of each pair. Rows without windows have ``types``:
+    per order from 2, how many n-grams have each count up to ``max_count``.
 
     Chunks are counted before the shuffle and shards as they arrive, so a task holds little more
     than the distinct windows of one shard, however often they occur.
     """
-    names = [*word_columns(order), "count"]
+    words = word_columns(order)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = pd.Index(codebook.value)
         for batch in batches:
-            for _, chunk in chunks(batch["text"], known):
-                counted = _add_up(np.vstack([chunk.windows(order), np.ones_like(chunk.tokens)]))
-                yield as_rows(shards.by_pair(counted[:-1]), dict(zip(names, counted)))
+            for _, chunk in chunks(batch["text"], codebook.value):
+                windows, counts = _add_up([(chunk.windows(order), np.ones_like(chunk.tokens))])
+                yield as_rows(shards.by_pair(windows), dict(zip(words, windows)), {"count": counts})
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard in each_shard(batches):
             pending, room = [], 2 * CHUNK_TOKENS
             for part in shard:
-                pending.append(as_matrix([part], names))
-                if sum(each.shape[1] for each in pending) > room:
-                    pending = [_add_up(np.hstack(pending))]
-                    room = max(room, 2 * pending[0].shape[1])
-            counted = _add_up(np.hstack(pending))
-            rows, types = _describe(counted[:-1], counted[-1], shards, max_count)
+                (counts,) = as_matrix([part], ["count"], COUNT)
+                pending.append((as_matrix([part], words, WORD), counts))
+                if sum(len(counts) for _, counts in pending) > room:
+                    pending = [_add_up(pending)]
+                    room = max(room, 2 * len(pending[0][1]))
+            rows, types = _describe(*_add_up(pending), shards, max_count)
             tables = [pa.table(rows), pa.table({"shard": rows["shard"][:1], "types": [types]})]
             yield from pa.concat_tables(tables, promote_options="default").to_batches()
 
-    schema = "shard bigint, " + ", ".join(f"{name} array<bigint>" for name in names)
-    more = "pair_count array<bigint>, owns_pair array<tinyint>, types array<array<bigint>>"
+    schema = "shard bigint, " + integer_columns([*words, "count"])
+    more = integer_columns(["pair_count"]) + ", owns_pair binary, types array<array<bigint>>"
     partial = texts.mapInArrow(count, schema).repartition(shards.tasks, "shard")
     return partial.sortWithinPartitions("shard").mapInArrow(merge, f"{schema}, {more}")
 
 
-def _add_up(counted: np.ndarray) -> np.ndarray:
-    """Merge equal windows. The last line holds their counts."""
-    words = word_columns(len(counted) - 1)
-    windows = pa.table([*counted], [*words, "count"]).group_by(words, use_threads=False)
-    sums = windows.aggregate([("count", "sum")])
-    return np.stack([sums[name].to_numpy() for name in [*words, "count_sum"]])
+def _add_up(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """Merge windows and their counts. They get sorted by pivot, last word and then backwards."""
+    windows, counts = map(np.hstack, zip(*parts))
+    hashes = number_words(windows)
+    base, places = NO_WORD + 1 + len(hashes), [-1, *reversed(range(len(windows) - 2))]
+    # A window's words are the digits of one number. Beginnings that get too long are renumbered.
+    keys, beginnings = windows[-2], {}
+    for place in places:
+        if (int(keys.max()) + 1) * base >= 1 << 63:
+            beginnings[place], keys = np.unique(keys, return_inverse=True)
+        keys *= base
+        keys += windows[place]
+    distinct, totals = np.unique(keys, return_counts=True)
+    repeated = np.flatnonzero(counts > 1)
+    np.add.at(totals, np.searchsorted(distinct, keys[repeated]), counts[repeated] - 1)
+
+    windows = np.empty((len(windows), len(distinct)), np.int64)
+    for place in reversed(places):
+        shorter = distinct // base
+        np.subtract(distinct, shorter * base, out=windows[place])
+        distinct = beginnings[place][shorter] if place in beginnings else shorter
+    windows[-2] = distinct
+    restore_words(windows, hashes)
+    return windows, totals
 
 
 def _describe(
     windows: np.ndarray, counts: np.ndarray, shards: Shards, max_count: int
 ) -> tuple[pa.RecordBatch, list[list[int]]]:
-    """The rows and the ``types`` of :func:`count_ngrams`, from all windows of some pairs."""
-    pairs = number_grams(windows[-2]) * len(counts) + number_grams(windows[-1])
-    order = np.argsort(pairs)
-    windows, counts, lengths = windows.take(order, 1), counts[order], run_lengths(pairs[order])
-    by_order, grams = [sum_runs(counts, lengths)], np.repeat(np.arange(len(lengths)), lengths)
-    pair_counts, is_first = by_order[0][grams], ranks_in_runs(lengths) == 0
-    for earlier in windows[-3:0:-1]:
-        grams = number_grams(earlier, grams)
-        by_order.append(np.bincount(grams, counts * (earlier != NO_WORD)).astype(np.int64))
-    if len(windows) > 2:
-        by_order.append(counts[windows[0] != NO_WORD])
-    small = (each[(each > 0) & (each <= max_count)] for each in by_order)
-    types = [np.bincount(each, minlength=max_count + 1).tolist() for each in small]
-
-    bare = is_first & shards.lies_apart(windows)
+    """The rows and ``types`` of :func:`count_ngrams`, from all sorted windows of some pairs."""
+    totals, types = offsets_of(counts), []
+    for n in range(2, len(windows) + 1):
+        starts = run_starts(*windows[-n:])
+        sums = np.diff(totals[starts], append=totals[-1])
+        small = np.minimum(sums, max_count + 1) * (windows[-n, starts] != NO_WORD)
+        types.append([0, *np.bincount(small, minlength=max_count + 2)[1:-1].tolist()])
+        if n == 2:
+            firsts, pair_counts = starts, np.repeat(sums, np.diff(starts, append=len(counts)))
+
+    bare = firsts[shards.lies_apart(windows)[firsts]]
+    owns_pair = np.repeat([False, True], [len(counts), len(bare)])
+    owns_pair[firsts], owns_pair[bare] = True, False
     windows = with_bare_pairs(windows, bare)
-    columns = dict(zip(word_columns(len(windows)), windows)) | {
+    words = dict(zip(word_columns(len(windows)), windows))
+    counted = {
         "count": np.append(counts, pair_counts[bare]),
         "pair_count": np.append(pair_counts, pair_counts[bare]),
-        "owns_pair": np.append(is_first & ~bare, is_first[bare]).astype(np.int8),
     }
-    return as_rows(shards.by_context(windows), columns), types
+    return as_rows(shards.by_context(windows), words, counted, owns_pair=owns_pair), types

@@ -2,7 +2,8 @@
 
 A *window* is a token with the words before it. All of its contexts end in the same word, its
 *pivot*, so the windows of one pivot hold all that backing off needs. A row has the ``shard`` and
-array columns with some hundred windows, which Spark moves much faster than a row for each.
+columns with some hundred windows, which Spark moves much faster than a row for each. They hold the
+bytes of NumPy arrays, because Spark converts an array column value by value at every step.
 """
 
 import math
@@ -11,6 +12,7 @@ from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from threadmood.llm.batches import as_lists, offsets_of, ranks_in_runs
 
@@ -23,8 +25,13 @@ PORTIONS = 4
 ROWS_PER_PIECE = 2048
 _WINDOWS_PER_ROW = 256
 
-# Stands before the start of a text. No word has this number.
-NO_WORD = 1 << 62
+# Stands before the start of a text. The short numbers of all words are below it.
+NO_WORD = (1 << 20) + 1
+
+# Integers of a narrow type. Those that it cannot hold are marked there, and listed in ``wide``.
+INTEGERS = "struct<narrow: binary, wide: array<bigint>>"
+# The narrow types of words and of other integers.
+WORD, COUNT = np.uint32, np.uint16
 
 
 class Shards:
@@ -37,10 +44,12 @@ class Shards:
         self.count = max(1, math.ceil(n_tokens / size))
         self.tasks = math.ceil(self.count / _SHARDS_PER_TASK)
         parts = np.maximum(1, -(-4 * counts // size))
-        self.parts = np.append(parts[: np.count_nonzero(parts[1:] > 1) + 1], 1)
+        self.parts = np.append(parts[: np.count_nonzero(parts[1:] > 1) + 1], 1).astype(WORD)
+        # Counted from the last shard, because the first get the most frequent of the other words.
+        self.first_parts = -1 - offsets_of(self.parts)
 
     def is_split(self, pivots: np.ndarray) -> np.ndarray:
-        return (self.parts > 1)[np.clip(pivots, -1, len(self.parts) - 1)]
+        return (pivots >= int(self.parts[0] == 1)) & (pivots < len(self.parts) - 1)
 
     def by_pair(self, windows: np.ndarray) -> np.ndarray:
         """Shards that keep together the windows that end in the same two words."""
@@ -58,58 +67,153 @@ class Shards:
             return np.zeros(windows.shape[1], bool)
         return self.is_split(windows[-2]) & (windows[-3] != NO_WORD)
 
-    def may_be_in(self, portion: int, pivots: np.ndarray) -> np.ndarray:
-        """Whether a portion can have any windows of each pivot."""
-        return self.is_split(pivots) | (_modulo(_modulo(pivots, self.count), PORTIONS) == portion)
+    def portions(self, windows: np.ndarray) -> np.ndarray:
+        """A byte per window, for its portion and that of its last two words if they lie apart."""
+        pair, apart = np.full(windows.shape[1], PORTIONS), np.flatnonzero(self.lies_apart(windows))
+        pair[apart] = _modulo(self.by_pair(windows[-2:].take(apart, 1)), PORTIONS)
+        return (pair * PORTIONS + _modulo(self.by_context(windows), PORTIONS)).astype(np.uint8)
 
     def _of(self, pivots: np.ndarray, neighbours: np.ndarray) -> np.ndarray:
         places, split = pivots.copy(), np.flatnonzero(self.is_split(pivots))
         frequent = pivots[split]
-        part = neighbours[split] % self.parts[frequent]
-        # Counted from the last shard, because the first get the most frequent of the other words.
-        places[split] = -1 - offsets_of(self.parts)[frequent] - part
+        part = neighbours[split].astype(WORD) % self.parts[frequent]
+        places[split] = self.first_parts[frequent] - part
         return _modulo(places, self.count)
 
 
+def in_portion(portions: np.ndarray, portion: int) -> tuple[np.ndarray, np.ndarray]:
+    """The places of a portion's windows by :meth:`Shards.portions`, and which are bare pairs."""
+    is_due = [_modulo(portions, PORTIONS) == portion, portions // PORTIONS == portion]
+    due = np.flatnonzero(np.stack(is_due, axis=1))
+    return due >> 1, np.flatnonzero(due & 1 == 1)
+
+
 def with_bare_pairs(windows: np.ndarray, chosen: np.ndarray) -> np.ndarray:
     """The windows, and then the last two words of the chosen ones as windows of their own."""
-    pairs = windows[:, chosen]
+    pairs = windows.take(chosen, 1)
     pairs[:-2] = NO_WORD
     return np.concatenate([windows, pairs], axis=1)
 
 
-def run_lengths(values: np.ndarray) -> np.ndarray:
-    """The lengths of the runs of equal values, none of which is negative."""
-    return np.diff(np.flatnonzero(np.diff(values, prepend=-1, append=-1)))
-
+def run_starts(*lines: np.ndarray) -> np.ndarray:
+    """Where the runs start in which each of the lines keeps its value."""
+    is_start = np.zeros(len(lines[0]), bool)
+    is_start[:1] = True
+    for line in lines:
+        is_start[1:] |= line[1:] != line[:-1]
+    return np.flatnonzero(is_start)
 
-def as_rows(shards: np.ndarray, columns: Mapping[str, np.ndarray]) -> pa.RecordBatch:
-    """Rows of a ``shard`` and arrays, from columns with one value per window."""
-    order = np.argsort(shards.astype(np.min_scalar_type(shards.max(initial=0))), kind="stable")
-    shards = shards[order]
-    starts = np.flatnonzero(ranks_in_runs(run_lengths(shards)) % _WINDOWS_PER_ROW == 0)
-    lengths = np.diff(starts, append=len(shards))
-    arrays = {name: as_lists(values[order], lengths) for name, values in columns.items()}
-    return pa.record_batch({"shard": shards[starts]} | arrays)
 
-
-def as_matrix(rows: list[pa.RecordBatch], names: list[str]) -> np.ndarray:
-    """The values of some array columns, one line for each."""
-    values = [part[name].flatten().to_numpy() for name in names for part in rows]
-    return np.concatenate([np.empty(0, np.int64), *values]).reshape(len(names), -1)
+def run_lengths(values: np.ndarray) -> np.ndarray:
+    """The lengths of the runs of equal values."""
+    return np.diff(run_starts(values), append=len(values))
+
+
+def run_numbers(starts: np.ndarray, size: int) -> np.ndarray:
+    """The run that each of so many places is in."""
+    steps = np.zeros(size, np.int64)
+    steps[starts[1:]] = 1
+    return np.cumsum(steps, out=steps)
+
+
+def sorted_runs(numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The stable order of numbers that are not negative, and where in it each new one starts."""
+    bits = len(numbers).bit_length()
+    all_bits = bits + int(numbers.max(initial=0)).bit_length()
+    if all_bits > 63:
+        order = np.argsort(numbers, kind="stable")
+        return order, run_starts(numbers[order])
+    # Sorting values that carry their place is several times faster than sorting places.
+    placed = numbers.astype(np.int32 if all_bits < 32 else np.int64)
+    placed <<= bits
+    placed |= np.arange(len(numbers), dtype=placed.dtype)
+    placed.sort()
+    starts = run_starts(placed >> bits)
+    placed &= (1 << bits) - 1
+    return placed.astype(np.int64, copy=False), starts
+
+
+def as_bytes(values: np.ndarray, lengths: np.ndarray) -> pa.Array:
+    """Runs of values as a binary column."""
+    offsets = pa.array(offsets_of(lengths) * values.itemsize, pa.int32())
+    buffers = [None, offsets.buffers()[1], pa.py_buffer(values)]
+    return pa.Array.from_buffers(pa.binary(), len(lengths), buffers)
+
+
+def from_bytes(column: pa.Array, kind: type) -> np.ndarray:
+    """All values of a column made by :func:`as_bytes`."""
+    column = column.cast(pa.large_binary())
+    _, offsets, data = column.buffers()
+    start, stop = np.frombuffer(offsets, np.int64)[[column.offset, column.offset + len(column)]]
+    return np.frombuffer(data[start:stop], kind)
+
+
+def as_integers(values: np.ndarray, lengths: np.ndarray, kind: type) -> pa.Array:
+    """Runs of 64-bit integers as a column of type ``INTEGERS``."""
+    mark = np.iinfo(kind).max
+    narrow, wide = values.astype(kind), np.flatnonzero(values.view(np.uint64) >= mark)
+    narrow[wide] = mark
+    per_run = np.diff(np.searchsorted(wide, offsets_of(lengths)))
+    fields = as_bytes(narrow, lengths), as_lists(values[wide], per_run)
+    return pa.StructArray.from_arrays(fields, ["narrow", "wide"])
+
+
+def windows_per_row(rows: pa.RecordBatch) -> np.ndarray:
+    return pc.binary_length(rows["word1"].field("narrow")).to_numpy() // WORD().itemsize
+
+
+def integer_columns(names: Iterable[str]) -> str:
+    return ", ".join(f"{name} {INTEGERS}" for name in names)
+
+
+def as_rows(
+    shards: np.ndarray,
+    words: Mapping[str, np.ndarray],
+    counts: Mapping[str, np.ndarray],
+    **others: np.ndarray,
+) -> pa.RecordBatch:
+    """Rows of a ``shard``, ``INTEGERS`` and the bytes of ``others``, from one value per window."""
+    order, firsts = sorted_runs(shards)
+    n_rows = -(-np.diff(firsts, append=len(shards)) // _WINDOWS_PER_ROW)
+    starts = np.repeat(firsts, n_rows) + ranks_in_runs(n_rows) * _WINDOWS_PER_ROW
+    lengths, columns = np.diff(starts, append=len(shards)), {"shard": shards[order[starts]]}
+    for lines, kind in (words, WORD), (counts, COUNT):
+        columns |= {name: as_integers(line[order], lengths, kind) for name, line in lines.items()}
+    columns |= {name: as_bytes(line[order], lengths) for name, line in others.items()}
+    return pa.record_batch(columns)
+
+
+def as_matrix(rows: list[pa.RecordBatch], names: list[str], kind: type) -> np.ndarray:
+    """The values of some columns of type ``INTEGERS``, one line for each."""
+    columns = [part[name] for name in names for part in rows if len(part)]
+    if not columns:
+        return np.empty((len(names), 0), np.int64)
+    narrow = np.concatenate([from_bytes(column.field("narrow"), kind) for column in columns])
+    wide = np.concatenate([column.field("wide").flatten().to_numpy() for column in columns])
+    values = narrow.astype(np.int64)
+    values[np.flatnonzero(narrow == np.iinfo(kind).max)] = wide
+    return values.reshape(len(names), -1)
+
+
+def pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows of some batches, as many at a time as a task takes up."""
+    for batch in batches:
+        for start in range(0, len(batch), ROWS_PER_PIECE):
+            yield batch.slice(start, ROWS_PER_PIECE)
 
 
 def each_shard(batches: Iterable[pa.RecordBatch]) -> Iterator[Iterator[pa.RecordBatch]]:
     """The rows of each shard, in pieces, of a partition that is sorted by shard."""
-    parts = (
-        batch[start : min(start + ROWS_PER_PIECE, stop)]
+    parts = pieces(
+        batch[start:stop]
         for batch in batches
-        for first, stop in pairwise(offsets_of(run_lengths(batch["shard"].to_numpy())))
-        for start in range(first, stop, ROWS_PER_PIECE)
+        for start, stop in pairwise(offsets_of(run_lengths(batch["shard"].to_numpy())))
     )
     return (rows for _, rows in groupby(parts, lambda part: part["shard"][0].as_py()))
 
 
 def _modulo(values: np.ndarray, divisor: int) -> np.ndarray:
     """NumPy divides by a single number several times faster than it takes remainders."""
-    return values - values // divisor * divisor
+    multiples = values // divisor
+    multiples *= divisor
+    return np.subtract(values, multiples, out=multiples)
