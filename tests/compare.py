@@ -2,13 +2,13 @@
 
 import io
 import math
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from threadmood.sources.dump import SCHEMAS
 
@@ -75,6 +75,23 @@ def shuffles(result: DataFrame) -> list[tuple[list[str], str]]:
     return found
 
 
+def rows_read(spark: SparkSession, action: Callable[[], object]) -> int:
+    """How many input rows Spark's tasks read during an action. A cached batch counts as one."""
+    context = spark.sparkContext._jsc.sc()
+
+    def by_stage() -> dict[int, int]:
+        context.listenerBus().waitUntilEmpty()
+        store = context.statusStore()
+        defaults = [getattr(store, f"stageList$default${n}")() for n in range(2, 6)]
+        stages = store.stageList(None, *defaults)
+        listed = (stages.apply(index) for index in range(stages.size()))
+        return {stage.stageId(): stage.inputRecords() for stage in listed}
+
+    earlier = by_stage()
+    action()
+    return sum(rows for stage, rows in by_stage().items() if stage not in earlier)
+
+
 def files_in(folder: Path) -> dict[Path, int]:
     """Each file below a folder with the time it was written, to tell whether it was touched."""
     files = {path: path.stat().st_mtime_ns for path in folder.rglob("*") if path.is_file()}
