@@ -3,15 +3,17 @@
 import csv
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests import forum
-from tests.compare import assert_matches_sql, assert_rows, files_in, plan_of, sql_rows
+from tests.compare import assert_matches_sql, assert_rows, files_in, plan_of, rows_read, sql_rows
+from threadmood.operators.reports import BY_DAY
 from threadmood.plans import charts, evaluation, job_sql, reports, scoring, trends
 from threadmood.plans.job import run_job, sentiment_job_all_targets
 from threadmood.plans.shared_sql import steps
 from threadmood.sources import raw_sql
-from threadmood.sources.folders import HalfWrittenError
+from threadmood.sources.folders import HalfWrittenError, files_of
 
 
 def read_report(folder: Path) -> list[list[str]]:
@@ -113,6 +115,52 @@ def test_a_restart_keeps_finished_outputs_and_completes_the_rest(spark, odd_dump
     assert len(top) == 10 and shares == sorted(shares, reverse=True)
 
 
+def test_a_restart_does_not_read_the_prepared_comments_again(spark, tmp_path):
+    comments = [forum.comment("repeated", "great", author_flair_text="Texas")] * 1000
+    comments += [forum.comment(None, "weak", score=None, created_utc=None), forum.comment("a", "")]
+    comments += [forum.comment("b", None), forum.comment("c", link_id=None)]
+    tables = {"forum_comments": comments, "submissions": [forum.submission(title=None)] * 2}
+    dump = forum.write_dump(tmp_path / "in 100%+", **tables, **forum.saved_classifiers())
+    output, runs = str(tmp_path / "out"), []
+    run_job(spark, dump, output, breakdowns=[])
+    top_list = files_in(tmp_path / "out/top_pos_subs.csv")
+
+    assert rows_read(spark, lambda: runs.append(run_job(spark, dump, output))) < len(comments)
+    assert_matches_sql(runs[0].reports(), job_sql.SENTIMENT_JOB_RERUN, dump)
+    assert files_in(tmp_path / "out/top_pos_subs.csv") != top_list
+
+
+def test_a_job_without_comments_can_be_restarted(spark, tmp_path):
+    dump = forum.write_dump(tmp_path / "in", **forum.saved_classifiers())
+    run_job(spark, dump, str(tmp_path), breakdowns=[])
+    outputs = run_job(spark, dump, str(tmp_path)).outputs()
+    assert_rows(outputs.drop("output", "action"), [(0, None, None)] * 7)
+
+
+@pytest.mark.parametrize("change", ["saved_models", "saved_weights", "final_data", "lost tallies"])
+def test_a_restart_scores_again_if_its_tallies_do_not_hold(spark, tmp_path, change):
+    def rewrite(table: str, **fields) -> None:
+        rows = [row | fields for row in tables[table]]
+        pq.write_table(forum.arrow_table(table, rows), f"{dump}/{table}.parquet")
+
+    tables = forum.saved_classifiers() | {"submissions": [forum.submission()]}
+    tables["forum_comments"] = [forum.comment("a", "great")] * 11
+    dump = forum.write_dump(tmp_path / "in", **tables)
+    first = run_job(spark, dump, str(tmp_path), breakdowns=[])
+    if change == "saved_models":
+        rewrite(change, pos_intercept=-9.0)
+    elif change == "saved_weights":
+        rewrite(change, pos_weight=-9.0)
+    elif change == "final_data":
+        rewrite("forum_comments", body="weak")
+        Path(tmp_path, "final_data.parquet/_SUCCESS").unlink()
+    else:
+        Path(files_of(first.tallies)[0].removeprefix("file:")).unlink()
+
+    days = run_job(spark, dump, str(tmp_path), breakdowns=[BY_DAY]).tally(BY_DAY)
+    assert days.first().pos_comments == (11 if change == "lost tallies" else 0)
+
+
 def test_a_sampled_run_is_never_mistaken_for_a_full_one(spark, odd_dump, tmp_path):
     groups = run_job(spark, odd_dump, str(tmp_path), sample_fraction=0.02).groups().collect()
     sampled = sum(row.comments for row in groups if row.report == "time_data")

sentiment_job_resume: finish reports without scoring again

Symptom: A restarted job scored every prepared comment again, although the stopped run had already stored the counts behind all six reports.
Evidence: On 102,515 comments (the profiler) the same scoring stage ran twice, each time over 99,887 prepared rows and 8,177 weights.
Fix: The job notes in its output folder where its finished counts lie, and a restart writes the missing reports and both top lists from them, unless they are gone or the prepared comments, classifiers, targets or sample have changed.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1429 -> 1276 s, shuffle 1.38 -> 1.35 GB, spill 0.00 -> 0.00 GB, read 8.87 -> 4.89 GB, longest task 29 -> 31 s, peak JVM execution memory of a task 186 -> 186 MB; at 6 GB of input CPU 5470 -> 4916 s, shuffle 8.26 -> 8.05 GB, spill 0.00 -> 0.00 GB, read 53.25 -> 29.32 GB, longest task 17 -> 22 s, peak JVM execution memory of a task 185 -> 185 MB; with hot keys, at 1 GB of input CPU 1276 -> 1052 s, shuffle 1.38 -> 1.35 GB, spill 0.00 -> 0.00 GB, read 8.91 -> 4.91 GB, longest task 22 -> 24 s, peak JVM execution memory of a task 186 -> 186 MB.

@@ -6,6 +6,7 @@ the one entry point serves a first run, a later run and a restart after a stop::
     forum_comments/, submissions/, hand_labels/     Parquet copies of raw files
     classifiers/<target>/                           each trained pair with its vocabulary
     final_data.parquet                              the prepared comments
+    _tallies/                                       where the counts behind the reports lie
     top_pos_subs.csv, top_neg_subs.csv              written on every run
     time_data.csv, state_data.csv, submission_score.csv, comment_score.csv
     reports-<target>/                               the six reports of each further target
@@ -13,6 +14,8 @@ the one entry point serves a first run, a later run and a restart after a stop::
 Every query takes that folder in place of a dump.
 """
 
+import hashlib
+import json
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -23,13 +26,13 @@ from pyspark.sql import functions as F
 from threadmood.functions.draws import in_sample
 from threadmood.functions.ratings import MAIN_TARGET, TARGETS, VALID_RATINGS, rating
 from threadmood.operators import reports, training
-from threadmood.operators.classifiers import TRAINED, Classifiers
+from threadmood.operators.classifiers import THRESHOLDS, TRAINED, Classifiers
 from threadmood.operators.joins import balanced_join
 from threadmood.operators.prepare import build_final_data
 from threadmood.operators.reports import BREAKDOWNS, TOP_LISTS, Breakdown, Report, stack, tally_of
 from threadmood.operators.scoring import shares
 from threadmood.runtime import run_concurrently, small_table
-from threadmood.sources import raw
+from threadmood.sources import folders, raw
 from threadmood.sources.dump import SCHEMAS, Dump
 from threadmood.sources.folders import materialize, work_folder, write_table
 
@@ -112,9 +115,7 @@ def run_job(
     tables_dir = input_dir if any(map(stored.holds, SCHEMAS)) else None
     output.record_inputs(tables=tables_dir, classifiers=classifier_dir or trained_dir)
 
-    chosen = F.lit(True) if sample_fraction is None else in_sample("id", sample_fraction)
-    scored = classifiers.score(final_data.where(chosen), "split_ngrams")
-    tallies = materialize(reports.tally_for_all_reports(scored, "target"), "tallies")
+    tallies = _score_once(output, final_data, classifiers, sample_fraction)
 
     base = output_dir if sample_fraction is None else f"{output_dir}/sample-{sample_fraction}"
     report_dirs = {t: base if t == MAIN_TARGET else f"{base}/reports-{t}" for t in targets}
@@ -183,6 +184,33 @@ def _prepare_and_train(
     return run_concurrently(spark, lambda stage: stage(), stages)[0]
 
 
+def _score_once(
+    output: Dump, final_data: DataFrame, classifiers: Classifiers, sample_fraction: float | None
+) -> DataFrame:
+    """The tallies behind all reports, stored in the shared folder and noted in the job's.
+
+    A restart goes on with them if they are still there and rest on the same files and sample.
+    """
+    spark = output.spark
+    tables = final_data, classifiers.models, classifiers.weights
+    prepared, models, weights = map(folders.files_of, tables)
+    # Every write of the prepared comments names its files anew. Classifiers may keep their names.
+    stamps = [folders.file_stamp(spark, path) for path in models + weights]
+    basis = repr((prepared, stamps, classifiers.targets, THRESHOLDS, sample_fraction))
+    note = f"{output.folder}/_tallies/{hashlib.sha256(basis.encode()).hexdigest()}"
+
+    earlier = json.loads(folders.read_note(spark, note) or "[]")
+    is_known = all([prepared, models, weights, earlier])
+    if is_known and all(folders.exists(spark, path) for path in earlier):
+        return spark.read.schema(f"target string, {reports.TALLIES_SCHEMA}").parquet(*earlier)
+
+    chosen = F.lit(True) if sample_fraction is None else in_sample("id", sample_fraction)
+    scored = classifiers.score(final_data.where(chosen), "split_ngrams")
+    tallies = materialize(reports.tally_for_all_reports(scored, "target"), "tallies")
+    folders.write_note(spark, note, json.dumps(folders.files_of(tallies)))
+    return tallies
+
+
 def _shares_by_rating(run: JobRun, ratings: DataFrame) -> DataFrame:
     verdicts = ratings.groupBy(F.col("input_id").alias("id"), *map(rating, TARGETS)).count()
     scores = run.classifiers.add_scores(run.final_data, "split_ngrams").select("id", "scores")

@@ -10,6 +10,7 @@ import uuid
 from collections.abc import Callable
 from contextlib import closing
 from functools import cache
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -74,6 +75,18 @@ def find_folders(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return sorted(match.getPath().toString() for match in matches if match.isDirectory())
 
 
+def files_of(rows: DataFrame) -> list[str]:
+    """The files that a frame reads, in name order. Spark lists none for a cached table."""
+    return sorted(map(unquote, rows.inputFiles()))
+
+
+def file_stamp(spark: SparkSession, path: str) -> tuple[str, int, int]:
+    """A file's path, size and time of writing, which tell if it has been replaced."""
+    location = _location(spark, path)
+    status = _file_system(spark, location).getFileStatus(location)
+    return path, status.getLen(), status.getModificationTime()
+
+
 def full_path(spark: SparkSession, path: str) -> str:
     """The path in a form that means the same from any working directory."""
     location = _location(spark, path)
